@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.scores import computed_once, finite
 
+DOCUMENT = "$[0]"
+
 _SPACE = r"[ \t\r\n]*+"
 _STRING = rf'{_SPACE}"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"{_SPACE}'
 _ONE_STRING = rf"\A{_STRING}\z"
@@ -26,21 +28,18 @@ def json_strings(text: Column) -> Column:
 
 
 def parse_complete(text: Column, allow_nan: bool = False) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null.
+    """A variant with the text's value at ``DOCUMENT``, or null unless it is exactly one value.
 
     The text is parsed as the first element of a list whose second element is the text's own
     hash. The hash is found in that place only if nothing stands between the value and it.
     """
-    if allow_nan:
-        text = F.replace(text, F.lit("NaN"), F.lit(" null"))
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-
-    def unsealed(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return computed_once(F.try_parse_json(sealed), unsealed)
+    value = F.replace(text, F.lit("NaN"), F.lit(" null")) if allow_nan else text
+    sealed = F.concat(F.lit("["), value, F.lit(","), seal.cast("string"), F.lit("]"))
+    return computed_once(
+        F.try_parse_json(sealed),
+        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, pair),
+    )
 
 
 def is_object(value: Column, path: str) -> Column:

@@ -212,4 +212,6 @@ def attention_layer(encoder: MeanEncoder) -> Callable[[np.ndarray, np.ndarray],
 
 def _add_rows(rows: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
     """Add each row to its target row of a zero matrix."""
-    return np.column_stack([np.bincount(targets, column, n_targets) for column in rows.T])
+    width = rows.shape[1]
+    cells = targets.astype(np.intp)[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), rows.ravel(), n_targets * width).reshape(n_targets, width)

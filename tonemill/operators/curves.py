@@ -63,17 +63,18 @@ def curve_points(
     that the caller does not select.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
-    step = F.struct(positives, negatives)
     counted = _thresholds(scored, by).with_columns(
         hits=running_sum(positives),
         false_alarms=running_sum(negatives),
         n_positive=group_sum(positives),
         n_negative=group_sum(negatives),
-        next_step=following(step, -F.col("margin")),
+        next_positives=following(positives, -F.col("margin")),
+        next_negatives=following(negatives, -F.col("margin")),
     )
 
     is_highest = F.expr("hits = positives AND false_alarms = negatives")
-    on_roc = is_highest | ~step.eqNullSafe(F.col("next_step")) if drop_redundant else F.lit(True)
+    goes_straight_on = F.expr("positives <=> next_positives AND negatives <=> next_negatives")
+    on_roc = is_highest | ~goes_straight_on if drop_redundant else F.lit(True)
     on_pr = F.expr("hits - positives < n_positive" if stop_at_full_recall else "n_positive > 0")
     ranked = counted.with_columns(
         roc_rank=running_sum(on_roc.cast("int")),

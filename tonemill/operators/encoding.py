@@ -34,36 +34,50 @@ def token_ids(text: Column | str, vocabulary: Vocabulary) -> Column:
 
 def encode(texts: DataFrame, vocabulary: Vocabulary, max_length: int = MAX_LENGTH) -> DataFrame:
     """Replace ``text`` by unpadded ``input_ids``, their number ``n_tokens`` and ``truncated``."""
-    pieces = F.col("_pieces")
-    framed = truncate(pieces, vocabulary.start_id, vocabulary.end_id, max_length)
-    return (
-        texts.withColumn("_pieces", token_ids("text", vocabulary))
-        .withColumns({"input_ids": framed, "truncated": F.size(pieces) > max_length - 2})
-        .withColumn("n_tokens", F.size("input_ids"))
-        .drop("text", "_pieces")
+    tokenized = texts.withColumn("_pieces", token_ids("text", vocabulary))
+    return _framed(tokenized.drop("text"), vocabulary, max_length)
+
+
+def encode_batches(
+    batches: DataFrame, vocabulary: Vocabulary, max_length: int = MAX_LENGTH
+) -> DataFrame:
+    """Spread each row's list of ``texts`` into examples by ``pos``, padded to the list's longest.
+
+    A list is tokenised while it is still one row, so finding its longest text needs no shuffle.
+    """
+
+    @F.arrow_udf("array<array<bigint>>")
+    def tokenize(lists: pa.Array) -> pa.Array:
+        indexes, lengths = to_lengths(vocabulary.pieces(lists.flatten()))
+        per_text = from_lengths(vocabulary.ids[indexes], lengths)
+        return from_lengths(per_text, lists.value_lengths().fill_null(0).to_numpy())
+
+    longest = F.least(F.array_max(F.transform("_lists", F.size)) + 2, F.lit(max_length))
+    tokenized = (
+        batches.withColumn("_lists", tokenize.asNondeterministic()("texts"))
+        .withColumn("_longest", longest)
+        .select("*", F.posexplode("_lists").alias("pos", "_pieces"))
+        .withColumn("pos", F.col("pos").cast("bigint"))
     )
+    padded = pad_fixed(_framed(tokenized, vocabulary, max_length), vocabulary, F.col("_longest"))
+    return padded.drop("texts", "_lists", "_longest")
 
 
-def pad_fixed(encoded: DataFrame, pad_id: int, length: Column | int = MAX_LENGTH) -> DataFrame:
+def pad_fixed(
+    encoded: DataFrame, vocabulary: Vocabulary, length: Column | int = MAX_LENGTH
+) -> DataFrame:
     """Pad ``input_ids`` to a given length, and add the ``attention_mask``."""
     return encoded.withColumns(
         {
-            "input_ids": pad(F.col("input_ids"), pad_id, F.lit(length)),
+            "input_ids": pad(F.col("input_ids"), vocabulary.pad_id, F.lit(length)),
             "attention_mask": attention_mask(F.col("n_tokens"), F.lit(length)),
         }
     )
 
 
-def pad_longest(encoded: DataFrame, pad_id: int) -> DataFrame:
+def pad_longest(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Pad all rows to the longest. Pass stored rows, because they are read twice."""
-    return pad_fixed(encoded, pad_id, encoded.select(F.max("n_tokens")).scalar())
-
-
-def pad_per_request(encoded: DataFrame, pad_id: int) -> DataFrame:
-    """Pad each text to the longest of its request. One body bounds the size of such a group."""
-    longest = F.max("n_tokens").over(Window.partitionBy("request_id"))
-    measured = encoded.withColumn("_longest", longest)
-    return pad_fixed(measured, pad_id, F.col("_longest")).drop("_longest")
+    return pad_fixed(encoded, vocabulary, encoded.select(F.max("n_tokens")).scalar())
 
 
 def token_indexes(text: Column | str, encoder: Encoder) -> Column:
@@ -87,12 +101,14 @@ def text_vector(text: Column | str, encoder: Encoder) -> Column:
 
 
 def stored_vector(encoder: Encoder) -> Column:
-    """The encoder's vector for the unmasked part of a row's ``input_ids``."""
+    """The encoder's vector for the unmasked part of ``input_ids``; all of it without a mask."""
 
     @F.arrow_udf("array<double>")
     def embed(input_ids: pa.Array, masks: pa.Array) -> pa.Array:
-        real = keep_values(input_ids, masks.flatten().to_numpy() != 0)
-        return from_matrix(encoder.embed(encoder.vocabulary.indexes_of(real)))
+        is_real = np.repeat(masks.is_null(), input_ids.value_lengths())
+        is_real[~is_real] = masks.flatten().to_numpy() != 0
+        tokens = encoder.vocabulary.indexes_of(keep_values(input_ids, is_real))
+        return from_matrix(encoder.embed(tokens))
 
     return embed("input_ids", "attention_mask")
 
@@ -133,3 +149,13 @@ def first_state(
             yield from_matrix(states[np.argsort(order)], texts.is_null())
 
     return embed(text)
+
+
+def _framed(tokenized: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFrame:
+    pieces = F.col("_pieces")
+    framed = truncate(pieces, vocabulary.start_id, vocabulary.end_id, max_length)
+    return (
+        tokenized.withColumns({"input_ids": framed, "truncated": F.size(pieces) > max_length - 2})
+        .withColumn("n_tokens", F.size("input_ids"))
+        .drop("_pieces")
+    )

@@ -13,7 +13,7 @@ from tonemill.sources.scratch import materialize, scratch_folder
 INPUT = "Input"
 OUTPUT = "Output"
 
-_HOPS_PER_JOB = 4
+_HOPS_PER_JOB = 3
 
 
 def lineage_table(runs: DataFrame) -> DataFrame:

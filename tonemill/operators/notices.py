@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions import keys
-from tonemill.functions.json_text import parse_complete, string_at
+from tonemill.functions.json_text import DOCUMENT, parse_complete, string_at
 
 
 def message_entries(events: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def message_entries(events: DataFrame) -> DataFrame:
     notice. Works on tables and streams.
     """
     message, entry = F.col("_message"), F.col("_entry")
-    entries = F.posexplode_outer(F.try_variant_get(message, "$.Records", "array<variant>"))
+    records = F.try_variant_get(message, f"{DOCUMENT}.Records", "array<variant>")
     problem = (
         F.when(message.isNull(), "unreadable_message")
         .when(F.col("pos").isNull(), "no_records")
@@ -22,7 +22,7 @@ def message_entries(events: DataFrame) -> DataFrame:
     )
     return (
         events.select("event_id", "sent_at", parse_complete(F.col("payload")).alias("_message"))
-        .select("*", entries.alias("pos", "_entry"))
+        .select("*", F.posexplode_outer(records).alias("pos", "_entry"))
         .withColumn("bucket", string_at(entry, "$.s3.bucket.name"))
         .withColumn("object_key", string_at(entry, "$.s3.object.key"))
         .withColumns({"problem": problem, "object_key": keys.decoded_key(F.col("object_key"))})

@@ -111,7 +111,8 @@ class Stripes:
             name: f.combine(F.col(name), F.col("_correction")[name])
             for name, f in functions.items()
         }
-        rows = rows.join(corrections, F.struct(*self._by, _STRIPE) == F.col("_part"), "left")
+        same_part = [F.col(key).eqNullSafe(F.col("_part")[key]) for key in (*self._by, _STRIPE)]
+        rows = rows.join(corrections, same_part, "left")
         return replace(self, _rows=rows.withColumns(corrected).drop("_part", "_correction"))
 
     def _corrections(self, functions: dict[str, StripedFunction]) -> DataFrame:

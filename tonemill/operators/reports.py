@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.json_text import integer_at, is_object, number_at, parse_complete
+from tonemill.functions.json_text import DOCUMENT, integer_at, is_object, number_at, parse_complete
 from tonemill.operators import metrics
 from tonemill.operators.metrics import CELLS, MACRO_AVERAGE, WEIGHTED_AVERAGE
 
@@ -71,7 +71,7 @@ def flatten_binary_report(reports: DataFrame, by: Sequence[str] = ()) -> DataFra
 def binary_figures(report: Mapping) -> dict:
     """The confusion counts and the five figures of one parsed binary report."""
     matrix = report[ROOT]["confusion_matrix"]
-    counts = {name: matrix[str(predicted)][str(actual)] for name, (actual, predicted) in CELLS.items()}
+    counts = {name: matrix[str(called)][str(actual)] for name, (actual, called) in CELLS.items()}
     return counts | {name: report[ROOT][name]["value"] for name in FIGURES}
 
 
@@ -108,7 +108,7 @@ def per_class_report(entries: Sequence[Mapping]) -> dict:
 def flatten_per_class_report(reports: DataFrame) -> DataFrame:
     """One row per class and average of each report ``body``, with the overall figures."""
     report, entry = F.col("report"), F.col("figures")
-    members = F.explode(F.try_variant_get(report, "$", "map<string, variant>"))
+    members = F.explode(F.try_variant_get(report, DOCUMENT, "map<string, variant>"))
     return (
         reports.select(_parsed(F.col("body")).alias("report"))
         .select(report, members.alias("entry", "figures"))
@@ -119,8 +119,8 @@ def flatten_per_class_report(reports: DataFrame) -> DataFrame:
             number_at(entry, "$.recall").alias("recall"),
             number_at(entry, "$.f1-score").alias("f1"),
             integer_at(entry, "$.support").alias("support"),
-            number_at(report, "$.accuracy").alias("accuracy"),
-            number_at(report, "$.roc_auc").alias("roc_auc"),
+            number_at(report, f"{DOCUMENT}.accuracy").alias("accuracy"),
+            number_at(report, f"{DOCUMENT}.roc_auc").alias("roc_auc"),
         )
     )
 
@@ -128,26 +128,27 @@ def flatten_per_class_report(reports: DataFrame) -> DataFrame:
 def report_figures(reports: DataFrame) -> DataFrame:
     """One flat row per ``job_id`` from report bodies in either layout, readable or not."""
     report, layout = F.col("report"), F.col("layout")
+    binary, class_1 = f"{DOCUMENT}.{ROOT}", f"{DOCUMENT}.1"
     per_class_paths = {
-        "accuracy": "$.accuracy",
-        "roc_auc": "$.roc_auc",
-        "f1": "$.1.f1-score",
-        "precision": "$.1.precision",
-        "recall": "$.1.recall",
+        "accuracy": f"{DOCUMENT}.accuracy",
+        "roc_auc": f"{DOCUMENT}.roc_auc",
+        "f1": f"{class_1}.f1-score",
+        "precision": f"{class_1}.precision",
+        "recall": f"{class_1}.recall",
     }
     figures = [
-        F.when(layout == "binary", number_at(report, f"$.{ROOT}.{name}.value"))
+        F.when(layout == "binary", number_at(report, f"{binary}.{name}.value"))
         .when(layout == "per_class", number_at(report, path))
         .alias(name)
         for name, path in per_class_paths.items()
     ]
     counts = [
-        integer_at(report, f"$.{ROOT}.confusion_matrix.{predicted}.{actual}").alias(name)
+        integer_at(report, f"{binary}.confusion_matrix.{predicted}.{actual}").alias(name)
         for name, (actual, predicted) in CELLS.items()
     ]
     recognised = (
-        F.when(is_object(report, f"$.{ROOT}"), "binary")
-        .when(is_object(report, "$.1"), "per_class")
+        F.when(is_object(report, binary), "binary")
+        .when(is_object(report, class_1), "per_class")
         .otherwise("unreadable")
     )
     return (
@@ -160,7 +161,7 @@ def report_figures(reports: DataFrame) -> DataFrame:
 
 def reported_value(body: Column, json_path: str = ACCURACY_PATH) -> Column:
     """The finite number at a dotted path of a readable report, else null."""
-    return number_at(_parsed(body), f"$.{json_path}")
+    return number_at(_parsed(body), f"{DOCUMENT}.{json_path}")
 
 
 def reported_accuracies(reports: DataFrame) -> DataFrame:

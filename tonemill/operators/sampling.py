@@ -60,23 +60,31 @@ def assign_batches(
 def _holds_lowest_ticket(
     rows: DataFrame, ticket: Column, winners_among: Callable[[int], int]
 ) -> Column:
-    """A condition that holds for the ``winners_among(row count)`` rows with the lowest tickets.
+    """A condition that holds for the ``winners_among(row count)`` rows with the lowest tickets."""
+    tickets = rows.select(ticket.alias("ticket")).persist()
+    try:
+        last = _last_winner(tickets, winners_among)
+    finally:
+        tickets.unpersist()
+    return F.lit(False) if last is None else ticket <= last
 
-    Each pass narrows the search to one of 4,096 ranges, so a trillion rows need three passes.
+
+def _last_winner(tickets: DataFrame, winners_among: Callable[[int], int]) -> int | None:
+    """Narrow the search to one of 4,096 ranges per pass, until that range is small enough to sort.
+
+    A trillion tickets need two histograms.
     """
-    candidates = rows.select(ticket.alias("ticket"))
     rank = None
     for shift in range(64 - _HISTOGRAM_BITS, 0, -_HISTOGRAM_BITS):
         band = F.shiftright("ticket", shift)
-        histogram = candidates.groupBy(band.alias("band")).count().toArrow().sort_by("band")
+        histogram = tickets.groupBy(band.alias("band")).count().toArrow().sort_by("band")
         counts = histogram["count"].to_numpy()
-        if rank is None:
-            rank = winners_among(int(counts.sum()))
-            if rank in (0, counts.sum()):
-                return F.lit(rank > 0)
+        rank = rank or winners_among(int(counts.sum()))
+        if rank == 0:
+            return None
         found = int(np.searchsorted(np.cumsum(counts), rank))
         rank -= int(counts[:found].sum())
-        candidates = candidates.where(band == histogram["band"][found].as_py())
+        tickets = tickets.where(band == histogram["band"][found].as_py())
         if counts[found] <= _MAX_TICKETS_FETCHED:
-            return ticket <= int(np.sort(candidates.toArrow()["ticket"].to_numpy())[rank - 1])
+            return int(np.sort(tickets.toArrow()["ticket"].to_numpy())[rank - 1])
     raise ValueError("the key column must be unique")

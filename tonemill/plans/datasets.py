@@ -92,10 +92,11 @@ def prepare_examples(
     test_share: float = 0.3,
     seed: int = 42,
     max_length: int = MAX_LENGTH,
+    padded: bool = True,
 ) -> dict[str, int]:
     """Split a CSV dataset, and store each side as token ids padded to its longest example.
 
-    The CSV is tokenised once, before the split, whose passes then read only a column of ids.
+    This library's trainers need no padding, and without it the examples are several times smaller.
     Returns the number of examples on each side.
     """
     tokens = Vocabulary.from_table(read_as(spark, vocabulary, "wordpieces"))
@@ -108,10 +109,9 @@ def prepare_examples(
     sides = train_test_split(encoded, "id", test_share, seed)
 
     def store(side: str, folder: str) -> int:
-        examples = sides.where(F.col("side") == side)
-        size, longest = examples.select(F.count("*"), F.max("n_tokens")).first()
-        write_encoded(encoding.pad_fixed(examples, tokens.pad_id, longest or 0), folder)
-        return size
+        examples = sides.where(F.col("side") == side).drop("side")
+        write_encoded(encoding.pad_longest(examples, tokens) if padded else examples, folder)
+        return examples.count()
 
     n_train, n_test = concurrently(spark, lambda: store(TRAIN, train), lambda: store(TEST, test))
     return {"n_train": n_train, "n_test": n_test}

@@ -19,7 +19,7 @@ from tonemill.operators.requests import (
     route_requests,
 )
 from tonemill.session import concurrently
-from tonemill.sources.tables import read_as
+from tonemill.sources.tables import read_as, spread
 
 RESPONSES_SCHEMA = "request_id bigint, pos bigint, scores array<double>"
 
@@ -36,7 +36,7 @@ def validate_requests(
 
     Returns how many there are. With ``strict``, any at all are an error, once they are written.
     """
-    routed = route_requests(read_as(spark, requests, "endpoint_requests"))
+    routed = route_requests(_read(spark, requests))
     n_rejected = _quarantine(routed, quarantine)
     if strict and n_rejected:
         raise ValueError(f"{n_rejected} requests were rejected; see {quarantine}")
@@ -58,7 +58,7 @@ def score_requests(
     Each step can be replaced by a function of your own, which runs on the executors: ``load``
     once per task, ``decode`` once per request and ``predict`` once per batch of texts.
     """
-    delivered = read_as(spark, requests, "endpoint_requests")
+    delivered = _read(spark, requests)
     texts = request_texts(route_requests(distinct_requests(delivered), decode))
     if load:
         scored = texts.withColumn("scores", _user_scores(lambda: load(model), predict or _outputs))
@@ -76,6 +76,10 @@ def score_requests(
     )
 
 
+def _read(spark: SparkSession, requests: str) -> DataFrame:
+    return spread(read_as(spark, requests, "endpoint_requests"), "request_id")
+
+
 def _quarantine(routed: DataFrame, folder: str) -> int:
     counted = Observation()
     rejected = distinct_requests(rejected_requests(routed))

@@ -32,8 +32,8 @@ CONSTANT_RATE = Schedule(
     shuffle=False,
     max_gradient_norm=0.0,
 )
-TUNE_EMBEDDINGS = Schedule(batch_size=64, learning_rate=0.01, warmup_steps=0)
-TUNE_TRANSFORMER = Schedule(epochs=2, batch_size=64, learning_rate=0.0005, warmup_steps=0)
+TUNE_EMBEDDINGS = Schedule(batch_size=128, learning_rate=0.03, warmup_steps=0)
+TUNE_TRANSFORMER = Schedule(epochs=2, batch_size=64, learning_rate=0.01, warmup_steps=0)
 
 
 def train_classifier(

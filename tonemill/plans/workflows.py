@@ -54,7 +54,7 @@ class Workflow:
         """Split and encode the raw CSV dataset."""
         inputs = {"raw": raw, "vocabulary": self.wordpieces}
         outputs = {name: self.examples(name) for name in (*SIDES, datasets.SET_ASIDE)}
-        settings = {"test_share": test_share, "seed": seed}
+        settings = {"test_share": test_share, "seed": seed, "padded": False}
         action = partial(datasets.prepare_examples, self.spark, **inputs, **outputs, **settings)
         return self.steps.run("preprocess", "Preprocessing", action, inputs, outputs, settings)
 

@@ -73,14 +73,16 @@ def csv_datasets(spark: SparkSession, data_dir: str, *splits: str) -> list[str]:
     return concurrently(spark, *(partial(publish, split) for split in splits))
 
 
-def encoded_datasets(spark: SparkSession, data_dir: str, *splits: str) -> list[str]:
-    """Store the labelled reviews of each split as padded examples, and return their folders."""
+def encoded_datasets(
+    spark: SparkSession, data_dir: str, *splits: str, padded: bool = False
+) -> list[str]:
+    """Store the labelled reviews of each split as encoded examples, and return their folders."""
     tokens = vocabulary(spark, data_dir)
 
     def store(split: str) -> str:
         folder = scratch_folder(spark, "examples")
         encoded = encoding.encode(labelled_reviews(spark, data_dir, split), tokens)
-        write_encoded(encoding.pad_fixed(encoded, tokens.pad_id), folder)
+        write_encoded(encoding.pad_fixed(encoded, tokens) if padded else encoded, folder)
         return folder
 
     return concurrently(spark, *(partial(store, split) for split in splits))

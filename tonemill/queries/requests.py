@@ -25,15 +25,14 @@ def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "endpoint_requests")
     serving.validate_requests(spark, source, scratch_folder(spark, "quarantine"))
     n_texts = F.coalesce(F.array_size("texts"), F.lit(0)).cast("bigint").alias("n_texts")
-    routed = requests.route_requests(read_table(spark, data_dir, "endpoint_requests"))
+    routed = requests.route_requests(_captured(spark, data_dir))
     return routed.select("request_id", "outcome", n_texts).distinct()
 
 
 def encode_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of each accepted request as one rectangle of ids, padded to its longest text."""
-    vocabulary = inputs.vocabulary(spark, data_dir)
-    encoded = encoding.encode(requests.decode_requests(_captured(spark, data_dir)), vocabulary)
-    padded = encoding.pad_per_request(encoded, vocabulary.pad_id)
+    routed = requests.route_requests(requests.distinct_requests(_captured(spark, data_dir)))
+    padded = encoding.encode_batches(routed, inputs.vocabulary(spark, data_dir))
     return padded.select("request_id", "pos", "input_ids", "attention_mask")
 
 

@@ -37,7 +37,7 @@ def encode_fixed_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review as exactly 512 ids with an attention mask, and whether it had to be cut."""
     vocabulary = inputs.vocabulary(spark, data_dir)
     encoded = encoding.encode(inputs.review_texts(spark, data_dir), vocabulary)
-    padded = encoding.pad_fixed(encoded, vocabulary.pad_id)
+    padded = encoding.pad_fixed(encoded, vocabulary)
     return padded.select("review_id", "input_ids", "attention_mask", "truncated")
 
 

@@ -52,9 +52,8 @@ def read_labeled_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_encoded(examples: DataFrame, folder: str) -> None:
-    """Store padded examples, replacing earlier ones."""
-    columns = examples.select("id", "label", "n_tokens", "input_ids", "attention_mask")
-    columns.write.parquet(folder, mode="overwrite")
+    """Store examples, replacing earlier ones. Unpadded examples need no ``attention_mask``."""
+    examples.drop("truncated").write.parquet(folder, mode="overwrite")
 
 
 def read_encoded(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +63,8 @@ def read_encoded(spark: SparkSession, folder: str) -> DataFrame:
         failure = F.raise_error(F.format_string(f"example %s {complaint}", "id"))
         return F.when(is_valid, F.col(name)).otherwise(failure)
 
-    fits = (F.size("input_ids") == F.size("attention_mask")) & F.array_contains("attention_mask", 1)
+    length, mask = F.size("input_ids"), F.col("attention_mask")
+    fits = (length > 0) & (mask.isNull() | (F.size(mask) == length) & F.array_contains(mask, 1))
     columns = {
         "label": checked("label", F.col("label").isin(0, 1), "has a label other than 0 or 1"),
         "input_ids": checked("input_ids", fits, "has a mask that does not fit its ids"),

@@ -7,32 +7,33 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, which means the same place on every machine."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a file, rather than a folder or nothing."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the visible entries of a folder; none if it is missing."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -41,19 +42,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        # Latin-1 maps bytes to characters one to one, and text leaves the JVM far faster than bytes.
+        text = getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "ISO-8859-1")
+        return text.encode("latin-1")
     finally:
         stream.close()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, replacing an earlier one."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(content)
@@ -63,10 +66,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. It must not exist yet."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
     write_bytes(spark, draft, content)
-    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+    if system.exists(location) or not system.rename(resolve(spark, draft)[1], location):
         raise FileExistsError(path)
 
 

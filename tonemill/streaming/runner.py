@@ -1,16 +1,24 @@
 """What all streaming jobs share: their source, their pace and how they are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tonemill.sources import files
+from tonemill.sources.scratch import temporary_scratch
 from tonemill.sources.tables import SCHEMAS
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -30,9 +38,9 @@ def read_stream(spark: SparkSession, source: str, table: str, pace: Pace) -> Dat
     if files.is_file(spark, source):
         # A file source takes only folders and patterns, so name the file by a pattern.
         source = f"{source[:-1]}[{source[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[table])
     # A file counts whatever its modification time, so that no delivery is too late.
-    return reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d").parquet(source)
+    limits = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(source)
 
 
 def start(
@@ -41,18 +49,31 @@ def start(
     """Hand the new or changed rows of each batch to ``handle``, which may see a batch twice.
 
     Rows may be late without bound, so state is never expired. It is therefore kept on disk rather
-    than on the executors' heaps, unless the session has chosen a state store.
+    than on the executors' heaps, except where the session has made its own choice.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    spark = rows.sparkSession
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(spark):
+            handle(batch, batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     if pace.poll_seconds:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    settings = rows.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
+    with _defaults(spark, _STATE_ON_DISK):
         return writer.start(checkpointLocation=checkpoint)
-    settings.set(_STATE_STORE, _ON_DISK)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment. A stream copies the session's settings as it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
-        return writer.start(checkpointLocation=checkpoint)
+        yield
     finally:
-        settings.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

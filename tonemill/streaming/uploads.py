@@ -130,7 +130,7 @@ def stream_retire_inputs(
     """
     table = retired_inputs(spark, output)
     uploaded = read_as(spark, uploads, "batch_files")
-    waiting = WorkingCopy.of(uploaded.join(table.read(), "file_id", "left_anti"))
+    waiting = WorkingCopy(uploaded.join(table.read(), "file_id", "left_anti"))
 
     def retire(named: DataFrame, _batch_id: int) -> None:
         number = table.next_number()
