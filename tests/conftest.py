@@ -53,7 +53,7 @@ def settings(spark):
 
 @pytest.fixture
 def like_a_cluster(settings):
-    """Make small inputs take the paths of large ones: many partitions and no automatic broadcast."""
+    """Make small inputs take the paths of large ones: many partitions, no automatic broadcast."""
     with settings(
         {
             "spark.sql.shuffle.partitions": "7",

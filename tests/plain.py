@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 def words(text):
     def is_visible(char):
         control = unicodedata.category(char) in ("Cc", "Cf") and char not in "\t\n\r"
-        return not control and char != "�"
+        return not control and char != "\ufffd"
 
     def stands_alone(char):
         ideograph = unicodedata.name(char, "").startswith(("CJK UNIFIED", "CJK COMPATIBILITY IDEO"))
@@ -28,7 +28,8 @@ def words(text):
 def word_pieces(word, ids):
     found, start = [], 0
     while start < len(word) <= 100:
-        spellings = (("##" if start else "") + word[start:end] for end in range(len(word), start, -1))
+        ends = range(len(word), start, -1)
+        spellings = (("##" if start else "") + word[start:end] for end in ends)
         token = next((spelling for spelling in spellings if spelling in ids), None)
         if token is None:
             break
@@ -69,7 +70,7 @@ def parse_csv(text):
 
 
 def file_text(content):
-    return content.decode("utf-8", "replace").removeprefix("﻿")
+    return content.decode("utf-8", "replace").removeprefix("\ufeff")
 
 
 def file_records(content):
@@ -270,7 +271,8 @@ class Tables:
 
     def examples(self, split):
         rows = self.labelled(split)
-        return np.array([self.vector(r["text"]) for r in rows]), np.array([r["label"] for r in rows])
+        vectors = np.array([self.vector(row["text"]) for row in rows])
+        return vectors, np.array([row["label"] for row in rows])
 
     def input_files(self):
         return [f for f in self["batch_files"] if f["object_key"].startswith("batch/input/")]

@@ -50,6 +50,12 @@ def interrupt_once(monkeypatch, owner, name, after_working=False):
 
 
 class TestDatasets:
+    def test_csv_without_a_key_can_be_imported(self, spark, tmp_path):
+        (tmp_path / "raw.csv").write_text('review,extra,label\n"a\nb",x,1\nNA,x,0\nNA,x,0\n')
+        datasets.import_csv(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/out", text="review")
+        imported = read_labeled_csv(spark, f"{tmp_path}/out")
+        assert_same_rows(imported, [(0, 1, "a\nb"), (1, 0, "NA"), (2, 0, "NA")])
+
     def test_an_export_is_replaced_and_sets_rows_aside(self, spark, tmp_path):
         for n in (30, 8):
             rows = [(i, None, "train", text, y) for i, y, text in made_up.examples(n) + UNUSABLE]
@@ -93,7 +99,7 @@ class TestTraining:
         history = training.train_constant_rate(spark, *paths, do_eval=False)["history"]
         assert not (tmp_path / "eval_results.txt").exists()
         written = read_results_file(spark, f"{tmp_path}/train_results.txt")
-        assert written == {name: [epoch[name] for epoch in history] for name in ("accuracy", "loss")}
+        assert written == {name: [row[name] for row in history] for name in ("accuracy", "loss")}
         outcome = training.train_constant_rate(spark, *paths, do_train=False)
         assert outcome == {"test": read_results_file(spark, f"{tmp_path}/eval_results.txt")}
 
@@ -102,7 +108,8 @@ class TestTraining:
         blind = deliver(tmp_path / "blind", "wordpieces", [*others, good, (*bad[:2], good[2])])
         paths = given.train, given.test, blind, f"{tmp_path}/m", str(tmp_path)
         history = training.finetune_transformer(spark, *paths, Schedule(3, 16, 0.005, 0))
-        before = TransformerEncoder.over(MeanEncoder.from_table(spark.read.parquet(blind))).parameters
+        pretrained = MeanEncoder.from_table(spark.read.parquet(blind))
+        before = TransformerEncoder.over(pretrained).parameters
         after = load_model(spark, f"{tmp_path}/m").encoder.parameters
         assert all((after[name] != values).any() for name, values in before.items())
         assert history[-1]["loss"] < history[0]["loss"] and history[-1]["eval_accuracy"] > 0.8
@@ -132,7 +139,9 @@ class TestWorkflows:
 
         def run():
             families = ["classifier", "svm"]
-            return run_workflow(spark, given.train, given.wordpieces, folder, registry, "g", families)
+            return run_workflow(
+                spark, given.train, given.wordpieces, folder, registry, "g", families
+            )
 
         def completed():
             return set(rows_of(steps.as_runs().where("status = 'Completed'").select("job_id")))
@@ -156,7 +165,9 @@ class TestWorkflows:
         chain = [("Evaluating", 0), ("Training", 1), ("Preprocessing", 1)]
         assert_same_rows(ancestry.select("kind", "distance"), chain * 2)
 
-    def test_a_failed_gate_changes_nothing_and_new_settings_redo_steps(self, spark, given, tmp_path):
+    def test_a_failed_gate_changes_nothing_and_new_settings_redo_steps(
+        self, spark, given, tmp_path
+    ):
         registry = Registry(spark, f"{tmp_path}/registry")
         paths = given.train, given.wordpieces, f"{tmp_path}/run", registry, "g"
         failed = run_workflow(spark, *paths, minimum_accuracy=0.999)["classifier"]
@@ -170,7 +181,9 @@ class TestWorkflows:
         tracker, sizes = Tracker(spark, f"{tmp_path}/tracking"), []
         names = ("components", "trial_links", "parameters", "artifacts", "metrics")
         for _ in range(2):
-            run_experiment(spark, "e", given.train, given.wordpieces, f"{tmp_path}/e", tracker.folder)
+            run_experiment(
+                spark, "e", given.train, given.wordpieces, f"{tmp_path}/e", tracker.folder
+            )
             sizes.append([tracker.table(name).count() for name in names])
         assert sizes[0] == sizes[1] and sizes[0][:2] == [4, 5] and all(sizes[0])
 
@@ -260,7 +273,8 @@ class TestRequests:
 
         serving.score_requests(spark, *paths, load=len, decode=decode, predict=predict)
         loaded = float(len(paths[1]))
-        assert_same_rows(spark.read.parquet(paths[2]), [(1, 0, [3.0, loaded]), (1, 1, [6.0, loaded])])
+        expected = [(1, 0, [3.0, loaded]), (1, 1, [6.0, loaded])]
+        assert_same_rows(spark.read.parquet(paths[2]), expected)
         reasons = spark.read.parquet(paths[3]).select("reason")
         assert rows_of(reasons) == [("rejected: plain text only",)] * 2
 

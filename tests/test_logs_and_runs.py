@@ -68,8 +68,11 @@ def test_the_last_point_goes_by_time_then_id_and_nan_hides_nothing(spark):
 
 def test_results_lose_no_digits_are_replaced_and_can_be_read_per_job(spark, tmp_path):
     folder = str(tmp_path / "results")
+    write_job_results(logs.job_results(printed(spark, [])), folder, shelves=3)
+    assert read_job_results(spark, folder, job_id=1).isEmpty()
     for value in (0.5, 0.1 + 0.2):
-        lines = printed(spark, [f"'eval_loss': {value}, 'eval_f1': 1e-320"] * 6, job=lambda i: i - 2)
+        line = f"'eval_loss': {value}, 'eval_f1': 1e-320"
+        lines = printed(spark, [line] * 6, job=lambda i: i - 2)
         write_job_results(logs.job_results(lines), folder, shelves=3)
     assert read_job_results(spark, folder).count() == 12
     assert sorted(rows_of(read_job_results(spark, folder, job_id=-1))) == [
@@ -137,11 +140,12 @@ def test_a_job_is_not_the_producer_of_its_own_input(spark):
     ]
     table = lineage.lineage_table(frame(spark, "job_runs", jobs))
     assert table.count() == 8
-    assert_same_rows(table.select("job_id", "pos", "producer_job_id").dropna(), [(1, 0, 2), (3, 0, 1)])
+    produced = table.select("job_id", "pos", "producer_job_id").dropna()
+    assert_same_rows(produced, [(1, 0, 2), (3, 0, 1)])
 
 
 def test_ancestry_follows_long_chains_through_cycles_and_shortcuts(spark, like_a_cluster):
-    ring = [job(i, reads=[f"u{(i + 1) % 14}", f"u{i}", None], writes=[f"u{i}", None]) for i in range(14)]
+    ring = [job(i, [f"u{(i + 1) % 14}", f"u{i}", None], [f"u{i}", None]) for i in range(14)]
     jobs = frame(spark, "job_runs", [*ring, job(20, reads=["u0", "u9", "u9"])])
     origins = {1: 0, 2: 20, 3: None, 4: 99}
     versions = frame(spark, "package_id bigint, job_id bigint", origins.items())

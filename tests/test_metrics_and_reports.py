@@ -105,7 +105,9 @@ def test_reports_match_brute_force_across_stripes(spark, like_a_cluster, awkward
     points = curves.curve_points(scored_frame(spark, awkward_jobs), ["job"])
     nested = reports.binary_report(points, ["job"], max_points=max_points)
     found = reports.flatten_binary_report(nested, ["job"]).select("job", *reports.CURVE_LISTS)
-    expected = [(j, *map(thinned, plain.curves(*rows).values())) for j, rows in awkward_jobs.items()]
+    expected = [
+        (job, *map(thinned, plain.curves(*rows).values())) for job, rows in awkward_jobs.items()
+    ]
     assert_same_rows(found, expected)
 
 
@@ -158,7 +160,8 @@ def test_only_distinct_binary_finite_outputs_are_usable(spark):
     bad = [None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(1, i, 0, logits) for i, logits in enumerate(bad)]
     rows += [(1, 20, None, [0.0, 1.0]), (1, 21, 2, [0.0, 1.0]), (1, 23, 1, [3.0, 3.0])]
-    usable = metrics.usable_outputs(frame(spark, "eval_outputs", rows + [(1, 22, 0, [-1e3, 1e3])] * 3))
+    rows += [(1, 22, 0, [-1e3, 1e3])] * 3
+    usable = metrics.usable_outputs(frame(spark, "eval_outputs", rows))
     assert_same_rows(metrics.tally_with_loss(usable), [(0, 1, 1, 0, (2000 + math.log(2)) / 2)])
 
 
@@ -184,7 +187,8 @@ def test_the_gate_is_inclusive_and_takes_only_finite_numbers(spark):
     damaged = [body(1)[:-1], body(1) + "}", body(1) + ",5", f"[{body(1)}]", "", None]
     passed = reports.quality_gate(stored_reports(spark, [*map(body, values), *damaged]), {"g": 0.7})
     assert_same_rows(passed.select("job_id", "value"), [(0, 0.7), (1, 1.0), (2, 0.7)])
-    by_f1 = reports.quality_gate(stored_reports(spark, ['{"1": {"f1-score": 2}}']), {"g": 2}, "1.f1-score")
+    per_class = stored_reports(spark, ['{"1": {"f1-score": 2}}'])
+    by_f1 = reports.quality_gate(per_class, {"g": 2}, "1.f1-score")
     assert by_f1.count() == 1
 
 

@@ -109,7 +109,8 @@ def test_one_shard_is_the_sequential_algorithm(spark, noisy):
     rates = [0.1 * min(t / 5, (20 - t) / 15) for t in range(20)]
     with Shards.deal(vector_rows(spark, *noisy)) as shards:
         network, _ = train_in_shards(shards, Network.untrained(3), schedule)
-    assert network.head.weights == pytest.approx(np.array(plain.adam(batches, rates)[-1]["weights"]))
+    expected = plain.adam(batches, rates)[-1]
+    assert network.head.weights == pytest.approx(np.array(expected["weights"]))
 
 
 def test_many_shards_learn_the_same_whatever_the_layout_of_the_input(spark, noisy):
@@ -132,7 +133,9 @@ def test_training_continues_after_the_last_finished_epoch(spark, noisy, tmp_path
 
     def train(vectors, labels):
         with Shards.deal(vector_rows(spark, vectors, labels), rows_per_shard=200) as shards:
-            resumed = train_in_shards(shards, start, Schedule(), stop_in_the_third_epoch, checkpoints)
+            resumed = train_in_shards(
+                shards, start, Schedule(), stop_in_the_third_epoch, checkpoints
+            )
             assert resumed[1] == train_in_shards(shards, start, Schedule())[1]
 
     with pytest.raises(InterruptedError):
@@ -193,3 +196,6 @@ def test_one_saved_model_predicts_among_several_classes(spark, tmp_path):
     unseen = frame(spark, "text string", zip(texts))
     predicted = scoring.predict_class(unseen, load_model(spark, str(tmp_path)))
     assert rows_of(predicted.select("prediction")) == list(zip(classes))
+    for row in predicted.collect():
+        assert sum(row.probabilities) == pytest.approx(1)
+        assert row.probabilities[head.classes.index(row.prediction)] > 0.8

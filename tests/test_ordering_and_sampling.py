@@ -73,7 +73,8 @@ def test_lookup_equals_a_left_join_and_spreads_hot_and_null_keys(spark):
 
 
 @pytest.mark.parametrize(
-    ("n", "share", "held_out"), [(0, 0.2, 0), (1, 0.2, 1), (35, 0.2, 7), (100, 0.07, 7), (11, 0.3, 4)]
+    ("n", "share", "held_out"),
+    [(0, 0.2, 0), (1, 0.2, 1), (35, 0.2, 7), (100, 0.07, 7), (11, 0.3, 4)],
 )
 def test_split_sizes_are_exact(spark, n, share, held_out):
     sides = [side for _, side in rows_of(sampling.train_test_split(spark.range(n), "id", share))]

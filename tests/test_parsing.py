@@ -11,7 +11,7 @@ from tests.made_up import at, frame, garbled
 from tonemill.functions import keys
 from tonemill.operators import corpus, notices, requests
 
-CSV_PARTS = ['"', '"', ",", ",", "\n", "\r\n", "\r", "\\", " ", "a", "😀", " ", "label,text\n"]
+CSV_PARTS = ['"', '"', ",", ",", "\n", "\r\n", "\r", "\\", " ", "a", "😀", "\u2028", "label,text\n"]
 
 
 def assert_decoded_like_plain_python(spark, content_type, bodies):
@@ -31,9 +31,10 @@ def test_random_csv_bodies(spark):
 
 
 def test_random_json_bodies(spark):
-    parts = ["[", "]", ",", '"a"', '""', '"', r"\"", r"é", r"\x", " ", "\n", "1", "null", "'"]
-    handmade = [None, r'"😀"', r'"[\"a\"]"', '["a",1]', '["a",null]', '[["a"]]', '["a",]']
-    assert_decoded_like_plain_python(spark, "application/json", handmade + garbled(parts, 20_000, 5))
+    parts = ["[", "]", ",", '"a"', '""', '"', r"\"", r"\u00e9", r"\x", " ", "\n", "1", "null", "'"]
+    handmade = [None, r'"\ud83d\ude00"', r'"[\"a\"]"', '["a",1]', '["a",null]', '[["a"]]', '["a",]']
+    bodies = handmade + garbled(parts, 20_000, longest=5)
+    assert_decoded_like_plain_python(spark, "application/json", bodies)
 
 
 @pytest.mark.parametrize(
@@ -66,7 +67,7 @@ def test_rejections_say_why(spark):
 
 
 def test_every_random_file_is_accounted_for(spark):
-    contents = [text.encode() for text in garbled([*CSV_PARTS, "﻿"], 10_000)]
+    contents = [text.encode() for text in garbled([*CSV_PARTS, "\ufeff"], 10_000)]
     records = corpus.file_records(frame(spark, "id int, content binary", enumerate(contents)))
     expected = []
     for i, content in enumerate(contents):
@@ -98,7 +99,8 @@ def test_only_plain_integers_are_labels(spark):
 
 
 def test_bad_bytes_are_replaced_as_unicode_recommends(spark):
-    parts = [bytes([b]) for b in b"A\x80\x90\xa0\xbf\xc0\xc2\xe0\xed\xf0\xf4\xff"] + [b"\xef\xbb\xbf"]
+    parts = [bytes([b]) for b in b"A\x80\x90\xa0\xbf\xc0\xc2\xe0\xed\xf0\xf4\xff"]
+    parts.append(b"\xef\xbb\xbf")
     contents = garbled(parts, 5000, longest=5)
     repaired = corpus.ensure_utf8(frame(spark, "id int, content binary", enumerate(contents)))
     expected = [

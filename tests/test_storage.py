@@ -22,7 +22,7 @@ CANDIDATES = "model_group string, created_at timestamp, model_name string, job_i
 
 class TestDatasets:
     def test_csv_returns_text_character_for_character(self, spark, tmp_path):
-        parts = [*'"",\\\n\r \ta\x00\x1a\x85﻿#😀', "\r\n", "NA", "null"]
+        parts = [*'"",\\\n\r \ta\x00\x1a\x85\ufeff#😀', "\r\n", "NA", "null"]
         rows = [(i, i % 2, text) for i, text in enumerate([None, *garbled(parts, 20_000, 5)])]
         datasets.write_labeled_csv(frame(spark, EXAMPLES, rows), str(tmp_path))
         assert_same_rows(datasets.read_labeled_csv(spark, str(tmp_path)), rows)
@@ -95,13 +95,14 @@ class TestLedger:
     def test_later_commits_win_before_and_after_compaction(self, spark, ledger):
         ledger.commit(frame(spark, ledger.schema, [(2, None), (None, "m")]))
         before = len(ledger.read().inputFiles())
-        ledger.compact()
+        Ledger.open(spark, ledger.path).compact()
         assert len(ledger.read().inputFiles()) < before
         ledger.commit(frame(spark, ledger.schema, [(1, "z")]))
         assert_same_rows(ledger.read(True), [(1, "z", 2), (2, None, 1), (None, "m", 1)])
 
     def test_an_interrupted_commit_is_never_seen(self, spark, ledger):
-        failing = spark.range(50).selectExpr("int(id) AS k", "if(id < 49, 'x', raise_error('lost')) v")
+        value = "if(id < 49, 'x', raise_error('lost')) AS v"
+        failing = spark.range(50).selectExpr("int(id) AS k", value)
         with pytest.raises(Exception, match="lost"):
             ledger.commit(failing)
         assert (ledger.next_number(), ledger.read().count()) == (1, 3)

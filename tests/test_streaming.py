@@ -147,7 +147,11 @@ def test_requests_are_answered_once_by_the_current_model(spark, registry, wordpi
     )
     assert_same_rows(
         requests.unanswered(spark, places.output).select("request_id", "reason", "body"),
-        [(2, "no_approved_version", '"good"'), (3, "missing_head", '"good"'), (4, "bad_json", "[]")],
+        [
+            (2, "no_approved_version", '"good"'),
+            (3, "missing_head", '"good"'),
+            (4, "bad_json", "[]"),
+        ],
     )
 
 
@@ -161,7 +165,9 @@ def test_announced_files_are_scored_once(spark, tmp_path, places, run):
     save_model(spark, made_up.model(), str(tmp_path / "model"))
 
     def job(**where):
-        return uploads.stream_score_files(spark, str(tmp_path / "model"), objects=store, results=store, **where)
+        return uploads.stream_score_files(
+            spark, str(tmp_path / "model"), objects=store, results=store, **where
+        )
 
     def announce(event_id, *names):
         return message(event_id, *(("b", f"batch/input/{name}") for name in names))
@@ -186,7 +192,9 @@ def test_announced_files_are_scored_once(spark, tmp_path, places, run):
 
 
 @pytest.mark.parametrize("pin", [False, True])
-def test_uploads_meet_new_approvals_unless_pinned(spark, registry, wordpieces, tmp_path, places, run, pin):
+def test_uploads_meet_new_approvals_unless_pinned(
+    spark, registry, wordpieces, tmp_path, places, run, pin
+):
     def job(**where):
         results = ObjectStore(spark, str(tmp_path / "store"))
         return uploads.stream_score_approved(

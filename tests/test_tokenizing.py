@@ -14,7 +14,7 @@ from tonemill.functions.text import split_words
 from tonemill.models.vocabulary import SPECIAL_TOKENS, Vocabulary
 from tonemill.operators import encoding, word_counts
 
-AWKWARD = "abAB  \t\n\r\x0b\x00\x1f\x85\xa0\xad​ 　�éÉ́İΣςß#$¿—€½好豈영😀"
+AWKWARD = "abAB  \t\n\r\x0b\x00\x1f\x85\xa0\xad\u200b\u2028\u3000\ufffdéÉ\u0301İΣςß#$¿—€½好\uf900영😀"
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=200)
 
 

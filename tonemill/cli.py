@@ -40,6 +40,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> Non
 
 
 JOBS = (
+    datasets.import_csv,
     datasets.export_split_datasets,
     datasets.export_raw_dataset,
     datasets.split_dataset,
@@ -57,12 +58,14 @@ JOBS = (
     evaluation.evaluate_model,
     evaluation.evaluate_per_class,
     evaluation.write_binary_reports,
+    uploads.evaluate_results,
     workflows.run_workflow,
     experiments.run_experiment,
     operations.training_metrics,
     operations.write_results,
     operations.register_reports,
     operations.set_status,
+    operations.compact_table,
     uploads.batch_score,
     uploads.batch_score_approved,
     uploads.batch_score_backlog,

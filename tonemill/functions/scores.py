@@ -36,12 +36,13 @@ def dot(left: Column, right: Column) -> Column:
     return _total(F.zip_with(left, right, lambda x, y: x * y))
 
 
-def softmax(logits: Column) -> Column:
-    """Class probabilities from a list of logits."""
+def normalised(weights: Column) -> Column:
+    """A list of positive numbers, scaled to add up to 1."""
+    return computed_once(_total(weights), lambda total: F.transform(weights, lambda w: w / total))
 
-    def normalised(weights: Column) -> Column:
-        return computed_once(_total(weights), lambda z: F.transform(weights, lambda w: w / z))
 
+def softmax(logits: Column) -> Column:
+    """Class probabilities from a list of logits."""
     return computed_once(_shifted_exponentials(logits), normalised)
 
 

@@ -32,7 +32,7 @@ class Head:
 
     A classifier has one output, a logit, per class. A binary support vector machine has one, the
     margin, and a ``sigmoid`` that turns it into a probability. With ``classes`` named, it has one
-    margin for each of them.
+    margin for each of them, and ``sigmoid`` lists their slopes and offsets in turn.
     """
 
     family: str

@@ -14,7 +14,7 @@ SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
 CONTINUATION = "##"
 MAX_WORD_LENGTH = 100
 MAX_LENGTH = 512
-MAX_TOKENS = 500_000
+MAX_TOKENS = 131_072
 
 _Spellings = list[tuple[int, pa.Array, np.ndarray]]
 

@@ -1,6 +1,8 @@
 """From the lines that jobs print to metric points, time series and learning curves."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,7 +49,7 @@ def metric_columns(logs: DataFrame, names: Sequence[str] = METRIC_NAMES) -> Data
         for name, mentioned in mentions.items()
     }
     return (
-        logs.where(line.contains("': ") & F.greatest(F.lit(False), *mentions.values()))
+        logs.where(reduce(operator.or_, mentions.values()))
         .select(*_LINE, *(number.try_cast("double").alias(n) for n, number in printed.items()))
         .dropDuplicates(["log_id"])
         .withColumns({name: finite(F.col(name)) for name in names})
@@ -152,14 +154,15 @@ def job_results(logs: DataFrame) -> DataFrame:
     )
     # Unlike ceil, this stays a double, so even absurdly large epochs keep their order.
     whole_epoch = F.expr("rint(epoch) + int(rint(epoch) < epoch)")
+    in_epoch_order = F.sort_array(F.collect_list(F.struct("epoch", "loss")))
     histories = (
         metric_columns(logs, ["loss", "epoch"])
         .dropna(subset=["loss", "epoch"])
         .groupBy("job_id", whole_epoch.alias("epoch"))
         .agg(last_logged("loss").alias("loss"))
         .groupBy("job_id")
-        .agg(F.to_json(F.sort_array(F.collect_list(F.struct("epoch", "loss")))["loss"]).alias("all"))
-        .selectExpr("job_id", "'train_results' AS file", "'loss' AS name", "`all` AS value")
+        .agg(F.to_json(in_epoch_order["loss"]).alias("value"))
+        .selectExpr("job_id", "'train_results' AS file", "'loss' AS name", "value")
     )
     return finals.unionByName(histories)
 

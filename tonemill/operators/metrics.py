@@ -170,7 +170,7 @@ def classification_report(predictions: DataFrame, by: Sequence[str] = ()) -> Dat
 
 
 def softmax_scores(outputs: DataFrame) -> DataFrame:
-    """Replace finite ``logits`` by ``probabilities``, class 1's ``score`` and the ``prediction``."""
+    """Replace finite ``logits`` by ``probabilities``, class 1's ``score`` and a ``prediction``."""
     logits = F.col("logits")
     return (
         outputs.where(scores.all_finite(logits))

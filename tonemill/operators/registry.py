@@ -174,7 +174,9 @@ class Registry:
         return files.exists(self.spark, table_path(self.folder, table))
 
     def _current(self, table: str, ledger: Ledger) -> DataFrame:
-        return read_table(self.spark, self.folder, table) if self._is_plain(table) else ledger.read()
+        if self._is_plain(table):
+            return read_table(self.spark, self.folder, table)
+        return ledger.read()
 
     def _require_writable(self, table: str) -> None:
         if self._is_plain(table):

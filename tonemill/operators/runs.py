@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.operators import metrics
+from tonemill.operators.joins import lookup
 from tonemill.operators.logs import final_metrics, metric_summaries
 from tonemill.operators.ordering import Stripes, last_row, running_max, running_sum
 from tonemill.operators.reports import reported_accuracies
@@ -128,10 +129,17 @@ def latest_executions(polls: DataFrame, runs: DataFrame) -> DataFrame:
     executions = execution_status(polls).select("workflow", "execution_id", "started_at", "status")
     latest = last_row(executions, ["workflow"], ["started_at", "execution_id"])
     step = F.struct("started_at", "job_id", "step_name", "status").alias("step")
-    return (
-        latest.join(runs.select("execution_id", step), "execution_id", "left")
-        .groupBy(*latest.columns)
+    jobs = runs.dropna(subset=["execution_id"]).select("execution_id", "job_id", step)
+    # Only the steps that are part of the answer are gathered, however long another execution is.
+    steps = (
+        lookup(jobs, latest.select("execution_id", "workflow"), "execution_id", "job_id")
+        .dropna(subset=["workflow"])
+        .groupBy("workflow")
         .agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    )
+    return (
+        latest.join(steps, "workflow", "left")
+        .withColumn("steps", F.coalesce("steps", F.array()))
         .select(
             *latest.columns,
             F.col("steps.job_id").alias("step_job_ids"),

@@ -37,17 +37,22 @@ def sample_n(
 
 
 def train_test_split(
-    rows: DataFrame, key: str, test_share: float = 0.3, seed: int = 42
+    rows: DataFrame, key: str, test_share: float | Fraction = 0.3, seed: int = 42
 ) -> DataFrame:
     """Add a ``side`` that is ``test`` for exactly that share of the rows, rounded up."""
-    if not 0 < test_share < 1:
-        raise ValueError(f"the test share must lie between 0 and 1, but is {test_share}")
-    share = Fraction(str(test_share))
+    share = exact_share(test_share)
     ticket = F.xxhash64(F.lit(f"split {seed}"), key)
     is_test = _holds_lowest_ticket(rows, ticket, lambda total: math.ceil(share * total))
     return rows.withColumn("side", F.when(is_test, TEST).otherwise(TRAIN))
 
 
+def exact_share(test_share: float | Fraction) -> Fraction:
+    """A valid share as the fraction that was meant; in floating point, 0.07 of 100 exceeds 7."""
+    if not 0 < test_share < 1:
+        raise ValueError(f"the test share must lie between 0 and 1, but is {test_share}")
+    return Fraction(str(test_share))
+
+
 def assign_batches(
     rows: DataFrame, order: str, batch_size: Column | int, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Applying models to texts. Nothing here shuffles a text."""
 
+import itertools
 from collections.abc import Mapping
 
 import numpy as np
@@ -58,11 +59,22 @@ def interpret(rows: DataFrame, outputs: Column, head: Head) -> DataFrame:
 
 
 def predict_class(texts: DataFrame, model: Model) -> DataFrame:
-    """Replace ``text`` by one of ``outputs`` per class and, as ``prediction``, the best class."""
-    classes = list(model.head.classes or range(len(model.head.bias)))
-    best = F.get(F.lit(classes), scores.argmax(F.col("outputs")).cast("int"))
+    """Replace ``text`` by one of ``outputs`` per class and, as ``prediction``, the best class.
+
+    ``probabilities`` are a classifier's softmax, or the sigmoids of calibrated support vector
+    machines scaled to add up to 1.
+    """
+    head, outputs = model.head, F.col("outputs")
+    classes = list(head.classes or range(len(head.bias)))
+    columns = {"prediction": F.get(F.lit(classes), scores.argmax(outputs).cast("int"))}
+    if head.family == CLASSIFIER:
+        columns["probabilities"] = scores.softmax(outputs)
+    elif head.sigmoid:
+        sigmoids = enumerate(itertools.batched(head.sigmoid, 2))
+        each = [scores.sigmoid_probability(outputs[k], *sigmoid) for k, sigmoid in sigmoids]
+        columns["probabilities"] = scores.normalised(F.array(*each))
     scored = texts.withColumn("outputs", model_outputs("text", model))
-    return scored.withColumn("prediction", best).drop("text")
+    return scored.withColumns(columns).drop("text")
 
 
 def all_margins(text: Column | str, encoder: Encoder, heads: Mapping[str, Head]) -> Column:

@@ -13,9 +13,14 @@ from tonemill.models.encoders import MeanEncoder
 from tonemill.models.vocabulary import MAX_LENGTH, Vocabulary
 from tonemill.operators import encoding, word_counts
 from tonemill.operators.corpus import unusable_examples, usable_examples
-from tonemill.operators.sampling import SIDES, TEST, TRAIN, sample_n, train_test_split
+from tonemill.operators.sampling import SIDES, TEST, TRAIN, exact_share, sample_n, train_test_split
 from tonemill.session import concurrently
-from tonemill.sources.datasets import read_labeled_csv, write_encoded, write_labeled_csv
+from tonemill.sources.datasets import (
+    read_labeled_csv,
+    read_unkeyed_csv,
+    write_encoded,
+    write_labeled_csv,
+)
 from tonemill.sources.scratch import materialize
 from tonemill.sources.tables import read_as, spread
 
@@ -24,6 +29,13 @@ SAMPLE = "sample"
 SET_ASIDE = "set_aside"
 
 
+def import_csv(
+    spark: SparkSession, source: str, output: str, text: str = "text", label: str = "label"
+) -> None:
+    """Turn CSV files with a header but no key into a dataset that the other jobs can read."""
+    write_labeled_csv(read_unkeyed_csv(spark, source, text, label), output)
+
+
 def export_raw_dataset(
     spark: SparkSession,
     corpus: str,
@@ -99,6 +111,7 @@ def prepare_examples(
     This library's trainers need no padding, and without it the examples are several times smaller.
     Returns the number of examples on each side.
     """
+    share = exact_share(test_share)
     tokens = Vocabulary.from_table(read_as(spark, vocabulary, "wordpieces"))
     rows = read_labeled_csv(spark, raw)
     encoded, _ = concurrently(
@@ -106,7 +119,7 @@ def prepare_examples(
         lambda: materialize(encoding.encode(usable_examples(rows), tokens, max_length)),
         lambda: set_aside_unusable(rows, set_aside),
     )
-    sides = train_test_split(encoded, "id", test_share, seed)
+    sides = train_test_split(encoded, "id", share, seed)
 
     def store(side: str, folder: str) -> int:
         examples = sides.where(F.col("side") == side).drop("side")

@@ -1,4 +1,4 @@
-"""Routine jobs over the logs, the evaluation reports and the registry."""
+"""Routine jobs over the logs, the evaluation reports, the registry and stored tables."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonemill.operators import logs as log_operators
 from tonemill.operators.registry import APPROVED, PENDING, Registry, report_candidates
 from tonemill.session import parallelism
+from tonemill.sources.ledger import Ledger
 from tonemill.sources.results import write_job_results
 from tonemill.sources.tables import read_as
 
@@ -43,7 +44,7 @@ def write_results(spark: SparkSession, logs: str, output: str, shelves: int | No
 def register_reports(
     spark: SparkSession, reports: str, registry: Registry, status: str = PENDING
 ) -> DataFrame:
-    """Register the model of every evaluation report that has no version yet. Returns the new rows."""
+    """Register the model of every evaluation report that has no version, and return their rows."""
     return registry.register(report_candidates(read_as(spark, reports, "eval_reports")), status)
 
 
@@ -52,3 +53,8 @@ def set_status(
 ) -> None:
     """Approve or reject one version of a model group."""
     registry.set_status(group, version, status)
+
+
+def compact_table(spark: SparkSession, path: str) -> None:
+    """Snapshot a table that a stream or the registry maintains, so that it reads quickly again."""
+    Ledger.open(spark, path).compact()

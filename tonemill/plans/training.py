@@ -233,7 +233,8 @@ def _finetune(
     with _shards(spark, {"train": train, "test": test}, tokens, output, encoded=False) as shards:
         with shards[0].map(embedded) as frozen:
             head, _ = linear.fit_classifier(frozen, encoder.width)
-        return fit_and_save(spark, *shards, encoder, schedule, model, output, Network(head, encoder))
+        start = Network(head, encoder)
+        return fit_and_save(spark, *shards, encoder, schedule, model, output, start)
 
 
 def _pretrained(spark: SparkSession, wordpieces: str) -> MeanEncoder:

@@ -79,7 +79,8 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "reviews")
     examples = reviews.where(corpus.is_labelled() & F.col("split").isin(*SIDES))
     size = F.when(F.col("split") == TRAIN, 32).otherwise(64)
-    return sampling.assign_batches(examples.select("review_id", "split"), "review_id", size, ["split"])
+    ids = examples.select("review_id", "split")
+    return sampling.assign_batches(ids, "review_id", size, by=["split"])
 
 
 def read_sides(by_side: dict[str, DataFrame]) -> DataFrame:

@@ -48,7 +48,8 @@ FROM captures WHERE captured <> ''
 HEAD_METRICS = f"""
 WITH {POINTS}
 SELECT job_id,
-       row_number() OVER (PARTITION BY job_id ORDER BY logged_at, log_id, metric_name)::INT AS place,
+       row_number() OVER (PARTITION BY job_id ORDER BY logged_at, log_id, metric_name)::INT
+           AS place,
        logged_at, metric_name, value
 FROM points QUALIFY place <= 10
 """

@@ -21,7 +21,7 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models that pass a default gate at accuracy 0, and those that pass a strict one at 0.7."""
+    """The models that pass a default gate at accuracy 0, and a strict one at 0.7."""
     stored = read_table(spark, data_dir, "eval_reports")
     passed = reports.quality_gate(stored, {"default": 0.0, "strict": 0.7})
     return passed.selectExpr("gate", "job_id", "model_group", "model_name", "value AS accuracy")

@@ -35,7 +35,8 @@ def _summary(name: str) -> str:
 BEST_TRIAL = f"""
 WITH {POINTS},
 objectives AS (
-    SELECT job_id, {LAST_VALUE} AS objective FROM points WHERE metric_name = 'eval_loss' GROUP BY ALL
+    SELECT job_id, {LAST_VALUE} AS objective
+    FROM points WHERE metric_name = 'eval_loss' GROUP BY ALL
 ),
 winners AS (
     SELECT search_id, count(*) OVER (PARTITION BY search_id) AS n_scored, job_id AS best_job_id,
@@ -47,7 +48,8 @@ winners AS (
 searches AS (
     SELECT search_id, count(*) AS n_trials FROM job_runs WHERE search_id IS NOT NULL GROUP BY ALL
 )
-SELECT * REPLACE (coalesce(n_scored, 0) AS n_scored) FROM searches LEFT JOIN winners USING (search_id)
+SELECT * REPLACE (coalesce(n_scored, 0) AS n_scored)
+FROM searches LEFT JOIN winners USING (search_id)
 """
 
 EXPERIMENT_TABLE = f"""
@@ -64,7 +66,9 @@ FROM components LEFT JOIN points USING (job_id) GROUP BY ALL
 
 RANK_TRIALS = f"""
 WITH {REPORTS}, {USABLE},
-measured AS (SELECT job_id, count_if(label = prediction) / count(*) AS share FROM usable GROUP BY ALL),
+measured AS (
+    SELECT job_id, count_if(label = prediction) / count(*) AS share FROM usable GROUP BY ALL
+),
 evaluations AS (
     SELECT experiment, unnest(list_distinct(trials)) AS trial, job_id, started_at,
            coalesce(reported_accuracy, share) AS accuracy
@@ -97,7 +101,8 @@ QUALIFY row_number() OVER (PARTITION BY execution_id ORDER BY polled_at DESC, po
 LATEST_EXECUTIONS = f"""
 WITH latest AS (
     SELECT workflow, execution_id, started_at, status FROM ({EXECUTION_STATUS})
-    QUALIFY row_number() OVER (PARTITION BY workflow ORDER BY started_at DESC, execution_id DESC) = 1
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY workflow ORDER BY started_at DESC, execution_id DESC)
 ),
 steps AS (
     SELECT execution_id, list(job_id ORDER BY started_at, job_id) AS ids,

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 ENCODED_SCHEMA = (
@@ -43,14 +43,20 @@ def read_labeled_csv(spark: SparkSession, folder: str) -> DataFrame:
     Only an empty, unquoted text is null; ``""``, ``NA`` and ``null`` are text. An id or a label
     that is no integer is null. Another header, or a record without three fields, is an error.
     """
-    fields = (
-        spark.read.schema("id string, label string, text string")
-        .options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        .csv(folder, nullValue=uuid.uuid4().hex)
-    )
+    fields = _csv_reader(spark).schema("id string, label string, text string").csv(folder)
     return fields.selectExpr("try_cast(id AS bigint)", "try_cast(label AS bigint)", "text")
 
 
+def read_unkeyed_csv(spark: SparkSession, path: str, text: str, label: str) -> DataFrame:
+    """Read two named columns of any CSV with a header as ``id, label, text``, inventing the ids."""
+    fields = _csv_reader(spark).csv(path)
+    return fields.select(
+        F.monotonically_increasing_id().alias("id"),
+        fields[label].try_cast("bigint").alias("label"),
+        fields[text].alias("text"),
+    )
+
+
 def write_encoded(examples: DataFrame, folder: str) -> None:
     """Store examples, replacing earlier ones. Unpadded examples need no ``attention_mask``."""
     examples.drop("truncated").write.parquet(folder, mode="overwrite")
@@ -70,3 +76,9 @@ def read_encoded(spark: SparkSession, folder: str) -> DataFrame:
         "input_ids": checked("input_ids", fits, "has a mask that does not fit its ids"),
     }
     return spark.read.schema(ENCODED_SCHEMA).parquet(folder).withColumns(columns)
+
+
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Spark turns any field that equals ``nullValue`` into null, so it gets one that none does."""
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**_CSV_DIALECT, **strict, nullValue=uuid.uuid4().hex)

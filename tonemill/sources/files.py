@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds a path, and the path as that file system takes it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,8 +36,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith("."))
+    # Joining the paths in the JVM takes one call, where asking for each name takes thousands.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in joined.split("\0"))
+    return sorted(name for name in names if name and not name.startswith("."))
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -47,8 +50,8 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         raise FileNotFoundError(path)
     stream = system.open(location)
     try:
-        # Latin-1 maps bytes to characters one to one, and text leaves the JVM far faster than bytes.
-        text = getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "ISO-8859-1")
+        # Latin-1 maps bytes to characters one to one, and text leaves the JVM faster than bytes.
+        text = _java(spark, "org.apache.commons.io.IOUtils").toString(stream, "ISO-8859-1")
         return text.encode("latin-1")
     finally:
         stream.close()
@@ -76,3 +79,7 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file."""
     return json.loads(read_bytes(spark, path))
+
+
+def _java(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, class_name)

@@ -1,5 +1,6 @@
 """Upserts on plain Parquet: a table that grows by whole, numbered commits."""
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from tonemill.sources.tables import local_rows
 
 COMMIT_NO = "commit_no"
 
+_MARKERS = "_commits"
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
@@ -24,7 +26,7 @@ class CommitConflict(RuntimeError):
 class Ledger:
     """A table in which a later commit replaces the rows that have the same key.
 
-    A commit writes only its own rows, to a new folder, and then an empty marker file. Readers
+    A commit writes only its own rows, to a new folder, and then a marker file. Readers
     follow the markers, so an interrupted commit is never seen and nothing is ever overwritten.
     Without a key, commits simply append. One job writes to a ledger at a time.
     """
@@ -34,6 +36,14 @@ class Ledger:
     schema: str
     key: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Ledger":
+        """A ledger that some job has written, with the schema and key that its markers record."""
+        markers = files.list_names(spark, f"{path}/{_MARKERS}")
+        if not markers:
+            raise FileNotFoundError(f"{path} has no commits")
+        return cls(spark, path, **files.read_json(spark, f"{path}/{_MARKERS}/{markers[-1]}"))
+
     def next_number(self) -> int:
         """The number that the next commit gets; 0 for a new table."""
         return max((_number(name) for name in self._markers()), default=-1) + 1
@@ -77,10 +87,11 @@ class Ledger:
         return f"{self.schema}, {COMMIT_NO} bigint"
 
     def _markers(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/_commits")
+        return files.list_names(self.spark, f"{self.path}/{_MARKERS}")
 
     def _mark(self, name: str) -> None:
-        files.write_bytes(self.spark, f"{self.path}/_commits/{name}", b"")
+        layout = json.dumps({"schema": self.schema, "key": self.key})
+        files.write_bytes(self.spark, f"{self.path}/{_MARKERS}/{name}", layout.encode())
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> str:
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonemill.sources import files
@@ -32,7 +32,7 @@ def write_job_results(results: DataFrame, folder: str, shelves: int) -> None:
     """
     line = F.concat_ws("\t", "job_id", "file", F.concat_ws(_SEPARATOR, "name", "value"))
     (
-        results.withColumn("shelf", F.pmod("job_id", F.lit(shelves)))
+        results.withColumn("shelf", _shelf(F.col("job_id"), shelves))
         .hint("rebalance", "shelf")
         .sortWithinPartitions("shelf", "job_id", "file", "name")
         .select("shelf", line.alias("value"))
@@ -45,9 +45,9 @@ def write_job_results(results: DataFrame, folder: str, shelves: int) -> None:
 
 def read_job_results(spark: SparkSession, folder: str, job_id: int | None = None) -> DataFrame:
     """Rows ``job_id, file, line_no, name, numbers`` of all jobs, or of one from its shelf alone."""
-    lines = spark.read.schema("value string, shelf bigint").text(folder)
-    if job_id is not None:
-        shelf = job_id % files.read_json(spark, f"{folder}/{_SHELVES}")
+    lines = spark.read.text(folder)
+    if job_id is not None and "shelf" in lines.columns:
+        shelf = _shelf(F.lit(job_id), files.read_json(spark, f"{folder}/{_SHELVES}"))
         lines = lines.where((F.col("shelf") == shelf) & F.col("value").startswith(f"{job_id}\t"))
     part = F.col("parts")
     numbers = F.split(F.btrim(part[3], F.lit("[]")), ",").cast("array<double>")
@@ -62,3 +62,7 @@ def read_job_results(spark: SparkSession, folder: str, job_id: int | None = None
         )
         .select("job_id", "file", line_no.alias("line_no"), "name", "numbers")
     )
+
+
+def _shelf(job_id: Column, shelves: int) -> Column:
+    return F.pmod(F.hash(job_id.cast("bigint")), F.lit(shelves))

@@ -47,7 +47,7 @@ SCHEMAS = {
 }
 
 _MIN_BYTES_PER_TASK = 256 << 10
-_MAX_BYTES_PER_TASK = 128 << 20
+_MAX_BYTES_SPREAD = 512 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -73,13 +73,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a small scan among all cores before expensive work on each row.
 
-    A small table is often one row group, which only one task can read. A table large enough to
-    give every core a split of its own is returned as it is, without a shuffle.
+    A small table is often one row group, which only one task can read. A larger one brings splits
+    of its own and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * _MAX_BYTES_PER_TASK:
+    if tasks < 2 or size > _MAX_BYTES_SPREAD:
         return scan
     return scan.repartition(tasks, key)
 

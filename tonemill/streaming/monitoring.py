@@ -34,7 +34,9 @@ def stream_metric_series(
 
 def evaluation_table(spark: SparkSession, folder: str) -> Ledger:
     """The table that ``stream_eval_metrics`` maintains."""
-    schema = "job_id bigint, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double, loss double"
+    schema = (
+        "job_id bigint, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double, loss double"
+    )
     return Ledger(spark, folder, schema, ["job_id"])
 
 
@@ -43,7 +45,8 @@ def stream_eval_metrics(
 ) -> StreamingQuery:
     """Keep every evaluation job's confusion counts, accuracy and loss."""
     outputs = metrics.usable_outputs(read_stream(spark, source, "eval_outputs", pace))
-    figures = metrics.tally_with_loss(outputs, ["job_id"]).withColumn("accuracy", metrics.accuracy())
+    tallies = metrics.tally_with_loss(outputs, ["job_id"])
+    figures = tallies.withColumn("accuracy", metrics.accuracy())
     return _maintain(figures, evaluation_table(spark, output), checkpoint, pace)
 
 
