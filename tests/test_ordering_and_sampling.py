@@ -48,7 +48,7 @@ def test_striped_functions_equal_plain_windows(skewed, by):
 def test_a_hot_group_is_numbered_by_several_tasks(spark):
     numbered = ordering.numbered(spark.range(20_000).withColumn("g", F.lit(1)), ["g"], ["id"], "n")
     assert numbered.where("n <> id").isEmpty()
-    assert largest_share(numbered.where("n >= 0")) < 0.5
+    assert largest_share(numbered.where("n >= 0")) < 0.25
 
 
 @pytest.mark.parametrize("threshold", ["1000", "1"])
@@ -66,7 +66,7 @@ def test_ordering_accepts_no_rows(skewed):
 def test_lookup_equals_a_left_join_and_spreads_hot_and_null_keys(spark):
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END")
     rows = spark.range(90_000).withColumn("key", key)
-    table = spark.range(1, 60_000, 2).selectExpr("id AS key", "-id AS value")
+    table = spark.range(1, 60_000, 2).selectExpr("int(id) AS key", "-id AS value")
     joined, plain_join = lookup(rows, table, "key", "id"), rows.join(table, "key", "left")
     assert joined.count() == 90_000 and joined.exceptAll(plain_join).isEmpty()
     assert largest_share(joined) < 0.3 < largest_share(plain_join)

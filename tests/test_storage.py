@@ -14,7 +14,7 @@ from tonemill.operators.registry import Registry
 from tonemill.session import concurrently
 from tonemill.sources import datasets, files, scratch, tables
 from tonemill.sources.ledger import CommitConflict, Ledger
-from tonemill.sources.objects import ObjectStore, WorkingCopy
+from tonemill.sources.objects import ObjectStore, ObjectTable, WorkingCopy
 
 EXAMPLES = "id bigint, label bigint, text string"
 CANDIDATES = "model_group string, created_at timestamp, model_name string, job_id bigint"
@@ -75,13 +75,15 @@ class TestObjects:
         assert (tmp_path / "my store/b/a b+%41é:.csv.gz").read_bytes() == content
         assert_same_rows(store.listing("_"), [("b", "_hidden")])
 
-    def test_a_working_copy_removes_only_what_is_named(self, spark):
-        rows = [("b", "a", b""), ("b", "a/b", b"2"), ("c", "a", b"3")]
-        objects = frame(spark, "bucket string, object_key string, content binary", rows)
-        copy = WorkingCopy(objects)
+    def test_a_working_copy_removes_only_what_is_named(self, spark, tmp_path):
+        rows = [(1, "b", "a", at(0), b""), (2, "b", "a/b", at(0), b"2"), (3, "c", "a", at(0), b"3")]
+        table = ObjectTable(spark, deliver(tmp_path, "batch_files", rows))
+        copy = WorkingCopy(table)
         for _ in range(2):
-            copy.remove(objects.where("bucket = 'c'"))
-        assert_same_rows(copy.read(objects.drop("content")), [*rows[:2], ("c", "a", None)])
+            copy.remove(table.listing().where("bucket = 'c'"))
+        for source, third in ((copy, None), (table, b"3")):
+            contents = source.read(source.listing()).select("file_id", "content")
+            assert_same_rows(contents, [(1, b""), (2, b"2"), (3, third)])
 
 
 class TestLedger:

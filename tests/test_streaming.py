@@ -99,7 +99,9 @@ def test_an_older_poll_never_overwrites_a_newer_one(spark, places):
     stream = monitoring.stream_execution_status(spark, **vars(places) | {"pace": Pace(1, 0.1)})
     stream.processAllAvailable()
     deliver(places.source, "workflow_polls", [poll(9, 1, 8, "Executing"), poll(4, 1, 9, "Stopped")])
-    stream.processAllAvailable()
+    # The first wait may end with a look at the folder that began before the delivery.
+    for _ in range(2):
+        stream.processAllAvailable()
     stream.stop()
     table = monitoring.status_table(spark, places.output).read()
     expected = [(1, "Failed", True), (2, "Executing", False)]

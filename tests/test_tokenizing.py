@@ -34,6 +34,11 @@ def test_words_match_the_definition(texts):
     assert found == [plain.words(text or "") for text in texts]
 
 
+def test_white_space_that_ends_a_batch_is_never_a_word():
+    for text in made_up.garbled(AWKWARD, 500, longest=60):
+        assert split_words(pa.array([text, "$ "]))[1].as_py() == ["$"]
+
+
 @repeatable
 @given(
     st.sets(st.tuples(st.sampled_from(["", "##"]), st.text("abя", min_size=1, max_size=4))),

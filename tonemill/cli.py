@@ -27,7 +27,7 @@ from tonemill.plans import (
     workflows,
 )
 from tonemill.session import start_session
-from tonemill.sources.objects import ObjectStore
+from tonemill.sources.objects import ObjectSource, ObjectStore, ObjectTable
 from tonemill.sources.scratch import temporary_scratch
 from tonemill.streaming import monitoring, registration, requests
 from tonemill.streaming import uploads as arriving
@@ -112,6 +112,8 @@ def _parser() -> argparse.ArgumentParser:
                     _add_option(command, part.name, part.type, vars(parameter.default)[part.name])
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
+            if parameter.annotation is ObjectSource:
+                command.add_argument("--inventory", help="a Parquet table that lists the objects")
     return parser
 
 
@@ -139,9 +141,14 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
 def _value(spark: SparkSession, parameter: inspect.Parameter, options: dict) -> Any:
     if dataclasses.is_dataclass(parameter.default):
         return parameter.annotation(**{name: options[name] for name in vars(parameter.default)})
+    given = options[parameter.name]
+    if parameter.annotation is ObjectSource:
+        if given.endswith(".parquet"):
+            return ObjectTable(spark, given)
+        return ObjectStore(spark, given, options["inventory"])
     if parameter.annotation in (ObjectStore, Registry):
-        return parameter.annotation(spark, options[parameter.name])
-    return options[parameter.name]
+        return parameter.annotation(spark, given)
+    return given
 
 
 def _finish(result: Any) -> None:

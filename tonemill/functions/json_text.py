@@ -24,7 +24,7 @@ def json_strings(text: Column) -> Column:
     as_list = F.when(text.rlike(_LIST_OF_STRINGS), text).when(
         text.rlike(_ONE_STRING), F.concat(F.lit("["), text, F.lit("]"))
     )
-    return F.from_json(as_list, "array<string>")
+    return F.from_json(as_list, "array<string>", {"maxStringLen": str(2**31 - 1)})
 
 
 def parse_complete(text: Column, allow_nan: bool = False) -> Column:

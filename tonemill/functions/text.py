@@ -15,7 +15,8 @@ _INVISIBLE = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x{9f}\p{Cf}\x{fffd}]"
 _IDEOGRAPHS = (
     r"\x{3400}-\x{4dbf}\x{4e00}-\x{9fff}\x{f900}-\x{faff}\x{20000}-\x{2fa1f}\x{30000}-\x{323af}"
 )
-_WORD_OF_ITS_OWN = rf"[\p{{P}}[:punct:]{_IDEOGRAPHS}]"
+# A character that is a word of its own, captured, or else white space other than a plain space.
+_BREAK = rf"([\p{{P}}[:punct:]{_IDEOGRAPHS}])|[\t\n\r]|[^\P{{Z}} ]"
 
 
 def repaired_utf8(content: Column) -> Column:
@@ -37,6 +38,7 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     """
     text = pc.replace_substring_regex(texts.cast(pa.string()), _INVISIBLE, "")
     text = pc.replace_substring_regex(pc.utf8_normalize(text, "NFD"), r"\p{Mn}", "")
-    text = pc.replace_substring_regex(pc.utf8_lower(text), _WORD_OF_ITS_OWN, r" \0 ")
-    words = pc.utf8_split_whitespace(text)
+    text = pc.replace_substring_regex(pc.utf8_lower(text), _BREAK, r" \1 ")
+    # Not utf8_split_whitespace, which can leave a space behind at the very end of a batch.
+    words = pc.split_pattern(text, " ")
     return keep_values(words, pc.binary_length(words.flatten()).to_numpy() > 0)

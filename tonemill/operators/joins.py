@@ -1,6 +1,6 @@
 """A lookup join that stays balanced when a few keys hold most of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.session import parallelism
@@ -21,7 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataF
     salts = F.lit(1)
     if hot:
         by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-        salts = F.coalesce(F.try_element_at(by_hash, F.hash(key)), salts)
+        salts = F.coalesce(F.try_element_at(by_hash, _hash_of(key)), salts)
     row_salts = F.when(F.col(key).isNull(), parallelism(rows.sparkSession)).otherwise(salts)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), row_salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -34,7 +34,7 @@ def _salts_by_key_hash(rows: DataFrame, key: str) -> dict[int, int]:
     parts = F.least(F.ceil(F.col("count") / (_PROBE_SHARE * _ROWS_PER_SALT)), F.lit(most))
     frequent = (
         rows.where(F.col(key).isNotNull())
-        .select(F.hash(key).alias("key_hash"))
+        .select(_hash_of(key).alias("key_hash"))
         .sample(_PROBE_SHARE, seed=0)
         .groupBy("key_hash")
         .count()
@@ -43,3 +43,8 @@ def _salts_by_key_hash(rows: DataFrame, key: str) -> dict[int, int]:
         .limit(_MAX_HOT_KEYS)
     )
     return dict(frequent.select("key_hash", parts).collect())
+
+
+def _hash_of(key: str) -> Column:
+    """Hashing the text of a key makes an int on one side agree with a bigint on the other."""
+    return F.hash(F.col(key).cast("string"))

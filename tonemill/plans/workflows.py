@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -117,7 +117,7 @@ class Workflow:
     def _candidate(self, family: str, evaluation_step: dict, group: str) -> dict:
         return {
             "model_group": group,
-            "created_at": datetime.fromisoformat(evaluation_step["ended_at"]),
+            "created_at": datetime.now(UTC),
             "model_name": f"{family}-{evaluation_step['job_id']}",
             "job_id": evaluation_step["job_id"],
             "model_location": self.model(family),

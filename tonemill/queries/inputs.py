@@ -12,8 +12,9 @@ from tonemill.operators import encoding
 from tonemill.operators.corpus import usable_examples
 from tonemill.session import concurrently
 from tonemill.sources.datasets import write_encoded, write_labeled_csv
+from tonemill.sources.objects import ObjectTable
 from tonemill.sources.scratch import scratch_folder
-from tonemill.sources.tables import read_table, spread
+from tonemill.sources.tables import read_table, spread, table_path
 
 MAIN_CLASSIFIER = "classifier-main"
 MAIN_SVM = "svm-main"
@@ -50,6 +51,11 @@ def saved_model(spark: SparkSession, data_dir: str, name: str) -> str:
     return folder
 
 
+def uploaded(spark: SparkSession, data_dir: str) -> ObjectTable:
+    """The uploaded objects."""
+    return ObjectTable(spark, table_path(data_dir, "batch_files"))
+
+
 def review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``review_id, text`` of every review that has a text."""
     texts = read_table(spark, data_dir, "reviews").select("review_id", "text").dropna()

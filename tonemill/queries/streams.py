@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tonemill.operators.file_scoring import VERSIONED_SCORES
 from tonemill.operators.registry import Registry
 from tonemill.operators.reports import reported_value
-from tonemill.queries.inputs import MAIN_GROUP
-from tonemill.queries.uploads import LOGITS, classifier_and_objects, new_store, read_results
+from tonemill.queries.inputs import MAIN_CLASSIFIER, MAIN_GROUP, saved_model, uploaded
+from tonemill.queries.uploads import LOGITS, new_store, read_results
 from tonemill.sources.scratch import scratch_folder
 from tonemill.sources.tables import table_path
 from tonemill.streaming import monitoring, registration, requests, uploads
@@ -15,7 +15,8 @@ from tonemill.streaming import monitoring, registration, requests, uploads
 
 def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each uploaded file when its arrival is announced; one row per record."""
-    (model, objects), results = classifier_and_objects(spark, data_dir), new_store(spark)
+    model = saved_model(spark, data_dir, MAIN_CLASSIFIER)
+    objects, results = uploaded(spark, data_dir), new_store(spark)
     places = _locations(spark, data_dir, "storage_events")
     stream = uploads.stream_score_files(spark, model, objects=objects, results=results, **places)
     stream.awaitTermination()
@@ -35,8 +36,8 @@ def stream_score_pinned(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retire_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retire each input file whose result is announced; one row per retired file."""
     places = _locations(spark, data_dir, "storage_events")
-    uploaded = table_path(data_dir, "batch_files")
-    stream, _ = uploads.stream_retire_inputs(spark, uploads=uploaded, **places)
+    files = table_path(data_dir, "batch_files")
+    stream, _ = uploads.stream_retire_inputs(spark, uploads=files, **places)
     stream.awaitTermination()
     return uploads.retired_inputs(spark, places["output"]).read()
 

@@ -20,7 +20,7 @@ from tonemill.operators.scoring import predict, score_with_own_head, unserved_re
 from tonemill.session import concurrently
 from tonemill.sources import files
 from tonemill.sources.ledger import Ledger
-from tonemill.sources.objects import ADDRESS, ObjectStore, WorkingCopy
+from tonemill.sources.objects import ADDRESS, ObjectSource, ObjectStore, ObjectTable, WorkingCopy
 from tonemill.sources.scratch import materialize
 from tonemill.sources.tables import read_as
 from tonemill.streaming.runner import Pace, read_stream, start
@@ -42,7 +42,7 @@ def stream_score_files(
     spark: SparkSession,
     model: str,
     source: str,
-    objects: ObjectStore,
+    objects: ObjectSource,
     results: ObjectStore,
     output: str,
     checkpoint: str,
@@ -129,13 +129,13 @@ def stream_retire_inputs(
     yet, removes files from that copy alone, and returns it as the store to score from.
     """
     table = retired_inputs(spark, output)
-    uploaded = read_as(spark, uploads, "batch_files")
-    waiting = WorkingCopy(uploaded.join(table.read(), "file_id", "left_anti"))
+    uploaded = ObjectTable(spark, uploads)
+    waiting = WorkingCopy(uploaded, without=table.read())
 
     def retire(named: DataFrame, _batch_id: int) -> None:
         number = table.next_number()
-        known = read_as(spark, uploads, "batch_files").select("file_id", *ADDRESS)
-        table.commit(materialize(named).join(known, list(ADDRESS)), number)
+        # Storing the batch first advances its state even if the join needs none of its rows.
+        table.commit(materialize(named).join(uploaded.listing(), list(ADDRESS)), number)
         waiting.remove(table.changes(number))
 
     named = consumed_inputs(read_stream(spark, source, "storage_events", pace))
