@@ -14,43 +14,33 @@ from pyspark.sql import functions as F
 from tonemill.functions.scores import computed_once
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
-_END = r"(?:\r?\n|\z)"
-_EMPTY_LINES = r"(?:\r?\n)*+"
-
-_RECORD = rf"\G{_EMPTY_LINES}({_FIELD},{_FIELD}){_END}"
+_RECORD_OR_REST = rf"\G(?:\r?\n)*+({_FIELD},{_FIELD}(?=\r?\n|\z)|(?s:.++))"
+_RECORD = rf"\A{_FIELD},{_FIELD}\z"
+_ANY_FIELDS = rf"\A(?:{_FIELD}(?:,|\r?\n))*+{_FIELD}\z"
 _FIRST_FIELD = rf"\A({_FIELD}),"
-_HEADER = rf'\A{_EMPTY_LINES}(?:label|"label"),(?:text|"text"){_END}'
-_TWO_COLUMNS = rf"\A(?:\r?\n|{_FIELD},{_FIELD}{_END})*+\z"
-_ANY_COLUMNS = rf"\A(?:{_FIELD}(?:,|\r?\n))*+{_FIELD}\z"
-
-
-def csv_problem(text: Column) -> Column:
-    """Why a text is not well-formed two-column CSV, or null if it is."""
-    return (
-        F.when(text.rlike(_TWO_COLUMNS), F.lit(None))
-        .when(text.rlike(_ANY_COLUMNS), "wrong_field_count")
-        .otherwise("bad_quote_or_line_end")
-    )
+_HEADERS = ("label,text", '"label",text', 'label,"text"', '"label","text"')
 
 
-def is_well_formed(text: Column) -> Column:
-    """Whether every record has two fields, every quote is closed and no CR stands alone."""
-    return text.rlike(_TWO_COLUMNS)
+def csv_records(text: Column) -> Column:
+    """The records of a text as written. From the first bad one on, the rest is one last entry."""
+    return F.regexp_extract_all(text, F.lit(_RECORD_OR_REST), 1)
 
 
-def has_header(text: Column) -> Column:
-    """Whether the first record is exactly ``label,text``."""
-    return text.rlike(_HEADER)
+def csv_problem(records: Column) -> Column:
+    """Why ``csv_records`` did not find well-formed two-column CSV, or null if it did."""
+    last = F.try_element_at(records, F.lit(-1))
+    why = F.when(last.rlike(_ANY_FIELDS), "wrong_field_count").otherwise("bad_quote_or_line_end")
+    return F.when(~last.rlike(_RECORD), why)
 
 
-def without_header(text: Column) -> Column:
-    """The text after its header, or all of it if there is none."""
-    return F.regexp_replace(text, _HEADER, "")
+def has_header(records: Column) -> Column:
+    """Whether the first record has exactly the fields ``label`` and ``text``."""
+    return F.coalesce(F.get(records, 0).isin(*_HEADERS), F.lit(False))
 
 
-def csv_records(text: Column) -> Column:
-    """The records of a well-formed text, in order and as written."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+def without_header(records: Column) -> Column:
+    """The records after the header, or all of them if there is none."""
+    return F.when(has_header(records), F.slice(records, 2, F.size(records))).otherwise(records)
 
 
 def first_field(record: Column) -> Column:

@@ -50,26 +50,25 @@ def file_records(files: DataFrame, require_header: bool = False) -> DataFrame:
     ``problem`` says what is wrong, and is null if the file is merely empty. Files may come with
     a ``problem`` already, which takes precedence.
     """
-    text = F.col("_text")
+    records = F.col("_records")
     problem = F.coalesce(
         F.col("problem") if "problem" in files.columns else F.lit(None),
-        F.when(text.isNull(), "missing_object"),
-        csv_text.csv_problem(text),
-        F.when(F.lit(require_header) & ~csv_text.has_header(text), "no_header"),
+        F.when(records.isNull(), "missing_object"),
+        csv_text.csv_problem(records),
+        F.when(F.lit(require_header) & ~csv_text.has_header(records), "no_header"),
     )
-    body = F.when(F.col("problem").isNull(), csv_text.without_header(text))
-    records = F.posexplode_outer(csv_text.csv_records(body)).alias("pos", "_record")
+    usable = F.when(F.col("problem").isNull(), csv_text.without_header(records))
     fields = {
         "pos": F.col("pos").cast("bigint"),
         "label": csv_text.first_field(F.col("_record")),
         "text": csv_text.second_field(F.col("_record")),
     }
     return (
-        files.withColumn("_text", file_text(F.col("content")))
+        files.withColumn("_records", csv_text.csv_records(file_text(F.col("content"))))
         .withColumn("problem", problem)
-        .select("*", records)
+        .select("*", F.posexplode_outer(usable).alias("pos", "_record"))
         .withColumns(fields)
-        .drop("content", "_text", "_record")
+        .drop("content", "_records", "_record")
     )
 
 

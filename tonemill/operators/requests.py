@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions import csv_text
 from tonemill.functions.json_text import json_strings
+from tonemill.functions.scores import computed_once
 
 JSON = "application/json"
 CSV = "text/csv"
@@ -33,8 +34,7 @@ def route_requests(requests: DataFrame, decode: Decoder | None = None) -> DataFr
         return decoded.select(*requests.columns, "_decoded.*")
     body, content_type = F.col("body"), F.col("content_type")
     texts = F.when(content_type == JSON, json_strings(body)).when(
-        (content_type == CSV) & csv_text.is_well_formed(body),
-        F.transform(csv_text.csv_records(body), csv_text.second_field),
+        content_type == CSV, computed_once(csv_text.csv_records(body), _second_fields)
     )
     outcome = (
         F.when(F.size("texts") > 0, ACCEPTED)
@@ -48,7 +48,8 @@ def route_requests(requests: DataFrame, decode: Decoder | None = None) -> DataFr
 def request_texts(routed: DataFrame) -> DataFrame:
     """One row ``pos, text`` per text of the accepted requests, in place of their bodies."""
     kept = [name for name in routed.columns if name not in ("body", "texts", "outcome")]
-    texts = routed.select(*kept, F.posexplode(F.col("texts").cast("array<string>")))
+    # A plain explode would add a filter on the list, which decodes every body a second time.
+    texts = routed.select(*kept, F.posexplode_outer("texts")).dropna(subset=["pos"])
     return texts.select(*kept, F.col("pos").cast("bigint"), F.col("col").alias("text"))
 
 
@@ -64,6 +65,11 @@ def rejected_requests(routed: DataFrame) -> DataFrame:
     return rejected.drop("texts").withColumnRenamed("outcome", "reason")
 
 
+def _second_fields(records: Column) -> Column:
+    well_formed = csv_text.csv_problem(records).isNull()
+    return F.when(well_formed, F.transform(records, csv_text.second_field))
+
+
 def _decoded_by(decode: Decoder) -> Column:
     result = pa.struct({"texts": pa.list_(pa.string()), "outcome": pa.string()})
 
