@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
     }
-    session = start_session("tonemill-tests", "local[*]", settings)
+    session = start_session("tonemill-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -4,6 +4,7 @@ import shutil
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import made_up, plain
@@ -100,6 +101,18 @@ def test_sums_are_added_in_a_tree_when_there_are_many_tasks(spark, noisy, monkey
     assert total.tolist() == [20, 600, sum(range(600))]
 
 
+def test_a_lost_cache_and_a_retried_task_change_no_sum(spark, noisy):
+    def measure(shard):
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+        return np.cumsum(shard["features"].to_pylist(), axis=0).sum(axis=0)
+
+    with Shards.deal(vector_rows(spark, *noisy).repartition(5), rows_per_shard=100) as shards:
+        before = shards.total(measure, (3,))
+        spark.catalog.clearCache()
+        assert shards.total(measure, (3,)).tolist() == before.tolist()
+
+
 def test_one_shard_is_the_sequential_algorithm(spark, noisy):
     schedule = Schedule(epochs=2, batch_size=64, learning_rate=0.1, warmup_steps=5, seed=3)
     batches = []

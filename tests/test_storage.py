@@ -1,9 +1,11 @@
 """Datasets, objects, ledgers, the registry and scratch space. Damaged inputs are made up."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import made_up
@@ -55,6 +57,13 @@ class TestDatasets:
         with pytest.raises(Exception, match=f"example 7 has a {complaint}"):
             datasets.read_encoded(spark, str(tmp_path)).collect()
 
+    def test_a_folder_with_other_files_is_never_replaced(self, spark, tmp_path):
+        (tmp_path / "notes.txt").write_text("mine")
+        for target in (tmp_path, tmp_path / "notes.txt"):
+            with pytest.raises(FileExistsError, match="notes.txt"):
+                tables.replace_table(spark.range(1), str(target))
+        assert (tmp_path / "notes.txt").read_text() == "mine"
+
     def test_too_many_rows_are_never_fetched(self, spark):
         with pytest.raises(ValueError, match="more than 3 things"):
             tables.collect_bounded(spark.range(4), 3, "things")
@@ -75,6 +84,20 @@ class TestObjects:
         assert (tmp_path / "my store/b/a b+%41é:.csv.gz").read_bytes() == content
         assert_same_rows(store.listing("_"), [("b", "_hidden")])
 
+    def test_a_task_that_dies_while_writing_leaves_whole_objects(self, spark, tmp_path):
+        def die_once(batches):
+            for batch in batches:
+                if TaskContext.get().attemptNumber() == 0:
+                    os._exit(1)
+                yield batch
+
+        parts = spark.range(30_000).selectExpr(
+            "'b' AS bucket", "string(id % 6000) AS object_key", "id AS pos", "X'78' AS content"
+        )
+        written = ObjectStore(spark, str(tmp_path)).write(parts)
+        assert written.mapInArrow(die_once, written.schema).count() == 6000
+        assert [path.read_text() for path in (tmp_path / "b").iterdir()] == ["xxxxx"] * 6000
+
     def test_a_working_copy_removes_only_what_is_named(self, spark, tmp_path):
         rows = [(1, "b", "a", at(0), b""), (2, "b", "a/b", at(0), b"2"), (3, "c", "a", at(0), b"3")]
         table = ObjectTable(spark, deliver(tmp_path, "batch_files", rows))

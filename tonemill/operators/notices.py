@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions import keys
 from tonemill.functions.json_text import DOCUMENT, parse_complete, string_at
+from tonemill.functions.scores import computed_once
 
 
 def message_entries(events: DataFrame) -> DataFrame:
@@ -20,12 +21,16 @@ def message_entries(events: DataFrame) -> DataFrame:
         .when(F.col("pos").isNull(), "no_records")
         .when(F.col("bucket").isNull() | F.col("object_key").isNull(), "incomplete_notice")
     )
+    address = F.struct(
+        string_at(entry, "$.s3.bucket.name").alias("bucket"),
+        computed_once(string_at(entry, "$.s3.object.key"), keys.decoded_key).alias("object_key"),
+    )
+    # Generated columns are computed once, where projected ones are repeated in every later filter.
     return (
         events.select("event_id", "sent_at", parse_complete(F.col("payload")).alias("_message"))
         .select("*", F.posexplode_outer(records).alias("pos", "_entry"))
-        .withColumn("bucket", string_at(entry, "$.s3.bucket.name"))
-        .withColumn("object_key", string_at(entry, "$.s3.object.key"))
-        .withColumns({"problem": problem, "object_key": keys.decoded_key(F.col("object_key"))})
+        .select("*", F.inline(F.array(address)))
+        .withColumn("problem", problem)
         .drop("_message", "_entry")
     )
 

@@ -92,8 +92,11 @@ class Stripes:
         """
         ranged = rows.repartitionByRange(*by, *order)
         stored = materialize(ranged.withColumns({_STRIPE: F.spark_partition_id(), _ONE: F.lit(1)}))
-        n_stripes = max(len(stored.inputFiles()), 1)
-        return cls(stored.repartitionById(n_stripes, _STRIPE), by or [_ONE], order, n_stripes > 1)
+        n_stripes = len(stored.inputFiles())
+        if n_stripes > 1:
+            # Hashing the stripe number would give some tasks several stripes and others none.
+            stored = stored.repartitionById(n_stripes, _STRIPE)
+        return cls(stored, by or [_ONE], order, n_stripes > 1)
 
     @property
     def rows(self) -> DataFrame:

@@ -22,7 +22,7 @@ from tonemill.sources.datasets import (
     write_labeled_csv,
 )
 from tonemill.sources.scratch import materialize
-from tonemill.sources.tables import read_as, spread
+from tonemill.sources.tables import read_as, replace_table, spread
 
 FULL = "full"
 SAMPLE = "sample"
@@ -135,7 +135,7 @@ def build_vocabulary(
 ) -> None:
     """Build a vocabulary from the texts of one split, and store it for the tokenizer."""
     texts = spread(read_as(spark, corpus, "reviews"), "review_id").where(F.col("split") == split)
-    word_counts.build_vocabulary(texts, size).write.parquet(output, mode="overwrite")
+    replace_table(word_counts.build_vocabulary(texts, size), output)
 
 
 def embed_corpus(spark: SparkSession, corpus: str, wordpieces: str, output: str) -> None:
@@ -143,9 +143,9 @@ def embed_corpus(spark: SparkSession, corpus: str, wordpieces: str, output: str)
     encoder = MeanEncoder.from_table(read_as(spark, wordpieces, "wordpieces"))
     texts = spread(read_as(spark, corpus, "reviews"), "review_id").dropna(subset=["text"])
     vectors = texts.select("review_id", encoding.text_vector("text", encoder).alias("features"))
-    vectors.write.parquet(output, mode="overwrite")
+    replace_table(vectors, output)
 
 
 def set_aside_unusable(rows: DataFrame, folder: str) -> None:
     """Keep the rows that a job leaves out, so that someone can look into them."""
-    unusable_examples(rows).hint("rebalance").write.parquet(folder, mode="overwrite")
+    replace_table(unusable_examples(rows).hint("rebalance"), folder)

@@ -12,7 +12,7 @@ from tonemill.operators.encoding import stored_vector
 from tonemill.operators.scoring import head_outputs, interpret
 from tonemill.sources import files
 from tonemill.sources.datasets import read_encoded
-from tonemill.sources.tables import read_as
+from tonemill.sources.tables import read_as, replace_table
 
 REPORT_FILE = "evaluation.json"
 CURVES = "curves"
@@ -37,7 +37,7 @@ def evaluate_model(spark: SparkSession, model: str, test: str, report: str) -> d
 def write_binary_report(scored: DataFrame, folder: str) -> dict:
     """Write the report and the curves of rows with a ``label`` and a ``margin``."""
     spark, points, curves = scored.sparkSession, curve_points(scored), f"{folder}/{CURVES}"
-    points.write.parquet(curves, mode="overwrite")
+    replace_table(points, curves)
     nested = reports.binary_report(spark.read.schema(points.schema).parquet(curves))
     content = nested.first().asDict(recursive=True)
     _write_report(spark, folder, content)
@@ -65,7 +65,7 @@ def write_binary_reports(
     points = curve_points(scored, ["job_id"])
     nested = reports.binary_report(points, ["job_id"], max_points=max_points)
     complete = nested.where(F.col(f"{reports.ROOT}.roc_auc.value").isNotNull())
-    complete.write.json(folder, mode="overwrite")
+    complete.write.json(files.replaceable(spark, folder), mode="overwrite")
 
 
 def read_binary_reports(spark: SparkSession, folder: str) -> DataFrame:

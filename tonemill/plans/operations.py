@@ -9,7 +9,7 @@ from tonemill.operators.registry import APPROVED, PENDING, Registry, report_cand
 from tonemill.session import parallelism
 from tonemill.sources.ledger import Ledger
 from tonemill.sources.results import write_job_results
-from tonemill.sources.tables import read_as
+from tonemill.sources.tables import read_as, replace_table
 
 
 def training_metrics(
@@ -30,7 +30,7 @@ def training_metrics(
         points = log_operators.extract_metrics(lines)
     else:
         points = log_operators.extract_custom_metrics(lines, definitions)
-    log_operators.metric_series(points, period_seconds).write.parquet(output, mode="overwrite")
+    replace_table(log_operators.metric_series(points, period_seconds), output)
     series = spark.read.schema(log_operators.SERIES_SCHEMA).parquet(output)
     return log_operators.filter_metrics(series, names) if names else series
 

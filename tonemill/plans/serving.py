@@ -19,7 +19,7 @@ from tonemill.operators.requests import (
     route_requests,
 )
 from tonemill.session import concurrently
-from tonemill.sources.tables import read_as, spread
+from tonemill.sources.tables import read_as, replace_table, spread
 
 RESPONSES_SCHEMA = "request_id bigint, pos bigint, scores array<double>"
 
@@ -71,7 +71,7 @@ def score_requests(
     answers = scored.select("request_id", "pos", "scores")
     concurrently(
         spark,
-        lambda: answers.write.parquet(responses, mode="overwrite"),
+        lambda: replace_table(answers, responses),
         lambda: _quarantine(route_requests(delivered, decode), quarantine),
     )
 
@@ -83,7 +83,7 @@ def _read(spark: SparkSession, requests: str) -> DataFrame:
 def _quarantine(routed: DataFrame, folder: str) -> int:
     counted = Observation()
     rejected = distinct_requests(rejected_requests(routed))
-    rejected.observe(counted, F.count("*").alias("n")).write.parquet(folder, mode="overwrite")
+    replace_table(rejected.observe(counted, F.count("*").alias("n")), folder)
     return counted.get["n"]
 
 

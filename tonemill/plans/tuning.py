@@ -13,7 +13,7 @@ from tonemill.models.minibatch import Schedule
 from tonemill.plans.steps import Steps
 from tonemill.plans.training import fit_and_save, frozen_shards
 from tonemill.session import concurrently
-from tonemill.sources.tables import local_rows, read_as
+from tonemill.sources.tables import local_rows, read_as, replace_table
 
 TRIALS = "trials"
 TRIALS_SCHEMA = (
@@ -94,5 +94,5 @@ def tune(
 
     best = min(trials, key=lambda trial: (trial["objective"], trial["trial"]))
     table = local_rows(spark, [trial | {"best": trial is best} for trial in trials], TRIALS_SCHEMA)
-    table.write.parquet(f"{output}/{TRIALS}", mode="overwrite")
+    replace_table(table, f"{output}/{TRIALS}")
     return best

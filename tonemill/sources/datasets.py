@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill.sources import files
+from tonemill.sources.tables import replace_table
+
 ENCODED_SCHEMA = (
     "id bigint, label bigint, n_tokens int, input_ids array<bigint>, attention_mask array<int>"
 )
@@ -18,7 +21,7 @@ _RECORDS_PER_FILE = 200_000
 
 def store_by_split(corpus: DataFrame, folder: str) -> None:
     """Store a corpus so that each ``split`` can be read alone."""
-    corpus.write.partitionBy("split").parquet(folder, mode="overwrite")
+    replace_table(corpus, folder, partition_by="split")
 
 
 def load_splits(spark: SparkSession, folder: str, splits: Sequence[str], schema: str) -> DataFrame:
@@ -34,7 +37,7 @@ def write_labeled_csv(examples: DataFrame, folder: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_RECORDS_PER_FILE,
-    ).csv(folder, mode="overwrite")
+    ).csv(files.replaceable(examples.sparkSession, folder), mode="overwrite")
 
 
 def read_labeled_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +62,7 @@ def read_unkeyed_csv(spark: SparkSession, path: str, text: str, label: str) -> D
 
 def write_encoded(examples: DataFrame, folder: str) -> None:
     """Store examples, replacing earlier ones. Unpadded examples need no ``attention_mask``."""
-    examples.drop("truncated").write.parquet(folder, mode="overwrite")
+    replace_table(examples.drop("truncated"), folder)
 
 
 def read_encoded(spark: SparkSession, folder: str) -> DataFrame:

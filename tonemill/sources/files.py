@@ -43,6 +43,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if name and not name.startswith("."))
 
 
+def replaceable(spark: SparkSession, folder: str) -> str:
+    """Return a folder that is new or holds only what Spark writes, and refuse any other.
+
+    A rerun replaces its output, so a mistyped path must not cost anybody their files.
+    """
+    names = list_names(spark, folder)
+    foreign = [name for name in names if not name.startswith(("part-", "_")) and "=" not in name]
+    if foreign:
+        raise FileExistsError(f"{folder} is not an earlier output: it holds {foreign[0]}")
+    return folder
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = resolve(spark, path)

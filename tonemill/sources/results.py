@@ -38,7 +38,7 @@ def write_job_results(results: DataFrame, folder: str, shelves: int) -> None:
         .select("shelf", line.alias("value"))
         .write.partitionBy("shelf")
         .mode("overwrite")
-        .text(folder)
+        .text(files.replaceable(results.sparkSession, folder))
     )
     files.write_bytes(results.sparkSession, f"{folder}/{_SHELVES}", str(shelves).encode())
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tonemill.sources import files
+
 SCHEMAS = {
     "reviews": "review_id bigint, film_id bigint, split string, text string, label bigint",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -70,6 +72,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def replace_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Store rows as Parquet, in place of what an earlier run wrote to the folder."""
+    target = files.replaceable(rows.sparkSession, folder)
+    rows.write.parquet(target, mode="overwrite", partitionBy=partition_by)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a small scan among all cores before expensive work on each row.
 
