@@ -133,6 +133,11 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
         files.write_bytes(spark, f"{folder}/{name}", content)
 
 
+def load_saved_head(spark: SparkSession, folder: str) -> Head:
+    """The head of a saved model, without reading its encoder."""
+    return Head.from_record(files.read_json(spark, f"{folder}/{_MANIFEST}")["head"])
+
+
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Read a saved model, refusing a folder with a missing or altered file."""
     try:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tonemill.models.minibatch import Schedule
-from tonemill.models.model import CLASSIFIER, SVM, load_model
+from tonemill.models.model import CLASSIFIER, SVM, load_saved_head
 from tonemill.operators.registry import PENDING, Registry
 from tonemill.operators.reports import reported_value
 from tonemill.operators.sampling import SIDES, TEST, TRAIN
@@ -130,7 +130,7 @@ class Workflow:
         """Heads go in first, so that no version is ever without one. Both commits can be redone."""
         registry.add_heads(
             {
-                candidate["model_name"]: load_model(self.spark, self.model(family)).head
+                candidate["model_name"]: load_saved_head(self.spark, self.model(family))
                 for family, candidate in candidates.items()
             }
         )

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.models.model import CLASSIFIER, SVM, load_model
+from tonemill.models.model import CLASSIFIER, SVM, load_saved_head
 from tonemill.operators.registry import Registry
 from tonemill.operators.sampling import SIDES, TRAIN
 from tonemill.plans.evaluation import predict_examples
@@ -50,7 +50,7 @@ def gated_svm_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
         gate: _execute(workflow, raw, data_dir, families=[SVM], minimum_accuracy=minimum)[SVM]
         for gate, minimum in {"default": 0.0, "strict": 0.99}.items()
     }
-    head = load_model(spark, workflow.model(SVM)).head
+    head = load_saved_head(spark, workflow.model(SVM))
     machine = {"weights": head.weights[0], "bias": head.bias[0]}
     return local_rows(
         spark,
