@@ -13,8 +13,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    session = start_session("tonemill-tests", "local[*,2]", settings)
+    session = start_session("tonemill-tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -91,6 +91,15 @@ def test_evaluation_figures_count_each_output_once(spark, places, run):
     assert_same_rows(table, [(1, 0, 1, 0, 1, 0.5, 1000.0)])
 
 
+def test_a_flood_of_copies_never_reaches_the_state_store(spark, places):
+    deliver(places.source, "eval_outputs", [(1, 1, 1, [0.0, 1.0])] * 50_000)
+    stream = monitoring.stream_eval_metrics(spark, **vars(places))
+    stream.awaitTermination()
+    counters = [state.customMetrics for state in stream.recentProgress[0].stateOperators]
+    assert 0 < sum(each.get("numDroppedDuplicateRows", 0) for each in counters) < 10
+    assert monitoring.evaluation_table(spark, places.output).read().first().tp == 1
+
+
 def test_an_older_poll_never_overwrites_a_newer_one(spark, places):
     def poll(poll_id, execution_id, time, status):
         return poll_id, execution_id, "w", at(0), at(time), status

@@ -15,6 +15,7 @@ ROWS_PER_SHARD = 4096
 
 _SHARDS_PER_TASK = 64
 _FAN_IN = 32
+_BYTES_GATHERED = 256 << 20
 _PARTIAL = "part int, total binary"
 
 
@@ -90,8 +91,9 @@ class Shards:
         """The sum of ``measure`` over all shards, or over those of one group.
 
         Each task adds up its own shards. The tasks' sums are then added in a tree, so that no
-        step receives more than a few of them.
+        step receives more than a few of them, and fewer still if they are large.
         """
+        fan_in = int(np.clip(_BYTES_GATHERED // (8 * math.prod(shape)), 2, _FAN_IN))
 
         def add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shards = (_from_block(block) for batch in batches for block in batch["block"])
@@ -99,13 +101,13 @@ class Shards:
             yield from _partial(TaskContext.get().partitionId(), total).to_batches()
 
         def add_partials(partials: pa.Table) -> pa.Table:
-            return _partial(partials["part"][0].as_py() // _FAN_IN, _add(partials, shape))
+            return _partial(partials["part"][0].as_py() // fan_in, _add(partials, shape))
 
         blocks = self._blocks if group is None else self._blocks.where(f"group = {group:d}")
         sums, n_sums = blocks.mapInArrow(add_shards, _PARTIAL), self._n_tasks
-        while n_sums > _FAN_IN:
-            sums = sums.groupBy(F.expr(f"part div {_FAN_IN}")).applyInArrow(add_partials, _PARTIAL)
-            n_sums = math.ceil(n_sums / _FAN_IN)
+        while n_sums > fan_in:
+            sums = sums.groupBy(F.expr(f"part div {fan_in}")).applyInArrow(add_partials, _PARTIAL)
+            n_sums = math.ceil(n_sums / fan_in)
         return _add(sums.toArrow(), shape)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.scores import finite
+from tonemill.operators.repeats import drop_repeats
 
 # The metrics that a trainer prints, as in {'loss': 0.4667, 'epoch': 1.07}.
 METRIC_NAMES = (
@@ -51,7 +52,7 @@ def metric_columns(logs: DataFrame, names: Sequence[str] = METRIC_NAMES) -> Data
     return (
         logs.where(reduce(operator.or_, mentions.values()))
         .select(*_LINE, *(number.try_cast("double").alias(n) for n, number in printed.items()))
-        .dropDuplicates(["log_id"])
+        .transform(drop_repeats, "log_id")
         .withColumns({name: finite(F.col(name)) for name in names})
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions import scores
 from tonemill.functions.scores import ratio
+from tonemill.operators.repeats import drop_repeats
 from tonemill.sources.scratch import materialize
 
 # The cells of the binary confusion matrix, as (actual, predicted) with class 1 positive.
@@ -30,7 +31,7 @@ def usable_outputs(outputs: DataFrame) -> DataFrame:
     return (
         outputs.where(judgeable & scores.is_finite(first) & scores.is_finite(second))
         .select("job_id", "review_id", "label", (second - first).alias("margin"))
-        .dropDuplicates(["job_id", "review_id"])
+        .transform(drop_repeats, "job_id", "review_id")
         .withColumn("prediction", scores.predicted_class(F.col("margin")))
     )
 

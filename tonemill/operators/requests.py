@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tonemill.functions import csv_text
 from tonemill.functions.json_text import json_strings
 from tonemill.functions.scores import computed_once
+from tonemill.operators.repeats import drop_repeats
 
 JSON = "application/json"
 CSV = "text/csv"
@@ -20,7 +21,7 @@ Decoder = Callable[[str | None, str | None], Sequence[str]]
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once, however often it was delivered."""
-    return requests.dropDuplicates(["request_id"])
+    return drop_repeats(requests, "request_id")
 
 
 def route_requests(requests: DataFrame, decode: Decoder | None = None) -> DataFrame:

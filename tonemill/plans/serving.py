@@ -5,7 +5,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import from_matrix
@@ -36,8 +36,8 @@ def validate_requests(
 
     Returns how many there are. With ``strict``, any at all are an error, once they are written.
     """
-    routed = route_requests(_read(spark, requests))
-    n_rejected = _quarantine(routed, quarantine)
+    _quarantine(route_requests(_read(spark, requests)), quarantine)
+    n_rejected = read_as(spark, quarantine, "endpoint_requests").count()
     if strict and n_rejected:
         raise ValueError(f"{n_rejected} requests were rejected; see {quarantine}")
     return n_rejected
@@ -80,11 +80,8 @@ def _read(spark: SparkSession, requests: str) -> DataFrame:
     return spread(read_as(spark, requests, "endpoint_requests"), "request_id")
 
 
-def _quarantine(routed: DataFrame, folder: str) -> int:
-    counted = Observation()
-    rejected = distinct_requests(rejected_requests(routed))
-    replace_table(rejected.observe(counted, F.count("*").alias("n")), folder)
-    return counted.get["n"]
+def _quarantine(routed: DataFrame, folder: str) -> None:
+    replace_table(distinct_requests(rejected_requests(routed)), folder)
 
 
 def _outputs(texts: list[str], model: Model) -> np.ndarray:

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.models.model import CLASSIFIER, SVM, load_saved_head
-from tonemill.operators.registry import Registry
+from tonemill.operators.file_scoring import VERSIONED_SCORES
+from tonemill.operators.registry import APPROVED, Registry
 from tonemill.operators.sampling import SIDES, TRAIN
 from tonemill.plans.evaluation import predict_examples
 from tonemill.plans.experiments import Tracker, run_experiment
 from tonemill.plans.from_scratch import train_from_scratch
+from tonemill.plans.uploads import batch_score_approved
 from tonemill.plans.workflows import Workflow, run_workflow
 from tonemill.queries import inputs
 from tonemill.queries.datasets import read_sides
+from tonemill.queries.uploads import LOGITS, new_store, read_results
 from tonemill.sources.datasets import read_encoded
 from tonemill.sources.scratch import scratch_folder
 from tonemill.sources.tables import local_rows, table_path
@@ -22,7 +25,7 @@ from tonemill.sources.tables import local_rows, table_path
 def train_evaluate_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the classifier workflow; one row per review with the registered model's logits."""
     workflow, raw = _new_workflow(spark, data_dir)
-    outcome = _execute(workflow, raw, data_dir, families=[CLASSIFIER])
+    outcome = _execute(workflow, raw, _registry_copy(spark, data_dir))
     return _predictions(workflow, CLASSIFIER, outcome[CLASSIFIER]).selectExpr(
         *("review_id", "side", "label", "score_0 AS logit_0", "score_1 AS logit_1"),
         *("prediction", "accuracy", "version", "status"),
@@ -32,7 +35,8 @@ def train_evaluate_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_family_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register both families on one split; one row per family and review."""
     workflow, raw = _new_workflow(spark, data_dir)
-    outcome = _execute(workflow, raw, data_dir, families=[CLASSIFIER, SVM], minimum_accuracy=None)
+    registry = _registry_copy(spark, data_dir)
+    outcome = _execute(workflow, raw, registry, families=[CLASSIFIER, SVM], minimum_accuracy=None)
     both = reduce(DataFrame.union, (_predictions(workflow, *entry) for entry in outcome.items()))
     return both.select(
         *("family", "review_id", "side", "label", "margin"),
@@ -46,10 +50,10 @@ def gated_svm_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     The second execution reuses the steps of the first, and starts from the registry as given.
     """
     workflow, raw = _new_workflow(spark, data_dir)
-    outcomes = {
-        gate: _execute(workflow, raw, data_dir, families=[SVM], minimum_accuracy=minimum)[SVM]
-        for gate, minimum in {"default": 0.0, "strict": 0.99}.items()
-    }
+    outcomes = {}
+    for gate, minimum in {"default": 0.0, "strict": 0.99}.items():
+        options = {"families": [SVM], "minimum_accuracy": minimum}
+        outcomes[gate] = _execute(workflow, raw, _registry_copy(spark, data_dir), **options)[SVM]
     head = load_saved_head(spark, workflow.model(SVM))
     machine = {"weights": head.weights[0], "bias": head.bias[0]}
     return local_rows(
@@ -61,6 +65,27 @@ def gated_svm_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retrain_and_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a new classifier, approve it as it passes the gate, and score all input files with it.
+
+    One row per record, with the new version and its logits.
+    """
+    workflow, raw = _new_workflow(spark, data_dir)
+    registry, results = _registry_copy(spark, data_dir), new_store(spark)
+    _execute(workflow, raw, registry, status=APPROVED)
+    batch_score_approved(
+        spark,
+        registry,
+        inputs.MAIN_GROUP,
+        workflow.wordpieces,
+        inputs.uploaded(spark, data_dir),
+        results,
+        scratch_folder(spark, "outcomes"),
+    )
+    lines = read_results(spark, data_dir, results, VERSIONED_SCORES)
+    return lines.selectExpr("file_id", "pos", "version", *LOGITS)
+
+
 def tracked_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run an experiment with two trials; one row per trial and component that was recorded."""
     workflow, raw = _new_workflow(spark, data_dir)
@@ -87,13 +112,13 @@ def _new_workflow(spark: SparkSession, data_dir: str) -> tuple[Workflow, str]:
     return Workflow(spark, scratch_folder(spark, "workflow"), wordpieces), raw
 
 
-def _execute(workflow: Workflow, raw: str, data_dir: str, **options: object) -> dict[str, dict]:
-    """Run a workflow against a new copy of the data folder's registry."""
-    spark = workflow.spark
-    registry = Registry(spark, data_dir).copy_to(scratch_folder(spark, "registry"))
-    return run_workflow(
-        spark, raw, workflow.wordpieces, workflow.folder, registry, inputs.MAIN_GROUP, **options
-    )
+def _registry_copy(spark: SparkSession, data_dir: str) -> Registry:
+    return Registry(spark, data_dir).copy_to(scratch_folder(spark, "registry"))
+
+
+def _execute(workflow: Workflow, raw: str, registry: Registry, **options: object) -> dict:
+    paths = raw, workflow.wordpieces, workflow.folder
+    return run_workflow(workflow.spark, *paths, registry, inputs.MAIN_GROUP, **options)
 
 
 def _predictions(workflow: Workflow, family: str, outcome: dict) -> DataFrame:
