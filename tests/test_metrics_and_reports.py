@@ -192,6 +192,11 @@ def test_the_gate_is_inclusive_and_takes_only_finite_numbers(spark):
     assert by_f1.count() == 1
 
 
+def test_the_last_of_a_repeated_member_counts(spark):
+    value = reports.reported_value(F.lit('{"accuracy": 1, "accuracy": 0.5}'), "accuracy")
+    assert rows_of(spark.range(1).select(value)) == [(0.5,)]
+
+
 def test_reports_of_either_layout_are_flattened(spark):
     matrix = {"0": {"0": 4, "1": "1"}, "1": {"0": 2, "1": 3.5}}
     bodies = [

@@ -73,9 +73,9 @@ class Network:
     encoder: TrainableEncoder | None = None
 
     @classmethod
-    def untrained(cls, width: int, n_classes: int = 2) -> "Network":
-        """A head of zeros on frozen vectors."""
-        return cls(Head(CLASSIFIER, np.zeros((n_classes, width)), np.zeros(n_classes)))
+    def untrained(cls, width: int) -> "Network":
+        """A two-logit head of zeros on frozen vectors."""
+        return cls(Head(CLASSIFIER, np.zeros((2, width)), np.zeros(2)))
 
     @property
     def values(self) -> np.ndarray:

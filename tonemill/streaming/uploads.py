@@ -55,7 +55,8 @@ def stream_score_files(
     """
     saved = load_model(spark, model)
 
-    def score_announced(entries: DataFrame, _batch_id: int) -> None:
+    def score_announced(messages: DataFrame, _batch_id: int) -> None:
+        entries = materialize(message_entries(messages))
         announced = entries.select(*ADDRESS).dropna().distinct()
         waiting = file_scoring.without_result(file_scoring.input_files(announced), results)
         outcomes = file_scoring.score_files(
@@ -68,8 +69,8 @@ def stream_score_files(
             lambda: unreadable_messages(spark, output).commit(unreadable.distinct()),
         )
 
-    entries = message_entries(read_stream(spark, source, "storage_events", pace))
-    return start(entries, score_announced, checkpoint, pace)
+    messages = read_stream(spark, source, "storage_events", pace)
+    return start(messages, score_announced, checkpoint, pace)
 
 
 def stream_score_approved(
