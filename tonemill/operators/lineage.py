@@ -51,7 +51,8 @@ def ancestors(runs: DataFrame, origins: DataFrame) -> DataFrame:
     This is a breadth-first search of unlimited depth. It steps from jobs to the artifacts they
     read and on to their writers, dropping repeats each time, so the readers and writers of a
     popular artifact are never paired up. What is found is stored every few steps, which cuts the
-    lineage and ends cycles.
+    lineage and ends cycles. Both sides of each join come straight from a shuffle, so adaptive
+    execution splits the rows of a job or artifact that very many origins reach.
     """
     spark = runs.sparkSession
     folder = scratch_folder(spark, "ancestors")
