@@ -11,7 +11,7 @@ Every repetition below is possessive, so matching is linear and needs no stack o
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonemill.functions.scores import computed_once
+from tonemill.functions.binding import computed_once
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
 _RECORD_OR_REST = rf"\G(?:\r?\n)*+({_FIELD},{_FIELD}(?=\r?\n|\z)|(?s:.++))"

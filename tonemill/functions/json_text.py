@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonemill.functions.scores import computed_once, finite
+from tonemill.functions.binding import computed_once
+from tonemill.functions.scores import finite
 
 DOCUMENT = "$[0]"
 

@@ -1,14 +1,9 @@
 """Arithmetic on logits, margins and probabilities that stays finite for extreme inputs."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated a single time however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
+from tonemill.functions.binding import computed_once
 
 
 def is_finite(number: Column) -> Column:

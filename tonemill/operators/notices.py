@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions import keys
+from tonemill.functions.binding import computed_once
 from tonemill.functions.json_text import DOCUMENT, parse_complete, string_at
-from tonemill.functions.scores import computed_once
 
 
 def message_entries(events: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions import csv_text
+from tonemill.functions.binding import computed_once
 from tonemill.functions.json_text import json_strings
-from tonemill.functions.scores import computed_once
 from tonemill.operators.repeats import drop_repeats
 
 JSON = "application/json"
