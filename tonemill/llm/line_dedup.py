@@ -14,30 +14,40 @@ from tonemill.sources.scratch import materialize
 _MAY_HAVE_OTHER_CASE = r"[^\x00-\x7F\p{Ll}\p{Lo}\p{P}]"
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
     """Remove from every text the lines whose key occurs in ``min_documents`` documents or more.
 
     Texts are split at line feeds. A line's key is the line without outer ASCII white space, with
     A to Z in lower case. Keys under ``min_length`` code points, so blank lines, always stay.
 
-    Every row is returned with all its columns, the shortened ``text``, and ``n_lines`` and
-    ``n_dropped``, which replace columns of those names. A null text stays null and counts as one
-    empty line; a text that loses all lines becomes empty. A document is a distinct pair of id and
-    text, so repeated rows count once and are all treated alike. A null id is an id like any other.
+    Returns one row per input row: ``doc_id``, the shortened ``text``, ``n_lines`` before dropping,
+    and ``n_dropped``. A null text stays null and counts as one empty line; a text that loses all
+    lines becomes empty. A document is a distinct pair of id and text, so repeated rows count once
+    and are all treated alike. A null id is an id like any other. Other columns are ignored.
 
     Lines are counted as digests. The texts are moved at most once, to meet their positions.
     """
+    return _rebuilt(docs, min_documents, min_length).select(
+        "row.doc_id", "text", "n_lines", "n_dropped"
+    )
+
+
+def without_common_lines(
+    docs: DataFrame, min_documents: int = 10, min_length: int = 1
+) -> DataFrame:
+    """All rows with all their columns, and with ``text`` shortened as by :func:`dedup_lines`."""
+    changed = F.col("row").withField("text", F.col("text")).alias("row")
+    return _rebuilt(docs, min_documents, min_length).select(changed).select("row.*")
+
+
+def _rebuilt(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
     positions = keep_only_result(
         docs.sparkSession, lambda: _common_positions(docs, min_documents, min_length)
     )
     rows = docs.select(F.struct("*").alias("row"), _document().alias("document"))
-    rebuilt = rows.join(positions, "document", "left").select(
+    return rows.join(positions, "document", "left").select(
         "row", fields_of(_without(F.col("row.text"), F.col("positions")))
     )
-    changed = F.col("row")
-    for name in ("text", "n_lines", "n_dropped"):
-        changed = changed.withField(name, F.col(name))
-    return rebuilt.select(changed.alias("row")).select("row.*")
 
 
 def _document() -> Column:

@@ -1,10 +1,25 @@
 """Ready-made queries: each corpus operator over the whole ``documents`` table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.llm import line_dedup, mixing, quality_rules, secret_scan, spans
+from tonemill.llm import (
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    personal_data,
+    pieces,
+    quality_ranker,
+    quality_rules,
+    secret_scan,
+    spans,
+    spot_signatures,
+)
 from tonemill.llm.expressions import or_empty
+from tonemill.llm.personal_patterns import CERTAIN_KINDS
 from tonemill.sources.tables import read_table, spread
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -16,6 +31,36 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per licence notice with its coverage and span, or one with nulls if there is none."""
+    found = licenses.scan_licenses(documents(spark, data_dir))
+    return found.select("doc_id", F.inline_outer("matches"))
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. The labels of a fifth, ``held_out``, are not learnt from."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    scored = quality_ranker.classify_quality(
+        documents(spark, data_dir), labels.withColumnRenamed("quality", "label"), min_score=0.3
+    )
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "merit")
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives back its text."""
+    return pieces.encode(documents(spark, data_dir), pieces.read_model(spark), verify=True)
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return near_dedup.duplicate_classes(documents(spark, data_dir))
+
+
+def match_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts with the same running prose, in whatever order."""
+    return spot_signatures.matching_classes(documents(spark, data_dir))
+
+
 def assess_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and distances from prose, and whether the rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -26,7 +71,7 @@ def assess_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, with a digest of what is left."""
-    cleaned = line_dedup.drop_common_lines(documents(spark, data_dir))
+    cleaned = line_dedup.dedup_lines(documents(spark, data_dir))
     kept = F.sha2(or_empty("text"), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", kept)
 
@@ -42,7 +87,16 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(secret_scan.scan_secrets(documents(spark, data_dir)), secret_scan.PATTERNS)
 
 
-def _span_report(found: DataFrame, base_kinds) -> DataFrame:
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain kinds, and all spans."""
+    return _span_report(personal_data.find_personal_data(documents(spark, data_dir)), CERTAIN_KINDS)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def _span_report(found: DataFrame, base_kinds: Collection[str]) -> DataFrame:
     every = F.col("spans")
     base = F.filter(every, lambda span: span.kind.isin(*base_kinds))
     return found.select(

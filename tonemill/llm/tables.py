@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.operators.joins import lookup
-from tonemill.sources.scratch import scratch_folder, temporary_scratch
+from tonemill.sources.scratch import materialize, scratch_folder, temporary_scratch
 
 # Side tables have a few short columns, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
@@ -27,6 +27,12 @@ def attach(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> Data
     return lookup(rows, stored, key, spread_by)
 
 
+def with_shared_key(rows: DataFrame, key: str, count: str, spread_by: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, with that number in the column ``count``."""
+    counts = materialize(rows.groupBy(key).agg(F.count("*").alias(count)).where(F.col(count) > 1))
+    return attach(rows, counts, key, spread_by).where(F.col(count).isNotNull())
+
+
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and remove the tables that it stored on the way."""
     folder = scratch_folder(spark, "result")
