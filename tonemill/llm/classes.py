@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.expressions import digest, record
+from tonemill.llm.expressions import digest, or_empty, record
 from tonemill.llm.linking import Similarity, link_similar
 from tonemill.llm.tables import attach, broadcast_if_small
 from tonemill.sources.scratch import materialize
@@ -60,6 +60,6 @@ def as_membership(classified: DataFrame) -> DataFrame:
 
 def _texts_of(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """Store the text of each candidate, so that later steps need not read the corpus again."""
-    keyed = docs.select("doc_id", "text", digest("text").alias("digest"))
-    wanted = attach(keyed, candidates.select("digest", "node"), "digest", spread_by="doc_id")
-    return materialize(wanted.where("node is not null").select("node", "text").dropDuplicates(["node"]))
+    keyed = docs.select("doc_id", or_empty("text").alias("text"), digest("text").alias("digest"))
+    numbered = attach(keyed, candidates.select("digest", "node"), "digest", spread_by="doc_id")
+    return materialize(numbered.select("node", "text").dropna().dropDuplicates(["node"]))
