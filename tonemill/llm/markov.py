@@ -19,7 +19,7 @@ _STATES = len(ALPHABET) + 1
 # The share of each state's probability that is spread evenly, for transitions never seen.
 _SMOOTHING = 0.05
 
-# Words that programmers build names from.
+# Words that programmers build names from, and then abbreviations.
 _NAME_WORDS = """
 abstract access account adapter add address allow application args array async attribute auth
 backend base batch block body buffer build button byte cache callback change check child class
@@ -34,6 +34,8 @@ process property proxy public query queue read record remove request resource re
 return row run save schema select server service session set size socket source stack start
 state stream string support switch system table task template test text thread time type unique
 update url user util value version view warning widget window with worker wrapper write zone
+api cfg cmd cpu csv ctx db dns html id io ipv4 ipv6 msg pkg ptr sha256 sql src ssl tcp tls udp
+utf8 xml
 """.split()
 
 
