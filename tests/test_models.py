@@ -135,6 +135,21 @@ def test_many_shards_learn_the_same_whatever_the_layout_of_the_input(spark, nois
     assert networks[0].values.tolist() == networks[1].values.tolist()
 
 
+def test_more_data_means_more_steps_at_a_low_rate(spark):
+    labels = np.arange(16_000) % 2
+    vectors = np.random.default_rng(0).normal(np.outer(labels - 0.5, [2, 1, 0]))
+    schedule, losses = Schedule(epochs=1, batch_size=4, learning_rate=0.001), []
+    for n_rows in (4_000, 16_000):
+        rows = vector_rows(spark, vectors[:n_rows], labels[:n_rows])
+        with Shards.deal(rows, rows_per_shard=400) as shards:
+            network, _ = train_in_shards(shards, Network.untrained(3), schedule)
+        losses.append(plain.figures(labels, plain.margins_of(network.head.to_record(), vectors)))
+    batches = [(vectors[i : i + 4], labels[i : i + 4]) for i in range(0, 16_000, 4)]
+    head = plain.adam(batches, [schedule.rate(step, 4_000) for step in range(4_000)])[-1]
+    sequential = plain.figures(labels, plain.margins_of(head, vectors))["loss"]
+    assert losses[1]["loss"] < min(losses[0]["loss"] - 0.05, sequential + 0.05)
+
+
 def test_training_continues_after_the_last_finished_epoch(spark, noisy, tmp_path):
     checkpoints, start, measured = Checkpoints(spark, str(tmp_path)), Network.untrained(3), []
 

@@ -2,9 +2,9 @@
 
 One Spark job per 32 examples would never finish on a large corpus. There are two ways around it:
 
-* ``train_in_shards`` keeps the small batches. Every shard runs through its own, and the results
-  are averaged after each epoch (McDonald, Hall and Mann, 2010). With a single shard this is the
-  sequential algorithm.
+* ``train_in_shards`` keeps the small batches. An epoch is a series of rounds. In each, some
+  shards run through their own batches, and the results are averaged (Stich, 2019). With one shard
+  per round this is the sequential algorithm.
 * ``train_in_step`` makes the batches as large as the cluster, and takes one exact step per batch.
 
 Shards hold a ``label`` and either ``features`` (frozen encoder) or ``tokens`` (trained encoder).
@@ -25,7 +25,7 @@ from pyspark.sql import SparkSession
 from tonemill.functions.arrays import to_matrix
 from tonemill.models.encoders import Parameters, TrainableEncoder
 from tonemill.models.model import CLASSIFIER, Head
-from tonemill.models.shards import Shards
+from tonemill.models.shards import Measure, Shards
 from tonemill.sources import files
 
 logger = logging.getLogger(__name__)
@@ -41,6 +41,11 @@ class Schedule:
     The rate climbs to ``learning_rate`` over ``warmup_steps`` and, with ``decay``, falls linearly
     to 0 at the end. Its default suits a head that starts from zero. ``max_gradient_norm`` of 0
     turns clipping off.
+
+    ``rows_per_round`` is the averaging interval: how many rows are learnt from side by side, in
+    whole shards, before their results are averaged. Fewer rows mean more steps in sequence, and
+    more rows mean more tasks at once. By default n shards take 3 √n rounds, so that both
+    grow with the corpus. Warm-up and decay count the steps in sequence.
     """
 
     epochs: int = 3
@@ -51,11 +56,17 @@ class Schedule:
     shuffle: bool = True
     max_gradient_norm: float = 1.0
     seed: int = 42
+    rows_per_round: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.epochs, self.batch_size) < 1 or self.learning_rate <= 0:
             raise ValueError(f"epochs, batch size and learning rate must be positive: {self}")
 
+    def n_rounds(self, n_rows: int, n_shards: int) -> int:
+        """Into how many rounds an epoch is cut."""
+        wanted = n_rows / self.rows_per_round if self.rows_per_round else 3 * math.sqrt(n_shards)
+        return min(max(math.ceil(wanted), 1), n_shards)
+
     def rate(self, step: float, total_steps: int) -> float:
         """The learning rate at a step, counted from 0."""
         if step < self.warmup_steps:
@@ -145,22 +156,32 @@ def train_in_shards(
     measure: Callable[[Network], dict] = lambda network: {},
     checkpoints: "Checkpoints | None" = None,
 ) -> tuple[Network, list[dict]]:
-    """Train with small batches, in one pass per epoch. Returns the network and its history.
+    """Train with small batches, reading every example once per epoch.
 
-    Each history entry has the ``epoch``, the head's ``weights`` and ``bias``, and whatever
-    ``measure`` reports. With ``checkpoints``, a rerun continues after the last finished epoch.
+    Returns the network and its history. Each entry has the ``epoch``, its last ``learning_rate``,
+    whatever ``measure`` reports, the ``line`` that logged all these, and the head's ``weights`` and
+    ``bias``. With ``checkpoints``, a rerun continues after the last finished epoch.
     """
     state, history = _fresh_state(start.values), []
     if checkpoints:
         run = _run_name(shards, schedule, start)
         state, history = checkpoints.latest(run) or (state, history)
+    n_rounds = schedule.n_rounds(shards.n_rows, shards.n_shards)
+    rounds = shards.in_rounds(n_rounds) if len(history) < schedule.epochs else []
+    steps = max(math.ceil(shards.n_rows / shards.n_shards / schedule.batch_size), 1)
+    total_steps = schedule.epochs * len(rounds) * steps
     for epoch in range(len(history), schedule.epochs):
-        changes = _epoch_in_shard(start, state, schedule, epoch, shards.n_rows)
-        state = state + shards.total(changes, state.shape) / max(shards.n_rows, 1)
+        draw = np.random.default_rng([schedule.seed, epoch if schedule.shuffle else 0])
+        for turn, number in enumerate(draw.permutation(len(rounds)), epoch * len(rounds)):
+            span = range(turn * steps, (turn + 1) * steps)
+            change = _round_in_shard(start, state, schedule, epoch, span, total_steps)
+            sums = rounds[number](change, (state.size + 1,))
+            state = state + sums[:-1].reshape(state.shape) / max(sums[-1], 1)
         network = start.with_values(state[0])
-        figures = {**measure(network), "epoch": epoch + 1}
+        rate = schedule.rate(span[-1], total_steps)
+        figures = {**measure(network), "learning_rate": rate, "epoch": epoch + 1}
         logger.info("%s", figures)
-        history.append(figures | network.head.to_record())
+        history.append(figures | {"line": str(figures)} | network.head.to_record())
         if checkpoints:
             checkpoints.save(run, state, history)
     return start.with_values(state[0]), history
@@ -212,15 +233,14 @@ class Checkpoints:
         return saved["state"], json.loads(saved["history"].item())
 
 
-def _epoch_in_shard(
-    layout: Network, state: np.ndarray, schedule: Schedule, epoch: int, n_rows: int
-) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """A function from a shard to the change that its batches make, weighted by its rows.
+def _round_in_shard(
+    layout: Network, state: np.ndarray, schedule: Schedule, epoch: int, span: range, total: int
+) -> Measure:
+    """A function from a shard to the change that its batches make times its rows, and those rows.
 
-    The schedule counts the batches of the whole corpus, so every shard moves through the part of
-    it that belongs to this epoch.
+    Shards differ a little in size, so each stretches its batches over the round's ``span`` of the
+    ``total`` steps.
     """
-    steps_per_epoch = math.ceil(n_rows / schedule.batch_size)
 
     def change(shard: pa.RecordBatch) -> np.ndarray:
         seed = [schedule.seed, shard["shard"][0].as_py(), epoch if schedule.shuffle else 0]
@@ -230,11 +250,10 @@ def _epoch_in_shard(
         network = layout.with_values(local[0])
         for number in range(n_batches):
             batch = shuffled.slice(number * schedule.batch_size, schedule.batch_size)
-            step = epoch * steps_per_epoch + number * steps_per_epoch / n_batches
-            rate = schedule.rate(step, schedule.epochs * steps_per_epoch)
+            step = span.start + number * len(span) / n_batches
             gradient = network.gradient(batch) / len(batch)
-            _adam_step(local, gradient, epoch * n_batches + number, rate, schedule)
-        return (local - state) * len(shard)
+            _adam_step(local, gradient, step, schedule.rate(step, total), schedule)
+        return np.append(local - state, 1) * len(shard)
 
     return change
 
@@ -245,7 +264,7 @@ def _fresh_state(values: np.ndarray) -> np.ndarray:
 
 
 def _adam_step(
-    state: np.ndarray, gradient: np.ndarray, steps_taken: int, rate: float, schedule: Schedule
+    state: np.ndarray, gradient: np.ndarray, steps_taken: float, rate: float, schedule: Schedule
 ) -> None:
     """Update the state in place."""
     if schedule.max_gradient_norm:

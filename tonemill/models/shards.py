@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -11,6 +12,9 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonemill.sources import files
+from tonemill.sources.scratch import scratch_folder
+
 ROWS_PER_SHARD = 4096
 
 _SHARDS_PER_TASK = 64
@@ -18,6 +22,8 @@ _FAN_IN = 32
 _BYTES_GATHERED = 256 << 20
 _PARTIAL = "part int, total binary"
 
+Measure = Callable[[pa.RecordBatch], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Shards:
@@ -31,6 +37,7 @@ class Shards:
     """
 
     n_rows: int
+    n_shards: int
     _blocks: DataFrame
     _n_tasks: int
 
@@ -39,28 +46,29 @@ class Shards:
         cls,
         examples: DataFrame,
         key: str = "id",
-        rows_per_shard: int = ROWS_PER_SHARD,
+        rows_per_shard: int | None = None,
         group: Column | None = None,
     ) -> Self:
         """Shuffle examples into shards once. A shard holds rows of only one whole-number group."""
         ticket = F.xxhash64(F.lit("shard"), key)
         n_rows = examples.count()
-        n_shards = max(1, math.ceil(n_rows / rows_per_shard))
+        n_shards = max(1, math.ceil(n_rows / (rows_per_shard or ROWS_PER_SHARD)))
         cores = examples.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(min(n_shards, cores), math.ceil(n_shards / _SHARDS_PER_TASK))
 
         def pack(rows: pa.Table) -> pa.Table:
             block = _to_block(rows.drop_columns("group").sort_by(key))
-            return pa.table({"group": rows["group"][:1], "block": pa.array([block], pa.binary())})
+            first = rows.select(["shard", "group"])[:1]
+            return first.append_column("block", pa.array([block], pa.binary()))
 
         blocks = (
             examples.withColumn("shard", F.pmod(ticket, F.lit(n_shards)).cast("int"))
             .withColumn("group", F.lit(0) if group is None else group.cast("int"))
             .repartitionById(n_tasks, "shard")
             .groupBy("shard", "group")
-            .applyInArrow(pack, "group int, block binary")
+            .applyInArrow(pack, "shard int, group int, block binary")
         )
-        return cls(n_rows, blocks.persist(StorageLevel.MEMORY_AND_DISK), n_tasks)
+        return cls(n_rows, n_shards, blocks.persist(StorageLevel.MEMORY_AND_DISK), n_tasks)
 
     def __enter__(self) -> Self:
         return self
@@ -83,32 +91,52 @@ class Shards:
         return replace(self, _blocks=blocks.persist(StorageLevel.MEMORY_AND_DISK))
 
     def total(
-        self,
-        measure: Callable[[pa.RecordBatch], np.ndarray],
-        shape: tuple[int, ...],
-        group: int | None = None,
+        self, measure: Measure, shape: tuple[int, ...], group: int | None = None
     ) -> np.ndarray:
-        """The sum of ``measure`` over all shards, or over those of one group.
+        """The sum of ``measure`` over all shards, or over those of one group."""
+        blocks = self._blocks if group is None else self._blocks.where(f"group = {group:d}")
+        return _total(blocks, self._n_tasks, measure, shape)
 
-        Each task adds up its own shards. The tasks' sums are then added in a tree, so that no
-        step receives more than a few of them, and fewer still if they are large.
+    def in_rounds(self, n_rounds: int) -> list[Callable[[Measure, tuple[int, ...]], np.ndarray]]:
+        """Deal the shards to rounds, and return for each a ``total`` over its own shards.
+
+        Each round is stored in a folder of its own, so that its pass touches no other's rows.
         """
-        fan_in = int(np.clip(_BYTES_GATHERED // (8 * math.prod(shape)), 2, _FAN_IN))
+        if n_rounds == 1:
+            return [self.total]
+        spark = self._blocks.sparkSession
+        folder, most_shards = scratch_folder(spark, "rounds"), math.ceil(self.n_shards / n_rounds)
+        dealt = self._blocks.select("block", (F.col("shard") % n_rounds).alias("round"))
+        dealt.write.parquet(folder, partitionBy="round")
 
-        def add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shards = (_from_block(block) for batch in batches for block in batch["block"])
-            total = sum(map(measure, shards), np.zeros(shape))
-            yield from _partial(TaskContext.get().partitionId(), total).to_batches()
+        def total(name: str, measure: Measure, shape: tuple[int, ...]) -> np.ndarray:
+            blocks = spark.read.schema("block binary").parquet(f"{folder}/{name}")
+            return _total(blocks, most_shards, measure, shape)
 
-        def add_partials(partials: pa.Table) -> pa.Table:
-            return _partial(partials["part"][0].as_py() // fan_in, _add(partials, shape))
+        names = [name for name in files.list_names(spark, folder) if name.startswith("round=")]
+        return [partial(total, name) for name in names]
 
-        blocks = self._blocks if group is None else self._blocks.where(f"group = {group:d}")
-        sums, n_sums = blocks.mapInArrow(add_shards, _PARTIAL), self._n_tasks
-        while n_sums > fan_in:
-            sums = sums.groupBy(F.expr(f"part div {fan_in}")).applyInArrow(add_partials, _PARTIAL)
-            n_sums = math.ceil(n_sums / fan_in)
-        return _add(sums.toArrow(), shape)
+
+def _total(blocks: DataFrame, n_tasks: int, measure: Measure, shape: tuple[int, ...]) -> np.ndarray:
+    """Each task adds up its own shards, and the tasks' sums are then added in a tree.
+
+    So no step receives more than a few of them, and fewer still if they are large.
+    """
+    fan_in = int(np.clip(_BYTES_GATHERED // (8 * math.prod(shape)), 2, _FAN_IN))
+
+    def add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = (_from_block(block) for batch in batches for block in batch["block"])
+        total = sum(map(measure, shards), np.zeros(shape))
+        yield from _partial(TaskContext.get().partitionId(), total).to_batches()
+
+    def add_partials(partials: pa.Table) -> pa.Table:
+        return _partial(partials["part"][0].as_py() // fan_in, _add(partials, shape))
+
+    sums, n_sums = blocks.mapInArrow(add_shards, _PARTIAL), n_tasks
+    while n_sums > fan_in:
+        sums = sums.groupBy(F.expr(f"part div {fan_in}")).applyInArrow(add_partials, _PARTIAL)
+        n_sums = math.ceil(n_sums / fan_in)
+    return _add(sums.toArrow(), shape)
 
 
 def _to_block(rows: pa.Table | pa.RecordBatch) -> bytes:

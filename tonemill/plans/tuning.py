@@ -3,13 +3,16 @@
 import math
 import random
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 from tonemill.models.encoders import MeanEncoder
 from tonemill.models.minibatch import Schedule
+from tonemill.models.shards import Shards
 from tonemill.plans.steps import Steps
 from tonemill.plans.training import fit_and_save, frozen_shards
 from tonemill.session import concurrently
@@ -61,6 +64,7 @@ def tune(
     epochs: int = 1,
     warmup_steps: int = 500,
     seed: int = 42,
+    rows_per_round: int | None = None,
 ) -> dict:
     """Search learning rate and batch size for the lowest loss on the test CSV dataset.
 
@@ -70,10 +74,17 @@ def tune(
     if min(n_trials, at_once) < 1:
         raise ValueError("a search needs at least one trial, and one at a time")
     steps, data = Steps(spark, f"{output}/steps"), {"train": train, "test": test}
-    fixed = Schedule(epochs=epochs, warmup_steps=warmup_steps, seed=seed)
+    fixed = Schedule(epochs, warmup_steps=warmup_steps, seed=seed, rows_per_round=rows_per_round)
     encoder = MeanEncoder.from_table(read_as(spark, wordpieces, "wordpieces"))
 
-    with frozen_shards(spark, data, encoder, output) as shards:
+    with ExitStack() as cached:
+        embedding = Lock()
+        embedded = cache(lambda: cached.enter_context(frozen_shards(spark, data, encoder, output)))
+
+        def shards() -> list[Shards]:
+            """The examples, which are read only once some trial turns out to be unfinished."""
+            with embedding:
+                return embedded()
 
         def run_trial(number: int) -> dict:
             settings, folder = space.settings(number, seed), f"{output}/trial-{number}"
@@ -81,7 +92,7 @@ def tune(
             step = steps.run(
                 f"trial-{number}",
                 "Training",
-                lambda: fit_and_save(spark, *shards, encoder, schedule, model, folder)[-1],
+                lambda: fit_and_save(spark, *shards(), encoder, schedule, model, folder)[-1],
                 inputs=data | {"wordpieces": wordpieces},
                 outputs={"model": model},
                 parameters=asdict(schedule),
