@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import positions, starts, to_lengths, to_matrix
-from tonemill.models.vocabulary import MAX_LENGTH, MAX_TOKENS, Vocabulary
+from tonemill.models.vocabulary import MAX_LENGTH, Vocabulary
 from tonemill.sources.tables import collect_bounded
 
 Parameters = dict[str, np.ndarray]
 Backward = Callable[[np.ndarray], Parameters]
 
+MAX_EMBEDDINGS = 131_072
 MAX_WIDTH = 1024
 ATTENTION_TEMPERATURE = 128.0
 
@@ -78,7 +79,7 @@ class MeanEncoder(TrainableEncoder):
         """Load pretrained embeddings from rows ``token_id, token, embedding``."""
         embedding = F.when(F.size("embedding") <= MAX_WIDTH, F.col("embedding")).alias("embedding")
         rows = wordpieces.select("token_id", "token", embedding)
-        table = collect_bounded(rows, MAX_TOKENS, "tokens").sort_by("token_id")
+        table = collect_bounded(rows, MAX_EMBEDDINGS, "embeddings").sort_by("token_id")
         vocabulary, embeddings = Vocabulary(table), table["embedding"].combine_chunks()
         if embeddings.null_count or len(embeddings.value_lengths().unique()) > 1:
             raise ValueError(f"embeddings must all have one width, of at most {MAX_WIDTH}")

@@ -14,7 +14,11 @@ SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
 CONTINUATION = "##"
 MAX_WORD_LENGTH = 100
 MAX_LENGTH = 512
-MAX_TOKENS = 131_072
+MAX_WORDS = 1_000_000
+
+# Every task gets a copy. This is room for all of Unicode twice over, and the most words.
+_MAX_BYTES = 96 << 20
+_MIN_BYTES_PER_TOKEN = 12
 
 _Spellings = list[tuple[int, pa.Array, np.ndarray]]
 
@@ -46,7 +50,11 @@ class Vocabulary:
     @classmethod
     def from_table(cls, tokens: DataFrame) -> "Vocabulary":
         """Load rows ``token_id, token``. The size is checked, since every task gets a copy."""
-        return cls(collect_bounded(tokens.select("token_id", "token"), MAX_TOKENS, "tokens"))
+        rows = tokens.select("token_id", "token")
+        table = collect_bounded(rows, _MAX_BYTES // _MIN_BYTES_PER_TOKEN, "tokens")
+        if table.nbytes > _MAX_BYTES:
+            raise ValueError(f"the vocabulary takes more than {_MAX_BYTES:,} bytes")
+        return cls(table)
 
     def __len__(self) -> int:
         return len(self.ids)

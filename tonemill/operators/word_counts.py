@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.text import split_words
-from tonemill.models.vocabulary import CONTINUATION, MAX_TOKENS, SPECIAL_TOKENS
+from tonemill.models.vocabulary import CONTINUATION, MAX_WORDS, SPECIAL_TOKENS
 from tonemill.operators.ordering import numbered
 from tonemill.sources.scratch import materialize
 from tonemill.sources.tables import local_rows
@@ -46,8 +46,8 @@ def approx_word_counts(texts: DataFrame, counters: int = 100_000) -> DataFrame:
 
 def most_frequent(counts: DataFrame, size: int) -> DataFrame:
     """The ``size`` commonest words with their ``place`` from 1; ties go in code point order."""
-    if not 0 <= size <= MAX_TOKENS:
-        raise ValueError(f"a vocabulary holds between 0 and {MAX_TOKENS:,} words, not {size}")
+    if not 0 <= size <= MAX_WORDS:
+        raise ValueError(f"a vocabulary holds between 0 and {MAX_WORDS:,} words, not {size}")
     top = counts.orderBy(F.desc("occurrences"), "word").limit(size)
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("occurrences"), "word", "occurrences")))
     placed = top.agg(in_order.alias("words")).select(F.posexplode("words").alias("index", "entry"))
