@@ -1,5 +1,6 @@
 """Upserts on plain Parquet: a table that grows by whole, numbered commits."""
 
+import bisect
 import json
 import uuid
 from collections.abc import Sequence
@@ -13,9 +14,7 @@ from tonemill.sources.tables import local_rows
 
 COMMIT_NO = "commit_no"
 
-_MARKERS = "_commits"
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_MERGE_EVERY = 8
 
 
 class CommitConflict(RuntimeError):
@@ -26,9 +25,12 @@ class CommitConflict(RuntimeError):
 class Ledger:
     """A table in which a later commit replaces the rows that have the same key.
 
-    A commit writes only its own rows, to a new folder, and then a marker file. Readers
-    follow the markers, so an interrupted commit is never seen and nothing is ever overwritten.
-    Without a key, commits simply append. One job writes to a ledger at a time.
+    A commit writes its own rows to a new folder, and then a marker that names the folders which
+    make up the table. Readers open the last marker, so an interrupted commit is never seen and
+    nothing is ever overwritten. Without a key, commits simply append. One job writes at a time.
+
+    Every eight commits are merged into one folder, every eight of those again, and so on. After n
+    commits a read opens at most 7 folders, and a row was rewritten once, per octal digit of n.
     """
 
     spark: SparkSession
@@ -39,14 +41,19 @@ class Ledger:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Ledger":
         """A ledger that some job has written, with the schema and key that its markers record."""
-        markers = files.list_names(spark, f"{path}/{_MARKERS}")
-        if not markers:
-            raise FileNotFoundError(f"{path} has no commits")
-        return cls(spark, path, **files.read_json(spark, f"{path}/{_MARKERS}/{markers[-1]}"))
+        first = files.read_json(spark, _marker_path(path, 0))
+        return cls(spark, path, first["schema"], first["key"])
 
     def next_number(self) -> int:
-        """The number that the next commit gets; 0 for a new table."""
-        return max((_number(name) for name in self._markers()), default=-1) + 1
+        """The number that the next commit gets; 0 for a new table. Found without listing any."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, _marker_path(self.path, number))
+
+        beyond = 0
+        while not is_free(beyond):
+            beyond = 2 * beyond + 1
+        return bisect.bisect_left(range(beyond), True, (beyond + 1) // 2, key=is_free)
 
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows, at most one per key.
@@ -55,55 +62,73 @@ class Ledger:
         reading, so that a commit made in between is noticed.
         """
         number = self.next_number() if number is None else number
-        name = self._write(rows.withColumn(COMMIT_NO, F.lit(number)), number, _CHANGES)
-        if self.next_number() > number:
-            raise CommitConflict(f"commit {number} of {self.path} already exists")
-        self._mark(name)
+        own = self._write(rows.withColumn(COMMIT_NO, F.lit(number).cast("bigint")), number)
+        folders, span = [*self._folders(number - 1), own], _MERGE_EVERY
+        while (number + 1) % span == 0:
+            span *= _MERGE_EVERY
+        recent = [name for name in folders if _number(name) > number - span // _MERGE_EVERY]
+        folders[-len(recent) :] = [self._merged(recent)]
+        marker = {"schema": self.schema, "key": self.key, "changes": own, "folders": folders}
+        try:
+            self._publish(_marker_path(self.path, number), marker)
+        except FileExistsError as error:
+            raise CommitConflict(f"commit {number} of {self.path} already exists") from error
 
     def read(self, with_commit_no: bool = False) -> DataFrame:
         """The current rows. A filter on key columns reaches the scan."""
-        names = self._markers()
-        start = max((i for i, name in enumerate(names) if _SNAPSHOT in name), default=0)
-        rows = self._scan(names[start:])
-        if self.key and len(names) - start > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(COMMIT_NO))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first))
-            rows = rows.where("_age = 1").drop("_age")
+        rows = self._newest(self._folders(self.next_number() - 1))
         return rows if with_commit_no else rows.drop(COMMIT_NO)
 
     def changes(self, number: int) -> DataFrame:
         """The rows that one commit wrote."""
-        names = [name for name in self._markers() if _number(name) == number and _CHANGES in name]
-        return self._scan(names).drop(COMMIT_NO)
+        marker = files.read_json(self.spark, _marker_path(self.path, number))
+        return self._newest([marker["changes"]]).drop(COMMIT_NO)
 
     def compact(self) -> None:
-        """Store the current rows as a snapshot, so that readers can skip all commits so far."""
-        names = self._markers()
-        if len(names) > 1 and _SNAPSHOT not in names[-1]:
-            self._mark(self._write(self.read(with_commit_no=True), _number(names[-1]), _SNAPSHOT))
-
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, {COMMIT_NO} bigint"
-
-    def _markers(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/{_MARKERS}")
-
-    def _mark(self, name: str) -> None:
-        layout = json.dumps({"schema": self.schema, "key": self.key})
-        files.write_bytes(self.spark, f"{self.path}/{_MARKERS}/{name}", layout.encode())
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> str:
-        name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
-        stored = rows.withColumn(COMMIT_NO, F.col(COMMIT_NO).cast("bigint"))
-        stored.write.parquet(f"{self.path}/{name}")
+        """Merge all commits so far into one folder, without waiting for their turn."""
+        last = self.next_number() - 1
+        if len(folders := self._folders(last)) > 1:
+            self._publish(self._compaction_path(last), {"folders": [self._merged(folders)]})
+
+    def _compaction_path(self, number: int) -> str:
+        return f"{_marker_path(self.path, number)}-compacted"
+
+    def _folders(self, number: int) -> list[str]:
+        """What the table consists of after a commit."""
+        if number < 0:
+            return []
+        path = self._compaction_path(number)
+        if not files.exists(self.spark, path):
+            path = _marker_path(self.path, number)
+        return files.read_json(self.spark, path)["folders"]
+
+    def _publish(self, path: str, content: dict) -> None:
+        files.publish_bytes(self.spark, path, json.dumps(content).encode())
+
+    def _merged(self, folders: list[str]) -> str:
+        if len(folders) == 1:
+            return folders[0]
+        return self._write(self._newest(folders), _number(folders[-1]))
+
+    def _write(self, rows: DataFrame, number: int) -> str:
+        name = f"{number:012d}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{name}")
         return name
 
-    def _scan(self, names: list[str]) -> DataFrame:
-        if not names:
-            return local_rows(self.spark, [], self._stored_schema)
-        folders = [f"{self.path}/{name}" for name in names]
-        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+    def _newest(self, folders: list[str]) -> DataFrame:
+        schema = f"{self.schema}, {COMMIT_NO} bigint"
+        if not folders:
+            return local_rows(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        if not self.key or len(folders) == 1:
+            return rows
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(COMMIT_NO))
+        aged = rows.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where("_age = 1").drop("_age")
+
+
+def _marker_path(path: str, number: int) -> str:
+    return f"{path}/_commits/{number:012d}"
 
 
 def _number(name: str) -> int:
