@@ -1,6 +1,7 @@
 """What the batch jobs leave behind, and how they behave when run again or interrupted."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,12 +17,14 @@ from tonemill.operators import lineage
 from tonemill.operators.registry import Registry
 from tonemill.plans import datasets, evaluation, operations, serving, training, tuning, uploads
 from tonemill.plans.experiments import Tracker, run_experiment
-from tonemill.plans.workflows import Workflow, run_workflow
+from tonemill.plans.workflows import Workflow, finetune_and_serve, run_workflow
+from tonemill.sources import files
 from tonemill.sources.datasets import read_labeled_csv, write_labeled_csv
 from tonemill.sources.objects import ObjectStore
 from tonemill.sources.results import read_results_file
 
 UNUSABLE = [(9001, 7, "ok"), (9002, None, "ok"), (9003, 1, None)]
+UNCLOSED = "bad_quote_or_line_end"
 
 
 @pytest.fixture(scope="module")
@@ -52,10 +55,30 @@ def interrupt_once(monkeypatch, owner, name, after_working=False):
 class TestDatasets:
     def test_csv_without_a_key_can_be_imported(self, spark, tmp_path):
         (tmp_path / "raw.csv").write_text('review,extra,label\n"a\nb",x,1\nNA,x,0\nNA,x,0\n')
-        datasets.import_csv(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/out", text="review")
+        datasets.import_columns(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/out", text="review")
         imported = read_labeled_csv(spark, f"{tmp_path}/out")
         assert_same_rows(imported, [(0, 1, "a\nb"), (1, 0, "NA"), (2, 0, "NA")])
 
+    def test_imported_ids_follow_from_key_and_position(self, spark, tmp_path, like_a_cluster):
+        (tmp_path / "store/b").mkdir(parents=True)
+        contents = {
+            "a": 'text,"label"\n"x\ny",1\nodd, 1\n,0\n',
+            "b": "1,headerless\n",
+            "c": 'label,text\n1,"open',
+            "d": "label,text\n" + "0,NA\n" * 50,
+        }
+        for name, content in contents.items():
+            (tmp_path / "store/b" / name).write_text(content)
+        expected = [(0, 1, "x\ny"), (2, 0, ""), *((3 + i, 0, "NA") for i in range(50))]
+        for block_bytes in (16, 1 << 20):
+            store = ObjectStore(spark, f"{tmp_path}/store", block_bytes=block_bytes)
+            datasets.import_csv(spark, store, f"{tmp_path}/out")
+            assert_same_rows(read_labeled_csv(spark, f"{tmp_path}/out/full"), expected)
+        assert_same_rows(
+            spark.read.parquet(f"{tmp_path}/out/set_aside").select("object_key", "pos", "reason"),
+            [("a", 1, "invalid_label"), ("b", None, "no_header"), ("c", None, UNCLOSED)],
+        )
+
     def test_an_export_is_replaced_and_sets_rows_aside(self, spark, tmp_path):
         for n in (30, 8):
             rows = [(i, None, "train", text, y) for i, y, text in made_up.examples(n) + UNUSABLE]
@@ -177,6 +200,31 @@ class TestWorkflows:
         assert (passed["version"], retrained["version"], retrained["n_test"]) == (1, 2, 150)
         assert sum(retrained[cell] for cell in ("tn", "fp", "fn", "tp")) == 150
 
+    def test_new_data_at_an_old_path_redoes_a_step(self, spark, given, tmp_path):
+        workflow, raw = Workflow(spark, f"{tmp_path}/run", given.wordpieces), f"{tmp_path}/raw"
+        for n in (10, 100):
+            examples = frame(spark, "id long, label long, text string", made_up.examples(n))
+            write_labeled_csv(examples, raw)
+            assert workflow.preprocess(raw, 0.2, 0)["result"]["n_test"] == n // 5
+
+    def test_a_tuned_model_is_served_with_its_own_encoder(self, spark, given, tmp_path):
+        (tmp_path / "store/b/batch/input").mkdir(parents=True)
+        (tmp_path / "store/b/batch/input/a").write_text(",good\n")
+        store, registry = ObjectStore(spark, f"{tmp_path}/store"), Registry(spark, f"{tmp_path}/r")
+        paths = given.train, given.test, given.wordpieces, f"{tmp_path}/run", registry, "g"
+        with pytest.raises(LookupError, match="no approved version"):
+            finetune_and_serve(spark, *paths, store, store, minimum_accuracy=0.999)
+        for _ in range(2):
+            assert finetune_and_serve(spark, *paths, store, store)["served"]["version"] == 1
+        (version,) = registry.versions().collect()
+        logits = load_model(spark, version.model_location).outputs(["good"])[0].tolist()
+        result = (tmp_path / "store/b/batch/output/a.out").read_text()
+        assert json.loads(f"[{result}]") == [*logits, 1]
+
+        files.write_bytes(spark, f"{version.model_location}/encoder.npz", b"made-up damage")
+        with pytest.raises(LookupError, match="'g' cannot be served"):
+            uploads.batch_score_approved(spark, registry, "g", store, store, f"{tmp_path}/o")
+
     def test_a_repeated_experiment_adds_nothing(self, spark, given, tmp_path):
         tracker, sizes = Tracker(spark, f"{tmp_path}/tracking"), []
         names = ("components", "trial_links", "parameters", "artifacts", "metrics")
@@ -217,14 +265,44 @@ class TestUploads:
             "late/big.csv.out": "-1.0,1.0\n-1.0,1.0\n1.0,-1.0\n" * 400,
             "empty.csv.out": "",
         }
-        problems = spark.read.parquet(f"{tmp_path}/outcomes").dropna()
-        assert rows_of(problems) == [("b", "batch/input/broken.csv", "bad_quote_or_line_end")]
+        problems = spark.read.parquet(f"{tmp_path}/outcomes").drop("location").dropna()
+        assert rows_of(problems) == [("b", "batch/input/broken.csv", UNCLOSED)]
+
+    def test_no_stale_score_outlives_a_file_that_went_bad(self, spark, given, bucket, tmp_path):
+        store = ObjectStore(spark, str(bucket.parent))
+        uploads.batch_score(spark, given.model, store, store, f"{tmp_path}/outcomes")
+        (bucket / "batch/input/a+b 1.csv").write_text('1,"open')
+        uploads.batch_score(spark, given.model, store, store, f"{tmp_path}/outcomes")
+        assert self.results(bucket)["a+b 1.csv.out"] == ""
+
+    def test_results_that_a_folder_cannot_name_are_located(self, spark, given, bucket, tmp_path):
+        names = ["a", "a.out/x.csv", "a.out~/x.csv", "n" * 254]
+        for n_records, name in enumerate(names, start=1):
+            (bucket / "batch/input" / name).parent.mkdir(exist_ok=True)
+            (bucket / "batch/input" / name).write_text("1,good\n" * n_records)
+        store = ObjectStore(spark, str(bucket.parent))
+        uploads.batch_score(spark, given.model, store, store, f"{tmp_path}/outcomes")
+        outcomes = spark.read.parquet(f"{tmp_path}/outcomes")
+        locations = dict(rows_of(outcomes.select("object_key", "location")))
+        for n_records, name in enumerate(names, start=1):
+            result = Path(locations[f"batch/input/{name}"].removeprefix("file:"))
+            assert result.read_text() == "-1.0,1.0\n" * n_records
+
+    def test_versioned_results_in_blocks_can_be_evaluated(self, spark, given, bucket, tmp_path):
+        store = ObjectStore(spark, str(bucket.parent), block_bytes=500)
+        registry = Registry(spark, f"{tmp_path}/r")
+        schema = "model_group string, created_at timestamp, job_id long, model_location string"
+        registry.register(frame(spark, schema, [("g", at(0), 1, given.model)]), "Approved")
+        uploads.batch_score_approved(spark, registry, "g", store, store, f"{tmp_path}/outcomes")
+        uploads.evaluate_results(spark, store, store, f"{tmp_path}/accuracy")
+        measured = spark.read.parquet(f"{tmp_path}/accuracy").select("n_records", "n_correct")
+        assert_same_rows(measured, [(0, 0), (2, 2), (1200, 1200)])
 
     def test_nothing_is_written_if_nothing_can_be_served(self, spark, given, bucket, tmp_path):
         store, registry = ObjectStore(spark, str(bucket.parent)), Registry(spark, f"{tmp_path}/r")
         with pytest.raises(LookupError, match="'nobody'"):
             uploads.batch_score_approved(
-                spark, registry, "nobody", given.wordpieces, store, store, f"{tmp_path}/outcomes"
+                spark, registry, "nobody", store, store, f"{tmp_path}/outcomes"
             )
         assert self.results(bucket) == {} and not (tmp_path / "outcomes").exists()
 
@@ -263,7 +341,10 @@ class TestRequests:
         assert_same_rows(kept, [("bad", "unsupported_type"), ("1", "bad_csv")])
 
     def test_all_three_hooks(self, spark, paths):
+        calls = spark.sparkContext.accumulator(0)
+
         def decode(body, content_type):
+            calls.add(1)
             if content_type != "text/plain":
                 raise ValueError("plain text only")
             return [body, body * 2]
@@ -277,6 +358,7 @@ class TestRequests:
         assert_same_rows(spark.read.parquet(paths[2]), expected)
         reasons = spark.read.parquet(paths[3]).select("reason")
         assert rows_of(reasons) == [("rejected: plain text only",)] * 2
+        assert calls.value == 3
 
     def test_a_predict_hook_gets_the_saved_model(self, spark, paths):
         serving.score_requests(spark, *paths, predict=lambda texts, model: 2 * model.outputs(texts))
@@ -298,7 +380,7 @@ class TestCommandLine:
         for command in (
             f"run-workflow {group} {encoder} --raw {given.train} --output {tmp_path}/w --epochs 2",
             f"set-status {group} --version 1",
-            f"batch-score-approved {group} {encoder} {stores}",
+            f"batch-score-approved {group} {stores}",
         ):
             cli.main(command.split())
         assert json.loads(capsys.readouterr().out.splitlines()[0])["classifier"]["version"] == 1

@@ -192,7 +192,8 @@ def test_the_gate_is_inclusive_and_takes_only_finite_numbers(spark):
     assert by_f1.count() == 1
 
 
-def test_the_last_of_a_repeated_member_counts(spark):
+def test_the_last_of_a_repeated_member_counts_in_a_session_with_default_settings(spark):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
     value = reports.reported_value(F.lit('{"accuracy": 1, "accuracy": 0.5}'), "accuracy")
     assert rows_of(spark.range(1).select(value)) == [(0.5,)]
 

@@ -1,6 +1,7 @@
 """Datasets, objects, ledgers, the registry and scratch space. Damaged inputs are made up."""
 
 import os
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,9 +13,11 @@ from tests import made_up
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import at, deliver, frame, garbled
 from tonemill.operators import registry as versions
+from tonemill.operators.corpus import file_records
 from tonemill.operators.registry import Registry
 from tonemill.session import concurrently
 from tonemill.sources import datasets, files, scratch, tables
+from tonemill.sources.buckets import Buckets
 from tonemill.sources.ledger import CommitConflict, Ledger
 from tonemill.sources.objects import ObjectStore, ObjectTable, WorkingCopy
 
@@ -76,10 +79,13 @@ class TestObjects:
         schema = "bucket string, object_key string, pos int, content binary"
         store = ObjectStore(spark, str(tmp_path / "my store"))
         written = store.write(frame(spark, schema, [*parts, ("b", "skipped", None, None)]))
-        listing = frame(spark, "bucket string, object_key string", rows_of(written))
+        outcomes = rows_of(written)
+        listing = frame(spark, "bucket string, object_key string", outcomes)
         content = "".join(f"{i}," for i in reversed(range(120))).encode()
         expected = [("b", key, content) for key in keys] + [("b", "skipped", None)]
-        assert_same_rows(store.read(listing), expected)
+        assert_same_rows(store.read(listing).drop("records_before"), expected)
+        for _, key, location in outcomes:
+            assert key == "skipped" or Path(location.removeprefix("file:")).read_bytes() == content
         assert [path.name for path in tmp_path.iterdir()] == ["my store"]
         assert (tmp_path / "my store/b/a b+%41é:.csv.gz").read_bytes() == content
         assert_same_rows(store.listing("_"), [("b", "_hidden")])
@@ -98,15 +104,58 @@ class TestObjects:
         assert written.mapInArrow(die_once, written.schema).count() == 6000
         assert [path.read_text() for path in (tmp_path / "b").iterdir()] == ["xxxxx"] * 6000
 
-    def test_a_working_copy_removes_only_what_is_named(self, spark, tmp_path):
+    def test_a_working_copy_holds_any_set_of_keys(self, spark, tmp_path):
         rows = [(1, "b", "a", at(0), b""), (2, "b", "a/b", at(0), b"2"), (3, "c", "a", at(0), b"3")]
         table = ObjectTable(spark, deliver(tmp_path, "batch_files", rows))
-        copy = WorkingCopy(table)
-        for _ in range(2):
-            copy.remove(table.listing().where("bucket = 'c'"))
-        for source, third in ((copy, None), (table, b"3")):
+        for source in (WorkingCopy(table), table):
             contents = source.read(source.listing()).select("file_id", "content")
-            assert_same_rows(contents, [(1, b""), (2, b"2"), (3, third)])
+            assert_same_rows(contents, [(1, b""), (2, b"2"), (3, b"3")])
+
+    def test_keys_are_exact_on_an_object_store(self):
+        for key in ("a//b.csv", "n" * 300, "batch/output/a.out/x.csv.out"):
+            assert Buckets("s3://").location("b", key) == f"s3://b/{key}"
+
+    def test_a_local_root_that_a_task_cannot_see_is_an_error(self, tmp_path):
+        with pytest.raises(FileNotFoundError, match="not shared"):
+            Buckets(f"file:{tmp_path}/elsewhere/", root_exists=True).has("b", "key")
+
+    def test_a_listing_descends_into_subfolders_under_the_prefix(self, spark, tmp_path):
+        wanted = [f"in/x{i % 3}/{'deep/' * (i % 2)}{i}" for i in range(2500)]
+        for key in [*wanted, "in/y/1", "out/x0/1"]:
+            (tmp_path / "b" / key).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "b" / key).touch()
+        listing = ObjectStore(spark, str(tmp_path)).listing("in/x")
+        assert_same_rows(listing, [("b", key) for key in wanted])
+
+    def test_only_wanted_contents_of_a_table_are_shuffled(
+        self, spark, tmp_path, like_a_cluster, capsys
+    ):
+        rows = [(i, "b", f"in/{i}", at(0), b"%d" % i) for i in range(500)]
+        table = ObjectTable(spark, deliver(tmp_path, "batch_files", rows))
+        wanted = [("b", "in/17", b"17"), ("b", "in/123", b"123"), ("c", "in/17", None)]
+        found = table.read(frame(spark, "bucket string, object_key string", wanted))
+        found.explain("formatted")
+        plan = capsys.readouterr().out
+        assert re.search(r"Exchange.*\n.*Project.*\n.*BroadcastHashJoin LeftSemi", plan)
+        assert "StringStartsWith(object_key,in/1)" in plan
+        assert len(re.findall(r"\) Exchange\nInput.*content", plan)) == 1
+        assert_same_rows(found, wanted)
+
+    @pytest.mark.parametrize("block_bytes", [1, 24])
+    def test_blocks_give_the_records_of_whole_files(self, spark, tmp_path, block_bytes):
+        fine = ["label,text\n", "text,label\r\n", '1,"a\n""é""\r\nb"\n', "0,😀\n", "\n"]
+        texts = garbled([*fine * 8, "\ufeff", "1,end", '"', "\r", ","], 1500, longest=14)
+        rows = [(i, "b", str(i), at(0), text.encode()) for i, text in enumerate(texts)]
+        table = ObjectTable(spark, deliver(tmp_path, "batch_files", rows))
+        in_blocks = WorkingCopy(table)
+        in_blocks.block_bytes = block_bytes
+
+        def records(source):
+            parsed = file_records(source.scan(), either_order=True)
+            return parsed.selectExpr("file_id", "problem IS NULL", "pos", "label", "text")
+
+        assert in_blocks.scan().count() > 1.5 * len(texts)
+        assert_same_rows(records(in_blocks), rows_of(records(table)))
 
 
 class TestLedger:
@@ -125,6 +174,15 @@ class TestLedger:
         ledger.commit(frame(spark, ledger.schema, [(1, "z")]))
         assert_same_rows(ledger.read(True), [(1, "z", 2), (2, None, 1), (None, "m", 1)])
 
+    def test_a_read_opens_few_folders_after_many_commits(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr("tonemill.sources.ledger._MERGE_EVERY", 3)
+        table = Ledger(spark, str(tmp_path), "k int, v int", ["k"])
+        for number in range(22):
+            table.commit(frame(spark, table.schema, [(number % 12, number)]))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == 2 + 1 + 1
+        assert_same_rows(table.read(True), [(n % 12, n, n) for n in range(10, 22)])
+        assert rows_of(table.changes(8)) == [(8, 8)]
+
     def test_an_interrupted_commit_is_never_seen(self, spark, ledger):
         value = "if(id < 49, 'x', raise_error('lost')) AS v"
         failing = spark.range(50).selectExpr("int(id) AS k", value)
@@ -159,9 +217,11 @@ class TestRegistry:
         assert registry.serving_version("g").version == 2
         registry.add_heads({"m0": made_up.head()})
         with pytest.raises(LookupError, match="'g' cannot be served"):
-            registry.serving_head("g")
+            registry.serving_model("g")
         registry.add_heads({"m1": made_up.head(2)})
-        assert registry.serving_head("g")[1].to_record() == made_up.head(2).to_record()
+        wordpieces = deliver(tmp_path / "wordpieces", "wordpieces", made_up.wordpieces())
+        _, served = registry.serving_model("g", wordpieces)
+        assert served.head.to_record() == made_up.head(2).to_record()
 
     def test_plain_tables_are_never_written_to(self, spark, tmp_path):
         deliver(tmp_path / "model_versions.parquet", "model_versions", [])

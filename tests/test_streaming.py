@@ -166,6 +166,18 @@ def test_requests_are_answered_once_by_the_current_model(spark, registry, wordpi
     )
 
 
+def test_an_output_is_refused_under_another_checkpoint(spark, registry, wordpieces, places):
+    deliver(places.source, "endpoint_requests", [(1, at(0), "g", "application/json", '"good"')])
+    requests.stream_score_requests(spark, registry, wordpieces, **vars(places)).awaitTermination()
+    places.checkpoint += "-new"
+    with pytest.raises(ValueError, match="belongs to another checkpoint"):
+        requests.stream_score_requests(spark, registry, wordpieces, **vars(places))
+
+
+def problems_in(spark, output):
+    return uploads.file_outcomes(spark, output).read().select("object_key", "problem").dropna()
+
+
 def results_in(bucket):
     return {path.name: path.read_text() for path in (bucket / "batch/output").iterdir()}
 
@@ -195,7 +207,7 @@ def test_announced_files_are_scored_once(spark, tmp_path, places, run):
 
     assert results_in(tmp_path / "store/b") == {"a b.out": "-1.0,1.0\n", "slow.out": "1.0,-1.0\n"}
     assert_same_rows(
-        uploads.file_outcomes(spark, places.output).read().dropna().drop("bucket"),
+        problems_in(spark, places.output),
         [("batch/input/broken", "wrong_field_count"), ("batch/input/gone", "missing_object")],
     )
     unreadable = uploads.unreadable_messages(spark, places.output).read()
@@ -225,8 +237,24 @@ def test_uploads_meet_new_approvals_unless_pinned(
     later = {"9.out": by_first, "20.out": by_first} if pin else {"20.out": by_second}
     expected = dict.fromkeys(["10.out", "19.out", "25.out"], by_first) | later
     assert results_in(tmp_path / "store/b") == expected
-    problems = uploads.file_outcomes(spark, places.output).read().dropna()
-    assert rows_of(problems) == ([] if pin else [("b", "batch/input/9", "no_approved_version")])
+    problems = rows_of(problems_in(spark, places.output))
+    assert problems == ([] if pin else [("batch/input/9", "no_approved_version")])
+
+
+def test_the_pin_ignores_arrival_order_and_versions_without_a_head(
+    spark, registry, wordpieces, tmp_path, places
+):
+    registry.set_status("g", 2, APPROVED)
+    headless = frame(spark, "model_versions", [(9, "g", 9, at(1), APPROVED, "gone", 9)])
+    registry.version_ledger.commit(headless)
+    for time in (25, 0):
+        upload = time, "b", f"batch/input/{time}", at(time), b",good"
+        deliver(places.source, "batch_files", [upload])
+    results = ObjectStore(spark, str(tmp_path / "store"))
+    uploads.stream_score_approved(
+        spark, registry, "g", wordpieces, results=results, pin=True, **vars(places)
+    ).awaitTermination()
+    assert results_in(tmp_path / "store/b") == dict.fromkeys(["25.out", "0.out"], "-1.0,1.0,1\n")
 
 
 def test_inputs_are_retired_from_the_copy_alone(spark, tmp_path, places, run):
@@ -239,17 +267,23 @@ def test_inputs_are_retired_from_the_copy_alone(spark, tmp_path, places, run):
         copies.append(copy)
         return stream
 
+    def left():
+        listing = spark.read.parquet(uploaded).drop("content")
+        return sorted(row.file_id for row in copies[-1].read(listing).dropna().collect())
+
     def announce(time, *names):
         return message(time, *(("b", f"batch/output/{name}") for name in names))
 
     deliver(places.source, "storage_events", [announce(9, "a.outlet.out", "stays.OUT", "none.out")])
     run(job)
+    assert left() == [1, 2, 3]
     deliver(places.source, "storage_events", [announce(3, "x/a.outlet.out", "next.out")])
     deliver(places.source, "storage_events", [announce(5, "next.out")])
     run(job, fail_first=True)
 
     retired = uploads.retired_inputs(spark, places.output).read()
     assert_same_rows(retired.select("file_id", "announced_at"), [(0, at(3)), (2, at(3))])
-    listing = spark.read.parquet(uploaded).drop("content")
-    left = [sorted(rows_of(copy.read(listing).dropna().select("file_id"))) for copy in copies]
-    assert (left[0], left[-1], listing.count()) == ([(1,), (2,), (3,)], [(1,), (3,)], 4)
+    assert (left(), spark.read.parquet(uploaded).count()) == ([1, 3], 4)
+    deliver(uploaded, "batch_files", [(7, "b", "batch/input/later", at(0), b"y")])
+    remaining = copies[-1].scan().select("file_id", "content")
+    assert_same_rows(remaining, [(1, b"x"), (3, b"x"), (7, b"y")])

@@ -41,6 +41,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> Non
 
 JOBS = (
     datasets.import_csv,
+    datasets.import_columns,
     datasets.export_split_datasets,
     datasets.export_raw_dataset,
     datasets.split_dataset,
@@ -49,6 +50,7 @@ JOBS = (
     datasets.embed_corpus,
     uploads.ingest_labeled_files,
     training.train_classifier,
+    training.train_and_chart,
     training.train_constant_rate,
     training.train_svm,
     training.finetune_encoder,
@@ -56,10 +58,12 @@ JOBS = (
     from_scratch.train_from_scratch,
     tuning.tune,
     evaluation.evaluate_model,
+    evaluation.evaluate_on_texts,
     evaluation.evaluate_per_class,
     evaluation.write_binary_reports,
     uploads.evaluate_results,
     workflows.run_workflow,
+    workflows.finetune_and_serve,
     experiments.run_experiment,
     operations.training_metrics,
     operations.write_results,
@@ -83,9 +87,9 @@ JOBS = (
 )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print what it returns."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
+    """Run the one of ``jobs`` that the arguments name, and print what it returns."""
+    options = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tonemill").setLevel(logging.INFO)
     job = options["job"]
@@ -98,10 +102,10 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Sequence[Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tonemill", description="Text classification on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         name, summary = job.__name__.replace("_", "-"), about.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=about)

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.binding import computed_once
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
-_RECORD_OR_REST = rf"\G(?:\r?\n)*+({_FIELD},{_FIELD}(?=\r?\n|\z)|(?s:.++))"
-_RECORD = rf"\A{_FIELD},{_FIELD}\z"
-_ANY_FIELDS = rf"\A(?:{_FIELD}(?:,|\r?\n))*+{_FIELD}\z"
-_FIRST_FIELD = rf"\A({_FIELD}),"
-_HEADERS = ("label,text", '"label",text', 'label,"text"', '"label","text"')
+FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
+
+_RECORD_OR_REST = rf"\G(?:\r?\n)*+({FIELD},{FIELD}(?=\r?\n|\z)|(?s:.++))"
+_RECORD = rf"\A{FIELD},{FIELD}\z"
+_ANY_FIELDS = rf"\A(?:{FIELD}(?:,|\r?\n))*+{FIELD}\z"
+_FIRST_FIELD = rf"\A({FIELD}),"
 
 
 def csv_records(text: Column) -> Column:
@@ -33,14 +33,10 @@ def csv_problem(records: Column) -> Column:
     return F.when(~last.rlike(_RECORD), why)
 
 
-def has_header(records: Column) -> Column:
-    """Whether the first record has exactly the fields ``label`` and ``text``."""
-    return F.coalesce(F.get(records, 0).isin(*_HEADERS), F.lit(False))
-
-
-def without_header(records: Column) -> Column:
-    """The records after the header, or all of them if there is none."""
-    return F.when(has_header(records), F.slice(records, 2, F.size(records))).otherwise(records)
+def has_header(records: Column, first: str = "label", second: str = "text") -> Column:
+    """Whether the first record has exactly the two given fields."""
+    spellings = [f"{a},{b}" for a in (first, f'"{first}"') for b in (second, f'"{second}"')]
+    return F.coalesce(F.get(records, 0).isin(spellings), F.lit(False))
 
 
 def first_field(record: Column) -> Column:

@@ -6,13 +6,14 @@ whatever follows the first value. These expressions keep types apart and refuse
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.binding import computed_once
 from tonemill.functions.scores import finite
 
 DOCUMENT = "$[0]"
+ALLOW_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
 
 _SPACE = r"[ \t\r\n]*+"
 _STRING = rf'{_SPACE}"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"{_SPACE}'
@@ -33,7 +34,11 @@ def parse_complete(text: Column, allow_nan: bool = False) -> Column:
 
     The text is parsed as the first element of a list whose second element is the text's own
     hash. The hash is found in that place only if nothing stands between the value and it.
+
+    Of a repeated member name the last value counts. Spark offers that only as a setting of the
+    session, which it reads when the query runs, so this turns the setting on and leaves it on.
     """
+    SparkSession.active().conf.set(ALLOW_REPEATED_MEMBERS, "true")
     seal = F.xxhash64(text)
     value = F.replace(text, F.lit("NaN"), F.lit(" null")) if allow_nan else text
     sealed = F.concat(F.lit("["), value, F.lit(","), seal.cast("string"), F.lit("]"))

@@ -19,14 +19,18 @@ def usable_examples(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & is_labelled()).select("id", "label", "text")
 
 
-def unusable_examples(rows: DataFrame) -> DataFrame:
-    """All other rows, whole, with the ``reason``."""
-    reason = (
+def why_unusable() -> Column:
+    """The reason for which a row of ``id, label, text`` is no example; null if it is one."""
+    return (
         F.when(F.col("id").isNull(), "no_id")
         .when(F.col("text").isNull(), "no_text")
         .when(~is_labelled().eqNullSafe(True), "invalid_label")
     )
-    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def unusable_examples(rows: DataFrame) -> DataFrame:
+    """All other rows, whole, with the ``reason``."""
+    return rows.withColumn("reason", why_unusable()).where(F.col("reason").isNotNull())
 
 
 def labeled_corpus(texts: DataFrame, labels: DataFrame, key: str, label: str) -> DataFrame:
@@ -42,33 +46,41 @@ def ensure_utf8(files: DataFrame) -> DataFrame:
     return files.withColumns(columns).drop("content")
 
 
-def file_records(files: DataFrame, require_header: bool = False) -> DataFrame:
-    """Replace each CSV file's ``content`` by its records ``pos, label, text``.
+def file_records(
+    files: DataFrame, require_header: bool = False, either_order: bool = False
+) -> DataFrame:
+    """Replace each CSV file's ``content``, whole or in blocks, by its records ``pos, label, text``.
 
-    ``label`` is the first field as written. A header is not a record. So that every file is
-    accounted for in one pass, a file without records keeps one row with a null ``pos``. Its
-    ``problem`` says what is wrong, and is null if the file is merely empty. Files may come with
-    a ``problem`` already, which takes precedence.
+    ``label`` is the first field as written, or with ``either_order`` the second if the header is
+    ``text,label``. A header is not a record. So that every file is accounted for in one pass, a
+    file without records keeps one row with a null ``pos``. Its ``problem`` says what is wrong, and
+    is null if the file is merely empty. Files may come with a ``problem``, which takes precedence.
     """
-    records = F.col("_records")
+    records, record = F.col("_records"), F.col("_record")
+    before = F.col("records_before") if "records_before" in files.columns else F.lit(0)
+    swapped = F.lit(either_order) & csv_text.has_header(records, "text", "label")
+    headed = swapped | csv_text.has_header(records)
     problem = F.coalesce(
         F.col("problem") if "problem" in files.columns else F.lit(None),
         F.when(records.isNull(), "missing_object"),
         csv_text.csv_problem(records),
-        F.when(F.lit(require_header) & ~csv_text.has_header(records), "no_header"),
+        F.when(F.lit(require_header) & ~headed, "no_header"),
     )
-    usable = F.when(F.col("problem").isNull(), csv_text.without_header(records))
+    # A later block starts with a copy of the file's first record, header or not.
+    own = F.when(headed | (before > 0), F.slice(records, 2, F.size(records))).otherwise(records)
+    first_pos = F.greatest(before - headed.cast("int"), F.lit(0)).cast("bigint")
+    first, second = csv_text.first_field(record), csv_text.second_field(record)
     fields = {
-        "pos": F.col("pos").cast("bigint"),
-        "label": csv_text.first_field(F.col("_record")),
-        "text": csv_text.second_field(F.col("_record")),
+        "pos": F.col("_first_pos") + F.col("pos"),
+        "label": F.when(F.col("_swapped"), second).otherwise(first),
+        "text": F.when(F.col("_swapped"), first).otherwise(second),
     }
     return (
         files.withColumn("_records", csv_text.csv_records(file_text(F.col("content"))))
-        .withColumn("problem", problem)
-        .select("*", F.posexplode_outer(usable).alias("pos", "_record"))
+        .withColumns({"problem": problem, "_first_pos": first_pos, "_swapped": swapped})
+        .select("*", F.posexplode_outer(F.when(F.isnull("problem"), own)).alias("pos", "_record"))
         .withColumns(fields)
-        .drop("content", "_records", "_record")
+        .drop("content", "records_before", "_records", "_record", "_first_pos", "_swapped")
     )
 
 

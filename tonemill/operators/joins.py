@@ -10,6 +10,15 @@ _MAX_HOT_KEYS = 256
 _ROWS_PER_SALT = 2_000
 
 
+def attach(
+    rows: DataFrame, stored: DataFrame, key: str, spread_by: str, max_broadcast_rows: int
+) -> DataFrame:
+    """Like :func:`lookup`, but broadcast a stored table if a count shows that it is small."""
+    if stored.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(stored), key, "left")
+    return lookup(rows, stored, key, spread_by)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join ``table``, which has one row per ``key`` and may be too large to broadcast.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.scores import finite
 from tonemill.operators.repeats import drop_repeats
+from tonemill.sources.scratch import materialize
 
 # The metrics that a trainer prints, as in {'loss': 0.4667, 'epoch': 1.07}.
 METRIC_NAMES = (
@@ -147,8 +148,10 @@ def job_results(logs: DataFrame) -> DataFrame:
     of each epoch's last loss.
     """
     evaluations = [name for name in METRIC_NAMES if name.startswith("eval_")]
+    numbers = materialize(metric_columns(logs, [*evaluations, "loss", "epoch"]))
     finals = (
-        final_metrics(logs, evaluations)
+        numbers.groupBy("job_id")
+        .agg(*(last_logged(name).alias(name) for name in evaluations))
         .unpivot("job_id", evaluations, "name", "value")
         .where(F.col("value").isNotNull())
         .selectExpr("job_id", "'eval_results' AS file", "name", "string(value) AS value")
@@ -157,8 +160,7 @@ def job_results(logs: DataFrame) -> DataFrame:
     whole_epoch = F.expr("rint(epoch) + int(rint(epoch) < epoch)")
     in_epoch_order = F.sort_array(F.collect_list(F.struct("epoch", "loss")))
     histories = (
-        metric_columns(logs, ["loss", "epoch"])
-        .dropna(subset=["loss", "epoch"])
+        numbers.dropna(subset=["loss", "epoch"])
         .groupBy("job_id", whole_epoch.alias("epoch"))
         .agg(last_logged("loss").alias("loss"))
         .groupBy("job_id")

@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.models.model import Head, load_head
+from tonemill.models.encoders import MeanEncoder
+from tonemill.models.model import Head, Model, load_head, load_model
 from tonemill.operators.ordering import Stripes, last_row, running_max, running_sum
 from tonemill.session import concurrently
 from tonemill.sources import files
 from tonemill.sources.ledger import Ledger
-from tonemill.sources.tables import SCHEMAS, local_rows, read_table, table_path
+from tonemill.sources.tables import SCHEMAS, local_rows, read_as, read_table, table_path
 
 APPROVED = "Approved"
 PENDING = "PendingManualApproval"
@@ -65,7 +66,11 @@ def version_models(candidates: DataFrame, versions: DataFrame, status: str = PEN
         .dropDuplicates(["job_id"])
         .join(registered, "job_id", "left_anti")
     )
-    highest = versions.groupBy("model_group").agg(F.max("version").alias("_highest"))
+    highest = (
+        versions.groupBy("model_group")
+        .agg(F.max("version").alias("_highest"))
+        .join(candidates.select("model_group").distinct(), "model_group", "left_semi")
+    )
     queue = fresh.unionByName(highest, allowMissingColumns=True)
     counted = Stripes.cut(queue, ["model_group"], ["created_at", "job_id"]).with_columns(
         version=running_sum(F.coalesce("_highest", F.lit(1)))
@@ -162,13 +167,23 @@ class Registry:
             raise LookupError(f"model group {group!r} has no approved version")
         return version
 
-    def serving_head(self, group: str) -> tuple[Row, Head]:
-        """The serving version with its head. A missing head is an error; no older one is tried."""
+    def serving_model(self, group: str, wordpieces: str | None = None) -> tuple[Row, Model]:
+        """The serving version with its model. If that is missing, no older one is tried.
+
+        A version with a ``model_location`` is loaded whole from there, with its own encoder and
+        vocabulary. Any other is a head from the table of heads on the frozen ``wordpieces``.
+        """
         version = self.serving_version(group)
         try:
-            return version, load_head(self.heads(), version.model_name)
-        except LookupError as error:
+            if location := version.asDict().get("model_location"):
+                return version, load_model(self.spark, location)
+            head = load_head(self.heads(), version.model_name)
+            if wordpieces is None:
+                raise LookupError(f"{version.model_name!r} is only a head, and needs wordpieces")
+        except (LookupError, ValueError) as error:
             raise LookupError(f"model group {group!r} cannot be served: {error}") from error
+        encoder = MeanEncoder.from_table(read_as(self.spark, wordpieces, "wordpieces"))
+        return version, Model(encoder, head)
 
     def _is_plain(self, table: str) -> bool:
         return files.exists(self.spark, table_path(self.folder, table))

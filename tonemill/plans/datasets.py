@@ -3,7 +3,7 @@
 Every job replaces its earlier output. Rows that cannot be used are set aside with a reason.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tonemill.models.encoders import MeanEncoder
 from tonemill.models.vocabulary import MAX_LENGTH, Vocabulary
 from tonemill.operators import encoding, word_counts
-from tonemill.operators.corpus import unusable_examples, usable_examples
+from tonemill.operators.corpus import file_records, unusable_examples, usable_examples, why_unusable
+from tonemill.operators.joins import attach
+from tonemill.operators.ordering import Stripes, numbered, running_sum
 from tonemill.operators.sampling import SIDES, TEST, TRAIN, exact_share, sample_n, train_test_split
 from tonemill.session import concurrently
 from tonemill.sources.datasets import (
@@ -21,19 +23,51 @@ from tonemill.sources.datasets import (
     write_encoded,
     write_labeled_csv,
 )
+from tonemill.sources.objects import ADDRESS, ObjectSource
 from tonemill.sources.scratch import materialize
 from tonemill.sources.tables import read_as, replace_table, spread
 
 FULL = "full"
 SAMPLE = "sample"
 SET_ASIDE = "set_aside"
+ORIGINS = "origins"
 
+_MAX_BROADCAST_FILES = 100_000
 
-def import_csv(
+
+def import_csv(spark: SparkSession, objects: ObjectSource, output: str, prefix: str = "") -> None:
+    """Turn CSV files with the columns text and label, but no key, into a dataset for the trainers.
+
+    OUTPUT/full is the dataset, and OUTPUT/origins has the file and position of each id. Ids count
+    the records in order of bucket, key and position, so the same files always give the same ids.
+    OUTPUT/set_aside lists malformed and headerless files, and records not labelled 0 or 1.
+    """
+    parsed = file_records(objects.scan(prefix), require_header=True, either_order=True)
+    file = [name for name in (*ADDRESS, "file_id") if name in parsed.columns]
+    records = materialize(parsed).withColumn("file", F.struct(*file))
+    sizes = records.groupBy("file").agg(F.count("pos").alias("size"))
+    counted = Stripes.cut(sizes, [], ["file"]).with_columns(so_far=running_sum(F.col("size"))).rows
+    first_ids = materialize(counted.selectExpr("file", "so_far - size AS first_id"))
+
+    valid = F.col("label").isin("0", "1")
+    kept = attach(records.where(valid), first_ids, "file", "pos", _MAX_BROADCAST_FILES)
+    examples = kept.withColumn("id", F.col("first_id") + F.col("pos"))
+    reason = F.coalesce("problem", F.when(~valid, "invalid_label")).alias("reason")
+    others = records.select(*file, "pos", "label", "text", reason).dropna(subset=["reason"])
+    concurrently(
+        spark,
+        lambda: write_labeled_csv(examples, f"{output}/{FULL}"),
+        lambda: replace_table(examples.select("id", *file, "pos"), f"{output}/{ORIGINS}"),
+        lambda: replace_table(others, f"{output}/{SET_ASIDE}"),
+    )
+
+
+def import_columns(
     spark: SparkSession, source: str, output: str, text: str = "text", label: str = "label"
 ) -> None:
-    """Turn CSV files with a header but no key into a dataset that the other jobs can read."""
-    write_labeled_csv(read_unkeyed_csv(spark, source, text, label), output)
+    """Turn two named columns of wider CSV files into a dataset, numbered by file and position."""
+    rows = materialize(read_unkeyed_csv(spark, source, text, label))
+    write_labeled_csv(numbered(rows, [], ["file", "order"], "id"), output)
 
 
 def export_raw_dataset(
@@ -84,7 +118,7 @@ def split_dataset(
     seed: int = 42,
 ) -> None:
     """Split a CSV dataset at random into train and test CSV datasets of exact sizes."""
-    rows = read_labeled_csv(spark, raw)
+    rows = materialize(read_labeled_csv(spark, raw))
     sides = train_test_split(usable_examples(rows), "id", test_share, seed)
     concurrently(
         spark,
@@ -113,21 +147,23 @@ def prepare_examples(
     """
     share = exact_share(test_share)
     tokens = Vocabulary.from_table(read_as(spark, vocabulary, "wordpieces"))
-    rows = read_labeled_csv(spark, raw)
-    encoded, _ = concurrently(
-        spark,
-        lambda: materialize(encoding.encode(usable_examples(rows), tokens, max_length)),
-        lambda: set_aside_unusable(rows, set_aside),
-    )
+    encode = partial(encoding.encode, vocabulary=tokens, max_length=max_length)
+    encoded, unusable = parse_once(spark, raw, encode)
     sides = train_test_split(encoded, "id", share, seed)
+    measured = sides.groupBy("side").agg(F.struct(F.count("*"), F.max("n_tokens"))).collect()
+    sizes = dict.fromkeys(SIDES, (0, 0)) | dict(measured)
 
-    def store(side: str, folder: str) -> int:
-        examples = sides.where(F.col("side") == side).drop("side")
-        write_encoded(encoding.pad_longest(examples, tokens) if padded else examples, folder)
-        return examples.count()
+    def store(side: str, folder: str) -> None:
+        examples, (_, longest) = sides.where(F.col("side") == side).drop("side"), sizes[side]
+        write_encoded(encoding.pad_fixed(examples, tokens, longest) if padded else examples, folder)
 
-    n_train, n_test = concurrently(spark, lambda: store(TRAIN, train), lambda: store(TEST, test))
-    return {"n_train": n_train, "n_test": n_test}
+    concurrently(
+        spark,
+        lambda: store(TRAIN, train),
+        lambda: store(TEST, test),
+        lambda: set_aside_unusable(unusable, set_aside),
+    )
+    return {f"n_{side}": n_rows for side, (n_rows, _) in sizes.items()}
 
 
 def build_vocabulary(
@@ -146,6 +182,19 @@ def embed_corpus(spark: SparkSession, corpus: str, wordpieces: str, output: str)
     replace_table(vectors, output)
 
 
+def parse_once(
+    spark: SparkSession, dataset: str, prepare: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Read a CSV dataset in one pass: its usable examples, prepared, and its other rows, whole.
+
+    ``prepare`` replaces ``text``, which may be null, by other columns and keeps the rest.
+    """
+    whole = F.when(why_unusable().isNotNull(), F.struct("id", "label", "text"))
+    stored = materialize(prepare(read_labeled_csv(spark, dataset).withColumn("unusable", whole)))
+    usable = F.col("unusable").isNull()
+    return stored.where(usable).drop("unusable"), stored.where(~usable).select("unusable.*")
+
+
 def set_aside_unusable(rows: DataFrame, folder: str) -> None:
     """Keep the rows that a job leaves out, so that someone can look into them."""
     replace_table(unusable_examples(rows).hint("rebalance"), folder)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tonemill.models.model import load_model
 from tonemill.operators import metrics, reports
+from tonemill.operators.corpus import usable_examples
 from tonemill.operators.curves import curve_points
 from tonemill.operators.encoding import stored_vector
-from tonemill.operators.scoring import head_outputs, interpret
+from tonemill.operators.scoring import head_outputs, interpret, predict
 from tonemill.sources import files
-from tonemill.sources.datasets import read_encoded
+from tonemill.sources.datasets import read_encoded, read_labeled_csv
 from tonemill.sources.tables import read_as, replace_table
 
 REPORT_FILE = "evaluation.json"
@@ -34,6 +35,12 @@ def evaluate_model(spark: SparkSession, model: str, test: str, report: str) -> d
     return write_binary_report(predict_examples(read_encoded(spark, test), model), report)
 
 
+def evaluate_on_texts(spark: SparkSession, model: str, test: str, report: str) -> dict:
+    """Like ``evaluate_model``, but on the labelled rows of a CSV dataset."""
+    examples = usable_examples(read_labeled_csv(spark, test))
+    return write_binary_report(predict(examples, load_model(spark, model)), report)
+
+
 def write_binary_report(scored: DataFrame, folder: str) -> dict:
     """Write the report and the curves of rows with a ``label`` and a ``margin``."""
     spark, points, curves = scored.sparkSession, curve_points(scored), f"{folder}/{CURVES}"

@@ -12,6 +12,7 @@ from tonemill.functions.arrays import from_matrix
 from tonemill.models.model import Model, load_model
 from tonemill.operators import scoring
 from tonemill.operators.requests import (
+    ACCEPTED,
     Decoder,
     distinct_requests,
     rejected_requests,
@@ -19,6 +20,7 @@ from tonemill.operators.requests import (
     route_requests,
 )
 from tonemill.session import concurrently
+from tonemill.sources.scratch import materialize
 from tonemill.sources.tables import read_as, replace_table, spread
 
 RESPONSES_SCHEMA = "request_id bigint, pos bigint, scores array<double>"
@@ -30,13 +32,22 @@ Predictor = Callable[[list[str], Any], Any]
 
 
 def validate_requests(
-    spark: SparkSession, requests: str, quarantine: str, strict: bool = False
+    spark: SparkSession,
+    requests: str,
+    quarantine: str,
+    strict: bool = False,
+    outcomes: str | None = None,
 ) -> int:
     """Write each rejected request, with its body and the reason, to a quarantine table.
 
     Returns how many there are. With ``strict``, any at all are an error, once they are written.
+    OUTCOMES, if given, gets every request's outcome and number of texts.
     """
-    _quarantine(route_requests(_read(spark, requests)), quarantine)
+    n_texts = F.coalesce(F.array_size("texts"), F.lit(0)).cast("bigint")
+    judged = materialize(_routed(spark, requests).withColumn("n_texts", n_texts).drop("texts"))
+    if outcomes:
+        replace_table(judged.select("request_id", "outcome", "n_texts"), outcomes)
+    replace_table(rejected_requests(judged.drop("n_texts")), quarantine)
     n_rejected = read_as(spark, quarantine, "endpoint_requests").count()
     if strict and n_rejected:
         raise ValueError(f"{n_rejected} requests were rejected; see {quarantine}")
@@ -58,8 +69,8 @@ def score_requests(
     Each step can be replaced by a function of your own, which runs on the executors: ``load``
     once per task, ``decode`` once per request and ``predict`` once per batch of texts.
     """
-    delivered = _read(spark, requests)
-    texts = request_texts(route_requests(distinct_requests(delivered), decode))
+    routed = materialize(_routed(spark, requests, decode))
+    texts = request_texts(routed)
     if load:
         scored = texts.withColumn("scores", _user_scores(lambda: load(model), predict or _outputs))
     elif predict:
@@ -72,16 +83,15 @@ def score_requests(
     concurrently(
         spark,
         lambda: replace_table(answers, responses),
-        lambda: _quarantine(route_requests(delivered, decode), quarantine),
+        lambda: replace_table(rejected_requests(routed), quarantine),
     )
 
 
-def _read(spark: SparkSession, requests: str) -> DataFrame:
-    return spread(read_as(spark, requests, "endpoint_requests"), "request_id")
-
-
-def _quarantine(routed: DataFrame, folder: str) -> None:
-    replace_table(distinct_requests(rejected_requests(routed)), folder)
+def _routed(spark: SparkSession, requests: str, decode: Decoder | None = None) -> DataFrame:
+    """Each distinct request, with its texts if it is accepted and with its body if it is not."""
+    delivered = spread(read_as(spark, requests, "endpoint_requests"), "request_id")
+    routed = route_requests(distinct_requests(delivered), decode)
+    return routed.withColumn("body", F.when(F.col("outcome") != ACCEPTED, F.col("body")))
 
 
 def _outputs(texts: list[str], model: Model) -> np.ndarray:

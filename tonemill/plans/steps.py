@@ -35,8 +35,8 @@ class Steps:
     ) -> dict:
         """Run a step and return its record, whose ``result`` is what the action returned.
 
-        A completed step is reused unless its paths or parameters changed, or a step that it comes
-        ``after`` was run again. New data at an old path needs a new folder.
+        A completed step is reused unless its paths, its parameters or the files of its inputs
+        changed, or a step that it comes ``after`` was run again.
         """
         request = {
             "parameters": [{"name": k, "value": str(v)} for k, v in (parameters or {}).items()],
@@ -45,6 +45,7 @@ class Steps:
                 for direction, paths in ((INPUT, inputs), (OUTPUT, outputs))
                 for artifact, uri in paths.items()
             ],
+            "input_stamps": {name: files.stamp(self.spark, uri) for name, uri in inputs.items()},
             "after": [step["job_id"] for step in after],
         }
         earlier = self._read(name)

@@ -1,10 +1,13 @@
 """Training jobs. Each saves a self-contained model and leaves its results in an output folder."""
 
-from collections.abc import Iterator
+import time
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import from_matrix
 from tonemill.models import linear
@@ -13,15 +16,17 @@ from tonemill.models.minibatch import Checkpoints, Network, Schedule, evaluate,
 from tonemill.models.model import Model, load_model, save_model
 from tonemill.models.shards import Shards
 from tonemill.operators import encoding
-from tonemill.operators.corpus import usable_examples
-from tonemill.plans.datasets import SET_ASIDE, set_aside_unusable
+from tonemill.plans.datasets import SET_ASIDE, parse_once, set_aside_unusable
+from tonemill.plans.operations import training_metrics
 from tonemill.session import concurrently
-from tonemill.sources.datasets import read_encoded, read_labeled_csv
+from tonemill.sources.datasets import read_encoded
 from tonemill.sources.results import write_results_file
-from tonemill.sources.tables import read_as
+from tonemill.sources.tables import SCHEMAS, local_rows, read_as, replace_table
 
 EVAL_RESULTS = "eval_results.txt"
 TRAIN_RESULTS = "train_results.txt"
+LOGS = "logs"
+SERIES = "series"
 
 WARM_UP_AND_DECAY = Schedule()
 CONSTANT_RATE = Schedule(
@@ -56,6 +61,29 @@ def train_classifier(
         return fit_and_save(spark, *shards, encoder, schedule, model, output)
 
 
+def train_and_chart(
+    spark: SparkSession,
+    train: str,
+    test: str,
+    wordpieces: str,
+    model: str,
+    output: str,
+    job_id: int,
+    schedule: Schedule = WARM_UP_AND_DECAY,
+    definitions: Mapping[str, str] | None = None,
+    period_seconds: int = 1,
+) -> list[dict]:
+    """Train a classifier, keep the lines that it logs, and turn them into series for charting.
+
+    OUTPUT/logs has the lines in the layout of ``job_logs``, so every log job can read them, and
+    OUTPUT/series has the ten usual metrics, or those of ``definitions``. Returns the epochs.
+    """
+    history = train_classifier(spark, train, test, wordpieces, model, output, schedule)
+    replace_table(_log_lines(spark, history, job_id), f"{output}/{LOGS}")
+    training_metrics(spark, f"{output}/{LOGS}", f"{output}/{SERIES}", definitions, period_seconds)
+    return history
+
+
 def train_constant_rate(
     spark: SparkSession,
     train: str,
@@ -156,12 +184,18 @@ def fit_and_save(
 ) -> list[dict]:
     """Train on shards, then save the model and its final test metrics. Returns the history."""
 
+    def timed_test(network: Network) -> dict:
+        began = time.perf_counter()
+        figures = evaluate(network, test, "eval_")
+        seconds = time.perf_counter() - began
+        return figures | {"eval_runtime": seconds, "eval_samples_per_second": test.n_rows / seconds}
+
     def measure(network: Network) -> dict:
         on_train, on_test = concurrently(
-            spark, lambda: evaluate(network, train), lambda: evaluate(network, test, "eval_")
+            spark, lambda: evaluate(network, train), lambda: timed_test(network)
         )
         sizes = {"n_train": train.n_rows, "n_test": test.n_rows}
-        return {"loss": on_train["loss"], **on_test, **sizes}
+        return {"loss": on_train["loss"], **on_test, **sizes, "time": time.time()}
 
     checkpoints = Checkpoints(spark, f"{output}/checkpoints")
     start = start or Network.untrained(encoder.width)
@@ -196,11 +230,13 @@ def _shards(
     def deal(name: str) -> Shards:
         if encoded:
             return Shards.deal(read_encoded(spark, datasets[name]).select("id", "label", inputs))
-        rows = read_labeled_csv(spark, datasets[name])
+        examples, unusable = parse_once(
+            spark, datasets[name], lambda rows: rows.select("*", inputs).drop("text")
+        )
         shards, _ = concurrently(
             spark,
-            lambda: Shards.deal(usable_examples(rows).select("id", "label", inputs)),
-            lambda: set_aside_unusable(rows, f"{output}/{SET_ASIDE}/{name}"),
+            lambda: Shards.deal(examples),
+            lambda: set_aside_unusable(unusable, f"{output}/{SET_ASIDE}/{name}"),
         )
         return shards
 
@@ -237,5 +273,16 @@ def _finetune(
         return fit_and_save(spark, *shards, encoder, schedule, model, output, start)
 
 
+def _log_lines(spark: SparkSession, history: list[dict], job_id: int) -> DataFrame:
+    """A line's id follows from its job and epoch, so the lines of many runs can share a table."""
+    lines = [
+        {"log_id": epoch["epoch"], "job_id": job_id, "line": epoch["line"]}
+        | {"logged_at": datetime.fromtimestamp(epoch["time"], UTC)}
+        for epoch in history
+    ]
+    table = local_rows(spark, lines, SCHEMAS["job_logs"])
+    return table.withColumn("log_id", F.xxhash64("job_id", "log_id"))
+
+
 def _pretrained(spark: SparkSession, wordpieces: str) -> MeanEncoder:
     return MeanEncoder.from_table(read_as(spark, wordpieces, "wordpieces"))

@@ -7,17 +7,21 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tonemill.functions.keys import INPUT_PREFIX
 from tonemill.models.minibatch import Schedule
-from tonemill.models.model import CLASSIFIER, SVM, load_saved_head
-from tonemill.operators.registry import PENDING, Registry
+from tonemill.models.model import CLASSIFIER, SVM, load_model, load_saved_head, save_model
+from tonemill.operators.registry import APPROVED, PENDING, Registry
 from tonemill.operators.reports import reported_value
 from tonemill.operators.sampling import SIDES, TEST, TRAIN
-from tonemill.plans import datasets, evaluation, training
+from tonemill.plans import datasets, evaluation, training, uploads
 from tonemill.plans.steps import Steps
 from tonemill.session import concurrently
+from tonemill.sources import files
+from tonemill.sources.objects import ObjectSource, ObjectStore
 from tonemill.sources.tables import local_rows
 
 ONE_EPOCH = Schedule(epochs=1, warmup_steps=0)
+FINETUNED = "finetuned"
 
 _CANDIDATE_SCHEMA = (
     "model_group string, created_at timestamp, model_name string, job_id bigint, report string, "
@@ -84,6 +88,24 @@ class Workflow:
             after=[after],
         )
 
+    def finetune(self, train: str, test: str, schedule: Schedule) -> dict:
+        """Tune the encoder with a head on CSV datasets, and write the report of the result."""
+        inputs = {TRAIN: train, TEST: test, "wordpieces": self.wordpieces}
+        model, report = self.model(FINETUNED), self.report(FINETUNED)
+        outputs = {"model": model, "output": f"{self.folder}/{FINETUNED}/training"}
+        fit = partial(training.finetune_encoder, self.spark, **inputs, **outputs, schedule=schedule)
+        trained = self.steps.run(
+            f"train-{FINETUNED}", "Training", fit, inputs, outputs, asdict(schedule)
+        )
+        return self.steps.run(
+            f"evaluate-{FINETUNED}",
+            "Evaluating",
+            lambda: evaluation.evaluate_on_texts(self.spark, model, test, report),
+            inputs={"model": model, TEST: test},
+            outputs={"evaluation": report},
+            after=[trained],
+        )
+
     def register(
         self,
         evaluations: dict[str, dict],
@@ -101,7 +123,7 @@ class Workflow:
                 if minimum_accuracy is not None:
                     report = report.where(reported_value(report.body) >= minimum_accuracy)
                 if row := report.first():
-                    passed[family] = self._candidate(family, step, group) | {"report": row.body}
+                    passed[family] = self._candidate(family, step, group, row.body)
             return self._add_versions(passed, registry, group, status) if passed else {}
 
         return self.steps.run(
@@ -114,26 +136,36 @@ class Workflow:
             after=list(evaluations.values()),
         )
 
-    def _candidate(self, family: str, evaluation_step: dict, group: str) -> dict:
+    def _candidate(self, family: str, evaluation_step: dict, group: str, report: str) -> dict:
+        """A version gets its own copy of model and report, which a rerun will not replace."""
+        name = f"{family}-{evaluation_step['job_id']}"
+        release = f"{self.folder}/releases/{name}"
+        save_model(self.spark, load_model(self.spark, self.model(family)), release)
+        files.write_bytes(self.spark, f"{release}/{evaluation.REPORT_FILE}", report.encode())
         return {
             "model_group": group,
             "created_at": datetime.now(UTC),
-            "model_name": f"{family}-{evaluation_step['job_id']}",
+            "model_name": name,
             "job_id": evaluation_step["job_id"],
-            "model_location": self.model(family),
-            "report_location": f"{self.report(family)}/{evaluation.REPORT_FILE}",
+            "report": report,
+            "model_location": release,
+            "report_location": f"{release}/{evaluation.REPORT_FILE}",
         }
 
     def _add_versions(
         self, candidates: dict[str, dict], registry: Registry, group: str, status: str
     ) -> dict[str, dict]:
-        """Heads go in first, so that no version is ever without one. Both commits can be redone."""
-        registry.add_heads(
-            {
-                candidate["model_name"]: load_saved_head(self.spark, self.model(family))
-                for family, candidate in candidates.items()
-            }
-        )
+        """Heads go in first, so that no version is ever without one. Both commits can be redone.
+
+        The table of heads is for the frozen encoder, so a tuned model is known by location alone.
+        """
+        heads = {
+            candidate["model_name"]: load_saved_head(self.spark, self.model(family))
+            for family, candidate in candidates.items()
+            if family != FINETUNED
+        }
+        if heads:
+            registry.add_heads(heads)
         rows = local_rows(self.spark, list(candidates.values()), _CANDIDATE_SCHEMA)
         registry.register(rows, status)
         family_of = {candidate["job_id"]: family for family, candidate in candidates.items()}
@@ -180,3 +212,32 @@ def run_workflow(
         | registered.get(family, {})
         for family, step in evaluations.items()
     }
+
+
+def finetune_and_serve(
+    spark: SparkSession,
+    train: str,
+    test: str,
+    wordpieces: str,
+    output: str,
+    registry: Registry,
+    group: str,
+    objects: ObjectSource,
+    results: ObjectStore,
+    minimum_accuracy: float = 0.0,
+    status: str = APPROVED,
+    prefix: str = INPUT_PREFIX,
+    schedule: Schedule = training.TUNE_EMBEDDINGS,
+) -> dict:
+    """Fine-tune the encoder, gate and register the model, and score files with what now serves.
+
+    That is the new model, with its own encoder, if it passed the gate and is approved. A restart
+    registers it only once. Returns its test figures, and the version that was ``served``.
+    """
+    workflow = Workflow(spark, output, wordpieces)
+    evaluated = workflow.finetune(train, test, schedule)
+    gated = workflow.register({FINETUNED: evaluated}, registry, group, minimum_accuracy, status)
+    served = uploads.batch_score_approved(
+        spark, registry, group, objects, results, f"{output}/outcomes", prefix
+    )
+    return evaluated["result"] | {"registered": bool(gated["result"]), "served": served}

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tonemill.operators import corpus, sampling
 from tonemill.operators.sampling import SIDES, TRAIN
 from tonemill.plans import datasets as jobs
-from tonemill.plans.datasets import FULL, SAMPLE, SET_ASIDE
+from tonemill.plans.datasets import FULL, ORIGINS, SAMPLE, SET_ASIDE
 from tonemill.queries import inputs
 from tonemill.sources import datasets
+from tonemill.sources.objects import WorkingCopy
 from tonemill.sources.scratch import scratch_folder
 from tonemill.sources.tables import SCHEMAS, read_table, table_path
 
@@ -29,6 +30,15 @@ def labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.labeled_corpus(documents, labels, "doc_id", "quality")
 
 
+def import_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the uploads as files, and return the dataset with each id's file and position."""
+    folder = scratch_folder(spark, "imported")
+    jobs.import_csv(spark, WorkingCopy(inputs.uploaded(spark, data_dir)), folder)
+    origins = spark.read.parquet(f"{folder}/{ORIGINS}")
+    examples = datasets.read_labeled_csv(spark, f"{folder}/{FULL}")
+    return examples.join(origins, "id").select("id", "file_id", "pos", "text", "label")
+
+
 def export_split_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish train and test as CSV with samples of 200, and return what the files read back as."""
     folder = scratch_folder(spark, "published")

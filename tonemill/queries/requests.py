@@ -1,7 +1,6 @@
 """Decoding, validating and answering captured requests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tonemill.operators import encoding, requests
 from tonemill.plans import serving
@@ -22,11 +21,9 @@ def decode_csv_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rejected requests, and return every request's outcome and number of texts."""
-    source = table_path(data_dir, "endpoint_requests")
-    serving.validate_requests(spark, source, scratch_folder(spark, "quarantine"))
-    n_texts = F.coalesce(F.array_size("texts"), F.lit(0)).cast("bigint").alias("n_texts")
-    routed = requests.route_requests(_captured(spark, data_dir))
-    return routed.select("request_id", "outcome", n_texts).distinct()
+    source, folder = table_path(data_dir, "endpoint_requests"), scratch_folder(spark, "requests")
+    serving.validate_requests(spark, source, f"{folder}/quarantine", outcomes=f"{folder}/outcomes")
+    return spark.read.parquet(f"{folder}/outcomes")
 
 
 def encode_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:

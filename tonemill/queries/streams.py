@@ -29,7 +29,7 @@ def stream_score_approved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_pinned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all uploaded files with the first approved model that any of them was given."""
+    """Score all uploaded files with the earliest approved version of the main group."""
     return _scored_uploads(spark, data_dir, pin=True)
 
 

@@ -2,6 +2,7 @@
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from tonemill.plans.evaluation import predict_examples
 from tonemill.plans.experiments import Tracker, run_experiment
 from tonemill.plans.from_scratch import train_from_scratch
 from tonemill.plans.uploads import batch_score_approved
-from tonemill.plans.workflows import Workflow, run_workflow
+from tonemill.plans.workflows import Workflow, finetune_and_serve, run_workflow
 from tonemill.queries import inputs
 from tonemill.queries.datasets import read_sides
 from tonemill.queries.uploads import LOGITS, new_store, read_results
@@ -73,17 +74,45 @@ def retrain_and_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     workflow, raw = _new_workflow(spark, data_dir)
     registry, results = _registry_copy(spark, data_dir), new_store(spark)
     _execute(workflow, raw, registry, status=APPROVED)
-    batch_score_approved(
+    objects, outcomes = inputs.uploaded(spark, data_dir), scratch_folder(spark, "outcomes")
+    batch_score_approved(spark, registry, inputs.MAIN_GROUP, objects, results, outcomes)
+    lines = read_results(spark, data_dir, results, VERSIONED_SCORES)
+    return lines.selectExpr("file_id", "pos", "version", *LOGITS)
+
+
+def finetune_register_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine-tune, register and serve a model; one row per token, class and scored record.
+
+    ``numbers`` are a token's embedding, a class's weights and bias, or a record's two logits.
+    """
+    registry, results = _registry_copy(spark, data_dir), new_store(spark)
+    outcome = finetune_and_serve(
         spark,
+        *inputs.csv_datasets(spark, data_dir, *SIDES),
+        table_path(data_dir, "wordpieces"),
+        scratch_folder(spark, "workflow"),
         registry,
         inputs.MAIN_GROUP,
-        workflow.wordpieces,
         inputs.uploaded(spark, data_dir),
         results,
-        scratch_folder(spark, "outcomes"),
     )
-    lines = read_results(spark, data_dir, results, VERSIONED_SCORES)
-    return lines.selectExpr("file_id", "pos", "version", *LOGITS)
+    served, model = registry.serving_model(inputs.MAIN_GROUP)
+    tokens = zip(model.encoder.vocabulary.ids, model.encoder.parameters["embeddings"])
+    classes = enumerate(np.column_stack([model.head.weights, model.head.bias]))
+    parts = [
+        {"kind": kind, "id": number, "pos": 0, "numbers": numbers}
+        for kind, rows in (("token", tokens), ("class", classes))
+        for number, numbers in rows
+    ]
+    records = read_results(spark, data_dir, results).selectExpr(
+        "'record'", "file_id", "pos", "array(score_0, score_1)"
+    )
+    return (
+        local_rows(spark, parts, "kind string, id bigint, pos bigint, numbers array<double>")
+        .union(records)
+        .withColumn("version", F.lit(served.version).cast("bigint"))
+        .withColumn("accuracy", F.lit(outcome["accuracy"]).cast("double"))
+    )
 
 
 def tracked_experiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,10 +51,14 @@ def read_labeled_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_unkeyed_csv(spark: SparkSession, path: str, text: str, label: str) -> DataFrame:
-    """Read two named columns of any CSV with a header as ``id, label, text``, inventing the ids."""
+    """Read two named columns of any CSV with a header as ``label, text``.
+
+    Each row also has its ``file``, which one task reads, and an ``order`` that rises within it.
+    """
     fields = _csv_reader(spark).csv(path)
     return fields.select(
-        F.monotonically_increasing_id().alias("id"),
+        F.input_file_name().alias("file"),
+        F.monotonically_increasing_id().alias("order"),
         fields[label].try_cast("bigint").alias("label"),
         fields[text].alias("text"),
     )

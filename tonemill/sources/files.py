@@ -1,11 +1,18 @@
 """Small files, such as manifests and markers, on any file system that the session can reach."""
 
+import hashlib
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# A file's status as Hadoop prints it. Folders have no length.
+_STATUS = re.compile(
+    r"path=([^\0]*); isDirectory=(true|false)(?:; length=(\d+))?[^\0]*?; modification_time=(\d+)"
+)
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds a path, and the path as that file system takes it."""
@@ -43,6 +50,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if name and not name.startswith("."))
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of all files at or below a path."""
+    system, location = resolve(spark, path)
+    digest = hashlib.sha256()
+    if system.exists(location):
+        statuses = _java(spark, "scala.Predef").genericWrapArray(system.listStatus(location))
+        for entry in sorted(_STATUS.findall(statuses.mkString("\0"))):
+            name, is_folder = entry[0], entry[1] == "true"
+            digest.update(repr((name, stamp(spark, name)) if is_folder else entry).encode())
+    return digest.hexdigest()
+
+
 def replaceable(spark: SparkSession, folder: str) -> str:
     """Return a folder that is new or holds only what Spark writes, and refuse any other.
 

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,15 +20,18 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine falls back on a temporary folder.
+    Only a session that runs on a single machine falls back on a temporary folder, which is
+    removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tonemill-"))
+    own_folder = tempfile.mkdtemp(prefix="tonemill-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

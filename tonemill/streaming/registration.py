@@ -8,6 +8,7 @@ from tonemill.operators.registry import PENDING, Registry, report_candidates
 from tonemill.operators.reports import ACCURACY_PATH, reported_value
 from tonemill.session import concurrently
 from tonemill.sources.ledger import Ledger
+from tonemill.sources.scratch import materialize
 from tonemill.sources.tables import SCHEMAS
 from tonemill.streaming.runner import Pace, read_stream, start
 
@@ -41,7 +42,7 @@ def stream_register_models(
     )
 
     def register_batch(reports: DataFrame, _batch_id: int) -> None:
-        judged = (
+        judged = materialize(
             reports.withColumn("value", reported_value(F.col("body"), json_path))
             .dropDuplicates(["job_id"])
             .withColumn("reason", reason)

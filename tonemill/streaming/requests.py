@@ -12,7 +12,7 @@ from tonemill.operators.scoring import score_with_own_head, unserved_reason
 from tonemill.sources.ledger import Ledger
 from tonemill.sources.scratch import materialize
 from tonemill.sources.tables import read_as
-from tonemill.streaming.runner import Pace, read_stream, start
+from tonemill.streaming.runner import Pace, claim_output, read_stream, start
 
 _REPLIES = (
     "request_id bigint, pos bigint, version bigint, score_0 double, score_1 double, "
@@ -32,8 +32,10 @@ def stream_score_requests(
     """Answer each request once, with the version that its group serves when it is processed.
 
     Responses and unanswered requests of a batch are appended in one commit that bears the batch's
-    number, so a batch that is redone after a failure is not appended again.
+    number, so a batch that is redone after a failure is not appended again. An output that was
+    written under another checkpoint is refused.
     """
+    claim_output(spark, output, checkpoint)
     encoder = MeanEncoder.from_table(read_as(spark, wordpieces, "wordpieces"))
     replies = Ledger(spark, output, _REPLIES)
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: their source, their pace and how they are started."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tonemill.functions.json_text import ALLOW_REPEATED_MEMBERS
 from tonemill.sources import files
 from tonemill.sources.scratch import temporary_scratch
 from tonemill.sources.tables import SCHEMAS
 
+_CLAIM = "_stream"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -54,6 +57,8 @@ def start(
     spark = rows.sparkSession
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        # A batch runs in the stream's own copy of the session.
+        batch.sparkSession.conf.set(ALLOW_REPEATED_MEMBERS, "true")
         with temporary_scratch(spark):
             handle(batch, batch_id)
 
@@ -66,6 +71,21 @@ def start(
         return writer.start(checkpointLocation=checkpoint)
 
 
+def claim_output(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Tie an output to one checkpoint, for streams that number their commits by batch.
+
+    Under another checkpoint the numbers would start again, and new rows would pass for old ones.
+    """
+    in_checkpoint, in_output = f"{checkpoint}/{_CLAIM}", f"{output}/{_CLAIM}"
+    if not files.exists(spark, in_checkpoint):
+        files.publish_bytes(spark, in_checkpoint, uuid.uuid4().hex.encode())
+    claim = files.read_bytes(spark, in_checkpoint)
+    if not files.exists(spark, in_output):
+        files.publish_bytes(spark, in_output, claim)
+    if files.read_bytes(spark, in_output) != claim:
+        raise ValueError(f"{output} belongs to another checkpoint than {checkpoint}")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream copies the session's settings as it starts."""

@@ -6,29 +6,37 @@ therefore neither loses nor doubles a record.
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonemill.models.encoders import MeanEncoder
 from tonemill.models.model import load_model
 from tonemill.operators import file_scoring
-from tonemill.operators.joins import lookup
+from tonemill.operators.joins import attach
 from tonemill.operators.notices import consumed_inputs, message_entries
-from tonemill.operators.registry import Registry, approved_as_of
+from tonemill.operators.registry import APPROVED, Registry, approved_as_of
 from tonemill.operators.scoring import predict, score_with_own_head, unserved_reason
 from tonemill.session import concurrently
 from tonemill.sources import files
 from tonemill.sources.ledger import Ledger
-from tonemill.sources.objects import ADDRESS, ObjectSource, ObjectStore, ObjectTable, WorkingCopy
+from tonemill.sources.objects import (
+    ADDRESS,
+    ObjectSource,
+    ObjectStore,
+    ObjectTable,
+    RemainingObjects,
+)
 from tonemill.sources.scratch import materialize
 from tonemill.sources.tables import read_as
 from tonemill.streaming.runner import Pace, read_stream, start
 
+_MAX_BROADCAST_HEADS = 2_000
+
 
 def file_outcomes(spark: SparkSession, output: str) -> Ledger:
-    """The last attempt at each file; ``problem`` says why it has no result."""
-    schema = "bucket string, object_key string, problem string"
+    """The last attempt at each file: the ``location`` of its result, or else the ``problem``."""
+    schema = "bucket string, object_key string, problem string, location string"
     return Ledger(spark, f"{output}/files", schema, ADDRESS)
 
 
@@ -87,23 +95,31 @@ def stream_score_approved(
 ) -> StreamingQuery:
     """Score each uploaded file with the group's approved version that was newest at its upload.
 
-    The registry is read anew for every batch. With ``pin``, the first version ever chosen is kept
-    for all files, also across restarts. Each result line ends with the version.
+    The registry is read anew for every batch. With ``pin``, all files get one version, whenever
+    they were uploaded: the earliest approved one whose head exists. That choice depends on the
+    registry alone, and is kept across restarts. Each result line ends with the version.
     """
     encoder = MeanEncoder.from_table(read_as(spark, wordpieces, "wordpieces"))
 
     def score_uploads(delivered: DataFrame, _batch_id: int) -> None:
-        uploads = delivered.dropDuplicates(["file_id"])
-        chosen = approved_as_of(uploads, registry.versions_of(group), "file_id", "uploaded_at")
+        uploads, versions = delivered.dropDuplicates(["file_id"]), registry.versions_of(group)
+        heads = materialize(registry.heads().join(versions, "model_name", "left_semi"))
         if pin:
-            chosen = _pinned(chosen, f"{output}/pinned.json")
-        with_heads = lookup(chosen.drop("uploaded_at"), registry.heads(), "model_name", "file_id")
-        outcomes = file_scoring.score_files(
-            uploads.join(with_heads.withColumn("problem", unserved_reason()), "file_id"),
-            lambda texts: score_with_own_head(texts, encoder),
-            results,
-            file_scoring.VERSIONED_SCORES,
-        )
+            chosen = uploads.withColumns(_pinned(versions, heads, f"{output}/pinned.json"))
+        else:
+            served = approved_as_of(uploads, versions, "file_id", "uploaded_at")
+            chosen = uploads.join(served.drop("uploaded_at"), "file_id")
+
+        def with_head(rows: DataFrame, *columns: str) -> DataFrame:
+            named = heads.select("model_name", *columns)
+            return attach(rows, named, "model_name", "file_id", _MAX_BROADCAST_HEADS)
+
+        def score(records: DataFrame) -> DataFrame:
+            """Records are shared out with the name of their model, and only now get its numbers."""
+            return score_with_own_head(with_head(records, "weights", "bias", "sigmoid"), encoder)
+
+        judged = with_head(chosen, "family").withColumn("problem", unserved_reason())
+        outcomes = file_scoring.score_files(judged, score, results, file_scoring.VERSIONED_SCORES)
         file_outcomes(spark, output).commit(outcomes)
 
     uploads = file_scoring.input_files(read_stream(spark, source, "batch_files", pace))
@@ -123,34 +139,29 @@ def stream_retire_inputs(
     output: str,
     checkpoint: str,
     pace: Pace = Pace(),
-) -> tuple[StreamingQuery, WorkingCopy]:
+) -> tuple[StreamingQuery, RemainingObjects]:
     """Retire each input file once a storage message announces its result.
 
-    The uploads themselves are never touched. Each run makes its own copy of those not retired
-    yet, removes files from that copy alone, and returns it as the store to score from.
+    The uploads themselves are never touched. Also returns the job's own version of them, to score
+    from. The commit that retires a file removes it from that version, so a restart copies nothing.
     """
-    table = retired_inputs(spark, output)
-    uploaded = ObjectTable(spark, uploads)
-    waiting = WorkingCopy(uploaded, without=table.read())
+    table, uploaded = retired_inputs(spark, output), ObjectTable(spark, uploads)
 
     def retire(named: DataFrame, _batch_id: int) -> None:
-        number = table.next_number()
         # Storing the batch first advances its state even if the join needs none of its rows.
-        table.commit(materialize(named).join(uploaded.listing(), list(ADDRESS)), number)
-        waiting.remove(table.changes(number))
+        table.commit(materialize(named).join(uploaded.listing(), list(ADDRESS)))
 
     named = consumed_inputs(read_stream(spark, source, "storage_events", pace))
-    return start(named, retire, checkpoint, pace), waiting
+    return start(named, retire, checkpoint, pace), RemainingObjects(uploaded, table)
 
 
-def _pinned(chosen: DataFrame, path: str) -> DataFrame:
-    """Give every file the stored choice, which is that of the earliest upload that ever had one."""
-    spark = chosen.sparkSession
+def _pinned(versions: DataFrame, heads: DataFrame, path: str) -> dict[str, Column]:
+    """The stored ``version`` and ``model_name``. Both are null until some version can serve."""
+    spark = versions.sparkSession
     if not files.exists(spark, path):
-        first = chosen.dropna(subset=["version"]).orderBy("uploaded_at", "file_id").first()
-        if first is None:
-            return chosen
-        choice = {"version": first.version, "model_name": first.model_name}
-        files.publish_bytes(spark, path, json.dumps(choice).encode())
-    choice = files.read_json(spark, path)
-    return chosen.withColumns({name: F.lit(value) for name, value in choice.items()})
+        able = versions.where(F.col("status") == APPROVED).join(heads, "model_name", "left_semi")
+        if first := able.orderBy("created_at", "version").select("version", "model_name").first():
+            files.publish_bytes(spark, path, json.dumps(first.asDict()).encode())
+    choice = files.read_json(spark, path) if files.exists(spark, path) else {}
+    types = {"version": "bigint", "model_name": "string"}
+    return {name: F.lit(choice.get(name)).cast(kind) for name, kind in types.items()}
