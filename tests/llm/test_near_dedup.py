@@ -112,10 +112,21 @@ def test_a_large_group_of_near_copies_takes_few_alignments(spark, monkeypatch):
 
     monkeypatch.setattr(linking, "_check", counted)
     texts = [f"{prose(0, 100)} copy {i}" for i in range(2000)]
-    assert rows_of(duplicate_classes(docs_of(spark, texts)).drop("doc_id").distinct()) == [(0, 2000)]
+    assert_same_rows(duplicate_classes(docs_of(spark, texts)), [(i, 0, 2000) for i in range(2000)])
     assert sum(checked) < 10 * len(texts)
 
 
+def test_pages_of_one_template_and_rival_groups_are_sifted_out_of_crowds(spark, monkeypatch):
+    tiles, sent = linking._tiles, []
+    monkeypatch.setattr(linking, "_tiles", lambda rows: sent.append(rows.count()) or tiles(rows))
+    template, endings = prose(0, 200), [prose(1, 40), prose(2, 40)]
+    rivals = [f"{template} {endings[i % 2]} copy {i}" for i in range(400)]
+    pages = [f"{template} {prose(seed, 40)}" for seed in range(400, 1000)]
+    found = duplicate_classes(docs_of(spark, rivals + pages), block_size=16)
+    assert_same_rows(found, [(i, i % 2, 200) if i < 400 else (i, i, 1) for i in range(1000)])
+    assert sum(sent) < 1000
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     long = prose(3, 120_000)
     docs = odd_docs(spark, long)

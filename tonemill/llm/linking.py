@@ -21,6 +21,10 @@ from tonemill.sources.scratch import materialize
 
 BLOCK_SIZE = 128
 
+# With more blocks than this outside its largest group, a bucket's tiles grow quadratically.
+_MAX_OPEN_BLOCKS = 4
+# Once some loners are gone, what others shared only with them stops counting.
+_MAX_SIFTINGS = 3
 _PAIRS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
@@ -54,8 +58,12 @@ def link_similar(
     grouped = members.join(broadcast_if_small(roots), "node", "left").withColumn(
         "group", F.coalesce("root", "node")
     )
-    hopeful = _without_loners(grouped, texts, similarity, block_size)
-    rest = _pairs_in(_tiles(hopeful, block_size), threshold, spanning_only=False)
+    unsettled = _laid_out(grouped, block_size)
+    for _ in range(_MAX_SIFTINGS):
+        if unsettled.where("crowded").isEmpty():
+            break
+        unsettled = _laid_out(_without_loners(unsettled, texts, similarity), block_size)
+    rest = _pairs_in(_tiles(unsettled), threshold, spanning_only=False)
     late = _check(rest.join(checked, ["a", "b"], "left_anti"), texts, similarity).where("similar")
     return roots if late.isEmpty() else connected_components(roots.union(late.select("a", "b")))
 
@@ -71,62 +79,60 @@ def _blocks(members: DataFrame, block_size: int) -> DataFrame:
     return members.withColumns({"block": block, "other": block})
 
 
-def _without_loners(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
-) -> DataFrame:
-    """Take from crowded buckets the texts that share too little with all other groups together.
-
-    These are what would make a crowd quadratic: pages of one template, or heavily edited copies.
-    """
-    in_crowd = F.col("bucket_size") > block_size
-    crowd = materialize(members.where(in_crowd).select("node", "group").distinct())
-    if crowd.isEmpty():
-        return members
-    private = materialize(
-        texts.join(broadcast_if_small(crowd), "node")
-        .select("node", "group", F.explode(similarity.elements(F.col("text"))).alias("element"))
-        .groupBy("element")
-        .agg(
-            (F.min("group") == F.max("group")).alias("in_one_group"),
-            F.array_distinct(F.array(F.min("node"), F.max("node"))).alias("some_holders"),
-        )
-        .where("in_one_group")
-        .select(F.explode("some_holders").alias("node"))
-        .groupBy("node")
-        .agg(F.count("*").alias("n_private"))
-    )
-    t, size = similarity.threshold - 1e-9, F.col("size")
-    shared = size - F.coalesce(F.when(in_crowd, F.col("n_private")), F.lit(0))
-    able = members.join(broadcast_if_small(private), "node", "left").where(shared >= t * size)
-    smallest = materialize(able.where(in_crowd).groupBy("bucket").agg(F.min(size).alias("least")))
-    needed = t / (1 + t) * (size + F.coalesce("least", F.lit(0)))
-    return attach(able, smallest, "bucket", spread_by="node").where(shared >= needed)
+def _laid_out(members: DataFrame, block_size: int) -> DataFrame:
+    """The members of buckets with several groups, and how many blocks each bucket needs.
 
-
-def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Bring together every two blocks of a bucket, except two of its largest group.
-
-    That group's blocks have negative numbers, so a bucket with one group has no tiles.
+    Its ``largest`` group fills ``n_settled`` of them, and the others together fill ``n_open``.
     """
-    sizes = members.groupBy("bucket", "group").count()
     layouts = materialize(
-        sizes.groupBy("bucket")
+        members.groupBy("bucket", "group")
+        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
+        .groupBy("bucket")
         .agg(
             F.max_by("group", "count").alias("largest"),
+            F.min("size").alias("least_size"),
             F.ceil(F.max("count") / block_size).alias("n_settled"),
             F.ceil((F.sum("count") - F.max("count")) / block_size).alias("n_open"),
         )
         .where("n_open > 0")
+        .withColumn("crowded", F.col("n_open") > _MAX_OPEN_BLOCKS)
+    )
+    plain = members.select("bucket", "node", "group", "size", "parity")
+    return attach(plain, layouts, "bucket", spread_by="node").where(F.col("n_open").isNotNull())
+
+
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take from crowded buckets the texts that share too little with all other groups together.
+
+    Those are what crowds consist of: pages of one template, or heavily edited copies. Counting
+    their elements is linear, and only texts that cannot reach the threshold are taken out.
+    """
+    crowd = materialize(members.where("crowded").select("node", "group").distinct())
+    elements = similarity.elements(F.col("text")).alias("elements")
+    held = texts.join(broadcast_if_small(crowd), "node").select("node", "group", elements)
+    postings = materialize(held).select("node", "group", F.explode("elements").alias("element"))
+    spanning = materialize(
+        postings.groupBy("element")
+        .agg((F.min("group") < F.max("group")).alias("spans_groups"))
+        .where("spans_groups")
+    )
+    overlaps = materialize(
+        attach(postings, spanning, "element", spread_by="node")
+        .groupBy("node")
+        .agg(F.count("spans_groups").alias("most_overlap"))
     )
+    t, size = similarity.threshold - 1e-9, F.col("size")
+    needed = t / (1 + t) * (size + F.greatest("least_size", t * size))
+    judged = members.join(broadcast_if_small(overlaps), "node", "left")
+    return materialize(judged.where(~F.col("crowded") | (F.col("most_overlap") >= needed)))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Bring together every two blocks of a bucket, unless both are settled and so negative."""
     settled, deal = F.col("group") == F.col("largest"), F.xxhash64("node")
     block = F.when(settled, -1 - F.pmod(deal, "n_settled")).otherwise(F.pmod(deal, "n_open"))
-    first_other = F.when(settled, 0).otherwise(-F.col("n_settled"))
-    return (
-        attach(members, layouts, "bucket", spread_by="node")
-        .where(F.col("n_open").isNotNull())
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(first_other, F.col("n_open") - 1)))
-    )
+    others = F.sequence(F.when(settled, 0).otherwise(-F.col("n_settled")), F.col("n_open") - 1)
+    return members.withColumn("block", block).withColumn("other", F.explode(others))
 
 
 def _pairs_in(tiled: DataFrame, threshold: float, spanning_only: bool) -> DataFrame:
