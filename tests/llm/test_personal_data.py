@@ -57,7 +57,8 @@ def test_reliabilities_are_recovered_without_labels():
     draw, truth = np.random.default_rng(0), np.array([0.92, 0.8, 0.7, 0.6])
     labels = np.where(draw.random((40_000, 1)) < 0.3, 1, -1)
     votes = np.where(draw.random((40_000, 4)) < truth, labels, -labels)
-    patterns, counts = np.unique(votes * (draw.random(votes.shape) < 0.6), axis=0, return_counts=True)
+    votes *= draw.random(votes.shape) < 0.6
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     found = estimate_reliabilities(patterns, np.full(len(counts), 0.3), counts)
     assert found == pytest.approx(truth, abs=0.02)
 
@@ -88,7 +89,8 @@ def test_votes_add_personal_spans_and_leave_lookalikes(spark):
 
 def test_a_labeler_that_the_others_contradict_loses_weight(spark):
     texts = ["We met at Mark Street by George Park. Mail ana@example.com"] * 300
-    classifier = fit_span_classifier(docs_of(spark, texts).select(candidates("text").alias("candidates")))
+    found = docs_of(spark, texts).select(candidates("text").alias("candidates"))
+    classifier = fit_span_classifier(found)
     trust = classifier.reliabilities
     assert trust["gazetteer: beginning"] < 0.6 and trust["gazetteer: no name"] > 0.9
     (row,) = find_personal_data(docs_of(spark, texts[:1]), classifier).collect()

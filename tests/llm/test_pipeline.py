@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     prose_only, trimmed, unique, mixed, encoded = results
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
 
-    assert Counter(row.doc_id for row in prose_only.collect()) == Counter([*CLEAN, 0, 100, 101, None])
+    passed = Counter(row.doc_id for row in prose_only.collect())
+    assert passed == Counter([*CLEAN, 0, 100, 101, None])
     assert all(BANNER not in row.text and row.n_chars == len(row.text) for row in trimmed.collect())
     assert sorted(rows_of(unique.select("doc_id", "text"))) == list(CLEAN.items())
     assert Counter(row.source for row in mixed.collect()) == {"a": 16, "b": 7, None: 13}

@@ -43,7 +43,7 @@ def plain_spans(text):
 
 
 def test_known_shapes_are_those_of_the_plain_patterns(spark, model):
-    parts = [*"=:\"' \n😀é", "Token", "token=", "API_KEY:", "ſecret=", "AKIA", "A1" * 8, "0f" * 6, "x"]
+    parts = [*"=:\"' \n😀éx", "Token", "token=", "API_KEY:", "ſecret=", "AKIA", "A1" * 8, "0f" * 6]
     texts = [*garbled(parts, 3000, longest=12), "😀 token=abcdef " * 20_000]
     rows = scan_secrets(docs_of(spark, texts), model, min_bits=99).orderBy("doc_id").collect()
     assert [[tuple(span) for span in row.spans] for row in rows] == list(map(plain_spans, texts))
@@ -63,7 +63,7 @@ def test_held_out_names_and_random_strings_are_told_apart(spark, model):
     owners = [argparse, ast, inspect, socket, ssl, unittest.TestCase, F]
     names = sorted({name for owner in owners for name in dir(owner) if len(name) >= 16})
     draw = random.Random(0)
-    alphabets = [string.ascii_letters + string.digits, string.hexdigits[:16], string.ascii_uppercase]
+    alphabets = [string.ascii_letters + string.digits, "0123456789abcdef", string.ascii_uppercase]
     keys = ["".join(draw.choices(alphabets[i % 3], k=draw.randint(20, 40))) for i in range(600)]
     tokens = frame(spark, "token string", zip(names + keys))
     flagged = np.array(rows_of(tokens.select(model.bits_per_character(tokens.token) >= 0.5)))

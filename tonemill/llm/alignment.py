@@ -58,7 +58,7 @@ def align_locally(
     gains = np.where(equal, _MATCH, _MISMATCH).astype(np.int32)
     gaps = _GAP * np.arange(width, dtype=np.int32)
 
-    # A column is a diagonal: a step down matches, down-left skips a pattern symbol, right a text one.
+    # A column is a diagonal: down matches, down-left skips a pattern symbol, right a text one.
     scores = np.zeros((len(pattern) + 1, width + 1), np.int32)
     for i, gain in enumerate(gains):
         entering = np.maximum(np.maximum(scores[i, :-1] + gain, scores[i, 1:] + _GAP), 0)

@@ -18,7 +18,7 @@ def classify(
     similarity: Similarity,
     block_size: int,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``digest``, its class's ``first`` pair of these, ``n_rows``.
+    """One row per input row: ``doc_id`` and ``digest``, and its class's ``first`` and ``n_rows``.
 
     ``sketch`` is a struct of the text with ``size`` and ``parity`` at least. ``choose_buckets``
     gets its fields and a ``node`` for each distinct text. It returns the nodes that are worth

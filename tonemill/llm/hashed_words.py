@@ -62,7 +62,7 @@ def map_characters(points: np.ndarray, value_of: Callable[[str], int]) -> np.nda
 
 
 def hash_words(texts: Sequence[str], in_word: Callable[[str], bool] = str.isalnum) -> Words:
-    """Find the runs of characters that satisfy ``in_word``, and hash them without regard to case."""
+    """Find the runs of characters that satisfy ``in_word``, and hash them in lower case."""
     values = map_characters(
         code_points(" ".join(texts)), lambda c: ord(c.lower()[0]) + 1 if in_word(c) else 0
     ).view(np.uint64)

@@ -47,11 +47,13 @@ class RandomnessModel:
 
     def bits_per_character(self, token: Column) -> Column:
         """The mean log-likelihood ratio of a string; null if it has fewer than two characters."""
+
+        def mean(given: Column) -> Column:
+            ratios = F.transform(given.steps, lambda step: given.table[step])
+            return F.try_divide(total(ratios), F.size(given.steps))
+
         table = number_array(self.log_ratios, "double")
-        return in_steps(
-            _transitions(token),
-            lambda steps: F.try_divide(total(F.transform(steps, lambda s: table[s])), F.size(steps)),
-        )
+        return in_steps(record(table=table, steps=_transitions(token)), mean)
 
 
 def fit_randomness(samples: DataFrame) -> RandomnessModel:

@@ -33,7 +33,7 @@ _STREET_WORDS = frozenset(
 )
 _MAIL_WORDS = frozenset("gmail yahoo outlook hotmail icloud gmx com org net edu".split())
 _IBAN_COUNTRIES = frozenset("AT BE CH DE DK ES FI FR GB IE IT LU NL NO PL PT SE".split())
-_TITLES = frozenset("mr mrs ms miss dr prof herr frau mme monsieur madame señor señora dear".split())
+_TITLES = frozenset("mr mrs ms miss dr prof herr frau monsieur madame señor señora dear".split())
 _NOT_NAMES = _TITLES.union(
     ANY_LANGUAGE,
     _STREET_WORDS,

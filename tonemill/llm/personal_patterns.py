@@ -34,7 +34,8 @@ _NUMERIC = {
 _MIN_PHONE_DIGITS = 7
 _SPELLED_AT = re.compile(r"[\[(]at[\])]")
 _SPELLED_EMAIL = re.compile(
-    r"(?<![\w.+-])[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63}){1,8}"
+    r"(?<![\w.+-])[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}"
+    r"(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63}){1,8}"
 )
 _NAME = re.compile(rf"{_NAME_WORD}(?= ((?:[A-Z]\. )?{_NAME_WORD}(?:-{_NAME_WORD})?)(?!\w))")
 

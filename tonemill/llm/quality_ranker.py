@@ -98,8 +98,8 @@ def preferences(labels: DataFrame, training: Training = Training()) -> DataFrame
     good, bad = sample(1), sample(0)
     turns = np.arange(min(training.max_pairs, len(good) * len(bad)))
     # Shifting one side after each full cycle keeps a pair from coming up twice.
-    shifts = turns // max(math.lcm(len(good), len(bad)), 1)
-    pairs = {"preferred": good.take(turns, mode="wrap"), "other": bad.take(turns + shifts, mode="wrap")}
+    shifted = turns + turns // max(math.lcm(len(good), len(bad)), 1)
+    pairs = {"preferred": good.take(turns, mode="wrap"), "other": bad.take(shifted, mode="wrap")}
     return labels.sparkSession.createDataFrame(pa.table(pairs))
 
 

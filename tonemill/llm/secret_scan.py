@@ -18,6 +18,7 @@ PATTERNS = {
     "hex": r"[0-9a-f]{24,}",
 }
 RANDOM = "random"
+MIN_BITS = 0.5
 
 _MIN_ASSIGNED_LENGTH = 6
 _TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
@@ -25,7 +26,7 @@ _PLAIN_WORD = r"^(?:[A-Z]?[a-z]+|[A-Z]+)$"
 
 
 def scan_secrets(
-    docs: DataFrame, model: RandomnessModel | None = None, min_bits: float = 0.5
+    docs: DataFrame, model: RandomnessModel | None = None, min_bits: float = MIN_BITS
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, ordered by start and then by kind.
 
@@ -40,16 +41,34 @@ def scan_secrets(
     Null and empty texts have no spans. Repeated rows and null ids are scanned like any others,
     and other columns are ignored.
     """
-    text = or_empty("text")
-    known = docs.select("doc_id", text.alias("text"), _known_shapes(text).alias("known"))
-    found = known.select("doc_id", "known", _other_tokens(F.col("text"), F.col("known")))
+    stored = docs.select("doc_id", _findings(F.col("text")).alias("found"))
     if model is None:
-        found = materialize(found)
-        model = fit_randomness(stock_samples(docs.sparkSession).unionByName(_plain_words(found)))
-    random = F.filter("tokens", lambda token: model.bits_per_character(token.value) >= min_bits)
-    ordered = F.sort_array(F.concat("known", _as_kind(random, RANDOM)))
-    spans = F.transform(ordered, lambda x: record(kind=x.kind, start=x.start, end=x.end))
-    return found.select("doc_id", spans.alias("spans"))
+        stored = materialize(stored)
+        model = _fit(stored)
+    return stored.select("doc_id", _judged(F.col("found"), model, min_bits).alias("spans"))
+
+
+def secret_spans(text: Column, model: RandomnessModel, min_bits: float = MIN_BITS) -> Column:
+    """The spans that :func:`scan_secrets` reports for a text, as a column."""
+    return computed_once(_findings(text), lambda found: _judged(found, model, min_bits))
+
+
+def fit_on_corpus(docs: DataFrame) -> RandomnessModel:
+    """The model that :func:`scan_secrets` would fit for these documents."""
+    return _fit(materialize(docs.select(_findings(F.col("text")).alias("found"))))
+
+
+def _findings(text: Column) -> Column:
+    whole = or_empty(text)
+    return computed_once(
+        _known_shapes(whole), lambda known: record(known=known, tokens=_other_tokens(whole, known))
+    )
+
+
+def _judged(found: Column, model: RandomnessModel, min_bits: float) -> Column:
+    random = F.filter(found.tokens, lambda token: model.bits_per_character(token.value) >= min_bits)
+    ordered = F.sort_array(F.concat(found.known, _as_kind(random, RANDOM)))
+    return F.transform(ordered, lambda x: record(kind=x.kind, start=x.start, end=x.end))
 
 
 def _known_shapes(text: Column) -> Column:
@@ -80,7 +99,7 @@ def _other_tokens(text: Column, known: Column) -> Column:
     covers = F.transform(
         known, lambda span: record(start=span.start, value=F.lit(None).cast("string"), end=span.end)
     )
-    return computed_once(F.sort_array(F.concat(covers, tokens)), beyond_reach).alias("tokens")
+    return computed_once(F.sort_array(F.concat(covers, tokens)), beyond_reach)
 
 
 def _as_kind(found: Column, kind: str) -> Column:
@@ -90,8 +109,10 @@ def _as_kind(found: Column, kind: str) -> Column:
     )
 
 
-def _plain_words(found: DataFrame) -> DataFrame:
-    tokens = found.select(F.explode("tokens.value").alias("token"))
-    return tokens.where(F.col("token").rlike(_PLAIN_WORD)).withColumns(
-        {"is_random": F.lit(False), "style": F.lit("corpus")}
+def _fit(stored: DataFrame) -> RandomnessModel:
+    words = (
+        stored.select(F.explode("found.tokens.value").alias("token"))
+        .where(F.col("token").rlike(_PLAIN_WORD))
+        .withColumns({"is_random": F.lit(False), "style": F.lit("corpus")})
     )
+    return fit_randomness(stock_samples(stored.sparkSession).unionByName(words))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tonemill.functions.binding import computed_once
-from tonemill.llm.expressions import in_steps, record, running
+from tonemill.llm.expressions import record, running
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -43,14 +43,16 @@ def redact(text: Column, spans: Column, mask: str = "*") -> Column:
 
     Spans may overlap and come in any order. A null text stays null.
     """
-    covered = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1)))
 
-    def masked(characters: Column) -> Column:
-        everywhere = F.sequence(F.lit(0), F.size(characters) - 1)
-        shown = F.transform(
-            F.array_except(everywhere, covered), lambda i: record(at=i, shown=characters[i])
-        )
-        hidden = F.transform(F.array_distinct(covered), lambda i: record(at=i, shown=F.lit(mask)))
+    def masked(given: Column) -> Column:
+        others = F.array_except(F.sequence(F.lit(0), F.size(given.characters) - 1), given.covered)
+        shown = F.transform(others, lambda i: record(at=i, shown=given.characters[i]))
+        hidden = F.transform(given.covered, lambda i: record(at=i, shown=F.lit(mask)))
         return F.array_join(F.sort_array(F.concat(shown, hidden)).shown, "")
 
-    return F.when(F.size(spans) > 0, in_steps(F.split(text, ""), masked)).otherwise(text)
+    def if_any(covered: Column) -> Column:
+        changed = computed_once(record(characters=F.split(text, ""), covered=covered), masked)
+        return F.when(F.size(covered) > 0, changed).otherwise(text)
+
+    places = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1)))
+    return computed_once(F.array_distinct(places), if_any)

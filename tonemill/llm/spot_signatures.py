@@ -4,7 +4,6 @@ Common words mark running prose, and are rare in menus and advertisements. A sig
 anchor with the chain of content words that follows it, and a fingerprint is a text's set of them.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.operators.joins import lookup
+from tonemill.operators import joins
 from tonemill.sources.scratch import materialize, scratch_folder, temporary_scratch
 
 # Side tables have a few short columns, so this many rows are some tens of megabytes.
@@ -22,9 +22,7 @@ def attach(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> Data
 
     A small table is broadcast. Otherwise the rows of hot keys are salted by ``spread_by``.
     """
-    if stored.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(stored), key, "left")
-    return lookup(rows, stored, key, spread_by)
+    return joins.attach(rows, stored, key, spread_by, MAX_BROADCAST_ROWS)
 
 
 def with_shared_key(rows: DataFrame, key: str, count: str, spread_by: str) -> DataFrame:
