@@ -207,6 +207,17 @@ def test_an_svm_can_be_fitted_to_one_row_of_each_label(spark):
     assert objective == pytest.approx(0.5, abs=0.01) and np.isfinite(head.sigmoid).all()
 
 
+def test_probabilities_hold_up_on_an_unlucky_draw_of_500_reviews(spark, tables):
+    vectors, labels = map(np.concatenate, zip(tables.examples("train"), tables.examples("test")))
+    drawn = np.sort(np.random.default_rng(53).permutation(len(labels))[:500])
+    vectors, labels = vectors[drawn], labels[drawn]
+    with Shards.deal(vector_rows(spark, vectors, labels)) as shards:
+        head, _ = linear.fit_svm(shards, 32)
+    margins, (slope, offset) = head.outputs(vectors)[:, 0], head.sigmoid
+    loss = plain.figures(labels, -(slope * margins + offset))["loss"]
+    assert loss < plain.least_log_loss(margins, labels)[1] + 0.018
+
+
 def test_equal_margins_get_a_flat_sigmoid(spark):
     with Shards.deal(vector_rows(spark, [[0.7, 0]] * 4, [0, 1, 1, 1])) as shards:
         for sigmoid in linear.calibrate(shards, 2):
