@@ -146,5 +146,5 @@ def test_an_empty_table(spark):
 def test_the_query_finds_what_comparing_all_pairs_finds(spark, data_dir, tables):
     docs = sorted(tables["documents"], key=lambda doc: doc["doc_id"])
     classes = plain_classes([doc["text"] for doc in docs])
-    expected = [(docs[i]["doc_id"], docs[first]["doc_id"], n) for i, first, n in classes]
+    expected = [(docs[i]["doc_id"], docs[first]["doc_id"]) for i, first, _ in classes]
     assert_same_rows(queries.find_near_duplicates(spark, data_dir), expected)

@@ -52,8 +52,8 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of exact and near copies."""
-    return near_dedup.duplicate_classes(documents(spark, data_dir))
+    """Each document's class of exact and near copies, named by the least ``doc_id`` in it."""
+    return near_dedup.duplicate_classes(documents(spark, data_dir)).select("doc_id", "class_id")
 
 
 def match_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
