@@ -20,7 +20,7 @@ from tests.llm.corpora import docs_of, odd_docs, plan_of
 from tests.made_up import frame, garbled
 from tonemill.llm import queries, spans
 from tonemill.llm.markov import fit_randomness, stock_samples
-from tonemill.llm.secret_scan import PATTERNS, scan_secrets
+from tonemill.llm.secret_scan import MIN_BITS, PATTERNS, scan_secrets
 
 SAMPLES = "token string, is_random boolean, style string"
 
@@ -45,7 +45,7 @@ def plain_spans(text):
 def test_known_shapes_are_those_of_the_plain_patterns(spark, model):
     parts = [*"=:\"' \n😀éx", "Token", "token=", "API_KEY:", "ſecret=", "AKIA", "A1" * 8, "0f" * 6]
     texts = [*garbled(parts, 3000, longest=12), "😀 token=abcdef " * 20_000]
-    rows = scan_secrets(docs_of(spark, texts), model, min_bits=99).orderBy("doc_id").collect()
+    rows = scan_secrets(docs_of(spark, texts), model, min_bits=1e9).orderBy("doc_id").collect()
     assert [[tuple(span) for span in row.spans] for row in rows] == list(map(plain_spans, texts))
 
 
@@ -55,8 +55,8 @@ def test_the_ratio_is_that_of_two_smoothed_chains(spark):
     tokens = frame(spark, "token string", zip(["aab", "zz", "a", "", None]))
     floor = 0.05 / 67
     bits = np.log2((0.475 + floor) / floor) + np.log2((0.475 + floor) / (0.95 + floor))
-    found = [row[0] for row in tokens.select(model.bits_per_character(tokens.token)).collect()]
-    assert found == [pytest.approx(bits / 2, abs=0.01), 0, None, None, None]
+    found = [row[0] for row in tokens.select(model.log_ratio(tokens.token)).collect()]
+    assert found == [pytest.approx(bits, abs=0.01), 0, 0, 0, None]
 
 
 def test_held_out_names_and_random_strings_are_told_apart(spark, model):
@@ -66,7 +66,7 @@ def test_held_out_names_and_random_strings_are_told_apart(spark, model):
     alphabets = [string.ascii_letters + string.digits, "0123456789abcdef", string.ascii_uppercase]
     keys = ["".join(draw.choices(alphabets[i % 3], k=draw.randint(20, 40))) for i in range(600)]
     tokens = frame(spark, "token string", zip(names + keys))
-    flagged = np.array(rows_of(tokens.select(model.bits_per_character(tokens.token) >= 0.5)))
+    flagged = np.array(rows_of(tokens.select(model.log_ratio(tokens.token) >= MIN_BITS)))
     assert len(names) > 200
     assert flagged[: len(names)].mean() < 0.02 and flagged[len(names) :].mean() > 0.93
 

@@ -45,15 +45,13 @@ class RandomnessModel:
 
     log_ratios: tuple[float, ...]
 
-    def bits_per_character(self, token: Column) -> Column:
-        """The mean log-likelihood ratio of a string; null if it has fewer than two characters."""
-
-        def mean(given: Column) -> Column:
-            ratios = F.transform(given.steps, lambda step: given.table[step])
-            return F.try_divide(total(ratios), F.size(given.steps))
-
+    def log_ratio(self, token: Column) -> Column:
+        """The same for a whole string: 0 if it has fewer than two characters, and null for null."""
         table = number_array(self.log_ratios, "double")
-        return in_steps(record(table=table, steps=_transitions(token)), mean)
+        return in_steps(
+            record(table=table, steps=_transitions(token)),
+            lambda given: total(F.transform(given.steps, lambda step: given.table[step])),
+        )
 
 
 def fit_randomness(samples: DataFrame) -> RandomnessModel:

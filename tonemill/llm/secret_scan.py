@@ -18,7 +18,8 @@ PATTERNS = {
     "hex": r"[0-9a-f]{24,}",
 }
 RANDOM = "random"
-MIN_BITS = 0.5
+# Long ordinary tokens outnumber secrets by thousands to one, and the evidence must outweigh that.
+MIN_BITS = 13.0
 
 _MIN_ASSIGNED_LENGTH = 6
 _TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
@@ -32,8 +33,7 @@ def scan_secrets(
 
     Matches of :data:`PATTERNS` are always reported; an assignment counts from its name on, and
     only with a value of six characters or more. A token of sixteen characters or more that none
-    of them contains is reported as ``random`` if its log-likelihood ratio reaches ``min_bits``
-    per character.
+    of them contains is reported as ``random`` if its log-likelihood ratio reaches ``min_bits``.
 
     Without a ``model``, one is fitted on the stock samples together with this corpus's own long
     plain words as ordinary ones. The texts are read once either way.
@@ -66,7 +66,7 @@ def _findings(text: Column) -> Column:
 
 
 def _judged(found: Column, model: RandomnessModel, min_bits: float) -> Column:
-    random = F.filter(found.tokens, lambda token: model.bits_per_character(token.value) >= min_bits)
+    random = F.filter(found.tokens, lambda token: model.log_ratio(token.value) >= min_bits)
     ordered = F.sort_array(F.concat(found.known, _as_kind(random, RANDOM)))
     return F.transform(ordered, lambda x: record(kind=x.kind, start=x.start, end=x.end))
 
