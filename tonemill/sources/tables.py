@@ -81,13 +81,13 @@ def replace_table(rows: DataFrame, folder: str, partition_by: str | None = None)
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a small scan among all cores before expensive work on each row.
 
-    A small table is often one row group, which only one task can read. A larger one brings splits
-    of its own and is returned as it is, without a shuffle.
+    A small table is often one row group, which only one task can read. A larger one, or one of
+    enough files, brings splits of its own and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    if tasks < 2 or size > _MAX_BYTES_SPREAD:
+    if tasks < 2 or size > _MAX_BYTES_SPREAD or len(scan.inputFiles()) >= tasks:
         return scan
     return scan.repartition(tasks, key)
 
