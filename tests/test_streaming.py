@@ -1,17 +1,20 @@
 """Streams under repeats, late rows, stops, and failures just after a batch has been written."""
 
+import math
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import at, deliver, frame, message
-from tonemill.models.model import save_model
+from tonemill.models.model import Head, Model, save_model
 from tonemill.operators.registry import APPROVED, Registry
 from tonemill.sources.ledger import Ledger
 from tonemill.sources.objects import ObjectStore
+from tonemill.sources.tables import SCHEMAS
 from tonemill.streaming import monitoring, registration, requests, uploads
 from tonemill.streaming.runner import Pace
 
@@ -257,6 +260,32 @@ def test_the_pin_ignores_arrival_order_and_versions_without_a_head(
     assert results_in(tmp_path / "store/b") == dict.fromkeys(["25.out", "0.out"], "-1.0,1.0,1\n")
 
 
+def test_streams_serve_saved_models_with_their_own_encoders(
+    spark, registry, wordpieces, tmp_path, places
+):
+    frozen = made_up.encoder()
+    tripled = frozen.with_parameters({"embeddings": 3 * frozen.parameters["embeddings"]})
+    machine = Head("svm", made_up.head().weights[1:], np.zeros(1), (-math.log(3) / 3, 0.0))
+    save_model(spark, Model(tripled, made_up.head()), f"{tmp_path}/tuned")
+    save_model(spark, Model(tripled, machine), f"{tmp_path}/svm")
+    names = ["tuned", "svm", "absent"]
+    schema = f"{SCHEMAS['model_versions']}, model_location string"
+    versions = [(0, name, 1, at(0), APPROVED, name, 0, f"{tmp_path}/{name}") for name in names]
+    registry.version_ledger.commit(frame(spark, schema, versions))
+
+    asked = [(i, at(0), name, "application/json", '"good"') for i, name in enumerate([*names, "g"])]
+    deliver(places.source, "endpoint_requests", asked)
+    requests.stream_score_requests(spark, registry, wordpieces, **vars(places)).awaitTermination()
+    answers = requests.responses(spark, places.output).drop("pos", "version")
+    assert_same_rows(answers, [(0, -3.0, 3.0), (1, 0.25, 0.75), (3, -1.0, 1.0)])
+    assert requests.unanswered(spark, places.output).first()[:2] == (2, "missing_head")
+
+    source = deliver(tmp_path / "in", "batch_files", [(1, "b", "batch/input/a", at(1), b",good")])
+    where = source, ObjectStore(spark, f"{tmp_path}/store"), f"{tmp_path}/o", f"{tmp_path}/c"
+    uploads.stream_score_approved(spark, registry, "tuned", wordpieces, *where).awaitTermination()
+    assert results_in(tmp_path / "store/b") == {"a.out": "-3.0,3.0,1\n"}
+
+
 def test_inputs_are_retired_from_the_copy_alone(spark, tmp_path, places, run):
     addresses = [("b", "a.outlet"), ("c", "a.outlet"), ("b", "next"), ("b", "stays")]
     rows = [(i, bucket, f"batch/input/{n}", at(0), b"x") for i, (bucket, n) in enumerate(addresses)]

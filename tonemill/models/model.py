@@ -3,11 +3,12 @@
 import hashlib
 import io
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +73,14 @@ class Head:
             total += weights[:, None] * feature
         return total.T + self.bias
 
+    def scores(self, outputs: np.ndarray) -> np.ndarray:
+        """A binary head's two scores per row: its logits, or its calibrated probabilities."""
+        if self.family == CLASSIFIER:
+            return outputs
+        slope, offset = self.sigmoid
+        positive = np.exp(-np.logaddexp(0, slope * outputs + offset))
+        return np.hstack([1 - positive, positive])
+
 
 @dataclass(frozen=True, eq=False)
 class Model:
@@ -140,9 +149,26 @@ def load_saved_head(spark: SparkSession, folder: str) -> Head:
 
 def load_model(spark: SparkSession, folder: str) -> Model:
     """Read a saved model, refusing a folder with a missing or altered file."""
+    return _assembled(folder, lambda name: files.read_bytes(spark, f"{folder}/{name}"))
+
+
+def load_model_in_task(folder: str) -> Model:
+    """Like ``load_model``, where there is no session. A path without a scheme is a local one."""
+    system, path = fs.LocalFileSystem(), folder.removeprefix("file:")
+    if not path.startswith("/"):
+        system, path = fs.FileSystem.from_uri(folder.replace("s3a:", "s3:", 1))
+
+    def read(name: str) -> bytes:
+        with system.open_input_file(f"{path}/{name}") as file:
+            return file.read()
+
+    return _assembled(folder, read)
+
+
+def _assembled(folder: str, read: Callable[[str], bytes]) -> Model:
     try:
-        manifest = files.read_json(spark, f"{folder}/{_MANIFEST}")
-        parts = {n: files.read_bytes(spark, f"{folder}/{n}") for n in (_VOCABULARY, _PARAMETERS)}
+        manifest = json.loads(read(_MANIFEST))
+        parts = {name: read(name) for name in (_VOCABULARY, _PARAMETERS)}
     except (FileNotFoundError, json.JSONDecodeError) as error:
         raise ValueError(f"{folder} is not a complete model: {error!r}") from error
     for name, content in parts.items():

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tonemill.models.encoders import MeanEncoder
 from tonemill.models.model import Head, Model, load_head, load_model
 from tonemill.operators.ordering import Stripes, last_row, running_max, running_sum
+from tonemill.operators.scoring import is_loadable
 from tonemill.session import concurrently
 from tonemill.sources import files
 from tonemill.sources.ledger import Ledger
@@ -160,6 +161,20 @@ class Registry:
         """The versions of one group."""
         return self.versions().where(F.col("model_group") == group)
 
+    def models_of(self, versions: DataFrame) -> DataFrame:
+        """One row for each ``model_name`` of some versions that can score.
+
+        It has the ``model_location`` of a complete saved model if the version names one, and
+        otherwise the columns of its head.
+        """
+        heads = self.heads().join(versions.select("model_name"), "model_name", "left_semi")
+        if "model_location" not in versions.columns:
+            return heads.withColumn("model_location", F.lit(None).cast("string"))
+        saved = versions.groupBy("model_name").agg(F.max("model_location").alias("model_location"))
+        return heads.join(saved.dropna(), "model_name", "left_anti").unionByName(
+            saved.dropna().where(is_loadable("model_location")), allowMissingColumns=True
+        )
+
     def serving_version(self, group: str) -> Row:
         """The newest approved version of a group. Having none is an error."""
         version = latest_approved(self.versions_of(group)).first()

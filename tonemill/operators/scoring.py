@@ -5,13 +5,14 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions import scores
 from tonemill.functions.arrays import from_matrix, to_matrix
 from tonemill.models.encoders import Encoder
-from tonemill.models.model import CLASSIFIER, SVM, Head, Model
+from tonemill.models.model import CLASSIFIER, SVM, Head, Model, load_model_in_task
 from tonemill.operators.encoding import text_vector
 
 
@@ -97,24 +98,59 @@ def predict_with_each(texts: DataFrame, encoder: Encoder, heads: Mapping[str, He
     )
 
 
+def is_loadable(location: Column | str) -> Column:
+    """Whether a folder holds a complete saved model."""
+
+    def loads(folder: str) -> bool:
+        try:
+            load_model_in_task(folder)
+        except ValueError:
+            return False
+        return True
+
+    @F.arrow_udf("boolean")
+    def try_loading(folders: pa.Array) -> pa.Array:
+        return pa.array(map(loads, folders.to_pylist()), pa.bool_())
+
+    return try_loading.asNondeterministic()(location)
+
+
 def unserved_reason() -> Column:
-    """Why a row that was left-joined to versions and heads has no model; null if it has one."""
+    """Why a row that was left-joined to versions and models has no model; null if it has one."""
     no_version = F.when(F.col("version").isNull(), "no_approved_version")
-    return no_version.when(F.col("family").isNull(), "missing_head")
+    return no_version.when(F.coalesce("family", "model_location").isNull(), "missing_head")
 
 
-def score_with_own_head(texts: DataFrame, encoder: Encoder) -> DataFrame:
-    """Add ``score_0`` and ``score_1`` to rows that were joined to a table of heads.
+def score_with_own_model(texts: DataFrame, encoder: Encoder) -> DataFrame:
+    """Add ``score_0`` and ``score_1`` to rows that were joined to ``Registry.models_of``.
 
-    The heads stay data, so any number of them can be in use at once.
+    A row has either a head for the shared ``encoder`` or the location of a whole model. Both stay
+    data, so any number of models can be in use at once.
     """
-    is_svm, first = F.col("family") == SVM, F.col("_outputs")[0]
+    first = F.col("_outputs")[0]
     positive = scores.sigmoid_probability(first, F.get("sigmoid", 0), F.get("sigmoid", 1))
     outputs = F.zip_with("weights", "bias", lambda row, b: scores.dot(row, F.col("_vector")) + b)
+    of_svm = F.when(F.col("family") == SVM, F.array(1 - positive, positive))
+    in_python = {"_vector": text_vector("text", encoder), "_scores": _saved_model_scores()}
     return (
-        texts.withColumn("_vector", text_vector("text", encoder))
+        texts.withColumns(in_python)
         .withColumn("_outputs", outputs)
-        .withColumn("score_0", F.when(is_svm, 1 - positive).otherwise(first))
-        .withColumn("score_1", F.when(is_svm, positive).otherwise(F.get("_outputs", 1)))
-        .drop("_vector", "_outputs")
+        .withColumn("_scores", F.coalesce("_scores", of_svm, "_outputs"))
+        .withColumns({"score_0": F.get("_scores", 0), "score_1": F.get("_scores", 1)})
+        .drop("_vector", "_outputs", "_scores")
     )
+
+
+def _saved_model_scores() -> Column:
+    """Each batch loads the models that it needs one by one, so a task holds only one at a time."""
+
+    @F.arrow_udf("array<double>")
+    def apply_saved(texts: pa.Array, locations: pa.Array) -> pa.Array:
+        pairs = np.zeros((len(texts), 2))
+        for location in locations.drop_null().unique():
+            rows = pc.indices_nonzero(pc.equal(locations, location)).to_numpy()
+            model = load_model_in_task(location.as_py())
+            pairs[rows] = model.head.scores(model.outputs(texts.take(rows)))
+        return from_matrix(pairs, pc.or_(locations.is_null(), texts.is_null()))
+
+    return apply_saved("text", "model_location")

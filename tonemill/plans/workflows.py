@@ -148,7 +148,7 @@ class Workflow:
             "model_name": name,
             "job_id": evaluation_step["job_id"],
             "report": report,
-            "model_location": release,
+            "model_location": files.qualified(self.spark, release),
             "report_location": f"{release}/{evaluation.REPORT_FILE}",
         }
 

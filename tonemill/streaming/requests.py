@@ -8,7 +8,7 @@ from tonemill.models.encoders import Encoder, MeanEncoder
 from tonemill.operators.joins import lookup
 from tonemill.operators.registry import Registry, latest_approved
 from tonemill.operators.requests import ACCEPTED, distinct_requests, route_requests
-from tonemill.operators.scoring import score_with_own_head, unserved_reason
+from tonemill.operators.scoring import score_with_own_model, unserved_reason
 from tonemill.sources.ledger import Ledger
 from tonemill.sources.scratch import materialize
 from tonemill.sources.tables import read_as
@@ -63,10 +63,9 @@ def unanswered(spark: SparkSession, output: str) -> DataFrame:
 
 def _replies(requests: DataFrame, registry: Registry, encoder: Encoder) -> DataFrame:
     """One row per text of an answerable request, and one for each other request."""
-    versions = registry.versions().select(
-        "model_group", "version", "created_at", "status", "model_name"
-    )
-    serving = latest_approved(versions).join(registry.heads(), "model_name", "left")
+    latest = latest_approved(registry.versions().drop("report"))
+    named = latest.select("model_group", "version", "model_name")
+    serving = named.join(registry.models_of(latest), "model_name", "left")
     reason = F.coalesce(F.nullif("outcome", F.lit(ACCEPTED)), unserved_reason())
     answerable = F.col("reason").isNull()
     texts = (
@@ -75,7 +74,7 @@ def _replies(requests: DataFrame, registry: Registry, encoder: Encoder) -> DataF
         .withColumn("body", F.when(~answerable, F.col("body")))
         .select("*", F.posexplode_outer(F.when(answerable, F.col("texts"))).alias("pos", "text"))
     )
-    return score_with_own_head(texts, encoder).select(
+    return score_with_own_model(texts, encoder).select(
         "request_id",
         F.col("pos").cast("bigint"),
         *("version", "score_0", "score_1", "reason", "model_group", "content_type", "body"),

@@ -16,7 +16,7 @@ from tonemill.operators import file_scoring
 from tonemill.operators.joins import attach
 from tonemill.operators.notices import consumed_inputs, message_entries
 from tonemill.operators.registry import APPROVED, Registry, approved_as_of
-from tonemill.operators.scoring import predict, score_with_own_head, unserved_reason
+from tonemill.operators.scoring import predict, score_with_own_model, unserved_reason
 from tonemill.session import concurrently
 from tonemill.sources import files
 from tonemill.sources.ledger import Ledger
@@ -96,29 +96,30 @@ def stream_score_approved(
     """Score each uploaded file with the group's approved version that was newest at its upload.
 
     The registry is read anew for every batch. With ``pin``, all files get one version, whenever
-    they were uploaded: the earliest approved one whose head exists. That choice depends on the
+    they were uploaded: the earliest approved one whose model exists. That choice depends on the
     registry alone, and is kept across restarts. Each result line ends with the version.
     """
     encoder = MeanEncoder.from_table(read_as(spark, wordpieces, "wordpieces"))
 
     def score_uploads(delivered: DataFrame, _batch_id: int) -> None:
         uploads, versions = delivered.dropDuplicates(["file_id"]), registry.versions_of(group)
-        heads = materialize(registry.heads().join(versions, "model_name", "left_semi"))
+        models = materialize(registry.models_of(versions))
         if pin:
-            chosen = uploads.withColumns(_pinned(versions, heads, f"{output}/pinned.json"))
+            chosen = uploads.withColumns(_pinned(versions, models, f"{output}/pinned.json"))
         else:
             served = approved_as_of(uploads, versions, "file_id", "uploaded_at")
             chosen = uploads.join(served.drop("uploaded_at"), "file_id")
 
-        def with_head(rows: DataFrame, *columns: str) -> DataFrame:
-            named = heads.select("model_name", *columns)
+        def with_model(rows: DataFrame, *columns: str) -> DataFrame:
+            named = models.select("model_name", *columns)
             return attach(rows, named, "model_name", "file_id", _MAX_BROADCAST_HEADS)
 
         def score(records: DataFrame) -> DataFrame:
             """Records are shared out with the name of their model, and only now get its numbers."""
-            return score_with_own_head(with_head(records, "weights", "bias", "sigmoid"), encoder)
+            return score_with_own_model(with_model(records, "weights", "bias", "sigmoid"), encoder)
 
-        judged = with_head(chosen, "family").withColumn("problem", unserved_reason())
+        judged = with_model(chosen, "family", "model_location")
+        judged = judged.withColumn("problem", unserved_reason())
         outcomes = file_scoring.score_files(judged, score, results, file_scoring.VERSIONED_SCORES)
         file_outcomes(spark, output).commit(outcomes)
 
@@ -155,11 +156,11 @@ def stream_retire_inputs(
     return start(named, retire, checkpoint, pace), RemainingObjects(uploaded, table)
 
 
-def _pinned(versions: DataFrame, heads: DataFrame, path: str) -> dict[str, Column]:
+def _pinned(versions: DataFrame, models: DataFrame, path: str) -> dict[str, Column]:
     """The stored ``version`` and ``model_name``. Both are null until some version can serve."""
     spark = versions.sparkSession
     if not files.exists(spark, path):
-        able = versions.where(F.col("status") == APPROVED).join(heads, "model_name", "left_semi")
+        able = versions.where(F.col("status") == APPROVED).join(models, "model_name", "left_semi")
         if first := able.orderBy("created_at", "version").select("version", "model_name").first():
             files.publish_bytes(spark, path, json.dumps(first.asDict()).encode())
     choice = files.read_json(spark, path) if files.exists(spark, path) else {}
