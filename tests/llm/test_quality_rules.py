@@ -51,6 +51,7 @@ def test_counts_match_plain_python_on_awkward_and_long_texts(spark):
 def test_prose_of_every_language_is_kept_and_junk_is_named(spark):
     words = prose(1, 400).split()
     cases = {prose(2, 300, lang): None for lang in PROFILES} | {
+        " ".join(prose(i, 600, lang) for i, lang in enumerate(PROFILES)): None,
         prose(3, 19): "too_short",
         prose(3, 20): None,
         prose(4, 40) + " " + prose(4, 40): "repetitive",
@@ -87,8 +88,8 @@ def test_a_fitted_profile_admits_another_language(spark):
 
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_docs(spark, prose(5))
-    verdicts = [(1, True), (1, True), (1, False), (None, True), (2, False), (3, False), (-4, False)]
-    assert_same_rows(assess(docs).select("doc_id", "kept"), verdicts)
+    expected = [(1, True), (1, True), (1, False), (None, True), (2, False), (3, False), (-4, False)]
+    assert_same_rows(assess(docs).select("doc_id", "kept"), expected)
     assert_same_rows(keep_prose(docs), rows_of(docs.where(F.col("text") == prose(5))))
     assert assess(docs.limit(0)).isEmpty()
 

@@ -27,7 +27,7 @@ class OrderMinHash:
     ``shingle_words`` words is one shingle. Each of the ``n_sketches`` holds ``sample_size``
     shingles in text order, and agrees between texts of similarity s with a probability of about
     s to the power of that size. Candidates agree in ``min_agreeing`` sketches. With the defaults,
-    one pair in 50,000 is missed at a similarity of 0.8, and one in 100 million at 0.86.
+    one pair in 90,000 is missed at a similarity of 0.8, and one in 300 million at 0.86.
     """
 
     threshold: float = 0.8
@@ -74,13 +74,13 @@ class OrderMinHash:
         share = self.threshold / (1 + self.threshold)
 
         def align(left: pa.Array, right: pa.Array) -> pa.Array:
-            verdicts = []
+            reached = []
             for rows in hashed_words.text_slices(left):
                 sides = (self._shingles(hashed_words.as_strings(x[rows])) for x in (left, right))
                 for a, b in zip(*sides):
                     needed = math.ceil(share * (len(a) + len(b)) - 1e-9)
-                    verdicts.append(share_subsequence(a, b, needed))
-            return pa.array(verdicts, pa.bool_())
+                    reached.append(share_subsequence(a, b, needed))
+            return pa.array(reached, pa.bool_())
 
         return F.arrow_udf(align, "boolean")(first, second)
 

@@ -7,17 +7,29 @@ The whole test is one column expression, so it needs no shuffle and no Python.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.binding import computed_once
 from tonemill.llm.common_words import COMMON_WORDS
-from tonemill.llm.expressions import fields_of, in_steps, or_empty, record, total, words
+from tonemill.llm.expressions import (
+    fields_of,
+    in_steps,
+    number_array,
+    or_empty,
+    record,
+    total,
+    words,
+)
 from tonemill.llm.repetition import duplicate_lines, repeated_words
 from tonemill.operators.ordering import head
 from tonemill.sources.tables import collect_bounded
 
+# The language code for text in several languages, whose profile is an even blend of the others.
+SEVERAL = "mul"
+
 _SYMBOL = r"[#*$%&|<>]"
 # Removing the usual characters first leaves little for the slower Unicode classes to look at.
 _USUAL = "[a-z ]+"
@@ -106,7 +118,7 @@ def keep_prose(
 def assessment(
     text: Column, rules: Rules = Rules(), profiles: Mapping[str, Profile] = PROFILES
 ) -> Column:
-    """A struct with the measures of a whole text, and the verdict. Null is read as empty.
+    """A struct with the measures of a whole text, and the decision. Null is read as empty.
 
     - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` count.
     - ``character_distance`` and ``word_distance``, from 0 to 1, are to the nearest profile.
@@ -119,7 +131,7 @@ def assessment(
     return in_steps(
         _parts(text),
         lambda parts: _measures(parts, profiles),
-        lambda measures: _with_verdict(measures, rules),
+        lambda measures: _with_decision(measures, rules),
     )
 
 
@@ -142,7 +154,7 @@ def fit_profiles(trusted: DataFrame, n_common_words: int = 20) -> dict[str, Prof
 
 def jensen_shannon(shares: Column, expected: Mapping[str, float]) -> Column:
     """The distance, from 0 to 1, between a map of shares and a fixed distribution."""
-    fixed = F.map_from_arrays(F.lit(list(expected)), F.lit(list(map(float, expected.values()))))
+    fixed = F.map_from_arrays(F.lit(list(expected)), number_array(expected.values(), "double"))
 
     # Disjoint histograms diverge by one bit, and only the bins that both fill take from that.
     def overlap(_: Column, p: Column, q: Column) -> Column:
@@ -178,7 +190,7 @@ def _measures(parts: Column, profiles: Mapping[str, Profile]) -> Column:
     )
 
 
-def _with_verdict(measures: Column, rules: Rules) -> Column:
+def _with_decision(measures: Column, rules: Rules) -> Column:
     n_words, nearest = measures.n_words, measures.nearest
     too_short = n_words < rules.min_words
     repetitive = 100 * measures.n_repeat_words > rules.max_repeated_percent * n_words
@@ -219,14 +231,16 @@ def _character_distance(parts: Column, profiles: Mapping[str, Profile]) -> Colum
 
 
 def _nearest_by_words(used: Column, profiles: Mapping[str, Profile]) -> Column:
-    common = {word for profile in profiles.values() for word in profile.common_words}
-    spellings = sorted(common | {word.capitalize() for word in common})
+    expected = {lang: profile.common_words for lang, profile in profiles.items()}
+    common = sorted({word for shares in expected.values() for word in shares})
+    spellings = common + [word.capitalize() for word in common]
+    if len(profiles) > 1:
+        expected[SEVERAL] = {w: fmean(x.get(w, 0) for x in expected.values()) for w in common}
 
     def nearest(shares: Column) -> Column:
         choices = []
-        for lang, profile in profiles.items():
-            rest = {_OTHER_WORDS: 1 - sum(profile.common_words.values())}
-            distance = jensen_shannon(shares, {**profile.common_words, **rest})
+        for lang, usual in expected.items():
+            distance = jensen_shannon(shares, {**usual, _OTHER_WORDS: 1 - sum(usual.values())})
             choices.append(record(distance=distance, language=F.lit(lang)))
         return F.array_min(F.array(*choices))
 
