@@ -22,7 +22,7 @@ def classify(
 
     ``sketch`` is a struct of the text with ``size`` and ``parity`` at least. ``choose_buckets``
     gets its fields and a ``node`` for each distinct text. It returns the nodes that are worth
-    comparing, each with an array ``buckets`` of ``bucket`` and ``bucket_size``.
+    comparing, each with an array ``buckets`` of ``bucket_size`` and ``bucket``.
     """
     sketched = docs.select("doc_id", digest("text").alias("digest"), sketch.alias("sketch"))
     rows = materialize(sketched.select("doc_id", "digest", "sketch.*"))
@@ -35,8 +35,7 @@ def classify(
     candidates = materialize(
         choose_buckets(distinct).join(distinct.select("node", "digest", "size", "parity"), "node")
     )
-    members = candidates.select("node", "size", "parity", F.inline("buckets"))
-    roots = link_similar(members, _texts_of(candidates, docs), similarity, block_size)
+    roots = link_similar(candidates, _texts_of(candidates, docs), similarity, block_size)
 
     labels = materialize(
         distinct.join(broadcast_if_small(roots), "node", "left").select(

@@ -21,6 +21,7 @@ from tonemill.sources.scratch import materialize
 
 BLOCK_SIZE = 128
 
+_DEALS = 3
 # With more blocks than this outside its largest group, a bucket's tiles grow quadratically.
 _MAX_OPEN_BLOCKS = 4
 # Once some loners are gone, what others shared only with them stops counting.
@@ -41,22 +42,21 @@ class Similarity(Protocol):
 
 
 def link_similar(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int = BLOCK_SIZE
+    candidates: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The ``root`` of each ``node`` that a chain of similar bucket-mates joins to a lesser one.
 
-    ``members`` has ``node``, its elements' number as ``size`` and their ``parity``, ``bucket`` and
-    ``bucket_size``. ``texts`` has each member's ``node`` and ``text``. No task holds more than
-    about two blocks of a bucket, and the result is the same for any ``block_size``.
+    ``candidates`` has ``node``, its elements' number as ``size``, their ``parity``, and an array
+    ``buckets`` of ``bucket_size`` and ``bucket``. ``texts`` has their ``node`` and ``text``.
+    No task holds more than about two blocks of a bucket, and any ``block_size`` gives one result.
     """
     threshold = similarity.threshold
-    alone = members.withColumn("group", F.col("node"))
-    forest = _pairs_in(_blocks(alone, block_size), threshold, spanning_only=True)
+    forest = _pairs_in(_blocks(candidates, block_size), threshold, spanning_only=True)
     checked = _check(forest, texts, similarity)
     roots = connected_components(checked.where("similar").select("a", "b"))
 
-    grouped = members.join(broadcast_if_small(roots), "node", "left").withColumn(
-        "group", F.coalesce("root", "node")
+    grouped = candidates.join(broadcast_if_small(roots), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("group"), "size", "parity", F.inline("buckets")
     )
     unsettled = _laid_out(grouped, block_size)
     for _ in range(_MAX_SIFTINGS):
@@ -68,15 +68,16 @@ def link_similar(
     return roots if late.isEmpty() else connected_components(roots.union(late.select("a", "b")))
 
 
-def _blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """Deal each bucket into blocks.
+def _blocks(candidates: DataFrame, block_size: int) -> DataFrame:
+    """Deal each bucket into blocks. Buckets deal differently, which ties their blocks together.
 
-    All buckets use one of two deals. So they mostly propose the same pairs, which are checked
-    once, and yet the blocks of one deal tie together those of the other.
+    A few deals are enough for that, so a text enters only the smallest of its large buckets.
     """
-    n_blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("bucket_size") / block_size)))).cast("long")
-    block = F.pmod(F.xxhash64("node", F.pmod("bucket", F.lit(2))), n_blocks)
-    return members.withColumns({"block": block, "other": block})
+    n_small = F.size(F.filter("buckets", lambda bucket: bucket.bucket_size <= block_size))
+    entered = F.slice(F.sort_array("buckets"), 1, n_small + _DEALS)
+    members = candidates.select("node", "size", "parity", F.inline(entered))
+    block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("bucket_size") / block_size))
+    return members.withColumns({"group": F.col("node"), "block": block, "other": block})
 
 
 def _laid_out(members: DataFrame, block_size: int) -> DataFrame:
