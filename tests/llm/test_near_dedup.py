@@ -116,9 +116,22 @@ def test_a_large_group_of_near_copies_takes_few_alignments(spark, monkeypatch):
     assert sum(checked) < 10 * len(texts)
 
 
-def test_pages_of_one_template_and_rival_groups_are_sifted_out_of_crowds(spark, monkeypatch):
-    tiles, sent = linking._tiles, []
-    monkeypatch.setattr(linking, "_tiles", lambda rows: sent.append(rows.count()) or tiles(rows))
+@pytest.fixture
+def sent(monkeypatch):
+    """How many bucket members were left for the pass that compares every two blocks."""
+    tiles, counts = linking._tiles, []
+    monkeypatch.setattr(linking, "_tiles", lambda rows: counts.append(rows.count()) or tiles(rows))
+    return counts
+
+
+def test_copies_that_are_near_only_their_original_are_linked_through_it(spark, sent):
+    texts = [f"{prose(0, 200)} {prose(seed, 35)}" for seed in range(1, 1000)] + [prose(0, 200)]
+    found = duplicate_classes(docs_of(spark, texts), block_size=16)
+    assert_same_rows(found, [(i, 0, 1000) for i in range(1000)])
+    assert sum(sent) < 1000
+
+
+def test_pages_of_one_template_and_rival_groups_are_sifted_out_of_crowds(spark, sent):
     template, endings = prose(0, 200), [prose(1, 40), prose(2, 40)]
     rivals = [f"{template} {endings[i % 2]} copy {i}" for i in range(400)]
     pages = [f"{template} {prose(seed, 40)}" for seed in range(400, 1000)]

@@ -1,8 +1,9 @@
 """From buckets of candidate texts to classes of similar ones, without listing all their pairs.
 
-Two passes find every link that matters. The first checks only a spanning forest of each block of a
-bucket, which joins a million near copies with a few million checks. The second looks at what is
-still apart. Tasks see parity bitmaps only; a text travels just for the pairs that pass them.
+The first pass checks only a spanning forest of each block of a bucket, which joins a million near
+copies with a few million checks. Buckets that are still crowded then lose their loners, and the
+rest of their texts try the most central one. The last pass compares whatever is still apart, so no
+link is lost. Tasks see parity bitmaps only; a text travels just for the pairs that get checked.
 """
 
 from collections.abc import Iterator
@@ -55,17 +56,20 @@ def link_similar(
     checked = _check(forest, texts, similarity)
     roots = connected_components(checked.where("similar").select("a", "b"))
 
-    grouped = candidates.join(broadcast_if_small(roots), "node", "left").select(
-        "node", F.coalesce("root", "node").alias("group"), "size", "parity", F.inline("buckets")
-    )
-    unsettled = _laid_out(grouped, block_size)
+    def joined_by(pairs: DataFrame) -> DataFrame:
+        new = pairs.join(checked, ["a", "b"], "left_anti")
+        links = _check(new, texts, similarity).where("similar").select("a", "b")
+        return roots if links.isEmpty() else connected_components(roots.union(links))
+
+    members = candidates.select("node", "size", "parity", F.inline("buckets"))
+    unsettled = _laid_out(members, roots, block_size)
     for _ in range(_MAX_SIFTINGS):
         if unsettled.where("crowded").isEmpty():
             break
-        unsettled = _laid_out(_without_loners(unsettled, texts, similarity), block_size)
-    rest = _pairs_in(_tiles(unsettled), threshold, spanning_only=False)
-    late = _check(rest.join(checked, ["a", "b"], "left_anti"), texts, similarity).where("similar")
-    return roots if late.isEmpty() else connected_components(roots.union(late.select("a", "b")))
+        hopeful = _without_loners(unsettled, texts, similarity)
+        roots = joined_by(_pairs_with_hubs(hopeful.where("crowded")))
+        unsettled = _laid_out(hopeful, roots, block_size)
+    return joined_by(_pairs_in(_tiles(unsettled), threshold, spanning_only=False))
 
 
 def _blocks(candidates: DataFrame, block_size: int) -> DataFrame:
@@ -80,13 +84,16 @@ def _blocks(candidates: DataFrame, block_size: int) -> DataFrame:
     return members.withColumns({"group": F.col("node"), "block": block, "other": block})
 
 
-def _laid_out(members: DataFrame, block_size: int) -> DataFrame:
+def _laid_out(members: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
     """The members of buckets with several groups, and how many blocks each bucket needs.
 
     Its ``largest`` group fills ``n_settled`` of them, and the others together fill ``n_open``.
     """
+    grouped = members.join(broadcast_if_small(roots), "node", "left").select(
+        "bucket", "node", F.coalesce("root", "node").alias("group"), "size", "parity"
+    )
     layouts = materialize(
-        members.groupBy("bucket", "group")
+        grouped.groupBy("bucket", "group")
         .agg(F.count("*").alias("count"), F.min("size").alias("size"))
         .groupBy("bucket")
         .agg(
@@ -98,8 +105,7 @@ def _laid_out(members: DataFrame, block_size: int) -> DataFrame:
         .where("n_open > 0")
         .withColumn("crowded", F.col("n_open") > _MAX_OPEN_BLOCKS)
     )
-    plain = members.select("bucket", "node", "group", "size", "parity")
-    return attach(plain, layouts, "bucket", spread_by="node").where(F.col("n_open").isNotNull())
+    return attach(grouped, layouts, "bucket", spread_by="node").where(F.col("n_open").isNotNull())
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,6 +134,23 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     return materialize(judged.where(~F.col("crowded") | (F.col("most_overlap") >= needed)))
 
 
+def _pairs_with_hubs(crowd: DataFrame) -> DataFrame:
+    """Pair each text with the bucket-mate that has the least of its own, and is the shortest.
+
+    Edited copies may all be near their original, and yet too far from each other for a link.
+    """
+    own_share = 1 - F.col("most_overlap") / F.col("size")
+    rank = F.struct(own_share, "size", "node", "group")
+    hubs = materialize(crowd.groupBy("bucket").agg(F.min(rank).alias("hub")))
+    return (
+        attach(crowd, hubs, "bucket", spread_by="node")
+        .groupBy("node", "group")
+        .agg(F.min("hub").alias("hub"))
+        .where(F.col("group") != F.col("hub.group"))
+        .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
+    )
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Bring together every two blocks of a bucket, unless both are settled and so negative."""
     settled, deal = F.col("group") == F.col("largest"), F.xxhash64("node")
