@@ -140,3 +140,10 @@ def test_bounded_summaries_keep_their_error_bound(spark, like_a_cluster):
     estimates = dict(rows_of(word_counts.approx_word_counts(corpus, counters=100)))
     assert 100 <= len(estimates) <= 300 < len(truth)
     assert all(0 <= n - estimates.get(word, 0) <= draws.size / 100 for word, n in truth.items())
+
+
+def test_rows_are_padded_to_the_longest_of_them(spark):
+    vocabulary = made_up.encoder().vocabulary
+    encoded = encoding.encode(frame(spark, "text string", zip(["", "good bad"])), vocabulary)
+    padded = encoding.pad_longest(encoded, vocabulary).select("input_ids", "attention_mask")
+    assert rows_of(padded) == [([2, 3, 0, 0], [1, 1, 0, 0]), ([2, 12, 13, 3], [1, 1, 1, 1])]

@@ -37,9 +37,8 @@ def csv_blocks(file: pa.NativeFile, block_bytes: int) -> Iterator[tuple[int, byt
         return
     offset = len(codecs.BOM_UTF8) * (file.read_at(3, 0) == codecs.BOM_UTF8)
     borders, n_records, first_record, rest = [(0, 0)], 0, b",", b""
-    while offset + len(rest) < size:
-        rest += file.read_at(max(block_bytes, len(rest) // 2), offset + len(rest))
-        used = 0
+    while more := file.read_at(max(block_bytes, len(rest) // 2), offset + len(rest)):
+        rest, used = rest + more, 0
         while record := _RECORD.match(rest, used):
             if n_records == 0 and len(record[1]) <= _MAX_HEADER_BYTES:
                 first_record = record[1]
@@ -65,7 +64,7 @@ def csv_blocks(file: pa.NativeFile, block_bytes: int) -> Iterator[tuple[int, byt
 def line_blocks(file: pa.NativeFile, block_bytes: int) -> Iterator[tuple[int, bytes]]:
     """Cut text in which every line feed ends a record."""
     lines_before, rest = 0, b""
-    while more := file.read(block_bytes):
+    while more := file.read(min(block_bytes, file.size())):
         lines, line_feed, rest = (rest + more).rpartition(b"\n")
         yield lines_before, lines + line_feed
         lines_before += more.count(b"\n")
