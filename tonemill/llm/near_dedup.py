@@ -34,18 +34,22 @@ def drop_near_duplicates(
     and of rows that repeat both id and text, any one stays.
     """
 
-    def verdicts() -> DataFrame:
-        first = F.struct("first.doc_id", "first.digest")
+    def surplus() -> DataFrame:
+        """The documents that go, and those that stay but came more than once."""
         here = F.struct("doc_id", "digest")
+        stays = here == F.struct("first.doc_id", "first.digest")
         shared = _classify(docs, method, block_size).where("n_rows > 1")
-        return shared.select(here.alias("document"), (here == first).alias("stays")).distinct()
+        counted = shared.groupBy(here.alias("document"), stays.alias("stays")).count()
+        return counted.where("NOT stays OR count > 1")
 
-    decided = keep_only_result(docs.sparkSession, verdicts)
+    listed = keep_only_result(docs.sparkSession, surplus)
     document = record(doc_id=F.col("doc_id"), digest=digest("text"))
     rows = docs.select(F.struct("*").alias("row"), document.alias("document"))
-    alone = rows.join(broadcast_if_small(decided), "document", "left_anti")
-    firsts = rows.join(broadcast_if_small(decided.where("stays")), "document", "left_semi")
-    return alone.union(firsts.dropDuplicates(["document"])).select("row.*")
+    kept = rows.join(broadcast_if_small(listed), "document", "left_anti")
+    if not (repeated := listed.where("stays")).isEmpty():
+        repeats = rows.join(broadcast_if_small(repeated), "document", "left_semi")
+        kept = kept.union(repeats.dropDuplicates(["document"]))
+    return kept.select("row.*")
 
 
 def _classify(docs: DataFrame, method: OrderMinHash, block_size: int) -> DataFrame:
