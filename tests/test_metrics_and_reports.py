@@ -132,6 +132,23 @@ def test_the_estimate_holds_when_many_summaries_are_merged(spark):
     assert_same_rows(sketches.approx_score_auc(scored), exact, tolerance=0.0035)
 
 
+def test_estimates_of_groups_in_one_batch_do_not_mix(spark):
+    infinite = float("inf")
+    jobs = {
+        "tied": ([0, 1], [1.0, 1.0]),
+        "tied_too": ([0, 1], [1.0, 1.0]),
+        "one_label": ([1], [1.0]),
+        "right": ([0, 1], [-infinite, infinite]),
+        "wrong": ([0, 1], [float("nan"), 1.0]),
+    }
+    rows = [(job, *row) for job, columns in jobs.items() for row in zip(*columns)]
+    scored = frame(spark, "job string, label bigint, margin double", rows).coalesce(1)
+    expected = zip(jobs, [0.5, 0.5, None, 1.0, 0.0])
+    assert_same_rows(sketches.approx_score_auc(scored, ["job"]).select("job", "auc"), [*expected])
+    alone = sketches.approx_score_auc(scored.where("job = 'one_label'"))
+    assert_same_rows(alone, [(1, 0, None)])
+
+
 def test_groups_with_one_label(spark):
     scored = scored_frame(spark, {"zeros": ([0, 0], [-1, -1]), "ones": ([1], [2])})
     chosen = {"precision": metrics.precision(), "roc_auc": metrics.roc_auc()}

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,9 @@ def approx_score_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     @F.arrow_udf("double")
     def area(positives: pa.Array, negatives: pa.Array) -> pa.Array:
-        return pa.array(map(_share_outranking, positives, negatives), pa.float64())
+        both = pc.and_(positives.is_valid(), negatives.is_valid())
+        areas = _share_outranking(positives.filter(both), negatives.filter(both))
+        return pc.replace_with_mask(pa.nulls(len(both), pa.float64()), both, pa.array(areas))
 
     auc = area("positives", "negatives").alias("auc")
     return _summaries(scored, by).select(*by, "n_positive", "n_negative", auc)
@@ -36,8 +39,7 @@ def approx_roc_curve(scored: DataFrame, by: Sequence[str] = (), step_percent: in
 
     @F.arrow_udf("array<double>")
     def rates(positives: pa.Array, negatives: pa.Array) -> pa.Array:
-        groups = zip(to_matrix(positives), to_matrix(negatives))
-        return from_matrix(np.array([_true_positive_rates(*group, grid) for group in groups]))
+        return from_matrix(_true_positive_rates(positives, negatives, grid))
 
     curves = (
         _summaries(scored, by)
@@ -51,7 +53,8 @@ def _summaries(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     midpoints = ", ".join(f"{(i + 0.5) / _STAND_INS}D" for i in range(_STAND_INS))
 
     def stand_ins(label: int) -> Column:
-        margin = F.when(F.col("label") == label, F.col("margin"))
+        # Spark ranks NaN highest, but NumPy would sort it out of its group.
+        margin = F.when(F.col("label") == label, F.nanvl("margin", F.lit(np.inf)))
         return F.percentile_approx(margin, F.expr(f"array({midpoints})"), _SKETCH_ACCURACY)
 
     return scored.groupBy(*by).agg(
@@ -62,18 +65,48 @@ def _summaries(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _share_outranking(positives: pa.ListScalar, negatives: pa.ListScalar) -> float | None:
-    if not (positives.is_valid and negatives.is_valid):
-        return None
-    above, below = positives.values.to_numpy(), negatives.values.to_numpy()
-    beaten = below.searchsorted(above, "left") + below.searchsorted(above, "right")
-    return beaten.sum() / (2 * _STAND_INS**2)
+class _Runs:
+    """The stand-ins of a whole batch of groups, with each run of equal ones held once.
+
+    A group has no more runs than rows, so small groups cost little to search.
+    """
+
+    def __init__(self, stand_ins: pa.ListArray) -> None:
+        values = stand_ins.flatten().to_numpy()
+        is_first = np.ones(len(values), bool)
+        is_first[1:] = values[1:] != values[:-1]
+        is_first[::_STAND_INS] = True
+        firsts = np.flatnonzero(is_first)
+        self.groups, self.values = firsts // _STAND_INS, values[firsts]
+        self.bounds = np.append(firsts, len(values))
+
+    def count_below(self, groups: np.ndarray, limits: np.ndarray, inclusive: bool) -> np.ndarray:
+        """For each group and limit, how many of that group's stand-ins lie below the limit."""
+        own, wanted = _sort_keys(self.groups, self.values), _sort_keys(groups, limits)
+        places = own.searchsorted(wanted, "right" if inclusive else "left")
+        return self.bounds[places] - groups * _STAND_INS
+
+
+def _sort_keys(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Complex numbers, which NumPy orders by their real part first, so here by group."""
+    keys = np.empty(values.shape, complex)
+    keys.real, keys.imag = groups, values
+    return keys
+
+
+def _share_outranking(positives: pa.ListArray, negatives: pa.ListArray) -> np.ndarray:
+    """Per group, the share of pairs in which the positive is greater, with ties counting half."""
+    above, below = _Runs(positives), _Runs(negatives)
+    beaten = sum(below.count_below(above.groups, above.values, ties) for ties in (False, True))
+    totals = np.bincount(above.groups, beaten * np.diff(above.bounds), len(positives))
+    return totals / (2 * _STAND_INS**2)
 
 
 def _true_positive_rates(
-    positives: np.ndarray, negatives: np.ndarray, percents: np.ndarray
+    positives: pa.ListArray, negatives: pa.ListArray, percents: np.ndarray
 ) -> np.ndarray:
-    """The share of positives above the highest negative that each rate must still reject."""
+    """Per group, the share of positives above the highest negative that each rate must reject."""
     rejected = _STAND_INS - percents * _STAND_INS // 100
-    missed = positives.searchsorted(negatives[rejected - 1], "right")
+    groups, limits = np.arange(len(negatives))[:, None], to_matrix(negatives)[:, rejected - 1]
+    missed = _Runs(positives).count_below(groups, limits, inclusive=True)
     return 1 - np.where(rejected > 0, missed, 0) / _STAND_INS
