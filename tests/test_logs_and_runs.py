@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import at, frame
@@ -152,3 +153,23 @@ def test_ancestry_follows_long_chains_through_cycles_and_shortcuts(spark, like_a
     expected = [(1, i, i) for i in range(14)] + [(2, 20, 0)]
     expected += [(2, i, 1 + (i if i < 9 else i - 9)) for i in range(14)]
     assert_same_rows(lineage.model_ancestry(versions, jobs).drop("kind"), expected)
+
+
+def test_ancestry_without_broadcasts_finds_the_same_jobs(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(lineage, "_MAX_BROADCAST_BYTES", 0)
+    writers = [job(2, ["raw"], ["model"]), job(3, ["model"], ["model"]), job(4, [], ["raw"])]
+    jobs = frame(spark, "job_runs", [job(1, reads=["model", "gone"]), *writers])
+    found = lineage.ancestors(jobs, frame(spark, "job_id bigint", [(1,)]))
+    assert_same_rows(found.select("job_id", "distance"), [(1, 0), (2, 1), (3, 1), (4, 2)])
+
+
+def test_an_artifact_that_all_origins_need_is_shared_among_tasks(
+    spark, like_a_cluster, monkeypatch
+):
+    monkeypatch.setattr(lineage, "_MAX_BROADCAST_BYTES", 0)
+    writes = frame(spark, "uri string, job_id bigint", [("model", 1), ("other", 2)])
+    needed = spark.range(60_000).selectExpr("id AS origin", "'model' AS uri")
+    reached = lineage._step_along(writes, "uri")(needed)
+    sizes = [row["count"] for row in reached.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000
+    assert max(sizes) < sum(sizes) / 2

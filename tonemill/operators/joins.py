@@ -19,8 +19,10 @@ def attach(
     return lookup(rows, stored, key, spread_by)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join ``table``, which has one row per ``key`` and may be too large to broadcast.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Left- or inner-join ``table``, which has few rows per ``key`` but too many to broadcast.
 
     Rows with a frequent or null key are salted by their ``spread_by`` column, and only the table
     rows of the frequent keys are repeated. Adaptive execution would not split these joins itself:
@@ -34,7 +36,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataF
     row_salts = F.when(F.col(key).isNull(), parallelism(rows.sparkSession)).otherwise(salts)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), row_salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def _salts_by_key_hash(rows: DataFrame, key: str) -> dict[int, int]:

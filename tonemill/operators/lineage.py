@@ -1,5 +1,6 @@
 """Which job made which artifact, and which jobs a model descends from."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ INPUT = "Input"
 OUTPUT = "Output"
 
 _HOPS_PER_JOB = 3
+_MAX_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_ROW = 48
 
 
 def lineage_table(runs: DataFrame) -> DataFrame:
@@ -51,18 +54,18 @@ def ancestors(runs: DataFrame, origins: DataFrame) -> DataFrame:
     This is a breadth-first search of unlimited depth. It steps from jobs to the artifacts they
     read and on to their writers, dropping repeats each time, so the readers and writers of a
     popular artifact are never paired up. What is found is stored every few steps, which cuts the
-    lineage and ends cycles. Both sides of each join come straight from a shuffle, so adaptive
-    execution splits the rows of a job or artifact that very many origins reach.
+    lineage and ends cycles. The rows of a job or artifact that very many origins reach are shared
+    among tasks.
     """
     spark = runs.sparkSession
     folder = scratch_folder(spark, "ancestors")
     starts = runs.join(origins.select("job_id").distinct(), "job_id", "left_semi").select(
         F.col("job_id").alias("origin"), "job_id", "kind", F.lit(0).alias("distance")
     )
-    reads, writes, _ = concurrently(
+    to_inputs, to_writers, _ = concurrently(
         spark,
-        lambda: materialize(_uses(runs, INPUT).drop("kind")),
-        lambda: materialize(_uses(runs, OUTPUT)),
+        lambda: _step_along(_uses(runs, INPUT).drop("kind"), "job_id"),
+        lambda: _step_along(_uses(runs, OUTPUT), "uri"),
         lambda: starts.write.parquet(folder),
     )
 
@@ -75,8 +78,8 @@ def ancestors(runs: DataFrame, origins: DataFrame) -> DataFrame:
         levels = []
         for _ in range(_HOPS_PER_JOB):
             distance += 1
-            needed = frontier.join(reads, "job_id").select("origin", "uri").distinct()
-            frontier = needed.join(writes, "uri").select("origin", "job_id", "kind").distinct()
+            needed = to_inputs(frontier).select("origin", "uri").distinct()
+            frontier = to_writers(needed).select("origin", "job_id", "kind").distinct()
             levels.append(frontier.withColumn("distance", F.lit(distance)))
         (
             reduce(DataFrame.union, levels)
@@ -95,6 +98,19 @@ def model_ancestry(versions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _step_along(edges: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Store the edges, and return a function that joins rows with an ``origin`` to them.
+
+    They are broadcast if their measured bytes allow it. Otherwise frequent keys are salted, and
+    are sought anew at each step, since all ancestors of a popular job are just as popular.
+    """
+    stored = materialize(edges)
+    row_bytes = F.octet_length(F.concat_ws("", *stored.columns)) + _BYTES_PER_ROW
+    if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= _MAX_BROADCAST_BYTES:
+        return lambda rows: rows.join(F.broadcast(stored), key)
+    return lambda rows: lookup(materialize(rows), stored, key, "origin", how="inner")
+
+
 def _uses(runs: DataFrame, direction: str) -> DataFrame:
     """One row ``job_id, kind, uri`` per distinct artifact that a job lists in that direction."""
     listed = F.filter("artifacts", lambda entry: entry["direction"] == direction)["uri"]
