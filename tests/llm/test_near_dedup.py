@@ -1,13 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import classes_by_all_pairs, docs_of, edited, odd_docs, prose
 from tests.made_up import frame
-from tonemill.llm import alignment, linking, parity, queries
+from tonemill.llm import alignment, components, linking, parity, queries
 from tonemill.llm.components import connected_components
 from tonemill.llm.near_dedup import drop_near_duplicates, duplicate_classes
 from tonemill.llm.order_minhash import OrderMinHash
@@ -84,6 +85,14 @@ def test_components_of_long_chains_and_a_huge_star(spark, like_a_cluster):
     assert_same_rows(connected_components(frame(spark, "a long, b long", links)), expected)
 
 
+def test_a_centre_that_is_the_larger_end_sends_one_link_per_lot(monkeypatch):
+    monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 5)
+    star = pa.table({"node": [5000] * 1000, "root": range(1000)})
+    combined = pa.Table.from_batches(components._combine(iter(star.to_batches(100))))
+    assert len(combined) == 1000
+    assert combined["node"].to_pylist().count(5000) == 2
+
+
 def test_crowded_buckets_lose_no_link(spark, settings, monkeypatch):
     base, template, chain = prose(0, 150), prose(1, 150), [prose(2, 300)]
     for step in range(8):

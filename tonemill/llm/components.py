@@ -1,6 +1,7 @@
 """Connected components of a graph whose links stay spread over the cluster."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,18 +11,22 @@ from pyspark.sql import functions as F
 from tonemill.llm.tables import attach
 from tonemill.sources.scratch import materialize
 
+# With Spark's usual 10,000 rows to a batch, these are two million links.
+_BATCHES_AT_ONCE = 200
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` in two columns of linked numbers, the least of its component as ``root``.
 
     The rounds follow Kiveris et al. (2014), so their number is about logarithmic. Each task turns
-    the links of its nodes into stars, and then every link jumps to its target's own root. Links
-    travel by their larger end, so the centre of a huge component is never a shuffle key.
+    its links into stars, on both sides of the shuffle, and then every link jumps to its target's
+    own root. Links travel by their leaf, so the centre of a huge star never gathers them in a task.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        stars = materialize(edges.repartition("node").mapInArrow(_to_stars, edges.schema))
+        by_node = edges.mapInArrow(_combine, edges.schema).repartition("node")
+        stars = materialize(by_node.mapInArrow(_to_stars, edges.schema))
         unsettled = materialize(_unsettled(stars))
         if unsettled.isEmpty():
             return stars
@@ -43,8 +48,14 @@ def _unsettled(stars: DataFrame) -> DataFrame:
     )
 
 
-def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node of a partition straight to the least node that it reaches within it."""
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shrink links before they travel: a node leaves each bounded lot with one link at most."""
+    for lot in batched(batches, _BATCHES_AT_ONCE):
+        yield from _to_stars(lot)
+
+
+def _to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node straight to the least node that it reaches within these batches."""
     edges = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not edges:
         return
