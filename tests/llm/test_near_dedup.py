@@ -140,6 +140,17 @@ def test_copies_that_are_near_only_their_original_are_linked_through_it(spark, s
     assert sum(sent) < 1000
 
 
+def test_the_pairs_of_a_hub_get_its_text_in_several_tasks(spark, like_a_cluster):
+    texts = spark.range(30_001).selectExpr("id AS node", "if(id % 3 = 0, 'a b', 'c d') AS text")
+    pairs = spark.range(1, 30_001).selectExpr("0L AS a", "id AS b")
+    ends = linking._with_texts(pairs.withColumn("node", F.col("a")), texts)
+    sizes = [row["count"] for row in ends.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < sum(sizes) / 2
+    checked = linking._check(pairs, texts, OrderMinHash())
+    assert sorted(rows_of(checked)) == [(0, b, b % 3 == 0) for b in range(1, 30_001)]
+
+
 def test_pages_of_one_template_and_rival_groups_are_sifted_out_of_crowds(spark, sent):
     template, endings = prose(0, 200), [prose(1, 40), prose(2, 40)]
     rivals = [f"{template} {endings[i % 2]} copy {i}" for i in range(400)]

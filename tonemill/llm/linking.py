@@ -17,6 +17,7 @@ from tonemill.llm import parity
 from tonemill.llm.components import connected_components
 from tonemill.llm.expressions import record
 from tonemill.llm.tables import attach, broadcast_if_small
+from tonemill.operators.joins import lookup
 from tonemill.session import parallelism
 from tonemill.sources.scratch import materialize
 
@@ -27,6 +28,8 @@ _DEALS = 3
 _MAX_OPEN_BLOCKS = 4
 # Once some loners are gone, what others shared only with them stops counting.
 _MAX_SIFTINGS = 3
+# Beyond this many pairs, the copies of one text are made by several tasks.
+_MAX_UNSALTED_PAIRS = 4_000
 _PAIRS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
@@ -199,10 +202,22 @@ def _check(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     ends = F.array(*(record(node=F.col(end), a=F.col("a"), b=F.col("b")) for end in "ab"))
     wanted = materialize(pairs.select(F.inline(ends)))
     both = (
-        texts.join(broadcast_if_small(wanted), "node")
+        _with_texts(wanted, texts)
         .repartition(parallelism(texts.sparkSession), "a", "b")
         .groupBy("a", "b")
         .agg(F.collect_list("text").alias("texts"))
     )
     similar = similarity.similar(F.col("texts")[0], F.col("texts")[1])
     return materialize(both.select("a", "b", similar.alias("similar")))
+
+
+def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the text to each end of a pair. A hub may be an end of a third of all pairs."""
+    busiest = wanted.groupBy("node").count().agg(F.max("count")).first()[0] or 0
+    if busiest <= _MAX_UNSALTED_PAIRS:
+        return texts.join(broadcast_if_small(wanted), "node")
+    nodes = materialize(wanted.select("node").distinct())
+    # Without the hint the pairs might be broadcast, which would undo the salting.
+    needed = texts.join(broadcast_if_small(nodes), "node", "left_semi").hint("merge")
+    ends = wanted.withColumn("pair", F.xxhash64("a", "b"))
+    return lookup(ends, needed, "node", spread_by="pair", how="inner").drop("pair")
