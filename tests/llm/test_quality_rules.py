@@ -94,6 +94,12 @@ def test_odd_rows_and_an_empty_table(spark):
     assert assess(docs.limit(0)).isEmpty()
 
 
+def test_rows_that_were_spread_are_judged_after_the_shuffle(spark):
+    kept = keep_prose(spark.range(9).selectExpr("string(id) AS text").repartition(3, "text"))
+    after, _, before = plan_of(kept).partition("Exchange")
+    assert "Filter" in after and before and "Filter" not in before
+
+
 def test_the_query_agrees_with_plain_python_and_with_the_labels(spark, data_dir, tables):
     result = queries.assess_quality(spark, data_dir)
     assert "Python" not in plan_of(result)

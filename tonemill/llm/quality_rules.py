@@ -111,8 +111,10 @@ def assess(
 def keep_prose(
     docs: DataFrame, rules: Rules = Rules(), profiles: Mapping[str, Profile] = PROFILES
 ) -> DataFrame:
-    """The rows that pass the rules, with all their columns as they were."""
-    return docs.where(assessment(F.col("text"), rules, profiles).kept)
+    """The rows that pass the rules, repeated ones too, with all their columns as they were."""
+    # A plain filter would be pushed under a repartition, into the few tasks of the scan.
+    verdict = fields_of(record(kept=assessment(F.col("text"), rules, profiles).kept))
+    return docs.select(F.struct("*").alias("row"), verdict).where("kept").select("row.*")
 
 
 def assessment(
