@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,9 +153,7 @@ def load_model(spark: SparkSession, folder: str) -> Model:
 
 def load_model_in_task(folder: str) -> Model:
     """Like ``load_model``, where there is no session. A path without a scheme is a local one."""
-    system, path = fs.LocalFileSystem(), folder.removeprefix("file:")
-    if not path.startswith("/"):
-        system, path = fs.FileSystem.from_uri(folder.replace("s3a:", "s3:", 1))
+    system, path = files.resolve_in_task(folder)
 
     def read(name: str) -> bytes:
         with system.open_input_file(f"{path}/{name}") as file:

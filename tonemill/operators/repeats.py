@@ -13,6 +13,11 @@ def drop_repeats(rows: DataFrame, *key: str) -> DataFrame:
     On a table, Spark drops repeats on both sides of the shuffle. On a stream it would send every
     copy to the one task that holds the key's state, so copies are thinned out beforehand.
     """
+    return (thin_repeats(rows, *key) if rows.isStreaming else rows).dropDuplicates(list(key))
+
+
+def thin_repeats(rows: DataFrame, *key: str) -> DataFrame:
+    """Keep one row per key within each Arrow batch, without a shuffle."""
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -20,6 +25,4 @@ def drop_repeats(rows: DataFrame, *key: str) -> DataFrame:
             firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    if rows.isStreaming:
-        rows = rows.mapInArrow(thin_out, rows.schema)
-    return rows.dropDuplicates(list(key))
+    return rows.mapInArrow(thin_out, rows.schema)

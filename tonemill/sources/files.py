@@ -6,6 +6,7 @@ import re
 import uuid
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # A file's status as Hadoop prints it. Folders have no length.
@@ -20,6 +21,13 @@ def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def resolve_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """Like ``resolve``, where there is no session. A path without a scheme is a local one."""
+    if (local := path.removeprefix("file:")).startswith("/"):
+        return fs.LocalFileSystem(), local
+    return fs.FileSystem.from_uri(path.replace("s3a:", "s3:", 1))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, which means the same place on every machine."""
     system, location = resolve(spark, path)
