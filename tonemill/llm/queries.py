@@ -1,4 +1,4 @@
-"""Ready-made queries: each corpus operator over the whole ``documents`` table of a data folder."""
+"""Ready-made queries: each corpus operator over a whole table of a data folder."""
 
 from collections.abc import Collection
 
@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.llm import (
+    importance,
     licenses,
     line_dedup,
     mixing,
     near_dedup,
+    neighbours,
     personal_data,
     pieces,
     quality_ranker,
@@ -20,7 +22,9 @@ from tonemill.llm import (
 )
 from tonemill.llm.expressions import or_empty
 from tonemill.llm.personal_patterns import CERTAIN_KINDS
-from tonemill.sources.tables import read_table, spread
+from tonemill.llm.tables import keep_only_result
+from tonemill.sources.scratch import materialize
+from tonemill.sources.tables import read_table, spread, table_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
 RECIPE = mixing.Recipe(scale=1.5, max_epochs=2)
@@ -92,6 +96,24 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(personal_data.find_personal_data(documents(spark, data_dir)), CERTAIN_KINDS)
 
 
+def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight by the benchmark's words, with a rank for the tenth that is drawn."""
+    benchmark = spark.read.schema("text string").parquet(table_path(data_dir, "benchmark"))
+    words = importance.HashedNgrams(longest=1)
+    return importance.rank_by_importance(documents(spark, data_dir), benchmark, words)
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest among all vectors, for each one whose id is divisible by 50."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+
+    def index_and_search() -> DataFrame:
+        index = materialize(neighbours.build_index(vectors))
+        return neighbours.nearest(index, vectors.where("vec_id % 50 = 0"), k=5)
+
+    return keep_only_result(spark, index_and_search)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 

@@ -1,11 +1,13 @@
 """Joining and storing the side tables that corpus operators compute."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.operators import joins
+from tonemill.session import concurrently
 from tonemill.sources.scratch import materialize, scratch_folder, temporary_scratch
 
 # Side tables have a few short columns, so this many rows are some tens of megabytes.
@@ -33,8 +35,15 @@ def with_shared_key(rows: DataFrame, key: str, count: str, spread_by: str) -> Da
 
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and remove the tables that it stored on the way."""
+    return keep_only_results(spark, lambda: [compute()])[0]
+
+
+def keep_only_results(
+    spark: SparkSession, compute: Callable[[], Sequence[DataFrame]]
+) -> list[DataFrame]:
+    """The same for several results."""
     folder = scratch_folder(spark, "result")
     with temporary_scratch(spark):
-        result = compute()
-        result.write.parquet(folder)
-    return spark.read.schema(result.schema).parquet(folder)
+        results = {f"{folder}/{number}": rows for number, rows in enumerate(compute())}
+        concurrently(spark, *(partial(rows.write.parquet, path) for path, rows in results.items()))
+    return [spark.read.schema(rows.schema).parquet(path) for path, rows in results.items()]
