@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Vectored reads bypass the counters of bytes read, which some tests look at.
+        "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
     }
     session = start_session("tonemill-tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")

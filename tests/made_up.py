@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tonemill.models.encoders import MeanEncoder
 from tonemill.models.model import Head, Model
+from tonemill.models.transformer import TransformerEncoder, module_shapes
 from tonemill.models.vocabulary import Vocabulary
 from tonemill.sources.tables import SCHEMAS, local_rows
 
@@ -53,6 +54,21 @@ def encoder(max_length=512):
     return MeanEncoder(vocabulary, {"embeddings": np.array(embeddings)}, max_length)
 
 
+def modules(max_length=512):
+    """Rows of ``transformer_weights`` for two layers over the made-up embeddings."""
+    draw = np.random.default_rng(0)
+    return [
+        {"name": name, "bias": draw.normal(0, 0.1, n_biases).tolist()}
+        | {"weights": draw.normal(name.endswith("norm"), 0.4, shape).tolist()}
+        for name, (*shape, n_biases) in module_shapes(3, 2, max_length).items()
+    ]
+
+
+def transformer(max_length=512):
+    by_name = {module["name"]: module for module in modules(max_length)}
+    return TransformerEncoder.over(encoder(max_length), by_name)
+
+
 def head(scale=1.0):
     """A classifier whose logits for the text ``good`` are ``-scale`` and ``scale``."""
     return Head("classifier", 0.75 * scale * np.array([[-1, 0, 0], [1, 0, 0]]), np.zeros(2))

@@ -215,6 +215,33 @@ def margins_of(head, vectors):
     return outputs[..., 1] - outputs[..., 0] if len(head["bias"]) == 2 else outputs[..., 0]
 
 
+def dense(module, rows):
+    return rows @ np.transpose(module["weights"]) + module["bias"]
+
+
+def first_state(embeddings, modules):
+    """The state at position 0 after both layers of a transformer, given a text's embeddings."""
+
+    def norm(module, rows):
+        spread = np.sqrt(rows.var(axis=1, keepdims=True) + 1e-12)
+        standard = (rows - rows.mean(axis=1, keepdims=True)) / spread
+        return standard * module["weights"][0] + module["bias"]
+
+    x = norm(modules["input_norm"], embeddings + modules["positions"]["weights"][: len(embeddings)])
+    for prefix in ("layer1.", "layer2."):
+        layer = {name.removeprefix(prefix): module for name, module in modules.items()}
+        inputs = (dense(layer[name], x) for name in ("query", "key", "value"))
+        halves = []
+        for query, key, value in zip(*(np.hsplit(m, range(16, x.shape[1], 16)) for m in inputs)):
+            shares = np.exp(query @ key.T / math.sqrt(key.shape[1]))
+            halves.append(shares @ value / shares.sum(axis=1, keepdims=True))
+        h = norm(layer["attention_norm"], x + dense(layer["merge"], np.hstack(halves)))
+        z = dense(layer["expand"], h)
+        gated = z * (1 + np.vectorize(math.erf)(z / math.sqrt(2))) / 2
+        x = norm(layer["output_norm"], h + dense(layer["reduce"], gated))
+    return x[0]
+
+
 class Tables:
     """The tables of a data folder as lists of dictionaries, with the frozen encoder."""
 

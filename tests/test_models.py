@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.made_up import frame
 from tonemill.models import linear
 from tonemill.models import shards as sharding
-from tonemill.models.encoders import HashedEncoder, TransformerEncoder, attention_layer
+from tonemill.models.encoders import HashedEncoder
 from tonemill.models.minibatch import (
     Checkpoints,
     Network,
@@ -41,28 +41,29 @@ def noisy():
 
 def encoders():
     mean = made_up.encoder(max_length=6)
-    return [mean, TransformerEncoder.over(mean), HashedEncoder.over(mean.vocabulary, width=3)]
+    transformer = made_up.transformer(6).with_hidden_layer(np.eye(3), np.ones(3))
+    return [mean, transformer, HashedEncoder.over(mean.vocabulary, width=3)]
 
 
 @pytest.mark.parametrize("encoder", encoders()[:2], ids=lambda encoder: encoder.kind)
 def test_gradients_match_finite_differences(encoder):
     layout = Network(made_up.head(), encoder)
-    values = layout.values + np.random.default_rng(1).normal(size=len(layout.values))
+    values = np.append(layout.values, encoder.parameters["embeddings"])
+    values += np.random.default_rng(1).normal(0, 0.2, len(values))
     batch = pa.record_batch({"tokens": encoder.encode(pa.array(TEXTS)), "label": [0, 1, 1, 0]})
 
+    def network_at(point):
+        network, embeddings = layout.with_values(point), point[len(layout.values) :].reshape(-1, 3)
+        return Network(network.head, network.encoder.with_parameters({"embeddings": embeddings}))
+
     def loss(point):
-        return layout.with_values(point).tally(batch)[0]
+        return network_at(point).tally(batch)[0]
 
     slopes = [(loss(values + d) - loss(values - d)) / 2e-6 for d in 1e-6 * np.eye(len(values))]
-    assert layout.with_values(values).gradient(batch) == pytest.approx(slopes, abs=1e-6)
-
-
-def test_an_untrained_transformer_block_is_the_attention_layer():
-    mean = made_up.encoder()
-    tokens = mean.encode(pa.array(TEXTS[:1]))
-    ids = np.array([tokens[0].as_py() + [0, 0]])
-    state = attention_layer(mean)(ids, (ids > 0).astype(int))[:, 0]
-    assert TransformerEncoder.over(mean).embed(tokens) == pytest.approx(state)
+    dense, tokens, of_tokens = network_at(values).gradient(batch)
+    of_embeddings = np.zeros_like(encoder.parameters["embeddings"])
+    of_embeddings[tokens] = of_tokens
+    assert np.append(dense, of_embeddings) == pytest.approx(slopes, abs=1e-6)
 
 
 @pytest.mark.parametrize("encoder", encoders(), ids=lambda encoder: encoder.kind)
@@ -113,8 +114,8 @@ def test_a_lost_cache_and_a_retried_task_change_no_sum(spark, noisy):
         assert shards.total(measure, (3,)).tolist() == before.tolist()
 
 
-def test_one_shard_is_the_sequential_algorithm(spark, noisy):
-    schedule = Schedule(epochs=2, batch_size=64, learning_rate=0.1, warmup_steps=5, seed=3)
+def test_one_worker_is_the_sequential_algorithm(spark, noisy):
+    schedule = Schedule(2, 64, learning_rate=0.1, warmup_steps=5, seed=3, workers=1, rounds=1)
     batches = []
     for epoch in range(2):
         order = np.random.default_rng([3, 0, epoch]).permutation(600)
@@ -174,6 +175,17 @@ def test_training_continues_after_the_last_finished_epoch(spark, noisy, tmp_path
     assert len(measured) == 7
 
 
+@pytest.mark.parametrize("n_rows", [40, 600])
+def test_every_round_has_all_its_workers_at_any_size(spark, noisy, n_rows):
+    def rows_of_task(blocks):
+        return np.eye(5)[TaskContext.get().partitionId()] * sum(map(len, blocks))
+
+    rows = vector_rows(spark, noisy[0][:n_rows], noisy[1][:n_rows])
+    with Shards.deal(rows, rows_per_shard=50) as shards, shards.in_rounds(5, 2) as rounds:
+        shares = np.array([rounds.total(number, rows_of_task, (5,)) for number in range(2)])
+    assert shares.sum() == n_rows and shares.min() > 0.6 * shares.mean()
+
+
 def test_an_empty_batch_still_takes_a_step(spark, noisy):
     vectors, labels = noisy[0][298:301], noisy[1][298:301]
     schedule = Schedule(epochs=1, learning_rate=0.1, warmup_steps=0, decay=False)

@@ -57,6 +57,13 @@ def flat_map(lists: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]) ->
     return _regroup(lists, expanded.values, expanded.offsets.to_numpy())
 
 
+def sum_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and for each the sum of its rows of a matrix."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    cells = places[:, None] * rows.shape[1] + np.arange(rows.shape[1])
+    return distinct, np.bincount(cells.ravel(), rows.ravel()).reshape(len(distinct), -1)
+
+
 def _regroup(lists: pa.ListArray, values: pa.Array, values_before: np.ndarray) -> pa.ListArray:
     """Give each list the new values that came from its old ones."""
     bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])

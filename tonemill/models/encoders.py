@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.arrays import positions, starts, to_lengths, to_matrix
+from tonemill.functions.arrays import starts, to_lengths, to_matrix
 from tonemill.models.vocabulary import MAX_LENGTH, Vocabulary
 from tonemill.sources.tables import collect_bounded
 
 Parameters = dict[str, np.ndarray]
-Backward = Callable[[np.ndarray], Parameters]
+# From the gradient of the vectors to that of the dense parameters and of each token's embedding.
+Backward = Callable[[np.ndarray], tuple[Parameters, np.ndarray]]
 
 MAX_EMBEDDINGS = 131_072
 MAX_WIDTH = 1024
@@ -48,8 +49,9 @@ class Encoder(ABC):
         return self.vocabulary.frame(self.vocabulary.pieces(texts), self.max_length)
 
     def with_parameters(self, parameters: Parameters) -> Self:
-        """The same encoder with new values for its arrays; other names are ignored."""
-        return replace(self, parameters={name: parameters[name] for name in self.parameters})
+        """The same encoder with new values for some of its arrays; other names are ignored."""
+        changed = {name: parameters.get(name, old) for name, old in self.parameters.items()}
+        return replace(self, parameters=changed)
 
     @abstractmethod
     def embed(self, tokens: pa.ListArray) -> np.ndarray:
@@ -59,9 +61,14 @@ class Encoder(ABC):
 class TrainableEncoder(Encoder):
     """An encoder whose parameters can be fine-tuned."""
 
+    @property
+    def dense_parameters(self) -> Parameters:
+        """The arrays that every text has an influence on: all but the embeddings."""
+        return {name: array for name, array in self.parameters.items() if name != "embeddings"}
+
     @abstractmethod
     def forward(self, tokens: pa.ListArray) -> tuple[np.ndarray, Backward]:
-        """The vectors, and a function from their gradient to the gradient of each parameter."""
+        """The vectors, and a function that carries their gradient back to the parameters."""
 
     def embed(self, tokens: pa.ListArray) -> np.ndarray:
         offsets = range(0, len(tokens), _TEXTS_AT_ONCE)
@@ -94,79 +101,12 @@ class MeanEncoder(TrainableEncoder):
             for start, length in zip(starts(lengths).tolist(), lengths.tolist())
         ]
 
-        def backward(gradient: np.ndarray) -> Parameters:
-            per_token = np.repeat(gradient / lengths[:, None], lengths, axis=0)
-            return {"embeddings": _add_rows(per_token, indexes, len(embeddings))}
+        def backward(gradient: np.ndarray) -> tuple[Parameters, np.ndarray]:
+            return {}, np.repeat(gradient / lengths[:, None], lengths, axis=0)
 
         return np.array(sums) / lengths[:, None], backward
 
 
-class TransformerEncoder(TrainableEncoder):
-    """One transformer block, read at the first position.
-
-    The block is attention followed by a feed-forward layer, each added to its input. Only the
-    first position's state is used, so only its query is computed and the cost is linear in the
-    length of the text.
-    """
-
-    kind = "transformer"
-
-    @classmethod
-    def over(cls, pretrained: MeanEncoder, seed: int = 42) -> Self:
-        """A block that starts as plain attention over pretrained embeddings.
-
-        Positions and the feed-forward output start at zero, so they add nothing until trained.
-        """
-        embeddings, width = pretrained.parameters["embeddings"], pretrained.width
-        scale = 1 / (np.sqrt(width) * embeddings.std())
-        parameters = {
-            "embeddings": embeddings,
-            "positions": np.zeros((pretrained.max_length, width)),
-            "query": np.eye(width),
-            "value": np.eye(width),
-            "expand": np.random.default_rng(seed).normal(0, scale, (width, 2 * width)),
-            "project": np.zeros((2 * width, width)),
-        }
-        return cls(pretrained.vocabulary, parameters, pretrained.max_length)
-
-    def forward(self, tokens: pa.ListArray) -> tuple[np.ndarray, Backward]:
-        p = self.parameters
-        indexes, lengths = to_lengths(tokens)
-        first, places = starts(lengths), positions(lengths)
-
-        def per_token(per_text: np.ndarray) -> np.ndarray:
-            return np.repeat(per_text, lengths, axis=0)
-
-        inputs = p["embeddings"][indexes] + p["positions"][places]
-        queries = per_token(inputs[first] @ p["query"]) / ATTENTION_TEMPERATURE
-        affinity = np.einsum("td,td->t", inputs, queries)
-        attention = np.exp(affinity - per_token(np.maximum.reduceat(affinity, first)))
-        attention = (attention / per_token(np.add.reduceat(attention, first)))[:, None]
-        context = np.add.reduceat(attention * inputs, first)
-        attended = inputs[first] + context @ p["value"]
-        hidden = np.tanh(attended @ p["expand"])
-
-        def backward(gradient: np.ndarray) -> Parameters:
-            d_hidden = gradient @ p["project"].T * (1 - hidden**2)
-            d_attended = gradient + d_hidden @ p["expand"].T
-            d_context = per_token(d_attended @ p["value"].T)
-            pull = np.einsum("td,td->t", d_context, inputs - per_token(context))
-            d_affinity = attention * pull[:, None]
-            d_query = np.add.reduceat(d_affinity * inputs, first) / ATTENTION_TEMPERATURE
-            d_inputs = attention * d_context + d_affinity * queries
-            d_inputs[first] += d_attended + d_query @ p["query"].T
-            return {
-                "embeddings": _add_rows(d_inputs, indexes, len(p["embeddings"])),
-                "positions": _add_rows(d_inputs, places, len(p["positions"])),
-                "query": inputs[first].T @ d_query,
-                "value": context.T @ d_attended,
-                "expand": attended.T @ d_hidden,
-                "project": hidden.T @ gradient,
-            }
-
-        return attended + hidden @ p["project"], backward
-
-
 class HashedEncoder(Encoder):
     """Token counts folded into a few buckets and scaled to length 1. It needs no pretraining."""
 
@@ -189,9 +129,6 @@ class HashedEncoder(Encoder):
         return np.sqrt(counts / lengths[:, None])
 
 
-ENCODERS = {encoder.kind: encoder for encoder in (MeanEncoder, TransformerEncoder, HashedEncoder)}
-
-
 def attention_layer(encoder: MeanEncoder) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A sequence encoder over padded ids and masks, in the form of an exported network.
 
@@ -209,10 +146,3 @@ def attention_layer(encoder: MeanEncoder) -> Callable[[np.ndarray, np.ndarray],
         return inputs
 
     return states
-
-
-def _add_rows(rows: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
-    """Add each row to its target row of a zero matrix."""
-    width = rows.shape[1]
-    cells = targets.astype(np.intp)[:, None] * width + np.arange(width)
-    return np.bincount(cells.ravel(), rows.ravel(), n_targets * width).reshape(n_targets, width)

@@ -1,13 +1,13 @@
-"""Mini-batch training with Adam, of the head alone or of the encoder with it.
+"""Mini-batch training of a classifier head with Adam.
 
 One Spark job per 32 examples would never finish on a large corpus. There are two ways around it:
 
-* ``train_in_shards`` keeps the small batches. An epoch is a series of rounds. In each, some
-  shards run through their own batches, and the results are averaged (Stich, 2019). With one shard
-  per round this is the sequential algorithm.
+* ``train_in_shards`` keeps the small batches. An epoch is a series of rounds. In each, all workers
+  run through their own batches side by side, and their results are averaged (Stich, 2019). With
+  one worker this is the sequential algorithm.
 * ``train_in_step`` makes the batches as large as the cluster, and takes one exact step per batch.
 
-Shards hold a ``label`` and either ``features`` (frozen encoder) or ``tokens`` (trained encoder).
+Shards hold a ``label`` and ``features``. ``parameter_table`` trains the encoder too.
 """
 
 import hashlib
@@ -15,17 +15,18 @@ import io
 import json
 import logging
 import math
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from tonemill.functions.arrays import to_matrix
+from tonemill.functions.arrays import sum_by_key, to_matrix
 from tonemill.models.encoders import Parameters, TrainableEncoder
 from tonemill.models.model import CLASSIFIER, Head
-from tonemill.models.shards import Measure, Shards
+from tonemill.models.shards import Rounds, Shards
 from tonemill.sources import files
 
 logger = logging.getLogger(__name__)
@@ -42,10 +43,11 @@ class Schedule:
     to 0 at the end. Its default suits a head that starts from zero. ``max_gradient_norm`` of 0
     turns clipping off.
 
-    ``rows_per_round`` is the averaging interval: how many rows are learnt from side by side, in
-    whole shards, before their results are averaged. Fewer rows mean more steps in sequence, and
-    more rows mean more tasks at once. By default n shards take 3 √n rounds, so that both
-    grow with the corpus. Warm-up and decay count the steps in sequence.
+    At any size of corpus, ``workers`` tasks train side by side, and are averaged ``rounds`` times
+    in an epoch. Set ``workers`` to the cores that a run should use. Warm-up and decay count the
+    batches of all of them. So that their average moves as far as one worker with all the batches
+    would, their rate is multiplied by their number (Goyal et al., 2017), though its peak is never
+    raised beyond ``stable_rate``.
     """
 
     epochs: int = 3
@@ -56,16 +58,18 @@ class Schedule:
     shuffle: bool = True
     max_gradient_norm: float = 1.0
     seed: int = 42
-    rows_per_round: int | None = None
+    workers: int = 4
+    rounds: int = 2
+    stable_rate: float = 0.4
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.batch_size) < 1 or self.learning_rate <= 0:
-            raise ValueError(f"epochs, batch size and learning rate must be positive: {self}")
+        if min(self.epochs, self.batch_size, self.workers, self.rounds, self.learning_rate) <= 0:
+            raise ValueError(f"counts and the learning rate must be positive: {self}")
 
-    def n_rounds(self, n_rows: int, n_shards: int) -> int:
-        """Into how many rounds an epoch is cut."""
-        wanted = n_rows / self.rows_per_round if self.rows_per_round else 3 * math.sqrt(n_shards)
-        return min(max(math.ceil(wanted), 1), n_shards)
+    @property
+    def boost(self) -> float:
+        """What each worker multiplies the learning rate by."""
+        return min(max(self.stable_rate / self.learning_rate, 1), self.workers)
 
     def rate(self, step: float, total_steps: int) -> float:
         """The learning rate at a step, counted from 0."""
@@ -76,6 +80,47 @@ class Schedule:
         return self.learning_rate
 
 
+@dataclass(frozen=True)
+class Turn:
+    """One ``round`` of a run over ``n_rows`` examples, at its ``place`` within an ``epoch``."""
+
+    schedule: Schedule
+    n_rows: int
+    epoch: int
+    place: int
+    round: int
+
+    def batches(
+        self, blocks: Iterable[pa.RecordBatch], rows_done: int = 0
+    ) -> Iterator[tuple[pa.RecordBatch, float, float]]:
+        """A worker's batches, each with the steps taken before it and its learning rate."""
+        schedule = self.schedule
+        for block in blocks:
+            seed = [schedule.seed, block["shard"][0].as_py(), self.epoch * schedule.shuffle]
+            shuffled = block.take(np.random.default_rng(seed).permutation(len(block)))
+            for start in range(0, len(block), schedule.batch_size):
+                steps, rate = self.pace(rows_done + start)
+                yield shuffled.slice(start, schedule.batch_size), steps, rate * schedule.boost
+            rows_done += len(block)
+
+    def pace(self, rows_done: float) -> tuple[float, float]:
+        """A worker's steps so far and the schedule's rate, after some of its rows of this turn."""
+        schedule = self.schedule
+        per_epoch = max(math.ceil(self.n_rows / schedule.batch_size), 1)
+        per_turn = math.ceil(per_epoch / (schedule.workers * schedule.rounds))
+        turns_done = self.epoch * schedule.rounds + self.place
+        steps = turns_done * per_turn + min(rows_done / schedule.batch_size, per_turn - 1)
+        of_all_workers = steps * per_epoch / (per_turn * schedule.rounds)
+        return steps, schedule.rate(of_all_workers, schedule.epochs * per_epoch)
+
+
+def turns_of(schedule: Schedule, n_rows: int, epoch: int) -> list[Turn]:
+    """The rounds of an epoch, in the order in which they are taken."""
+    draw = np.random.default_rng([schedule.seed, epoch * schedule.shuffle])
+    order = enumerate(draw.permutation(schedule.rounds).tolist())
+    return [Turn(schedule, n_rows, epoch, place, number) for place, number in order]
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """What is trained: a classifier head, and the encoder below it unless that is frozen."""
@@ -90,7 +135,7 @@ class Network:
 
     @property
     def values(self) -> np.ndarray:
-        """All trained numbers in one vector."""
+        """All trained numbers but the embeddings, in one vector."""
         return self._join(self._parameters)
 
     def with_values(self, values: np.ndarray) -> "Network":
@@ -102,16 +147,23 @@ class Network:
         head = replace(self.head, weights=parameters["weights"], bias=parameters["bias"])
         return Network(head, self.encoder and self.encoder.with_parameters(parameters))
 
-    def gradient(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The gradient of the batch's summed cross-entropy, laid out like ``values``."""
+    def gradient(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """The gradient of the batch's summed cross-entropy, laid out like ``values``.
+
+        With an encoder, the batch's distinct tokens and their embeddings' gradient follow it.
+        """
         if self.encoder:
             vectors, backward = self.encoder.forward(batch["tokens"])
         else:
             vectors, backward = to_matrix(batch["features"]), None
         errors = np.exp(self._log_probabilities(vectors))
         errors[np.arange(len(batch)), batch["label"].to_numpy()] -= 1
-        below = backward(errors @ self.head.weights) if backward else {}
-        return self._join({"weights": errors.T @ vectors, "bias": errors.sum(axis=0), **below})
+        of_head = {"weights": errors.T @ vectors, "bias": errors.sum(axis=0)}
+        if not backward:
+            return (self._join(of_head),)
+        below, per_token = backward(errors @ self.head.weights)
+        tokens = batch["tokens"].flatten().to_numpy()
+        return self._join(of_head | below), *sum_by_key(tokens, per_token)
 
     def tally(self, shard: pa.RecordBatch) -> np.ndarray:
         """A shard's summed loss and its counts of true and false negatives and positives."""
@@ -125,7 +177,7 @@ class Network:
 
     @property
     def _parameters(self) -> Parameters:
-        below = self.encoder.parameters if self.encoder else {}
+        below = self.encoder.dense_parameters if self.encoder else {}
         return {"weights": self.head.weights, "bias": self.head.bias, **below}
 
     def _join(self, arrays: Parameters) -> np.ndarray:
@@ -162,51 +214,84 @@ def train_in_shards(
     whatever ``measure`` reports, the ``line`` that logged all these, and the head's ``weights`` and
     ``bias``. With ``checkpoints``, a rerun continues after the last finished epoch.
     """
-    state, history = _fresh_state(start.values), []
+    state, history = fresh_state(start), []
     if checkpoints:
-        run = _run_name(shards, schedule, start)
+        run = run_name(shards, schedule, start)
         state, history = checkpoints.latest(run) or (state, history)
-    n_rounds = schedule.n_rounds(shards.n_rows, shards.n_shards)
-    rounds = shards.in_rounds(n_rounds) if len(history) < schedule.epochs else []
-    steps = max(math.ceil(shards.n_rows / shards.n_shards / schedule.batch_size), 1)
-    total_steps = schedule.epochs * len(rounds) * steps
-    for epoch in range(len(history), schedule.epochs):
-        draw = np.random.default_rng([schedule.seed, epoch if schedule.shuffle else 0])
-        for turn, number in enumerate(draw.permutation(len(rounds)), epoch * len(rounds)):
-            span = range(turn * steps, (turn + 1) * steps)
-            change = _round_in_shard(start, state, schedule, epoch, span, total_steps)
-            sums = rounds[number](change, (state.size + 1,))
-            state = state + sums[:-1].reshape(state.shape) / max(sums[-1], 1)
-        network = start.with_values(state[0])
-        rate = schedule.rate(span[-1], total_steps)
-        figures = {**measure(network), "learning_rate": rate, "epoch": epoch + 1}
-        logger.info("%s", figures)
-        history.append(figures | {"line": str(figures)} | network.head.to_record())
-        if checkpoints:
-            checkpoints.save(run, state, history)
+    with shards.in_rounds(schedule.workers, schedule.rounds) as rounds:
+        for epoch in range(len(history), schedule.epochs):
+            for turn in turns_of(schedule, shards.n_rows, epoch):
+                (state,) = train_round(rounds, start, state[None], [turn])
+            history.append(epoch_record(start.with_values(state[0]), turn, measure))
+            if checkpoints:
+                checkpoints.save(run, state, history)
     return start.with_values(state[0]), history
 
 
-def train_in_step(
+def train_round(
+    rounds: Rounds, layout: Network, states: np.ndarray, turns: Sequence[Turn]
+) -> np.ndarray:
+    """Take several runs through the same round, each by its own turn, in one pass over its rows."""
+
+    def work(blocks: Iterator[pa.RecordBatch]) -> np.ndarray:
+        local, n_rows = states.copy(), 0
+        for block in blocks:
+            for state, turn in zip(local, turns):
+                network = layout.with_values(state[0])
+                for batch, steps, rate in turn.batches([block], n_rows):
+                    (gradient,) = network.gradient(batch)
+                    adam_step(state, gradient / len(batch), steps, rate, turn.schedule)
+            n_rows += len(block)
+        return np.append(local - states, 1) * n_rows
+
+    sums = rounds.total(turns[0].round, work, (states.size + 1,))
+    return states + sums[:-1].reshape(states.shape) / max(sums[-1], 1)
+
+
+def epoch_record(network: Network, last: Turn, measure: Callable[[Network], dict]) -> dict:
+    """Measure and log an epoch, and return its entry for the history."""
+    figures = {**measure(network), "learning_rate": last.pace(math.inf)[1], "epoch": last.epoch + 1}
+    logger.info("%s", figures)
+    return figures | {"line": str(figures)} | network.head.to_record()
+
+
+@dataclass(frozen=True)
+class Step:
+    """An exact step: its batch's mean ``loss`` before it, if any, and the ``network`` after it."""
+
+    number: int
+    learning_rate: float
+    loss: float | None
+    network: Network
+
+
+def exact_steps(
     shards: Shards, start: Network, schedule: Schedule, n_batches: int
-) -> Iterator[Network]:
-    """Take one step per group of the shards, numbered from 0. Yields the network of each epoch.
+) -> Iterator[Step]:
+    """Take one step per group of the shards, numbered from 0, epoch after epoch.
 
     The result is that of sequential training, whatever the size of the cluster.
     """
-    state = _fresh_state(start.values)
-    total_steps = schedule.epochs * n_batches
+    state, total_steps = fresh_state(start), schedule.epochs * n_batches
     network = start.with_values(state[0])
 
-    def counted_gradient(shard: pa.RecordBatch) -> np.ndarray:
-        return np.append(network.gradient(shard), len(shard))
+    def gradient_loss_and_rows(shard: pa.RecordBatch) -> np.ndarray:
+        return np.append(*network.gradient(shard), [network.tally(shard)[0], len(shard)])
+
+    for number in range(total_steps):
+        sums = shards.total(gradient_loss_and_rows, (state.shape[1] + 2,), number % n_batches)
+        (loss, n_rows), rate = sums[-2:].tolist(), schedule.rate(number, total_steps)
+        adam_step(state, sums[:-2] / max(n_rows, 1), number, rate, schedule)
+        after = start.with_values(state[0].copy())
+        yield Step(number, rate, loss / n_rows if n_rows else None, after)
+
 
-    for step in range(total_steps):
-        sums = shards.total(counted_gradient, (state.shape[1] + 1,), group=step % n_batches)
-        gradient = sums[:-1] / max(sums[-1], 1)
-        _adam_step(state, gradient, step, schedule.rate(step, total_steps), schedule)
-        if (step + 1) % n_batches == 0:
-            yield start.with_values(state[0].copy())
+def train_in_step(
+    shards: Shards, start: Network, schedule: Schedule, n_batches: int
+) -> Iterator[Network]:
+    """The network at the end of each epoch of :func:`exact_steps`."""
+    steps = exact_steps(shards, start, schedule, n_batches)
+    return (step.network for step in steps if (step.number + 1) % n_batches == 0)
 
 
 @dataclass(frozen=True)
@@ -216,6 +301,10 @@ class Checkpoints:
     spark: SparkSession
     folder: str
 
+    def new_folder(self, run: str) -> str:
+        """A place for a state that is a table. Its path is then what gets saved."""
+        return f"{self.folder}/{run}-tables/{uuid.uuid4().hex}"
+
     def save(self, run: str, state: np.ndarray, history: list[dict]) -> None:
         """Keep the state that the last epoch of ``history`` ended with."""
         content = io.BytesIO()
@@ -233,38 +322,17 @@ class Checkpoints:
         return saved["state"], json.loads(saved["history"].item())
 
 
-def _round_in_shard(
-    layout: Network, state: np.ndarray, schedule: Schedule, epoch: int, span: range, total: int
-) -> Measure:
-    """A function from a shard to the change that its batches make times its rows, and those rows.
-
-    Shards differ a little in size, so each stretches its batches over the round's ``span`` of the
-    ``total`` steps.
-    """
-
-    def change(shard: pa.RecordBatch) -> np.ndarray:
-        seed = [schedule.seed, shard["shard"][0].as_py(), epoch if schedule.shuffle else 0]
-        shuffled = shard.take(np.random.default_rng(seed).permutation(len(shard)))
-        n_batches = math.ceil(len(shard) / schedule.batch_size)
-        local = state.copy()
-        network = layout.with_values(local[0])
-        for number in range(n_batches):
-            batch = shuffled.slice(number * schedule.batch_size, schedule.batch_size)
-            step = span.start + number * len(span) / n_batches
-            gradient = network.gradient(batch) / len(batch)
-            _adam_step(local, gradient, step, schedule.rate(step, total), schedule)
-        return np.append(local - state, 1) * len(shard)
-
-    return change
-
-
-def _fresh_state(values: np.ndarray) -> np.ndarray:
+def fresh_state(network: Network) -> np.ndarray:
     """Adam's state: the values, and the running mean and running square of their gradient."""
-    return np.stack([values, np.zeros_like(values), np.zeros_like(values)])
+    return np.pad(network.values[None], ((0, 2), (0, 0)))
 
 
-def _adam_step(
-    state: np.ndarray, gradient: np.ndarray, steps_taken: float, rate: float, schedule: Schedule
+def adam_step(
+    state: np.ndarray,
+    gradient: np.ndarray,
+    steps_taken: float | np.ndarray,
+    rate: float,
+    schedule: Schedule,
 ) -> None:
     """Update the state in place."""
     if schedule.max_gradient_norm:
@@ -276,9 +344,9 @@ def _adam_step(
     values -= rate / (1 - _MEAN_DECAY ** (steps_taken + 1)) * mean / spread
 
 
-def _run_name(shards: Shards, schedule: Schedule, start: Network) -> str:
-    """Runs differ in their examples, their schedule or the encoder that they start from."""
-    digest = hashlib.sha256(repr((shards.fingerprint(), schedule)).encode())
+def run_name(shards: Shards, settings: object, start: Network) -> str:
+    """Runs differ in their examples, their settings or the encoder that they start from."""
+    digest = hashlib.sha256(repr((shards.fingerprint(), settings)).encode())
     for array in start.encoder.parameters.values() if start.encoder else ():
         digest.update(array.tobytes())
     return digest.hexdigest()[:16]

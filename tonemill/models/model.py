@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import from_matrix
-from tonemill.models.encoders import ENCODERS, Encoder
+from tonemill.models.encoders import Encoder, HashedEncoder, MeanEncoder
+from tonemill.models.transformer import TransformerEncoder
 from tonemill.models.vocabulary import Vocabulary
 from tonemill.sources import files
 from tonemill.sources.tables import collect_bounded
@@ -20,6 +21,7 @@ from tonemill.sources.tables import collect_bounded
 CLASSIFIER = "classifier"
 SVM = "svm"
 
+_ENCODERS = {encoder.kind: encoder for encoder in (MeanEncoder, TransformerEncoder, HashedEncoder)}
 _MANIFEST = "model.json"
 _VOCABULARY = "vocabulary.json"
 _PARAMETERS = "encoder.npz"
@@ -122,17 +124,22 @@ def model_table(spark: SparkSession, model: Model) -> DataFrame:
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:
-    """Write a model as plain data, never as a pickle.
+    """Write a model as plain data, never as a pickle."""
+    save_encoder(spark, model.encoder, folder, head=model.head.to_record())
+
+
+def save_encoder(spark: SparkSession, encoder: Encoder, folder: str, **more: dict) -> None:
+    """Write an encoder, with ``more`` entries for its manifest.
 
     The manifest comes last and holds the checksums of the other files, so a folder that was
     copied or written only in part cannot pass for a model.
     """
-    encoder, arrays = model.encoder, io.BytesIO()
+    arrays = io.BytesIO()
     np.savez(arrays, **encoder.parameters)
     token_ids = dict(zip(encoder.vocabulary.tokens.to_pylist(), encoder.vocabulary.ids.tolist()))
     parts = {_VOCABULARY: json.dumps(token_ids).encode(), _PARAMETERS: arrays.getvalue()}
     manifest = {
-        "head": model.head.to_record(),
+        **more,
         "encoder": encoder.kind,
         "max_length": encoder.max_length,
         "sha256": {name: hashlib.sha256(content).hexdigest() for name, content in parts.items()},
@@ -151,6 +158,11 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     return _assembled(folder, lambda name: files.read_bytes(spark, f"{folder}/{name}"))
 
 
+def load_encoder(spark: SparkSession, folder: str) -> Encoder:
+    """Read an encoder that was saved alone or in a model, with the same checks."""
+    return _checked(folder, lambda name: files.read_bytes(spark, f"{folder}/{name}"))[0]
+
+
 def load_model_in_task(folder: str) -> Model:
     """Like ``load_model``, where there is no session. A path without a scheme is a local one."""
     system, path = files.resolve_in_task(folder)
@@ -163,6 +175,13 @@ def load_model_in_task(folder: str) -> Model:
 
 
 def _assembled(folder: str, read: Callable[[str], bytes]) -> Model:
+    encoder, manifest = _checked(folder, read)
+    if "head" not in manifest:
+        raise ValueError(f"{folder} is not a complete model: it has no head")
+    return Model(encoder, Head.from_record(manifest["head"]))
+
+
+def _checked(folder: str, read: Callable[[str], bytes]) -> tuple[Encoder, dict]:
     try:
         manifest = json.loads(read(_MANIFEST))
         parts = {name: read(name) for name in (_VOCABULARY, _PARAMETERS)}
@@ -175,5 +194,5 @@ def _assembled(folder: str, read: Callable[[str], bytes]) -> Model:
     token_ids = json.loads(parts[_VOCABULARY])
     tokens = pa.table({"token": list(token_ids), "token_id": list(token_ids.values())})
     parameters = dict(np.load(io.BytesIO(parts[_PARAMETERS])))
-    encoder = ENCODERS[manifest["encoder"]](Vocabulary(tokens), parameters, manifest["max_length"])
-    return Model(encoder, Head.from_record(manifest["head"]))
+    encoder = _ENCODERS[manifest["encoder"]](Vocabulary(tokens), parameters, manifest["max_length"])
+    return encoder, manifest

@@ -2,19 +2,17 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.sources import files
-from tonemill.sources.scratch import scratch_folder
-
 ROWS_PER_SHARD = 4096
 
 _SHARDS_PER_TASK = 64
@@ -23,6 +21,7 @@ _BYTES_GATHERED = 256 << 20
 _PARTIAL = "part int, total binary"
 
 Measure = Callable[[pa.RecordBatch], np.ndarray]
+Work = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -76,6 +75,11 @@ class Shards:
     def __exit__(self, *_error: object) -> None:
         self._blocks.unpersist()
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that holds the shards."""
+        return self._blocks.sparkSession
+
     def fingerprint(self) -> int:
         """A hash of all examples, which tells whether saved progress belongs to them."""
         return self._blocks.select(F.bit_xor(F.xxhash64("block"))).first()[0] or 0
@@ -85,7 +89,7 @@ class Shards:
 
         @F.arrow_udf("binary")
         def changed(blocks: pa.Array) -> pa.Array:
-            return pa.array([_to_block(change(_from_block(block))) for block in blocks])
+            return pa.array([_to_block(change(from_block(block))) for block in blocks])
 
         blocks = self._blocks.withColumn("block", changed("block"))
         return replace(self, _blocks=blocks.persist(StorageLevel.MEMORY_AND_DISK))
@@ -95,38 +99,77 @@ class Shards:
     ) -> np.ndarray:
         """The sum of ``measure`` over all shards, or over those of one group."""
         blocks = self._blocks if group is None else self._blocks.where(f"group = {group:d}")
-        return _total(blocks, self._n_tasks, measure, shape)
 
-    def in_rounds(self, n_rounds: int) -> list[Callable[[Measure, tuple[int, ...]], np.ndarray]]:
-        """Deal the shards to rounds, and return for each a ``total`` over its own shards.
+        def add_up(shards: Iterator[pa.RecordBatch]) -> np.ndarray:
+            return sum(map(measure, shards), np.zeros(shape))
+
+        return _total(blocks, self._n_tasks, add_up, shape)
+
+    @contextmanager
+    def in_rounds(self, workers: int, n_rounds: int) -> Iterator["Rounds"]:
+        """Cut the examples into equal shares, one per round and worker, cached during the block.
 
-        Each round is stored in a folder of its own, so that its pass touches no other's rows.
+        The shards are laid end to end, so a share is part of one shard or a run of very many.
         """
-        if n_rounds == 1:
-            return [self.total]
-        spark = self._blocks.sparkSession
-        folder, most_shards = scratch_folder(spark, "rounds"), math.ceil(self.n_shards / n_rounds)
-        dealt = self._blocks.select("block", (F.col("shard") % n_rounds).alias("round"))
-        dealt.write.parquet(folder, partitionBy="round")
+        n_shares, n_shards = workers * n_rounds, self.n_shards
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (from_block(block) for batch in batches for block in batch["block"]):
+                shard = rows["shard"][0].as_py()
+                places = np.random.default_rng(shard).permutation(len(rows))
+                shares = (shard * len(rows) + places) * n_shares // (n_shards * len(rows))
+                for share in np.unique(shares).tolist():
+                    numbers = np.array([[*divmod(share, workers), shard]], np.int32).T
+                    block = [_to_block(rows.filter(shares == share))]
+                    yield pa.record_batch([*numbers, block], ["round", "worker", "shard", "block"])
+
+        blocks = (
+            self._blocks.mapInArrow(cut, "round int, worker int, shard int, block binary")
+            .repartitionById(workers, "worker")
+            .sortWithinPartitions("round", "shard")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        try:
+            yield Rounds(workers, blocks)
+        finally:
+            blocks.unpersist()
+
+
+@dataclass(frozen=True)
+class Rounds:
+    """Blocks of examples by ``round``, with one partition for each of the ``workers``."""
+
+    workers: int
+    blocks: DataFrame
+
+    @cached_property
+    def sizes(self) -> dict[int, int]:
+        """How many examples each round has."""
+
+        @F.arrow_udf("bigint")
+        def n_rows(blocks: pa.Array) -> pa.Array:
+            return pa.array([len(from_block(block)) for block in blocks], pa.int64())
+
+        return dict(self.blocks.groupBy("round").agg(F.sum(n_rows("block"))).collect())
 
-        def total(name: str, measure: Measure, shape: tuple[int, ...]) -> np.ndarray:
-            blocks = spark.read.schema("block binary").parquet(f"{folder}/{name}")
-            return _total(blocks, most_shards, measure, shape)
+    def blocks_of(self, number: int) -> DataFrame:
+        """The rows ``worker, shard, block`` of one round."""
+        return self.blocks.where(F.col("round") == number).drop("round")
 
-        names = [name for name in files.list_names(spark, folder) if name.startswith("round=")]
-        return [partial(total, name) for name in names]
+    def total(self, number: int, work: Work, shape: tuple[int, ...]) -> np.ndarray:
+        """Let every worker go through its blocks of one round, and add up what they return."""
+        return _total(self.blocks_of(number), self.workers, work, shape)
 
 
-def _total(blocks: DataFrame, n_tasks: int, measure: Measure, shape: tuple[int, ...]) -> np.ndarray:
-    """Each task adds up its own shards, and the tasks' sums are then added in a tree.
+def _total(blocks: DataFrame, n_tasks: int, work: Work, shape: tuple[int, ...]) -> np.ndarray:
+    """Each task reduces its own blocks to one array, and the arrays are then added in a tree.
 
     So no step receives more than a few of them, and fewer still if they are large.
     """
     fan_in = int(np.clip(_BYTES_GATHERED // (8 * math.prod(shape)), 2, _FAN_IN))
 
     def add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = (_from_block(block) for batch in batches for block in batch["block"])
-        total = sum(map(measure, shards), np.zeros(shape))
+        total = work(from_block(block) for batch in batches for block in batch["block"])
         yield from _partial(TaskContext.get().partitionId(), total).to_batches()
 
     def add_partials(partials: pa.Table) -> pa.Table:
@@ -146,7 +189,8 @@ def _to_block(rows: pa.Table | pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _from_block(block: pa.BinaryScalar) -> pa.RecordBatch:
+def from_block(block: pa.BinaryScalar) -> pa.RecordBatch:
+    """The examples that a block holds."""
     return pa.ipc.open_stream(block.as_buffer()).read_next_batch()
 
 

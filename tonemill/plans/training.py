@@ -3,19 +3,24 @@
 import time
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.functions.arrays import from_matrix
+from tonemill.functions.arrays import from_matrix, to_matrix
 from tonemill.models import linear
-from tonemill.models.encoders import MeanEncoder, TrainableEncoder, TransformerEncoder
+from tonemill.models.encoders import MeanEncoder, TrainableEncoder
 from tonemill.models.minibatch import Checkpoints, Network, Schedule, evaluate, train_in_shards
 from tonemill.models.model import Model, load_model, save_model
-from tonemill.models.shards import Shards
+from tonemill.models.parameter_table import train_with_table
+from tonemill.models.shards import ROWS_PER_SHARD, Shards
+from tonemill.models.transformer import TransformerEncoder
 from tonemill.operators import encoding
+from tonemill.operators.ordering import numbered
 from tonemill.plans.datasets import SET_ASIDE, parse_once, set_aside_unusable
 from tonemill.plans.operations import training_metrics
 from tonemill.session import concurrently
@@ -37,8 +42,13 @@ CONSTANT_RATE = Schedule(
     shuffle=False,
     max_gradient_norm=0.0,
 )
-TUNE_EMBEDDINGS = Schedule(batch_size=128, learning_rate=0.03, warmup_steps=0)
-TUNE_TRANSFORMER = Schedule(epochs=2, batch_size=64, learning_rate=0.01, warmup_steps=0)
+TUNE_EMBEDDINGS = Schedule(batch_size=64, learning_rate=0.03, warmup_steps=0, stable_rate=0.06)
+TUNE_TRANSFORMER = Schedule(learning_rate=0.0001, stable_rate=0.002)
+EXACT_STEPS = Schedule(epochs=3, learning_rate=0.1, warmup_steps=4)
+N_EXACT_BATCHES = 8
+
+# A pass through a transformer costs far more per row than one over stored vectors.
+_TEXTS_PER_SHARD = 1024
 
 
 def train_classifier(
@@ -56,7 +66,7 @@ def train_classifier(
     TRAIN and TEST are CSV datasets or, with ``encoded``, stored examples. A rerun continues after
     the last finished epoch. Returns one record per epoch.
     """
-    encoder = _pretrained(spark, wordpieces)
+    encoder = pretrained_encoder(spark, wordpieces)
     with frozen_shards(spark, {"train": train, "test": test}, encoder, output, encoded) as shards:
         return fit_and_save(spark, *shards, encoder, schedule, model, output)
 
@@ -102,7 +112,7 @@ def train_constant_rate(
     """
     outcome = {}
     if do_train:
-        encoder = _pretrained(spark, wordpieces)
+        encoder = pretrained_encoder(spark, wordpieces)
         with frozen_shards(spark, {"train": train}, encoder, output) as (shards,):
             network, history = train_in_shards(
                 shards,
@@ -131,12 +141,14 @@ def train_svm(
     output: str,
     c: float = 1.0,
     encoded: bool = False,
+    modules: str | None = None,
 ) -> dict:
     """Fit a linear support vector machine with calibrated probabilities on frozen text vectors.
 
-    TRAIN is a CSV dataset or, with ``encoded``, stored examples.
+    TRAIN is a CSV dataset or, with ``encoded``, stored examples. With MODULES, a text's vector is
+    the first state of that pretrained transformer.
     """
-    encoder = _pretrained(spark, wordpieces)
+    encoder = pretrained_encoder(spark, wordpieces, modules)
     with frozen_shards(spark, {"train": train}, encoder, output, encoded) as (shards,):
         head, objective = linear.fit_svm(shards, encoder.width, c)
     save_model(spark, Model(encoder, head), model)
@@ -155,7 +167,8 @@ def finetune_encoder(
     schedule: Schedule = TUNE_EMBEDDINGS,
 ) -> list[dict]:
     """Train the pretrained embeddings together with a classifier head, from CSV datasets."""
-    return _finetune(spark, train, test, _pretrained(spark, wordpieces), model, output, schedule)
+    encoder = pretrained_encoder(spark, wordpieces)
+    return _finetune(spark, train, test, encoder, model, output, schedule)
 
 
 def finetune_transformer(
@@ -163,15 +176,33 @@ def finetune_transformer(
     train: str,
     test: str,
     wordpieces: str,
+    modules: str,
     model: str,
     output: str,
     schedule: Schedule = TUNE_TRANSFORMER,
 ) -> list[dict]:
-    """Train every layer of a one-block transformer over the pretrained embeddings."""
-    encoder = TransformerEncoder.over(_pretrained(spark, wordpieces), schedule.seed)
+    """Train a pretrained transformer's embeddings and MODULES, below a two-layer classifier."""
+    encoder = pretrained_encoder(spark, wordpieces, modules)
     return _finetune(spark, train, test, encoder, model, output, schedule)
 
 
+def pretrained_encoder(
+    spark: SparkSession, wordpieces: str, modules: str | None = None
+) -> TrainableEncoder:
+    """The mean of pretrained embeddings or, given its modules, the transformer over them."""
+    mean = MeanEncoder.from_table(read_as(spark, wordpieces, "wordpieces"))
+    if not modules:
+        return mean
+    return TransformerEncoder.from_table(mean, read_as(spark, modules, "transformer_weights"))
+
+
+def in_exact_batches(examples: DataFrame, n_batches: int) -> Shards:
+    """Deal examples to batches in turn, in order of ``id``, each batch spread over all shards."""
+    numbers = numbered(examples.select("id"), [], ["id"], "number")
+    batch, size = F.col("number") % n_batches, n_batches * ROWS_PER_SHARD
+    return Shards.deal(examples.join(numbers, "id"), rows_per_shard=size, group=batch)
+
+
 def fit_and_save(
     spark: SparkSession,
     train: Shards,
@@ -199,7 +230,8 @@ def fit_and_save(
 
     checkpoints = Checkpoints(spark, f"{output}/checkpoints")
     start = start or Network.untrained(encoder.width)
-    network, history = train_in_shards(train, start, schedule, measure, checkpoints)
+    trainer = train_with_table if start.encoder else train_in_shards
+    network, history = trainer(train, start, schedule, measure, checkpoints)
     save_model(spark, Model(network.encoder or encoder, network.head), model)
     final = {name: value for name, value in history[-1].items() if name.startswith("eval_")}
     write_results_file(spark, f"{output}/{EVAL_RESULTS}", final | {"epoch": len(history)})
@@ -225,7 +257,12 @@ def frozen_shards(
 
 @contextmanager
 def _shards(
-    spark: SparkSession, datasets: dict[str, str], inputs: Column, output: str, encoded: bool
+    spark: SparkSession,
+    datasets: dict[str, str],
+    inputs: Column,
+    output: str,
+    encoded: bool = False,
+    rows_per_shard: int | None = None,
 ) -> Iterator[list[Shards]]:
     def deal(name: str) -> Shards:
         if encoded:
@@ -235,7 +272,7 @@ def _shards(
         )
         shards, _ = concurrently(
             spark,
-            lambda: Shards.deal(examples),
+            lambda: Shards.deal(examples, rows_per_shard=rows_per_shard),
             lambda: set_aside_unusable(unusable, f"{output}/{SET_ASIDE}/{name}"),
         )
         return shards
@@ -255,22 +292,36 @@ def _finetune(
     output: str,
     schedule: Schedule,
 ) -> list[dict]:
-    """Fit the best head on the frozen encoder first, and only then train both together.
+    tokens, datasets = encoding.token_indexes("text", encoder), {"train": train, "test": test}
+    size = _TEXTS_PER_SHARD if isinstance(encoder, TransformerEncoder) else None
+    with _shards(spark, datasets, tokens.alias("tokens"), output, rows_per_shard=size) as shards:
+        start = _probed(shards[0], encoder)
+        return fit_and_save(spark, *shards, encoder, schedule, model, output, start)
+
+
+def _probed(train: Shards, encoder: TrainableEncoder) -> Network:
+    """The network to start fine-tuning from: the best head on the frozen encoder.
 
-    A head that starts from zero would send meaningless gradients into the pretrained layers
-    (Kumar et al., 2022).
+    A head that starts from zero would send meaningless gradients into the pretrained layers (Kumar
+    et al., 2022). A transformer's hidden layer starts as a shift that keeps its inputs above 0.
     """
 
     def embedded(shard: pa.RecordBatch) -> pa.RecordBatch:
         vectors = from_matrix(encoder.embed(shard["tokens"]))
         return shard.drop_columns("tokens").append_column("features", vectors)
 
-    tokens = encoding.token_indexes("text", encoder).alias("tokens")
-    with _shards(spark, {"train": train, "test": test}, tokens, output, encoded=False) as shards:
-        with shards[0].map(embedded) as frozen:
-            head, _ = linear.fit_classifier(frozen, encoder.width)
-        start = Network(head, encoder)
-        return fit_and_save(spark, *shards, encoder, schedule, model, output, start)
+    def moments(shard: pa.RecordBatch) -> np.ndarray:
+        return np.array([(to_matrix(shard["features"]) ** power).sum(axis=0) for power in (1, 2)])
+
+    with train.map(embedded) as frozen:
+        if not isinstance(encoder, TransformerEncoder):
+            return Network(linear.fit_classifier(frozen, encoder.width)[0], encoder)
+        # Normalised states hardly vary in some directions, where a free weight would be huge.
+        head, _ = linear.fit_classifier(frozen, encoder.width, ridge=1.0)
+        mean, square = frozen.total(moments, (2, encoder.width)) / frozen.n_rows
+    shift = 4 * np.sqrt(np.abs(square - mean**2)) - mean
+    shifted = encoder.with_hidden_layer(np.eye(encoder.width), shift)
+    return Network(replace(head, bias=head.bias - head.weights @ shift), shifted)
 
 
 def _log_lines(spark: SparkSession, history: list[dict], job_id: int) -> DataFrame:
@@ -282,7 +333,3 @@ def _log_lines(spark: SparkSession, history: list[dict], job_id: int) -> DataFra
     ]
     table = local_rows(spark, lines, SCHEMAS["job_logs"])
     return table.withColumn("log_id", F.xxhash64("job_id", "log_id"))
-
-
-def _pretrained(spark: SparkSession, wordpieces: str) -> MeanEncoder:
-    return MeanEncoder.from_table(read_as(spark, wordpieces, "wordpieces"))

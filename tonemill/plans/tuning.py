@@ -64,7 +64,7 @@ def tune(
     epochs: int = 1,
     warmup_steps: int = 500,
     seed: int = 42,
-    rows_per_round: int | None = None,
+    workers: int = Schedule.workers,
 ) -> dict:
     """Search learning rate and batch size for the lowest loss on the test CSV dataset.
 
@@ -74,7 +74,7 @@ def tune(
     if min(n_trials, at_once) < 1:
         raise ValueError("a search needs at least one trial, and one at a time")
     steps, data = Steps(spark, f"{output}/steps"), {"train": train, "test": test}
-    fixed = Schedule(epochs, warmup_steps=warmup_steps, seed=seed, rows_per_round=rows_per_round)
+    fixed = Schedule(epochs, warmup_steps=warmup_steps, seed=seed, workers=workers)
     encoder = MeanEncoder.from_table(read_as(spark, wordpieces, "wordpieces"))
 
     with ExitStack() as cached:

@@ -14,6 +14,9 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "wordpieces": "token_id bigint, token string, embedding array<double>",
+    "transformer_weights": (
+        "module_id bigint, name string, weights array<array<double>>, bias array<double>"
+    ),
     "model_heads": (
         "model_name string, family string, series string, epoch int, "
         "weights array<array<double>>, bias array<double>, sigmoid array<double>"
@@ -78,6 +81,11 @@ def replace_table(rows: DataFrame, folder: str, partition_by: str | None = None)
     rows.write.parquet(target, mode="overwrite", partitionBy=partition_by)
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of a scan as Spark estimates it from the files, without reading any."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a small scan among all cores before expensive work on each row.
 
@@ -85,7 +93,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     enough files, brings splits of its own and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    size = scanned_bytes(scan)
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     if tasks < 2 or size > _MAX_BYTES_SPREAD or len(scan.inputFiles()) >= tasks:
         return scan
