@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tonemill.models.encoders import MeanEncoder
 from tonemill.models.vocabulary import MAX_LENGTH, Vocabulary
-from tonemill.operators import encoding, word_counts
+from tonemill.operators import encoding, subwords, word_counts
 from tonemill.operators.corpus import file_records, unusable_examples, usable_examples, why_unusable
 from tonemill.operators.joins import attach
 from tonemill.operators.ordering import Stripes, numbered, running_sum
@@ -31,6 +31,8 @@ FULL = "full"
 SAMPLE = "sample"
 SET_ASIDE = "set_aside"
 ORIGINS = "origins"
+VOCABULARY = "vocabulary"
+USAGE = "usage"
 
 _MAX_BROADCAST_FILES = 100_000
 
@@ -174,6 +176,24 @@ def build_vocabulary(
     replace_table(word_counts.build_vocabulary(texts, size), output)
 
 
+def learn_vocabulary(
+    spark: SparkSession,
+    corpus: str,
+    output: str,
+    size: int = 8000,
+    split: str = TRAIN,
+    growth: float = subwords.GROWTH,
+) -> None:
+    """Learn subwords from the texts of one split, so that rare words take a few pieces.
+
+    OUTPUT/vocabulary is for the tokenizer, and OUTPUT/usage counts each token in those texts.
+    """
+    texts = spread(read_as(spark, corpus, "reviews"), "review_id").where(F.col("split") == split)
+    replace_table(subwords.learn_subwords(texts, size, growth), f"{output}/{VOCABULARY}")
+    stored = read_as(spark, f"{output}/{VOCABULARY}", "wordpieces")
+    replace_table(subwords.token_usage(texts, stored), f"{output}/{USAGE}")
+
+
 def embed_corpus(spark: SparkSession, corpus: str, wordpieces: str, output: str) -> None:
     """Store the frozen encoder's vector of every text as a table ``review_id, features``."""
     encoder = MeanEncoder.from_table(read_as(spark, wordpieces, "wordpieces"))

@@ -19,6 +19,13 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("token_id bigint, token string, occurrences bigint").parquet(folder)
 
 
+def learn_subword_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and store 8,000 subwords of the training texts; one row per token with its uses."""
+    folder = scratch_folder(spark, "vocabulary")
+    jobs.learn_vocabulary(spark, table_path(data_dir, "reviews"), folder)
+    return spark.read.parquet(f"{folder}/{jobs.USAGE}")
+
+
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 commonest training words, found from summaries of bounded size."""
     reviews = spread(read_table(spark, data_dir, "reviews"), "review_id")
