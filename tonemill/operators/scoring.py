@@ -1,7 +1,8 @@
 """Applying models to texts. Nothing here shuffles a text."""
 
 import itertools
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from tonemill.models.encoders import Encoder
 from tonemill.models.model import CLASSIFIER, SVM, Head, Model, load_model_in_task
 from tonemill.operators.encoding import text_vector
 
+_MODELS_KEPT = 4
+
 
 def model_outputs(text: Column | str, model: Model) -> Column:
     """The logits or margins of a text, from one Arrow stage. A null text gives null."""
@@ -27,11 +30,14 @@ def model_outputs(text: Column | str, model: Model) -> Column:
 
 
 def head_outputs(vector: Column, head: Head) -> Column:
-    """The logits or margins of a text vector that is not null."""
+    """The logits or margins of a text vector. Null gives null."""
 
     @F.arrow_udf("array<double>")
     def apply_head(vectors: pa.Array) -> pa.Array:
-        return from_matrix(head.outputs(to_matrix(vectors)))
+        present = np.zeros((len(vectors), head.weights.shape[1]))
+        if vectors.null_count < len(vectors):
+            present[np.asarray(vectors.is_valid())] = to_matrix(vectors.drop_null())
+        return from_matrix(head.outputs(present), vectors.is_null())
 
     return apply_head(vector)
 
@@ -142,15 +148,17 @@ def score_with_own_model(texts: DataFrame, encoder: Encoder) -> DataFrame:
 
 
 def _saved_model_scores() -> Column:
-    """Each batch loads the models that it needs one by one, so a task holds only one at a time."""
+    """A task loads a model when it first needs it, and keeps the few that it used last."""
 
     @F.arrow_udf("array<double>")
-    def apply_saved(texts: pa.Array, locations: pa.Array) -> pa.Array:
-        pairs = np.zeros((len(texts), 2))
-        for location in locations.drop_null().unique():
-            rows = pc.indices_nonzero(pc.equal(locations, location)).to_numpy()
-            model = load_model_in_task(location.as_py())
-            pairs[rows] = model.head.scores(model.outputs(texts.take(rows)))
-        return from_matrix(pairs, pc.or_(locations.is_null(), texts.is_null()))
+    def apply_saved(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        load = lru_cache(_MODELS_KEPT)(load_model_in_task)
+        for texts, locations in batches:
+            pairs = np.zeros((len(texts), 2))
+            for location in locations.drop_null().unique():
+                rows = pc.indices_nonzero(pc.equal(locations, location)).to_numpy()
+                model = load(location.as_py())
+                pairs[rows] = model.head.scores(model.outputs(texts.take(rows)))
+            yield from_matrix(pairs, pc.or_(locations.is_null(), texts.is_null()))
 
     return apply_saved("text", "model_location")
