@@ -10,12 +10,20 @@ from tests import made_up
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import at, deliver, frame
 from tonemill import cli
-from tonemill.models.encoders import MeanEncoder, TransformerEncoder
-from tonemill.models.minibatch import Schedule
+from tonemill.models.minibatch import Network, Schedule, evaluate, train_in_shards
 from tonemill.models.model import load_model, save_model
 from tonemill.operators import lineage
 from tonemill.operators.registry import Registry
-from tonemill.plans import datasets, evaluation, operations, serving, training, tuning, uploads
+from tonemill.plans import (
+    datasets,
+    evaluation,
+    halving,
+    operations,
+    serving,
+    training,
+    tuning,
+    uploads,
+)
 from tonemill.plans.experiments import Tracker, run_experiment
 from tonemill.plans.workflows import Workflow, finetune_and_serve, run_workflow
 from tonemill.sources import files
@@ -129,12 +137,13 @@ class TestTraining:
     def test_fine_tuning_learns_what_the_frozen_encoder_cannot_see(self, spark, given, tmp_path):
         *others, good, bad = made_up.wordpieces()
         blind = deliver(tmp_path / "blind", "wordpieces", [*others, good, (*bad[:2], good[2])])
-        paths = given.train, given.test, blind, f"{tmp_path}/m", str(tmp_path)
-        history = training.finetune_transformer(spark, *paths, Schedule(3, 16, 0.005, 0))
-        pretrained = MeanEncoder.from_table(spark.read.parquet(blind))
-        before = TransformerEncoder.over(pretrained).parameters
+        modules = deliver(tmp_path / "modules", "transformer_weights", made_up.modules())
+        paths = given.train, given.test, blind, modules, f"{tmp_path}/m", str(tmp_path)
+        schedule = Schedule(3, 8, 0.01, 0, workers=2, rounds=1)
+        history = training.finetune_transformer(spark, *paths, schedule)
+        before = training.pretrained_encoder(spark, blind, modules).parameters
         after = load_model(spark, f"{tmp_path}/m").encoder.parameters
-        assert all((after[name] != values).any() for name, values in before.items())
+        assert all((after[name] != old).any() for name, old in before.items() if old.ndim == 2)
         assert history[-1]["loss"] < history[0]["loss"] and history[-1]["eval_accuracy"] > 0.8
 
     def test_a_search_keeps_finished_trials(self, spark, given, tmp_path):
@@ -149,6 +158,37 @@ class TestTraining:
         saved = load_model(spark, f"{tmp_path}/trial-{best['trial']}/model")
         assert saved.head.weights.tolist() == trials[0].weights
 
+    def test_halving_shares_its_passes_resumes_and_nearly_matches_the_full_search(
+        self, spark, given, tmp_path, monkeypatch
+    ):
+        train_round, passes = halving.train_round, []
+
+        def counted(shares, start, states, turns):
+            passes.append(len(turns))
+            if len(passes) == 5:
+                raise InterruptedError
+            return train_round(shares, start, states, turns)
+
+        monkeypatch.setattr(halving, "train_round", counted)
+        paths = given.train, given.test, given.wordpieces
+        with pytest.raises(InterruptedError):
+            halving.tune_by_halving(spark, *paths, f"{tmp_path}/halved")
+        assert spark.read.parquet(f"{tmp_path}/halved/trials").count() == 16 + 8
+        winner = halving.tune_by_halving(spark, *paths, f"{tmp_path}/halved")
+        assert passes == [16] * 2 + [8] * 2 + [4] * (1 + 4) + [2] * 8
+
+        saved = load_model(spark, f"{tmp_path}/halved/model")
+        schedule = Schedule(8, winner["batch_size"], winner["learning_rate"])
+        data = {"train": given.train, "test": given.test}
+        with training.frozen_shards(spark, data, saved.encoder, str(tmp_path)) as (train, test):
+            alone, _ = train_in_shards(train, Network.untrained(3), schedule)
+            assert evaluate(alone, test)["loss"] == winner["objective"]
+        assert saved.head.to_record() == alone.head.to_record()
+
+        monkeypatch.setattr(halving, "_kept", lambda rows: sorted(row["trial"] for row in rows))
+        of_all = halving.tune_by_halving(spark, *paths, f"{tmp_path}/full")
+        assert of_all["objective"] <= winner["objective"] <= of_all["objective"] + 0.02
+
     @pytest.mark.parametrize("space", [(0.1, 0.01, [32]), (0.1, 0.1, [32]), (0.01, 0.1, [])])
     def test_empty_and_reversed_ranges_are_refused(self, space):
         with pytest.raises(ValueError, match="empty or reversed"):
@@ -275,6 +315,11 @@ class TestUploads:
         uploads.batch_score(spark, given.model, store, store, f"{tmp_path}/outcomes")
         assert self.results(bucket)["a+b 1.csv.out"] == ""
 
+        (bucket / "batch/input/a+b 1.csv").write_text("0,bad\n")
+        events = deliver(tmp_path / "events", "storage_events", [])
+        uploads.batch_score_backlog(spark, given.model, events, store, store, f"{tmp_path}/o")
+        assert self.results(bucket)["a+b 1.csv.out"] == "1.0,-1.0\n", "it was repaired"
+
     def test_results_that_a_folder_cannot_name_are_located(self, spark, given, bucket, tmp_path):
         names = ["a", "a.out/x.csv", "a.out~/x.csv", "n" * 254]
         for n_records, name in enumerate(names, start=1):

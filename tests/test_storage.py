@@ -83,7 +83,7 @@ class TestObjects:
         listing = frame(spark, "bucket string, object_key string", outcomes)
         content = "".join(f"{i}," for i in reversed(range(120))).encode()
         expected = [("b", key, content) for key in keys] + [("b", "skipped", None)]
-        assert_same_rows(store.read(listing).drop("records_before"), expected)
+        assert_same_rows(store.read(listing).drop("records_before", "refusal"), expected)
         for _, key, location in outcomes:
             assert key == "skipped" or Path(location.removeprefix("file:")).read_bytes() == content
         assert [path.name for path in tmp_path.iterdir()] == ["my store"]
@@ -152,7 +152,7 @@ class TestObjects:
 
         def records(source):
             parsed = file_records(source.scan(), either_order=True)
-            return parsed.selectExpr("file_id", "problem IS NULL", "pos", "label", "text")
+            return parsed.select("file_id", "problem", "pos", "label", "text")
 
         assert in_blocks.scan().count() > 1.5 * len(texts)
         assert_same_rows(records(in_blocks), rows_of(records(table)))

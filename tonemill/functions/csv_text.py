@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tonemill.functions.binding import computed_once
 
 FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
+BAD_SYNTAX = "bad_quote_or_line_end"
+WRONG_FIELD_COUNT = "wrong_field_count"
 
 _RECORD_OR_REST = rf"\G(?:\r?\n)*+({FIELD},{FIELD}(?=\r?\n|\z)|(?s:.++))"
 _RECORD = rf"\A{FIELD},{FIELD}\z"
@@ -29,7 +31,7 @@ def csv_records(text: Column) -> Column:
 def csv_problem(records: Column) -> Column:
     """Why ``csv_records`` did not find well-formed two-column CSV, or null if it did."""
     last = F.try_element_at(records, F.lit(-1))
-    why = F.when(last.rlike(_ANY_FIELDS), "wrong_field_count").otherwise("bad_quote_or_line_end")
+    why = F.when(last.rlike(_ANY_FIELDS), WRONG_FIELD_COUNT).otherwise(BAD_SYNTAX)
     return F.when(~last.rlike(_RECORD), why)
 
 

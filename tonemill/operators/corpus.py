@@ -61,7 +61,7 @@ def file_records(
     swapped = F.lit(either_order) & csv_text.has_header(records, "text", "label")
     headed = swapped | csv_text.has_header(records)
     problem = F.coalesce(
-        F.col("problem") if "problem" in files.columns else F.lit(None),
+        *(name for name in ("problem", "refusal") if name in files.columns),
         F.when(records.isNull(), "missing_object"),
         csv_text.csv_problem(records),
         F.when(F.lit(require_header) & ~headed, "no_header"),
@@ -80,7 +80,8 @@ def file_records(
         .withColumns({"problem": problem, "_first_pos": first_pos, "_swapped": swapped})
         .select("*", F.posexplode_outer(F.when(F.isnull("problem"), own)).alias("pos", "_record"))
         .withColumns(fields)
-        .drop("content", "records_before", "_records", "_record", "_first_pos", "_swapped")
+        .drop("content", "records_before", "refusal")
+        .drop("_records", "_record", "_first_pos", "_swapped")
     )
 
 

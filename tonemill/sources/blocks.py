@@ -1,78 +1,110 @@
-"""Reading a file of any size as blocks that end where a record ends.
+"""What a range of bytes does to a parser, worked out for every state that it could be entered in.
 
-A cutter yields ``(records_before, content)`` for each block. A file that fits in one block is
-passed on unread, as it is.
+A task that starts in the middle of a CSV file cannot know whether it is inside quotes. But there
+are few states to be in, so it answers for all of them, and ``ranges`` later picks the true one (Ge
+et al., 2019). State 0 is the start of a line, which is where a well-formed file begins and ends.
 """
 
 import codecs
 import re
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
+from functools import cache
+from typing import NamedTuple
 
 import pyarrow as pa
 
 from tonemill.functions.csv_text import FIELD
 
-Cutter = Callable[[pa.NativeFile, int], Iterator[tuple[int, bytes]]]
-
-# A value must fit in a JVM array, so a quote that stays open this long is taken for unclosed.
-_MAX_RECORD_BYTES = 1 << 30
 _MAX_HEADER_BYTES = 64
 
 _BLANK_LINES = r"(?:\r?\n)*+"
-_RECORD = re.compile(rf"{_BLANK_LINES}({FIELD},{FIELD})\r?\n".encode())
-_LAST_RECORD = re.compile(rf"{_BLANK_LINES}({FIELD},{FIELD})?".encode())
-_UNFINISHED = re.compile(rf'{_BLANK_LINES}(?:{FIELD},)?(?:"(?:[^"]++|"")*+|{FIELD}\r?)'.encode())
-_ANY_RECORD = re.compile(rf"{_BLANK_LINES}{FIELD}(?:,{FIELD})*+(?=\r?\n)".encode())
-
-
-def csv_blocks(file: pa.NativeFile, block_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Cut two-column CSV. Each later block starts with a copy of the file's first record.
-
-    So every block shows whether there is a header. A file is accepted or refused as a whole: it is
-    checked to its end before any block is given out, and a malformed one yields only its fault.
-    """
-    size = file.size()
-    if size <= block_bytes:
-        yield 0, file.read()
-        return
-    offset = len(codecs.BOM_UTF8) * (file.read_at(3, 0) == codecs.BOM_UTF8)
-    borders, n_records, first_record, rest = [(0, 0)], 0, b",", b""
-    while more := file.read_at(max(block_bytes, len(rest) // 2), offset + len(rest)):
-        rest, used = rest + more, 0
-        while record := _RECORD.match(rest, used):
-            if n_records == 0 and len(record[1]) <= _MAX_HEADER_BYTES:
-                first_record = record[1]
-            used, n_records = record.end(), n_records + 1
-        offset, rest = offset + used, rest[used:]
-        # A block that held only a header would pass for a file without records.
-        if used and n_records > 1:
-            borders.append((offset, n_records))
-        if len(rest) > _MAX_RECORD_BYTES or not _UNFINISHED.fullmatch(rest):
-            break
-
-    if offset + len(rest) < size or not _LAST_RECORD.fullmatch(rest):
-        yield 0, _like_fault(rest + b"\n" * (offset + len(rest) == size))
-        return
-    if _LAST_RECORD.fullmatch(rest)[1] is None:
-        size = offset
-        borders[1:] = [border for border in borders[1:] if border[0] < size]
-    lead = codecs.BOM_UTF8 + first_record + b"\n"
-    for (start, records_before), (end, _) in zip(borders, [*borders[1:], (size, None)]):
-        yield records_before, (lead if start else b"") + file.read_at(end - start, start)
-
-
-def line_blocks(file: pa.NativeFile, block_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Cut text in which every line feed ends a record."""
-    lines_before, rest = 0, b""
-    while more := file.read(min(block_bytes, file.size())):
-        lines, line_feed, rest = (rest + more).rpartition(b"\n")
-        yield lines_before, lines + line_feed
-        lines_before += more.count(b"\n")
-    if rest or not lines_before:
-        yield lines_before, rest
-
-
-def _like_fault(rest: bytes) -> bytes:
-    """A tiny file that is malformed for the same reason as the record at the start of ``rest``."""
-    record = _ANY_RECORD.match(rest)
-    return b",," if record and not _LAST_RECORD.fullmatch(record[0]) else b'"'
+_RECORD = re.compile(rf"{_BLANK_LINES}{FIELD},{FIELD}\r?\n".encode())
+_ANY_RECORD = re.compile(rf"{_BLANK_LINES}{FIELD}(?:,{FIELD})*+\r?\n".encode())
+_UNFINISHED = re.compile(
+    rf"{_BLANK_LINES}(?P<one>{FIELD},)?+(?P<more>(?:{FIELD},)++)?+"
+    rf'(?:(?P<open>"(?:[^"]++|"")*+)|(?P<field>{FIELD})(?P<cr>\r)?)'.encode()
+)
+# Each state of the CSV parser, as the shortest text that leads to it: after no, one or more commas,
+# at the start of a field, in a plain one, in quotes, after a quote, or after a carriage return.
+# Then come a carriage return on a blank line, and a fault that nothing can mend.
+_STATES = [b"," * n + rest for n in range(3) for rest in (b"", b"x", b'"', b'""', b"x\r")]
+_STATES += [b"\r", b"\rx"]
+
+
+class Crossing(NamedTuple):
+    """The ``exit`` state, the ``records`` that end on the way, and where the first and last do."""
+
+    exit: int
+    records: int = 0
+    first_end: int | None = None
+    last_end: int | None = None
+    ragged: bool = False
+
+
+class RecordFormat(ABC):
+    """How the records of a file are told apart."""
+
+    @abstractmethod
+    def crossings(self, file: pa.NativeFile, start: int, end: int) -> list[Crossing]:
+        """The crossing of a byte range from each state."""
+
+    def lead(self, file: pa.NativeFile, first_end: int) -> bytes:
+        """What to put ahead of every block but the first."""
+        return b""
+
+
+class Lines(RecordFormat):
+    """Every line feed ends a record."""
+
+    def crossings(self, file: pa.NativeFile, start: int, end: int) -> list[Crossing]:
+        data = file.read_at(end - start, start)
+        ends = [start + at + 1 for at in (data.find(b"\n"), data.rfind(b"\n")) if at >= 0]
+        return [Crossing(0, data.count(b"\n"), *ends)]
+
+
+class TwoColumnCsv(RecordFormat):
+    """The dialect of ``csv_text``. A crossing is ``ragged`` if a record has another field count."""
+
+    def crossings(self, file: pa.NativeFile, start: int, end: int) -> list[Crossing]:
+        if start < 3 and file.read_at(3, 0) == codecs.BOM_UTF8:
+            start = min(3, end)
+        # The end of the file ends a record too. A bare line feed would mend a lone carriage return.
+        data = file.read_at(end - start, start) + b"\r\n" * (end == file.size())
+
+        @cache
+        def onward(first_end: int) -> Crossing:
+            """Most states agree on where the first record ends, and share the rest of the way."""
+            at, n_records, ragged = first_end, 1, False
+            while record := _RECORD.match(data, at):
+                at, n_records = record.end(), n_records + 1
+            while record := _ANY_RECORD.match(data, at):
+                at, ragged = record.end(), True
+            ends = min(start + first_end, end), min(start + at, end)
+            return Crossing(_state_after(data[at:]), n_records, *ends, ragged)
+
+        def entered_after(prefix: bytes) -> Crossing:
+            text = prefix + data
+            if not (first := _ANY_RECORD.match(text)):
+                return Crossing(_state_after(text))
+            crossing = onward(first.end() - len(prefix))
+            return crossing if _RECORD.match(text) else crossing._replace(ragged=True)
+
+        return [entered_after(prefix) for prefix in _STATES]
+
+    def lead(self, file: pa.NativeFile, first_end: int) -> bytes:
+        """The first record, or a stand-in for a long one, so that each block shows any header."""
+        start = max(first_end - _MAX_HEADER_BYTES, 0)
+        ending = file.read_at(first_end - start, start).removeprefix(codecs.BOM_UTF8)
+        line = ending[ending.rfind(b"\n", 0, -1) + 1 :]
+        return codecs.BOM_UTF8 + (line if _RECORD.fullmatch(line) else b",\n")
+
+
+def _state_after(unfinished: bytes) -> int:
+    if not (parts := _UNFINISHED.fullmatch(unfinished)):
+        return len(_STATES) - 1
+    commas, field = b"," * (bool(parts["one"]) + bool(parts["more"])), parts["field"]
+    if parts["open"]:
+        return _STATES.index(commas + b'"')
+    if parts["cr"]:
+        return _STATES.index(commas + b"x\r" if commas or field else b"\r")
+    return _STATES.index(commas + (b'""' if field.startswith(b'"') else b"x" * bool(field)))

@@ -13,10 +13,10 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyarrow import fs
 
 from tonemill.functions.keys import OUTPUT_PREFIX, RESULT_SUFFIX
-from tonemill.sources.blocks import Cutter
 
 _OBJECT_STORES = ("s3:", "s3a:", "gs:", "gcs:", "abfs:", "abfss:")
 _MAX_NAME_BYTES = 255
@@ -43,23 +43,31 @@ class Buckets:
 
     def has(self, bucket: str, key: str) -> bool:
         """Whether the object is there."""
+        return self.size(bucket, key) is not None
+
+    def size(self, bucket: str, key: str) -> int | None:
+        """The object's bytes, or None if it is not there."""
         system, path = self._locate(bucket, key)
-        return system.get_file_info(path).is_file
+        return system.get_file_info(path).size
 
-    def blocks(
-        self, bucket: str, key: str, cut: Cutter, block_bytes: int
-    ) -> Iterator[tuple[int, bytes | None]]:
-        """An object's blocks. One that is not there has a single block without content."""
+    def get(self, bucket: str, key: str) -> bytes | None:
+        """The whole object, or None if it is not there."""
         system, path = self._locate(bucket, key)
         try:
-            file = system.open_input_file(path)
+            with system.open_input_file(path) as file:
+                return file.read()
         except OSError:
             if self.has(bucket, key):
                 raise
-            yield 0, None
-            return
-        with file:
-            yield from cut(file, block_bytes)
+            return None
+
+    def open(self, bucket: str, key: str, size: int) -> pa.NativeFile:
+        """An object that several tasks read ranges of, which must still have its listed size."""
+        system, path = self._locate(bucket, key)
+        file = system.open_input_file(path)
+        if file.size() != size:
+            raise OSError(f"{path} was replaced while it was being read")
+        return file
 
     def put(self, bucket: str, key: str, parts: Iterable[bytes]) -> None:
         """Store an object, which appears only once it is complete."""
