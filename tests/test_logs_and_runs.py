@@ -155,6 +155,25 @@ def test_ancestry_follows_long_chains_through_cycles_and_shortcuts(spark, like_a
     assert_same_rows(lineage.model_ancestry(versions, jobs).drop("kind"), expected)
 
 
+@pytest.mark.parametrize("detours", [False, True])
+def test_a_chain_of_a_thousand_jobs_takes_about_ten_rounds(spark, monkeypatch, detours):
+    parents = {i: [i + 1, *[i + 2, 2000 + i] * (detours and i % 3 == 0)] for i in range(1000)}
+    parents |= {2000 + i: [] for i in range(1000)}
+    parents[500] += [*range(2000, 2040), 7] * detours
+    distances, queue = {0: 0}, [0]
+    for child in queue:
+        found = [p for p in parents[child] if p in parents and p not in distances]
+        distances |= dict.fromkeys(found, distances[child] + 1)
+        queue += found
+
+    merge, rounds = lineage._least_distances, []
+    monkeypatch.setattr(lineage, "_least_distances", lambda *x: rounds.append(1) or merge(*x))
+    jobs = [job(i, [f"u{p}" for p in reads], [f"u{i}"]) for i, reads in parents.items()]
+    found = lineage.ancestors(frame(spark, "job_runs", jobs), frame(spark, "job_id long", [(0,)]))
+    assert_same_rows(found.select("job_id", "distance"), distances.items())
+    assert len(rounds) <= 12
+
+
 def test_ancestry_without_broadcasts_finds_the_same_jobs(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(lineage, "_MAX_BROADCAST_BYTES", 0)
     writers = [job(2, ["raw"], ["model"]), job(3, ["model"], ["model"]), job(4, [], ["raw"])]

@@ -72,6 +72,14 @@ def test_lookup_equals_a_left_join_and_spreads_hot_and_null_keys(spark):
     assert largest_share(joined) < 0.3 < largest_share(plain_join)
 
 
+def test_a_thousand_hot_keys_are_all_salted(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr("tonemill.operators.joins._ROWS_PER_SALT", 20)
+    rows = spark.range(1_000_000).selectExpr("id", "id % 1000 AS key")
+    joined = lookup(rows, spark.range(1000).selectExpr("id AS key", "-id AS value"), "key", "id")
+    tasks = joined.select("value", F.spark_partition_id()).distinct().groupBy("value").count()
+    assert tasks.where("count > 1").count() == 1000
+
+
 @pytest.mark.parametrize(
     ("n", "share", "held_out"),
     [(0, 0.2, 0), (1, 0.2, 1), (35, 0.2, 7), (100, 0.07, 7), (11, 0.3, 4)],

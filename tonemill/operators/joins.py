@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tonemill.session import parallelism
 
 _PROBE_SHARE = 0.02
-_MAX_HOT_KEYS = 256
+# Beyond this many of the commonest keys, none can hold a sixteenth of an average task's rows.
+_HOT_KEYS_PER_TASK = 16
+_MIN_HOT_KEYS = 1 << 16
 _ROWS_PER_SALT = 2_000
 
 
@@ -28,32 +30,35 @@ def lookup(
     rows of the frequent keys are repeated. Adaptive execution would not split these joins itself:
     it skips joins fed by an aggregate, and is switched off inside stateful streams.
     """
-    hot = _salts_by_key_hash(rows, key)
-    salts = F.lit(1)
-    if hot:
-        by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-        salts = F.coalesce(F.try_element_at(by_hash, _hash_of(key)), salts)
+    if (hot := _salts_by_key_hash(rows, key)) is None:
+        rows, table = (side.withColumn("_salts", F.lit(1)) for side in (rows, table))
+    else:
+        is_hot = _hash_of(key) == F.col("_key_hash")
+        rows, table = (side.join(F.broadcast(hot), is_hot, "left") for side in (rows, table))
+    salts, helpers = F.coalesce("_salts", F.lit(1)), ("_key_hash", "_salts")
     row_salts = F.when(F.col(key).isNull(), parallelism(rows.sparkSession)).otherwise(salts)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), row_salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), row_salts)).drop(*helpers)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop(*helpers)
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def _salts_by_key_hash(rows: DataFrame, key: str) -> dict[int, int]:
+def _salts_by_key_hash(rows: DataFrame, key: str) -> DataFrame | None:
     """Estimate into how many parts to split each frequent key. This never affects the result."""
-    most = 2 * parallelism(rows.sparkSession)
+    n_tasks = parallelism(rows.sparkSession)
+    most = 2 * n_tasks
     parts = F.least(F.ceil(F.col("count") / (_PROBE_SHARE * _ROWS_PER_SALT)), F.lit(most))
     frequent = (
         rows.where(F.col(key).isNotNull())
-        .select(_hash_of(key).alias("key_hash"))
+        .select(_hash_of(key).alias("_key_hash"))
         .sample(_PROBE_SHARE, seed=0)
-        .groupBy("key_hash")
+        .groupBy("_key_hash")
         .count()
         .where(parts > 1)
         .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
+        .limit(max(_HOT_KEYS_PER_TASK * n_tasks, _MIN_HOT_KEYS))
     )
-    return dict(frequent.select("key_hash", parts).collect())
+    found = frequent.select("_key_hash", parts.cast("int").alias("_salts")).toArrow()
+    return rows.sparkSession.createDataFrame(found) if len(found) else None
 
 
 def _hash_of(key: str) -> Column:

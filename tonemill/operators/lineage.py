@@ -1,23 +1,26 @@
 """Which job made which artifact, and which jobs a model descends from."""
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.operators.joins import lookup
 from tonemill.operators.ordering import head
 from tonemill.session import concurrently
-from tonemill.sources.scratch import materialize, scratch_folder
+from tonemill.sources.scratch import materialize
 
 INPUT = "Input"
 OUTPUT = "Output"
 
-_HOPS_PER_JOB = 3
+_SHORTCUTS_PER_JOB = 16
+# Shortcuts a little shorter than a job's longest are kept too, since they expose detours.
+_SHORTCUT_LENGTHS = 3
 _MAX_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_ROW = 48
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def lineage_table(runs: DataFrame) -> DataFrame:
     """Every artifact of every workflow step; an input names the first other job that wrote it."""
@@ -51,43 +54,39 @@ def output_uri(name: str, last: bool = True) -> Column:
 def ancestors(runs: DataFrame, origins: DataFrame) -> DataFrame:
     """All jobs that feed the jobs in ``origins``, as ``origin, job_id, kind, distance``.
 
-    This is a breadth-first search of unlimited depth. It steps from jobs to the artifacts they
-    read and on to their writers, dropping repeats each time, so the readers and writers of a
-    popular artifact are never paired up. What is found is stored every few steps, which cuts the
-    lineage and ends cycles. The rows of a job or artifact that very many origins reach are shared
-    among tasks.
+    The search doubles its paths. In every round, all that was reached jumps along shortcuts, and
+    the shortcuts are joined to themselves, so a chain of n jobs takes about log₂ n rounds. A job
+    keeps only a few shortcuts, which keeps their table linear. They merely speed things up: each
+    round also takes one plain step from whatever improved, until nothing does, and that alone makes
+    the distances the least. It goes from jobs to artifacts and on to their writers, so the readers
+    and writers of a popular artifact are never paired up.
     """
     spark = runs.sparkSession
-    folder = scratch_folder(spark, "ancestors")
-    starts = runs.join(origins.select("job_id").distinct(), "job_id", "left_semi").select(
-        F.col("job_id").alias("origin"), "job_id", "kind", F.lit(0).alias("distance")
+    reads, writes = _uses(runs, INPUT).drop("kind"), _uses(runs, OUTPUT)
+    starts = runs.join(origins.select("job_id").distinct(), "job_id", "left_semi").selectExpr(
+        "job_id AS origin", "job_id", "kind", "0 AS distance", "true AS improved"
     )
-    to_inputs, to_writers, _ = concurrently(
+
+    def single_feeds() -> DataFrame:
+        few_writers = head(writes, ["uri"], ["job_id"], _SHORTCUTS_PER_JOB).drop("place")
+        readers = reads.selectExpr("job_id AS origin", "uri", "1 AS distance")
+        return _step_along(few_writers, "uri")(readers)
+
+    to_inputs, to_writers, reached, shortcuts = concurrently(
         spark,
-        lambda: _step_along(_uses(runs, INPUT).drop("kind"), "job_id"),
-        lambda: _step_along(_uses(runs, OUTPUT), "uri"),
-        lambda: starts.write.parquet(folder),
+        lambda: _step_along(reads, "job_id"),
+        lambda: _step_along(writes, "uri"),
+        lambda: materialize(starts),
+        lambda: _Shortcuts(single_feeds()),
     )
-
-    distance = 0
-    while True:
-        reached = spark.read.schema(starts.schema).parquet(folder)
-        frontier = reached.where(F.col("distance") == distance)
-        if frontier.isEmpty():
-            return reached
-        levels = []
-        for _ in range(_HOPS_PER_JOB):
-            distance += 1
-            needed = to_inputs(frontier).select("origin", "uri").distinct()
-            frontier = to_writers(needed).select("origin", "job_id", "kind").distinct()
-            levels.append(frontier.withColumn("distance", F.lit(distance)))
-        (
-            reduce(DataFrame.union, levels)
-            .groupBy("origin", "job_id", "kind")
-            .agg(F.min("distance").alias("distance"))
-            .join(reached, ["origin", "job_id"], "left_anti")
-            .write.parquet(folder, mode="append")
+    while not (frontier := reached.where("improved")).isEmpty():
+        one_more = (F.min("distance") + 1).alias("distance")
+        stepped = to_writers(to_inputs(frontier).groupBy("origin", "uri").agg(one_more))
+        found = stepped.drop("uri").unionByName(shortcuts.jump(reached, longest_only=True))
+        reached, shortcuts = concurrently(
+            spark, lambda: materialize(_least_distances(reached, found)), shortcuts.doubled
         )
+    return reached.drop("improved")
 
 
 def model_ancestry(versions: DataFrame, runs: DataFrame) -> DataFrame:
@@ -98,13 +97,56 @@ def model_ancestry(versions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _step_along(edges: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """Store the edges, and return a function that joins rows with an ``origin`` to them.
+class _Shortcuts:
+    """Each job's few farthest ancestors, among some paths ``origin, job_id, kind, distance``."""
+
+    def __init__(self, paths: DataFrame):
+        farthest = Window.partitionBy("origin").orderBy(F.desc("distance"), "job_id")
+        self._paths = materialize(
+            paths.where("origin != job_id")
+            .repartition("origin")
+            .groupBy("origin", "job_id", "kind")
+            .agg(F.min("distance").alias("distance"))
+            .withColumn("place", F.row_number().over(farthest))
+            .withColumn("shorter_by", F.first("distance").over(farthest) - F.col("distance"))
+            .where(f"place <= {_SHORTCUTS_PER_JOB} AND shorter_by < {_SHORTCUT_LENGTHS}")
+            .drop("place")
+        )
+        edges = self._paths.toDF("job_id", "target", "target_kind", "length", "shorter_by")
+        self._along = _join_stored(edges, "job_id")
+
+    def jump(self, paths: DataFrame, longest_only: bool = False) -> DataFrame:
+        """Extend each path by the shortcuts of the job that it ends at."""
+        joined = self._along(paths.select("origin", "job_id", "distance"))
+        return (joined.where("shorter_by = 0") if longest_only else joined).selectExpr(
+            "origin", "target AS job_id", "target_kind AS kind", "distance + length AS distance"
+        )
+
+    def doubled(self) -> "_Shortcuts":
+        """Shortcuts of up to twice the length."""
+        return _Shortcuts(self._paths.drop("shorter_by").union(self.jump(self._paths)))
+
+
+def _least_distances(reached: DataFrame, found: DataFrame) -> DataFrame:
+    distance, earlier = F.min("distance"), F.min("earlier")
+    return (
+        reached.withColumn("earlier", F.col("distance"))
+        .unionByName(found, allowMissingColumns=True)
+        .groupBy("origin", "job_id", "kind")
+        .agg(distance.alias("distance"), (~distance.eqNullSafe(earlier)).alias("improved"))
+    )
+
+
+def _step_along(edges: DataFrame, key: str) -> _Step:
+    return _join_stored(materialize(edges), key)
+
+
+def _join_stored(stored: DataFrame, key: str) -> _Step:
+    """A function that joins rows with an ``origin`` to stored edges.
 
     They are broadcast if their measured bytes allow it. Otherwise frequent keys are salted, and
     are sought anew at each step, since all ancestors of a popular job are just as popular.
     """
-    stored = materialize(edges)
     row_bytes = F.octet_length(F.concat_ws("", *stored.columns)) + _BYTES_PER_ROW
     if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= _MAX_BROADCAST_BYTES:
         return lambda rows: rows.join(F.broadcast(stored), key)
