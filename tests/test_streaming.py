@@ -9,13 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.compare import assert_same_rows, rows_of
+from tests.event_log import measured
 from tests.made_up import at, deliver, frame, message
 from tonemill.models.model import Head, Model, save_model
 from tonemill.operators.registry import APPROVED, Registry
+from tonemill.sources.datasets import write_labeled_csv
+from tonemill.sources.job_log import JobLog
 from tonemill.sources.ledger import Ledger
 from tonemill.sources.objects import ObjectStore
 from tonemill.sources.tables import SCHEMAS
-from tonemill.streaming import monitoring, registration, requests, uploads
+from tonemill.streaming import monitoring, registration, requests, uploads, watching
 from tonemill.streaming.runner import Pace
 
 
@@ -120,14 +123,15 @@ def test_an_older_poll_never_overwrites_a_newer_one(spark, places):
     assert_same_rows(table.select("execution_id", "status", "finished"), expected)
 
 
+def report(job_id, accuracy=1, group="g"):
+    body = f'{{"binary_classification_metrics": {{"accuracy": {{"value": {accuracy}}}}}}}'
+    return job_id, group, "m", at(-job_id), body
+
+
 def test_reports_are_registered_once_without_gaps(spark, registry, places, run):
     def job(**where):
         return registration.stream_register_models(spark, registry, minimum=0.5, **where)
 
-    def report(job_id, accuracy, group="g"):
-        body = f'{{"binary_classification_metrics": {{"accuracy": {{"value": {accuracy}}}}}}}'
-        return job_id, group, "m", at(-job_id), body
-
     deliver(places.source, "eval_reports", [report(10, 0.5), report(2, 1), report(11, 0.4)])
     run(job)
     deliver(places.source, "eval_reports", [report(12, 1), report(10, 0.5), report(13, "NaN")])
@@ -141,6 +145,99 @@ def test_reports_are_registered_once_without_gaps(spark, registry, places, run):
     assert_same_rows(failed, [(11, "below_minimum"), (13, "no_value"), (15, "no_group")])
 
 
+def test_a_batch_reads_nothing_of_a_large_registry(spark, registry, places, tmp_path):
+    earlier = spark.range(100, 50_100).selectExpr("'g' model_group", "id version", "id job_id")
+    registry.version_ledger.commit(earlier)
+    deliver(places.source, "eval_reports", [report(-i) for i in range(1, 301)] + [report(100)])
+    registration.stream_register_models(spark, registry, **vars(places)).awaitTermination()
+    registry.set_status("g", 2, APPROVED)
+    deliver(places.source, "eval_reports", [report(-1), report(101), report(-301)])
+    with measured(spark, tmp_path) as cost:
+        registration.stream_register_models(spark, registry, **vars(places)).awaitTermination()
+    assert cost.rows_read < 30
+    added = registry.versions().where("report IS NOT NULL")
+    assert sorted(rows_of(added.select("version"))) == list(zip(range(50_100, 50_401)))
+    assert sorted(rows_of(added.select("job_id"))) == list(zip(range(-301, 0)))
+
+
+def test_versions_added_by_somebody_else_are_never_overwritten(spark, registry, places):
+    deliver(places.source, "eval_reports", [report(10)])
+    where = vars(places) | {"pace": Pace(1, 0.1)}
+    stream = registration.stream_register_models(spark, registry, **where)
+    stream.processAllAvailable()
+    columns = "model_group string, created_at timestamp, job_id long"
+    registry.register(frame(spark, columns, [("g", at(0), 11)]))
+    deliver(places.source, "eval_reports", [report(11, group="other"), report(12)])
+    for _ in range(2):
+        stream.processAllAvailable()
+    stream.stop()
+    deliver(places.source, "eval_reports", [report(13), report(14, group="other")])
+    registration.stream_register_models(spark, registry, **vars(places)).awaitTermination()
+    assert_same_rows(
+        registry.versions().where("job_id >= 10").select("model_group", "version", "job_id"),
+        [("g", 3, 10), ("g", 4, 11), ("g", 5, 12), ("g", 6, 13), ("other", 1, 14)],
+    )
+
+
+def test_a_watcher_shows_each_point_once_and_never_changes_it(spark, tmp_path):
+    log, series = JobLog(spark, f"{tmp_path}/logs", 7), f"{tmp_path}/series"
+    JobLog(spark, log.folder, 8).print(0, "'step': 5, speed=9")
+    for lines in (["'step': 0, speed=1", "speed=2"], ["again", "", "'step': 0, speed=3"] * 2):
+        for number, line in enumerate([*lines, f"'step': {len(lines)}, speed=1e-3"]):
+            log.print(number, line)
+        watching.watch_log(spark, 7, log.folder, series, {"v": r"speed=(\S+)"}).awaitTermination()
+    expected = [(7, 0, "v", 1.0), (7, 2, "v", 0.001), (7, 6, "v", 0.001)]
+    assert_same_rows(watching.step_series(spark, series).read(), expected)
+
+
+def test_a_failed_run_leaves_its_series_and_a_restart_completes_them(
+    spark, wordpieces, tmp_path, monkeypatch
+):
+    data, series, store = f"{tmp_path}/data", f"{tmp_path}/series", JobLog.print
+    write_labeled_csv(frame(spark, "id long, label long, text string", made_up.examples(1)), data)
+
+    def train():
+        paths = data, data, wordpieces, f"{tmp_path}/out", 1, f"{tmp_path}/logs", series
+        return watching.train_and_watch(spark, *paths, n_batches=2)
+
+    def fail_in_the_second_epoch(log, number, line):
+        if number == 3:
+            raise InterruptedError
+        store(log, number, line)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(JobLog, "print", fail_in_the_second_epoch)
+        train()
+    so_far = rows_of(watching.step_series(spark, series).read())
+    assert len(so_far) == 2 + 4, "the empty second batch logs no loss"
+    taken = train()
+    assert_same_rows(taken.where("snapshot = 1").drop("snapshot"), so_far)
+    assert_same_rows(taken.groupBy("snapshot").count(), [(1, 6), (2, 12), (3, 18)])
+
+
+def test_versions_of_one_name_each_serve_their_own_model(spark, wordpieces, tmp_path, places):
+    registry, versions = Registry(spark, f"{tmp_path}/registry"), []
+    for n, (group, status) in enumerate([("g", APPROVED), ("g", "Rejected"), ("h", APPROVED)], 1):
+        save_model(spark, made_up.model(n), f"{tmp_path}/model-{n}")
+        versions.append((n, group, n, at(n), status, "same", n, f"{tmp_path}/model-{n}"))
+    schema = f"{SCHEMAS['model_versions']}, model_location string"
+    registry.version_ledger.commit(frame(spark, schema, versions))
+
+    asked = [(i, at(0), group, "application/json", '"good"') for i, group in enumerate("gh")]
+    deliver(places.source, "endpoint_requests", asked)
+    requests.stream_score_requests(spark, registry, wordpieces, **vars(places)).awaitTermination()
+    answers = requests.responses(spark, places.output).select("version", "score_1")
+    assert_same_rows(answers, [(1, 1.0), (3, 3.0)])
+
+    source = deliver(tmp_path / "in", "batch_files", [(1, "b", "batch/input/a", at(9), b",good")])
+    for pin in (False, True):
+        own = tmp_path / str(pin)
+        where = source, ObjectStore(spark, f"{own}/store"), f"{own}/output", f"{own}/checkpoint"
+        stream = uploads.stream_score_approved(spark, registry, "g", wordpieces, *where, pin)
+        stream.awaitTermination()
+        assert results_in(own / "store/b") == {"a.out": "-1.0,1.0,1\n"}
+
+
 def test_requests_are_answered_once_by_the_current_model(spark, registry, wordpieces, places, run):
     def job(**where):
         return requests.stream_score_requests(spark, registry, wordpieces, **where)

@@ -29,6 +29,7 @@ SERIES_KEY = ("job_id", "metric_name", "period_start")
 SERIES_SCHEMA = (
     "job_id bigint, metric_name string, period_start timestamp, value double, n_points bigint"
 )
+STEP_KEY = ("job_id", "step", "metric_name")
 
 _LINE = ("log_id", "job_id", "logged_at")
 _PRINTED_NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"
@@ -47,7 +48,7 @@ def metric_columns(logs: DataFrame, names: Sequence[str] = METRIC_NAMES) -> Data
     line = F.col("line")
     mentions = {name: line.contains(f"'{name}': ") for name in names}
     printed = {
-        name: F.when(mentioned, F.regexp_extract(line, rf"\Q'{name}': \E{_PRINTED_NUMBER}", 1))
+        name: F.when(mentioned, F.regexp_extract(line, _printed(name), 1))
         for name, mentioned in mentions.items()
     }
     return (
@@ -70,17 +71,19 @@ def extract_custom_metrics(logs: DataFrame, patterns: Mapping[str, str]) -> Data
     A match gives a row with ``captured``, its first group, and ``value``, which is null unless
     that text is a finite decimal number.
     """
-    _check_patterns(logs.sparkSession, patterns)
-    line, captured = F.col("line"), F.col("captured")
-    flagged = [_ONLY_LF_ENDS_A_LINE + pattern for pattern in patterns.values()]
-    groups = [F.when(line.rlike(p), F.regexp_extract(line, p, 1)) for p in flagged]
-    matches = F.explode(F.map_from_arrays(F.lit(list(patterns)), F.array(*groups)))
-    return (
-        logs.select(*_LINE, matches.alias("metric_name", "captured"))
-        .where(captured.isNotNull())
-        .distinct()
-        .withColumn("value", F.when(captured.rlike(_DECIMAL), finite(captured.try_cast("double"))))
-    )
+    return _captures(logs, patterns, _LINE).distinct().withColumn("value", _captured_number())
+
+
+def step_points(logs: DataFrame, patterns: Mapping[str, str] | None = None) -> DataFrame:
+    """One ``value`` per job, ``step`` and metric, from the lines that print a ``'step': number``.
+
+    Without ``patterns`` the usual metrics are taken. On a stream, a point's first value stands.
+    """
+    step = F.regexp_extract("line", _printed("step"), 1).try_cast("int")
+    patterns = {name: _printed(name) for name in METRIC_NAMES} if patterns is None else patterns
+    found = _captures(logs.withColumn("step", step), patterns, ["job_id", "step"])
+    points = found.select(*STEP_KEY, _captured_number().alias("value")).dropna()
+    return drop_repeats(points, *STEP_KEY)
 
 
 def filter_metrics(points: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -170,6 +173,24 @@ def job_results(logs: DataFrame) -> DataFrame:
     return finals.unionByName(histories)
 
 
+def _printed(name: str) -> str:
+    return rf"\Q'{name}': \E{_PRINTED_NUMBER}"
+
+
+def _captures(logs: DataFrame, patterns: Mapping[str, str], kept: Sequence[str]) -> DataFrame:
+    _check_patterns(logs.sparkSession, patterns)
+    line = F.col("line")
+    flagged = [_ONLY_LF_ENDS_A_LINE + pattern for pattern in patterns.values()]
+    groups = [F.when(line.rlike(p), F.regexp_extract(line, p, 1)) for p in flagged]
+    matches = F.explode(F.map_from_arrays(F.lit(list(patterns)), F.array(*groups)))
+    return logs.select(*kept, matches.alias("metric_name", "captured")).dropna(subset=["captured"])
+
+
+def _captured_number() -> Column:
+    captured = F.col("captured")
+    return F.when(captured.rlike(_DECIMAL), finite(captured.try_cast("double")))
+
+
 def _check_patterns(spark: SparkSession, patterns: Mapping[str, str]) -> None:
     """Compile the patterns with the engine that will run them, before any data is read."""
     if not patterns:

@@ -59,8 +59,6 @@ def version_models(candidates: DataFrame, versions: DataFrame, status: str = PEN
     They are numbered within their group in order of ``created_at``. The group's highest version
     is put ahead of them as a row that counts that much, so one running sum does the numbering.
     """
-    if status not in STATUSES:
-        raise ValueError(f"the status must be one of {STATUSES}, not {status!r}")
     registered = versions.select("job_id").distinct()
     fresh = (
         candidates.where(F.col("model_group").isNotNull())
@@ -76,18 +74,21 @@ def version_models(candidates: DataFrame, versions: DataFrame, status: str = PEN
     counted = Stripes.cut(queue, ["model_group"], ["created_at", "job_id"]).with_columns(
         version=running_sum(F.coalesce("_highest", F.lit(1)))
     )
-    return (
-        counted.rows.where(F.col("_highest").isNull())
-        .withColumns({"status": F.lit(status), "package_id": F.xxhash64("model_group", "version")})
-        .drop("_highest")
-    )
+    return as_versions(counted.rows.where(F.col("_highest").isNull()).drop("_highest"), status)
+
+
+def as_versions(numbered: DataFrame, status: str = PENDING) -> DataFrame:
+    """Complete candidates that have their ``version`` to rows of the registry."""
+    _require_known(status)
+    package_id = F.xxhash64("model_group", "version")
+    return numbered.withColumns({"status": F.lit(status), "package_id": package_id})
 
 
 def report_candidates(reports: DataFrame) -> DataFrame:
-    """Evaluation reports as candidates for the registry; each version keeps its report."""
-    return reports.withColumnsRenamed({"written_at": "created_at", "body": "report"}).select(
-        "model_group", "created_at", "model_name", "job_id", "report"
-    )
+    """Evaluation reports as candidates for the registry, each with its report and any version."""
+    renamed = reports.withColumnsRenamed({"written_at": "created_at", "body": "report"})
+    kept = ("model_group", "created_at", "model_name", "job_id", "report", "version")
+    return renamed.select(*(name for name in kept if name in renamed.columns))
 
 
 @dataclass(frozen=True)
@@ -140,40 +141,49 @@ class Registry:
 
     def register(self, candidates: DataFrame, status: str = PENDING) -> DataFrame:
         """Add all new candidates in one commit, and return their rows. Repeats add nothing."""
-        self._require_writable("model_versions")
         ledger = self.version_ledger
         number = ledger.next_number()
-        ledger.commit(version_models(candidates, ledger.read(), status), number)
+        self.add_versions(version_models(candidates, ledger.read(), status), number)
         return ledger.changes(number)
 
+    def add_versions(self, versions: DataFrame, number: int) -> None:
+        """Commit rows that were numbered when the ledger's next commit was ``number``."""
+        self._require_writable("model_versions")
+        self.version_ledger.commit(versions, number)
+
     def set_status(self, group: str, version: int, status: str) -> None:
         """Approve or reject a version. Running streams see the change in their next batch."""
         self._require_writable("model_versions")
-        if status not in STATUSES:
-            raise ValueError(f"the status must be one of {STATUSES}, not {status!r}")
+        _require_known(status)
         number = self.version_ledger.next_number()
         row = self.versions_of(group).where(F.col("version") == version)
         if row.isEmpty():
             raise LookupError(f"model group {group!r} has no version {version}")
         self.version_ledger.commit(row.withColumn("status", F.lit(status)), number)
+        files.write_bytes(self.spark, self._status_marker(number), b"")
+
+    def has_same_versions_since(self, number: int) -> bool:
+        """Whether the commits from that number on changed only statuses. No row is read."""
+        commits = range(number, self.version_ledger.next_number())
+        marked = (files.exists(self.spark, self._status_marker(commit)) for commit in commits)
+        return number <= commits.stop and all(marked)
 
     def versions_of(self, group: str) -> DataFrame:
         """The versions of one group."""
         return self.versions().where(F.col("model_group") == group)
 
     def models_of(self, versions: DataFrame) -> DataFrame:
-        """One row for each ``model_name`` of some versions that can score.
+        """One row ``model_group, version`` for each of some versions that can score.
 
         It has the ``model_location`` of a complete saved model if the version names one, and
-        otherwise the columns of its head.
+        otherwise the columns of its head. Saved models are tried, so pass only the versions needed.
         """
-        heads = self.heads().join(versions.select("model_name"), "model_name", "left_semi")
         if "model_location" not in versions.columns:
-            return heads.withColumn("model_location", F.lit(None).cast("string"))
-        saved = versions.groupBy("model_name").agg(F.max("model_location").alias("model_location"))
-        return heads.join(saved.dropna(), "model_name", "left_anti").unionByName(
-            saved.dropna().where(is_loadable("model_location")), allowMissingColumns=True
-        )
+            versions = versions.withColumn("model_location", F.lit(None).cast("string"))
+        named = versions.select("model_group", "version", "model_name", "model_location")
+        on_heads = named.where(F.isnull("model_location")).join(self.heads(), "model_name")
+        saved = named.dropna(subset=["model_location"]).where(is_loadable("model_location"))
+        return on_heads.unionByName(saved, allowMissingColumns=True)
 
     def serving_version(self, group: str) -> Row:
         """The newest approved version of a group. Having none is an error."""
@@ -200,6 +210,9 @@ class Registry:
         encoder = MeanEncoder.from_table(read_as(self.spark, wordpieces, "wordpieces"))
         return version, Model(encoder, head)
 
+    def _status_marker(self, number: int) -> str:
+        return f"{self.folder}/status_changes/{number:012d}"
+
     def _is_plain(self, table: str) -> bool:
         return files.exists(self.spark, table_path(self.folder, table))
 
@@ -211,3 +224,8 @@ class Registry:
     def _require_writable(self, table: str) -> None:
         if self._is_plain(table):
             raise PermissionError(f"{self.folder} holds plain tables; change a copy_to() of it")
+
+
+def _require_known(status: str) -> None:
+    if status not in STATUSES:
+        raise ValueError(f"the status must be one of {STATUSES}, not {status!r}")

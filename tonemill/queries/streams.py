@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from tonemill.operators.file_scoring import VERSIONED_SCORES
 from tonemill.operators.registry import Registry
 from tonemill.operators.reports import reported_value
-from tonemill.queries.inputs import MAIN_CLASSIFIER, MAIN_GROUP, saved_model, uploaded
+from tonemill.operators.sampling import SIDES
+from tonemill.queries.inputs import MAIN_CLASSIFIER, MAIN_GROUP, csv_datasets, saved_model
 from tonemill.queries.uploads import LOGITS, new_store, read_results
 from tonemill.sources.scratch import scratch_folder
+from tonemill.sources.shelves import ShelvedObjects
 from tonemill.sources.tables import table_path
-from tonemill.streaming import monitoring, registration, requests, uploads
+from tonemill.streaming import monitoring, registration, requests, uploads, watching
 
 
 def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each uploaded file when its arrival is announced; one row per record."""
     model = saved_model(spark, data_dir, MAIN_CLASSIFIER)
-    objects, results = uploaded(spark, data_dir), new_store(spark)
+    table, results = table_path(data_dir, "batch_files"), new_store(spark)
+    objects = ShelvedObjects(spark, table, scratch_folder(spark, "shelves"))
     places = _locations(spark, data_dir, "storage_events")
     stream = uploads.stream_score_files(spark, model, objects=objects, results=results, **places)
     stream.awaitTermination()
@@ -82,6 +85,14 @@ def stream_register_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select("job_id", "model_group", "model_name", accuracy, "status", "version")
 
 
+def watch_running_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train while a stream follows the log; one row per epoch's snapshot and point in it."""
+    folder, datasets = scratch_folder(spark, "watched"), csv_datasets(spark, data_dir, *SIDES)
+    places = {name: f"{folder}/{name}" for name in ("output", "logs", "series")}
+    wordpieces = table_path(data_dir, "wordpieces")
+    return watching.train_and_watch(spark, *datasets, wordpieces, job_id=1, **places).drop("job_id")
+
+
 def _locations(spark: SparkSession, data_dir: str, table: str) -> dict[str, str]:
     folder = scratch_folder(spark, "stream")
     return {

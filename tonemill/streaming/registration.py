@@ -1,17 +1,37 @@
-"""Gating evaluation reports as they arrive, and registering the models that pass."""
+"""Gating evaluation reports as they arrive, and registering the models that pass.
 
-from pyspark.sql import DataFrame, SparkSession
+The stream's state holds the jobs that are registered and each group's highest version, so a batch
+reads nothing of the registry. The state is loaded from the registry before the first report. If
+somebody else adds versions, batches fall back on reading the registry, which is slower but just as
+right, and the next start loads the state again.
+"""
+
+import json
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tonemill.operators.registry import PENDING, Registry, report_candidates
+from tonemill.operators.registry import PENDING, Registry, as_versions, report_candidates
+from tonemill.operators.repeats import drop_repeats
 from tonemill.operators.reports import ACCURACY_PATH, reported_value
-from tonemill.session import concurrently
+from tonemill.session import concurrently, parallelism
+from tonemill.sources import files
 from tonemill.sources.ledger import Ledger
 from tonemill.sources.scratch import materialize
 from tonemill.sources.tables import SCHEMAS
 from tonemill.streaming.runner import Pace, read_stream, start
 
+_KNOWN = "job_id bigint, model_group string, highest bigint, load string"
+_NO_LOT = -1
+
 
 def failed_reports(spark: SparkSession, output: str) -> Ledger:
     """The reports that did not pass, with the ``reason``."""
@@ -31,28 +51,139 @@ def stream_register_models(
 ) -> StreamingQuery:
     """Register each model whose report reaches a minimum, exactly once.
 
-    The registry itself is the state. A batch's versions are committed together, and a repeated
-    report or a redone batch finds its job registered, so no number is skipped or given twice.
+    A batch's versions are committed together, in no particular order within their group. Neither a
+    repeated report nor a redone batch skips a number or gives one twice.
     """
-    value = F.col("value")
+    mirror, value = _Mirror(registry, f"{checkpoint}/registry"), F.col("value")
     reason = (
         F.when(F.col("model_group").isNull(), "no_group")
         .when(value.isNull(), "no_value")
         .when(value < minimum, "below_minimum")
     )
 
-    def register_batch(reports: DataFrame, _batch_id: int) -> None:
-        judged = materialize(
-            reports.withColumn("value", reported_value(F.col("body"), json_path))
-            .dropDuplicates(["job_id"])
-            .withColumn("reason", reason)
-            .drop("value")
-        )
-        passed = F.col("reason").isNull()
-        concurrently(
-            spark,
-            lambda: registry.register(report_candidates(judged.where(passed)), status),
-            lambda: failed_reports(spark, output).commit(judged.where(~passed)),
-        )
+    def register_batch(rows: DataFrame, batch_id: int) -> None:
+        if not (stored := materialize(rows)).isEmpty():
+            failed = stored.dropna(subset=["reason"]).drop("lot", "highest")
+            concurrently(
+                spark,
+                lambda: mirror.commit(stored.where("reason IS NULL"), status, batch_id),
+                lambda: failed_reports(spark, output).commit(failed),
+            )
+
+    def run(reports: str, load: str, pace: Pace) -> StreamingQuery:
+        arriving = read_stream(spark, reports, "eval_reports", pace)
+        valued = arriving.withColumn("value", reported_value(F.col("body"), json_path))
+        judged = valued.withColumn("reason", reason).drop("value")
+        return start(_with_numbers(judged, mirror.known(), load), register_batch, checkpoint, pace)
+
+    # A batch that an earlier run left unfinished may add versions during the first attempt.
+    for _ in range(2):
+        if not mirror.is_current():
+            progress = mirror.export()
+            run(f"{checkpoint}/no-reports*", progress["load"], Pace()).awaitTermination()
+            mirror.record(progress)
+    return run(source, mirror.progress()["load"], pace)
+
+
+@dataclass(frozen=True)
+class _Mirror:
+    """Which ``load`` of the registry the state began with, and the ``next`` commit it lacks."""
+
+    registry: Registry
+    folder: str
+
+    def progress(self) -> dict:
+        try:
+            return files.read_json(self.registry.spark, f"{self.folder}/progress.json")
+        except (FileNotFoundError, json.JSONDecodeError):
+            return {}
+
+    def record(self, progress: dict) -> None:
+        content = json.dumps(progress).encode()
+        files.write_bytes(self.registry.spark, f"{self.folder}/progress.json", content)
+
+    def is_current(self) -> bool:
+        progress = self.progress()
+        return bool(progress) and self.registry.has_same_versions_since(progress["next"])
 
-    return start(read_stream(spark, source, "eval_reports", pace), register_batch, checkpoint, pace)
+    def export(self) -> dict:
+        """Hand the stream the registered jobs and the highest versions, as a new load."""
+        progress = {"load": uuid.uuid4().hex, "next": self.registry.version_ledger.next_number()}
+        versions = self.registry.versions()
+        highest = versions.groupBy("model_group").agg(F.max("version").alias("highest"))
+        known = versions.select("job_id").distinct().unionByName(highest, allowMissingColumns=True)
+        known.withColumn("load", F.lit(progress["load"])).write.parquet(self._known, mode="append")
+        return progress
+
+    def known(self) -> DataFrame:
+        return self.registry.spark.readStream.schema(_KNOWN).parquet(self._known)
+
+    def commit(self, rows: DataFrame, status: str, batch_id: int) -> None:
+        """Register a batch's new reports, which come with the number that precedes each lot."""
+        progress, number = self.progress(), self.registry.version_ledger.next_number()
+        is_report = F.isnull("highest")
+        if not self.is_current():
+            self.registry.register(report_candidates(rows.where(is_report)), status)
+        elif progress.get("batch") != batch_id:
+            order = is_report, "written_at", "job_id"
+            lot = Window.partitionBy("model_group", "lot").orderBy(*order)
+            version = F.sum(F.coalesce("highest", F.lit(1))).over(lot)
+            numbered = report_candidates(rows.withColumn("version", version).where(is_report))
+            self.registry.add_versions(as_versions(numbered, status), number)
+            self.record(progress | {"next": number + 1, "batch": batch_id})
+
+    @property
+    def _known(self) -> str:
+        return f"{self.folder}/known"
+
+
+def _with_numbers(judged: DataFrame, known: DataFrame, load: str) -> DataFrame:
+    """The reports not seen before, and for each ``lot`` of them the ``highest`` version before it.
+
+    A group's reports are dealt to many lots. Only their counts go to the task that holds the
+    group's state, so a busy group's reports are still numbered by the whole cluster.
+    """
+
+    def count_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lots = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from lots.aggregate([([], "count_all")]).to_batches()
+
+    def hand_out(key: tuple, counts: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        # What an earlier load left behind says nothing about the registry as it is now.
+        highest, sizes = state.get[0] if state.exists and state.get[1] == load else 0, Counter()
+        for frame in counts:
+            for lot, count in zip(frame["lot"].tolist(), frame["count_all"].tolist()):
+                sizes[lot] += count
+        highest, starts = sizes.pop(_NO_LOT, highest), []
+        for lot, size in sorted(sizes.items()):
+            starts.append((*key, lot, highest))
+            highest += size
+        state.update((highest, load))
+        if starts:
+            yield pd.DataFrame(starts, columns=["model_group", "lot", "highest"])
+
+    lot = F.pmod(F.hash("job_id"), F.lit(parallelism(judged.sparkSession)))
+    registered = known.selectExpr("job_id", "true AS passed").dropna()
+    unseen = (
+        judged.withColumns({"passed": F.isnull("reason"), "lot": lot})
+        .unionByName(registered, allowMissingColumns=True)
+        .transform(drop_repeats, "job_id", "passed")
+        .dropna(subset=["lot"])
+    )
+    loaded = known.where((F.col("load") == load) & F.isnotnull("highest"))
+    starts = (
+        unseen.where("passed")
+        .select("model_group", "lot")
+        .mapInArrow(count_lots, "model_group string, lot int, count_all bigint")
+        .union(loaded.select("model_group", F.lit(_NO_LOT), "highest"))
+        .groupBy("model_group")
+        .applyInPandasWithState(
+            hand_out,
+            "model_group string, lot int, highest bigint",
+            "highest bigint, load string",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+    return unseen.drop("passed").unionByName(starts, allowMissingColumns=True)

@@ -64,8 +64,8 @@ def unanswered(spark: SparkSession, output: str) -> DataFrame:
 def _replies(requests: DataFrame, registry: Registry, encoder: Encoder) -> DataFrame:
     """One row per text of an answerable request, and one for each other request."""
     latest = latest_approved(registry.versions().drop("report"))
-    named = latest.select("model_group", "version", "model_name")
-    serving = named.join(registry.models_of(latest), "model_name", "left")
+    key = ["model_group", "version"]
+    serving = latest.select(*key).join(registry.models_of(latest), key, "left")
     reason = F.coalesce(F.nullif("outcome", F.lit(ACCEPTED)), unserved_reason())
     answerable = F.col("reason").isNull()
     texts = (

@@ -6,7 +6,7 @@ therefore neither loses nor doubles a record.
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,7 +59,8 @@ def stream_score_files(
     """Score each input file when a storage message announces it.
 
     A file that has its result is not scored again, so the stream needs no state, and a file that
-    was missing at its first notice is still scored at a later one.
+    was missing at its first notice is still scored at a later one. A batch reads only its own
+    files from a store or from shelves, but has to scan a plain table of objects.
     """
     saved = load_model(spark, model)
 
@@ -103,19 +104,22 @@ def stream_score_approved(
 
     def score_uploads(delivered: DataFrame, _batch_id: int) -> None:
         uploads, versions = delivered.dropDuplicates(["file_id"]), registry.versions_of(group)
-        models = materialize(registry.models_of(versions))
         if pin:
-            chosen = uploads.withColumns(_pinned(versions, models, f"{output}/pinned.json"))
+            pinned = F.lit(_pinned(registry, versions, f"{output}/pinned.json")).cast("bigint")
+            chosen = uploads.withColumn("version", pinned)
+            in_use = versions.where(F.col("version") == pinned)
         else:
             served = approved_as_of(uploads, versions, "file_id", "uploaded_at")
-            chosen = uploads.join(served.drop("uploaded_at"), "file_id")
+            chosen = uploads.join(served.select("file_id", "version"), "file_id")
+            in_use = versions.join(served.select("version").distinct(), "version", "left_semi")
+        models = materialize(registry.models_of(in_use))
 
         def with_model(rows: DataFrame, *columns: str) -> DataFrame:
-            named = models.select("model_name", *columns)
-            return attach(rows, named, "model_name", "file_id", _MAX_BROADCAST_HEADS)
+            numbered = models.select("version", *columns)
+            return attach(rows, numbered, "version", "file_id", _MAX_BROADCAST_HEADS)
 
         def score(records: DataFrame) -> DataFrame:
-            """Records are shared out with the name of their model, and only now get its numbers."""
+            """Records are shared out with their version, and only now get its numbers."""
             return score_with_own_model(with_model(records, "weights", "bias", "sigmoid"), encoder)
 
         judged = with_model(chosen, "family", "model_location")
@@ -156,13 +160,12 @@ def stream_retire_inputs(
     return start(named, retire, checkpoint, pace), RemainingObjects(uploaded, table)
 
 
-def _pinned(versions: DataFrame, models: DataFrame, path: str) -> dict[str, Column]:
-    """The stored ``version`` and ``model_name``. Both are null until some version can serve."""
-    spark = versions.sparkSession
-    if not files.exists(spark, path):
-        able = versions.where(F.col("status") == APPROVED).join(models, "model_name", "left_semi")
-        if first := able.orderBy("created_at", "version").select("version", "model_name").first():
-            files.publish_bytes(spark, path, json.dumps(first.asDict()).encode())
-    choice = files.read_json(spark, path) if files.exists(spark, path) else {}
-    types = {"version": "bigint", "model_name": "string"}
-    return {name: F.lit(choice.get(name)).cast(kind) for name, kind in types.items()}
+def _pinned(registry: Registry, versions: DataFrame, path: str) -> int | None:
+    """The stored choice of a version. There is none until some version can serve."""
+    if not files.exists(registry.spark, path):
+        approved = versions.where(F.col("status") == APPROVED)
+        able = approved.join(registry.models_of(approved), "version", "left_semi")
+        if not (first := able.orderBy("created_at", "version").select("version").first()):
+            return None
+        files.publish_bytes(registry.spark, path, json.dumps(first.asDict()).encode())
+    return files.read_json(registry.spark, path)["version"]
