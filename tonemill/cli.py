@@ -19,7 +19,9 @@ from tonemill.plans import (
     evaluation,
     experiments,
     from_scratch,
+    halving,
     operations,
+    pipelines,
     serving,
     training,
     tuning,
@@ -28,8 +30,10 @@ from tonemill.plans import (
 )
 from tonemill.session import start_session
 from tonemill.sources.objects import ObjectSource, ObjectStore, ObjectTable
+from tonemill.sources.parts import PartedStore
 from tonemill.sources.scratch import temporary_scratch
-from tonemill.streaming import monitoring, registration, requests
+from tonemill.sources.shelves import ShelvedObjects
+from tonemill.streaming import monitoring, registration, requests, watching
 from tonemill.streaming import uploads as arriving
 
 
@@ -47,6 +51,7 @@ JOBS = (
     datasets.split_dataset,
     datasets.prepare_examples,
     datasets.build_vocabulary,
+    datasets.learn_vocabulary,
     datasets.embed_corpus,
     uploads.ingest_labeled_files,
     training.train_classifier,
@@ -57,6 +62,10 @@ JOBS = (
     training.finetune_transformer,
     from_scratch.train_from_scratch,
     tuning.tune,
+    halving.tune_by_halving,
+    pipelines.train_pipeline,
+    pipelines.export_pipeline,
+    pipelines.import_pipeline,
     evaluation.evaluate_model,
     evaluation.evaluate_on_texts,
     evaluation.evaluate_per_class,
@@ -64,6 +73,7 @@ JOBS = (
     uploads.evaluate_results,
     workflows.run_workflow,
     workflows.finetune_and_serve,
+    workflows.serve_transformer_svm,
     experiments.run_experiment,
     operations.training_metrics,
     operations.write_results,
@@ -83,6 +93,8 @@ JOBS = (
     monitoring.stream_eval_metrics,
     monitoring.stream_execution_status,
     registration.stream_register_models,
+    watching.train_and_watch,
+    watching.watch_log,
     run_query,
 )
 
@@ -118,6 +130,9 @@ def _parser(jobs: Sequence[Callable]) -> argparse.ArgumentParser:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
             if parameter.annotation is ObjectSource:
                 command.add_argument("--inventory", help="a Parquet table that lists the objects")
+                command.add_argument("--shelves", help="a folder for a table's objects by key hash")
+            if parameter.annotation is ObjectStore:
+                command.add_argument("--lines-per-part", type=int, help="keep results in parts")
     return parser
 
 
@@ -147,9 +162,13 @@ def _value(spark: SparkSession, parameter: inspect.Parameter, options: dict) ->
         return parameter.annotation(**{name: options[name] for name in vars(parameter.default)})
     given = options[parameter.name]
     if parameter.annotation is ObjectSource:
+        if options["shelves"]:
+            return ShelvedObjects(spark, given, options["shelves"])
         if given.endswith(".parquet"):
             return ObjectTable(spark, given)
         return ObjectStore(spark, given, options["inventory"])
+    if parameter.annotation is ObjectStore and options["lines_per_part"]:
+        return PartedStore(spark, given, options["lines_per_part"])
     if parameter.annotation in (ObjectStore, Registry):
         return parameter.annotation(spark, given)
     return given

@@ -13,7 +13,7 @@ from tonemill.models.model import CLASSIFIER, SVM, load_model, load_saved_head,
 from tonemill.operators.registry import APPROVED, PENDING, Registry
 from tonemill.operators.reports import reported_value
 from tonemill.operators.sampling import SIDES, TEST, TRAIN
-from tonemill.plans import datasets, evaluation, training, uploads
+from tonemill.plans import datasets, evaluation, serving, training, uploads
 from tonemill.plans.steps import Steps
 from tonemill.session import concurrently
 from tonemill.sources import files
@@ -241,3 +241,23 @@ def finetune_and_serve(
         spark, registry, group, objects, results, f"{output}/outcomes", prefix
     )
     return evaluated["result"] | {"registered": bool(gated["result"]), "served": served}
+
+
+def serve_transformer_svm(
+    spark: SparkSession,
+    train: str,
+    wordpieces: str,
+    modules: str,
+    requests: str,
+    model: str,
+    output: str,
+    c: float = 1.0,
+) -> dict:
+    """Fit a calibrated machine on a frozen transformer's first states, and answer requests with it.
+
+    OUTPUT/responses has each text's two probabilities, and OUTPUT/quarantine the rejected requests.
+    They come from the saved MODEL alone, as ``score_requests`` gives them.
+    """
+    results = training.train_svm(spark, train, wordpieces, model, output, c, modules=modules)
+    serving.score_requests(spark, requests, model, f"{output}/responses", f"{output}/quarantine")
+    return results

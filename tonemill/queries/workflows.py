@@ -14,7 +14,12 @@ from tonemill.plans.evaluation import predict_examples
 from tonemill.plans.experiments import Tracker, run_experiment
 from tonemill.plans.from_scratch import train_from_scratch
 from tonemill.plans.uploads import batch_score_approved
-from tonemill.plans.workflows import Workflow, finetune_and_serve, run_workflow
+from tonemill.plans.workflows import (
+    Workflow,
+    finetune_and_serve,
+    run_workflow,
+    serve_transformer_svm,
+)
 from tonemill.queries import inputs
 from tonemill.queries.datasets import read_sides
 from tonemill.queries.uploads import LOGITS, new_store, read_results
@@ -115,6 +120,23 @@ def finetune_register_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transformer_svm_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a machine on the frozen transformer; a row with its numbers, and one per answer."""
+    (train,), folder = inputs.csv_datasets(spark, data_dir, TRAIN), scratch_folder(spark, "service")
+    tables = ("wordpieces", "transformer_weights", "endpoint_requests")
+    paths = (table_path(data_dir, name) for name in tables)
+    serve_transformer_svm(spark, train, *paths, f"{folder}/model", folder)
+    head = load_saved_head(spark, f"{folder}/model")
+    numbers = [*head.weights[0], *head.bias, *head.sigmoid]
+    model = local_rows(
+        spark,
+        [{"kind": "model", "request_id": 0, "pos": 0, "numbers": numbers}],
+        "kind string, request_id bigint, pos bigint, numbers array<double>",
+    )
+    answers = spark.read.parquet(f"{folder}/responses")
+    return model.union(answers.selectExpr("'answer'", "request_id", "pos", "scores"))
+
+
 def tracked_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run an experiment with two trials; one row per trial and component that was recorded."""
     workflow, raw = _new_workflow(spark, data_dir)
