@@ -23,16 +23,21 @@ def longest_common(a, b):
 
 def shingled(text):
     words = (text or "").lower().split()
-    shingles = [hash(tuple(words[i : i + 5])) for i in range(max(len(words) - 4, 1))]
-    return np.array(shingles), set(shingles)
+    words += [""] * (5 - len(words))
+    shingles = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    return np.array([hash(word) for word in words]), shingles, set(shingles)
 
 
 def are_near(first, second):
-    if first[1].isdisjoint(second[1]):
+    def in_shared_shingles(own, other):
+        starts = (i for i, shingle in enumerate(own[1]) if shingle in other[2])
+        return own[0][sorted({start + offset for start in starts for offset in range(5)})]
+
+    needed = 4 * max(len(first[0]), len(second[0])) / 5
+    if min(len(first[0]), len(second[0])) < needed or first[2].isdisjoint(second[2]):
         return False
-    a, b = first[0], second[0]
-    needed = 4 * (len(a) + len(b)) / 9
-    return np.isin(a, b).sum() >= needed and longest_common(a, b) >= needed
+    a, b = in_shared_shingles(first, second), in_shared_shingles(second, first)
+    return min(len(a), len(b)) >= needed and longest_common(a, b) >= needed
 
 
 def plain_classes(texts):
@@ -69,15 +74,16 @@ def test_sketches_agree_as_often_as_promised_and_notice_order(spark):
     texts = []
     for seed in range(60):
         words = prose(seed, 504).split()
-        swapped = [word for at in range(450, -1, -50) for word in words[at : at + 50]]
+        swapped = [word for at in range(475, -1, -25) for word in words[at : at + 25]]
         texts += [" ".join(x) for x in (words, words[:404], swapped)]
     found = docs_of(spark, texts).select(OrderMinHash().sketch(F.col("text")).sketches)
     sketches = np.array(rows_of(found)).reshape(60, 3, -1)
-    assert (sketches[:, 0] == sketches[:, 1]).mean() == pytest.approx(0.8**3, abs=0.04)
+    assert (sketches[:, 0] == sketches[:, 1]).mean() == pytest.approx(0.8**2, abs=0.04)
     assert (sketches[:, 0] == sketches[:, 2]).mean() < 0.05
 
 
-def test_components_of_long_chains_and_a_huge_star(spark, like_a_cluster):
+def test_components_of_long_chains_and_a_huge_star(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 2)
     chain = random.Random(0).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 4000)), (7, 7)]
     expected = [(node, 0) for node in range(1, 300)]
@@ -96,11 +102,11 @@ def test_a_centre_that_is_the_larger_end_sends_one_link_per_lot(monkeypatch):
 def test_crowded_buckets_lose_no_link(spark, settings, monkeypatch):
     base, template, chain = prose(0, 150), prose(1, 150), [prose(2, 300)]
     for step in range(8):
-        chain.append(edited(chain[-1], 4, 900 + step))
+        chain.append(edited(chain[-1], 18, 900 + step))
     halves = base.split()[75:] + base.split()[:75]
     texts = [
-        *(edited(base, 1 + seed % 6, seed) for seed in range(120)),
-        *(f"{template} {prose(seed, 10 + seed % 30)}" for seed in range(100, 160)),
+        *(edited(base, 1 + seed % 12, seed) for seed in range(120)),
+        *(f"{template} {prose(seed, 10 + seed % 60)}" for seed in range(100, 160)),
         *(edited(" ".join(halves), 1, seed) for seed in range(200, 205)),
         *chain,
         *[base.upper(), "a b", "A  b", "a b c", "x " * 100, "x " * 90, "x " * 50] * 2,
@@ -111,7 +117,9 @@ def test_crowded_buckets_lose_no_link(spark, settings, monkeypatch):
     assert_same_rows(found, plain_classes(texts))
 
 
-def test_a_large_group_of_near_copies_takes_few_alignments(spark, monkeypatch):
+@pytest.fixture
+def checked(monkeypatch):
+    """How many pairs each pass aligned."""
     check, checked = linking._check, []
 
     def counted(*arguments):
@@ -120,6 +128,29 @@ def test_a_large_group_of_near_copies_takes_few_alignments(spark, monkeypatch):
         return result
 
     monkeypatch.setattr(linking, "_check", counted)
+    return checked
+
+
+def test_nine_in_ten_texts_with_up_to_a_tenth_of_their_words_changed_are_linked(spark):
+    texts = []
+    for seed in range(300):
+        n_words = (50, 100, 300, 1000)[seed % 4]
+        original = prose(seed, n_words)
+        texts += [original, edited(original, n_words // (10 + seed % 5), seed)]
+    classes = dict(rows_of(duplicate_classes(docs_of(spark, texts)).drop("class_size")))
+    assert all(label // 2 == doc_id // 2 for doc_id, label in classes.items())
+    assert np.mean([classes[i] == classes[i + 1] for i in range(0, 600, 2)]) >= 0.95
+
+
+def test_reorderings_of_the_same_passages_are_mostly_ruled_out_unaligned(spark, checked):
+    passages = [prose(seed, 40) for seed in range(12)]
+    texts = [" ".join(random.Random(seed).sample(passages, 12)) for seed in range(100)]
+    texts.append(" ".join([*texts[0].split()[60:], *texts[0].split()[:60]]))
+    assert duplicate_classes(docs_of(spark, texts)).where("doc_id = 100").first().class_id == 0
+    assert sum(checked) < 0.15 * 100 * 101 / 2
+
+
+def test_a_large_group_of_near_copies_takes_few_alignments(spark, checked):
     texts = [f"{prose(0, 100)} copy {i}" for i in range(2000)]
     assert_same_rows(duplicate_classes(docs_of(spark, texts)), [(i, 0, 2000) for i in range(2000)])
     assert sum(checked) < 10 * len(texts)
@@ -134,7 +165,7 @@ def sent(monkeypatch):
 
 
 def test_copies_that_are_near_only_their_original_are_linked_through_it(spark, sent):
-    texts = [f"{prose(0, 200)} {prose(seed, 35)}" for seed in range(1, 1000)] + [prose(0, 200)]
+    texts = [edited(prose(0, 200), 16, seed) for seed in range(1, 1000)] + [prose(0, 200)]
     found = duplicate_classes(docs_of(spark, texts), block_size=16)
     assert_same_rows(found, [(i, 0, 1000) for i in range(1000)])
     assert sum(sent) < 1000
@@ -152,9 +183,9 @@ def test_the_pairs_of_a_hub_get_its_text_in_several_tasks(spark, like_a_cluster)
 
 
 def test_pages_of_one_template_and_rival_groups_are_sifted_out_of_crowds(spark, sent):
-    template, endings = prose(0, 200), [prose(1, 40), prose(2, 40)]
+    template, endings = prose(0, 200), [prose(1, 56), prose(2, 56)]
     rivals = [f"{template} {endings[i % 2]} copy {i}" for i in range(400)]
-    pages = [f"{template} {prose(seed, 40)}" for seed in range(400, 1000)]
+    pages = [f"{template} {prose(seed, 56)}" for seed in range(400, 1000)]
     found = duplicate_classes(docs_of(spark, rivals + pages), block_size=16)
     assert_same_rows(found, [(i, i % 2, 200) if i < 400 else (i, i, 1) for i in range(1000)])
     assert sum(sent) < 1000

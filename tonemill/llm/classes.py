@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.expressions import digest, or_empty, record
-from tonemill.llm.linking import Similarity, link_similar
+from tonemill.llm.linking import SUMMARY, Similarity, link_similar
 from tonemill.llm.tables import attach, broadcast_if_small
 from tonemill.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ def classify(
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and ``digest``, and its class's ``first`` and ``n_rows``.
 
-    ``sketch`` is a struct of the text with ``size`` and ``parity`` at least. ``choose_buckets``
+    ``sketch`` is a struct of the text with at least the ``SUMMARY`` fields. ``choose_buckets``
     gets its fields and a ``node`` for each distinct text. It returns the nodes that are worth
     comparing, each with an array ``buckets`` of ``bucket_size`` and ``bucket``.
     """
@@ -33,7 +33,7 @@ def classify(
         .withColumn("node", F.monotonically_increasing_id())
     )
     candidates = materialize(
-        choose_buckets(distinct).join(distinct.select("node", "digest", "size", "parity"), "node")
+        choose_buckets(distinct).join(distinct.select("node", "digest", *SUMMARY), "node")
     )
     roots = link_similar(candidates, _texts_of(candidates, docs), similarity, block_size)
 

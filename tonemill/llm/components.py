@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
         by_node = edges.mapInArrow(_combine, edges.schema).repartition("node")
-        stars = materialize(by_node.mapInArrow(_to_stars, edges.schema))
+        in_order = by_node.sortWithinPartitions("node")
+        stars = materialize(in_order.mapInArrow(lambda x: _combine(_whole_nodes(x)), edges.schema))
         unsettled = materialize(_unsettled(stars))
         if unsettled.isEmpty():
             return stars
@@ -54,6 +55,17 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _to_stars(lot)
 
 
+def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move the borders between sorted batches, so that no lot parts the links of one node."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        last = int(np.searchsorted(nodes := rows["node"].to_numpy(), nodes[-1]))
+        held = [rows[last:]]
+        yield rows[:last]
+    yield from held
+
+
 def _to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each node straight to the least node that it reaches within these batches."""
     edges = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]

@@ -6,6 +6,7 @@ rest of their texts try the most central one. The last pass compares whatever is
 link is lost. Tasks see parity bitmaps only; a text travels just for the pairs that get checked.
 """
 
+import math
 from collections.abc import Iterator
 from typing import Protocol
 
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonemill.functions.binding import computed_once
 from tonemill.llm import parity
 from tonemill.llm.components import connected_components
 from tonemill.llm.expressions import record
@@ -22,10 +24,9 @@ from tonemill.session import parallelism
 from tonemill.sources.scratch import materialize
 
 BLOCK_SIZE = 128
+SUMMARY = ("size", "parity", "outline")
 
 _DEALS = 3
-# With more blocks than this outside its largest group, a bucket's tiles grow quadratically.
-_MAX_OPEN_BLOCKS = 4
 # Once some loners are gone, what others shared only with them stops counting.
 _MAX_SIFTINGS = 3
 # Beyond this many pairs, the copies of one text are made by several tasks.
@@ -34,12 +35,20 @@ _PAIRS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
 class Similarity(Protocol):
-    """A similarity of texts that never exceeds the Jaccard similarity of their ``elements``."""
+    """A similarity of texts, with the bounds that rule out most pairs without comparing them."""
 
-    threshold: float
+    @property
+    def least_jaccard(self) -> float:
+        """The Jaccard similarity that the sets behind the parity of two similar texts reach."""
 
     def elements(self, text: Column) -> Column:
-        """The text as an array of distinct hashes."""
+        """The text as an array of hashes. Only those that two texts share can make them similar."""
+
+    def covered(self, places: Column) -> Column:
+        """How much of a text's size the elements at some ascending places account for."""
+
+    def needed(self, size: Column, least_size: Column) -> Column:
+        """How much must be covered for a link with a text of ``least_size`` or more."""
 
     def similar(self, first: Column, second: Column) -> Column:
         """Whether two texts reach the threshold."""
@@ -50,11 +59,11 @@ def link_similar(
 ) -> DataFrame:
     """The ``root`` of each ``node`` that a chain of similar bucket-mates joins to a lesser one.
 
-    ``candidates`` has ``node``, its elements' number as ``size``, their ``parity``, and an array
-    ``buckets`` of ``bucket_size`` and ``bucket``. ``texts`` has their ``node`` and ``text``.
+    ``candidates`` has ``node``, the columns of ``SUMMARY``, and an array ``buckets`` of
+    ``bucket_size`` and ``bucket``. ``texts`` has their ``node`` and ``text``.
     No task holds more than about two blocks of a bucket, and any ``block_size`` gives one result.
     """
-    threshold = similarity.threshold
+    threshold = similarity.least_jaccard
     forest = _pairs_in(_blocks(candidates, block_size), threshold, spanning_only=True)
     checked = _check(forest, texts, similarity)
     roots = connected_components(checked.where("similar").select("a", "b"))
@@ -64,10 +73,12 @@ def link_similar(
         links = _check(new, texts, similarity).where("similar").select("a", "b")
         return roots if links.isEmpty() else connected_components(roots.union(links))
 
-    members = candidates.select("node", "size", "parity", F.inline("buckets"))
+    members = candidates.select("node", *SUMMARY, F.inline("buckets"))
     unsettled = _laid_out(members, roots, block_size)
+    n_crowded = math.inf
     for _ in range(_MAX_SIFTINGS):
-        if unsettled.where("crowded").isEmpty():
+        before, n_crowded = n_crowded, unsettled.where("crowded AND group != largest").count()
+        if not 0 < n_crowded < 0.9 * before:
             break
         hopeful = _without_loners(unsettled, texts, similarity)
         roots = joined_by(_pairs_with_hubs(hopeful.where("crowded")))
@@ -82,7 +93,7 @@ def _blocks(candidates: DataFrame, block_size: int) -> DataFrame:
     """
     n_small = F.size(F.filter("buckets", lambda bucket: bucket.bucket_size <= block_size))
     entered = F.slice(F.sort_array("buckets"), 1, n_small + _DEALS)
-    members = candidates.select("node", "size", "parity", F.inline(entered))
+    members = candidates.select("node", *SUMMARY, F.inline(entered))
     block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("bucket_size") / block_size))
     return members.withColumns({"group": F.col("node"), "block": block, "other": block})
 
@@ -90,11 +101,13 @@ def _blocks(candidates: DataFrame, block_size: int) -> DataFrame:
 def _laid_out(members: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
     """The members of buckets with several groups, and how many blocks each bucket needs.
 
-    Its ``largest`` group fills ``n_settled`` of them, and the others together fill ``n_open``.
+    Its ``largest`` group fills ``n_settled`` of them, and all others fill ``n_open``. It is
+    ``crowded`` if more pairs are open than two blocks have.
     """
     grouped = members.join(broadcast_if_small(roots), "node", "left").select(
-        "bucket", "node", F.coalesce("root", "node").alias("group"), "size", "parity"
+        "bucket", "node", F.coalesce("root", "node").alias("group"), *SUMMARY
     )
+    n_others = F.sum("count") - F.max("count")
     layouts = materialize(
         grouped.groupBy("bucket", "group")
         .agg(F.count("*").alias("count"), F.min("size").alias("size"))
@@ -103,10 +116,10 @@ def _laid_out(members: DataFrame, roots: DataFrame, block_size: int) -> DataFram
             F.max_by("group", "count").alias("largest"),
             F.min("size").alias("least_size"),
             F.ceil(F.max("count") / block_size).alias("n_settled"),
-            F.ceil((F.sum("count") - F.max("count")) / block_size).alias("n_open"),
+            F.ceil(n_others / block_size).alias("n_open"),
+            (n_others / block_size * F.sum("count") > block_size).alias("crowded"),
         )
         .where("n_open > 0")
-        .withColumn("crowded", F.col("n_open") > _MAX_OPEN_BLOCKS)
     )
     return attach(grouped, layouts, "bucket", spread_by="node").where(F.col("n_open").isNotNull())
 
@@ -120,7 +133,8 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     crowd = materialize(members.where("crowded").select("node", "group").distinct())
     elements = similarity.elements(F.col("text")).alias("elements")
     held = texts.join(broadcast_if_small(crowd), "node").select("node", "group", elements)
-    postings = materialize(held).select("node", "group", F.explode("elements").alias("element"))
+    placed = F.posexplode("elements").alias("place", "element")
+    postings = materialize(held).select("node", "group", placed)
     spanning = materialize(
         postings.groupBy("element")
         .agg((F.min("group") < F.max("group")).alias("spans_groups"))
@@ -128,11 +142,12 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     )
     overlaps = materialize(
         attach(postings, spanning, "element", spread_by="node")
+        .where("spans_groups")
         .groupBy("node")
-        .agg(F.count("spans_groups").alias("most_overlap"))
+        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .select("node", computed_once(F.col("places"), similarity.covered).alias("most_overlap"))
     )
-    t, size = similarity.threshold - 1e-9, F.col("size")
-    needed = t / (1 + t) * (size + F.greatest("least_size", t * size))
+    needed = similarity.needed(F.col("size"), F.col("least_size")) * (1 - 1e-9)
     judged = members.join(broadcast_if_small(overlaps), "node", "left")
     return materialize(judged.where(~F.col("crowded") | (F.col("most_overlap") >= needed)))
 
@@ -171,7 +186,8 @@ def _pairs_in(tiled: DataFrame, threshold: float, spanning_only: bool) -> DataFr
             blocks[block].append(parity.member(*fields))
         left, right = [*blocks.values(), None][:2]
         pairs = parity.plausible_pairs(left, right, threshold)
-        for _, a, b in parity.spanning(pairs) if spanning_only else pairs:
+        in_order = (pair for pair in pairs if parity.may_align(*pair[1:]))
+        for _, a, b in parity.spanning(pairs) if spanning_only else in_order:
             yield {"a": min(a.node, b.node), "b": max(a.node, b.node)}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +200,7 @@ def _pairs_in(tiled: DataFrame, threshold: float, spanning_only: bool) -> DataFr
                     found = []
             yield pa.RecordBatch.from_pylist(found, _PAIRS)
 
-    member = F.struct("block", "node", "group", "size", "parity")
+    member = F.struct("block", "node", "group", *SUMMARY)
     return (
         tiled.select("bucket", F.sort_array(F.array("block", "other")).alias("blocks"), member)
         .toDF("bucket", "blocks", "member")

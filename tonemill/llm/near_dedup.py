@@ -1,14 +1,16 @@
 """Near-duplicate detection by Order MinHash, with every link confirmed by alignment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.llm.classes import as_membership, classify
 from tonemill.llm.expressions import digest, record
 from tonemill.llm.linking import BLOCK_SIZE
-from tonemill.llm.order_minhash import OrderMinHash
+from tonemill.llm.order_minhash import PARTS, OrderMinHash
 from tonemill.llm.tables import broadcast_if_small, keep_only_result, with_shared_key
 
+_LEAST_CHANCE = 0.002
+
 
 def duplicate_classes(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), block_size: int = BLOCK_SIZE
@@ -18,7 +20,8 @@ def duplicate_classes(
     A class holds the texts that a chain of similar pairs connects. Its id is its least ``doc_id``,
     or null if it has none, and its size counts rows. Equal texts always share a class, and so do
     all texts without a word, null ones included. Repeated rows are returned as often as they came.
-    Other columns are ignored. Neither partitioning nor ``block_size`` changes the result.
+    Other columns are ignored, and an empty table gives no rows. Neither partitioning nor
+    ``block_size`` changes the result.
     """
     return keep_only_result(
         docs.sparkSession, lambda: as_membership(_classify(docs, method, block_size))
@@ -58,14 +61,30 @@ def _classify(docs: DataFrame, method: OrderMinHash, block_size: int) -> DataFra
 
         Those are the ones that boilerplate causes, so most texts end up in no bucket at all.
         """
-        keys = sketched.select("node", F.explode("sketches").alias("bucket"))
+        entries = F.inline(F.arrays_zip("sketches", "extents")).alias("bucket", "extent")
+        n_parts = F.max(F.col("extent") % PARTS) - F.floor(F.min("extent") / PARTS) + 1
         n_needed = F.size("buckets") - (method.min_agreeing - 1)
+        n_samples = method.sample_size * F.size("buckets")
+        chance = _chance_of_span(F.col("span") / method.threshold, n_samples)
         return (
-            with_shared_key(keys, "bucket", "bucket_size", spread_by="node")
+            with_shared_key(sketched.select("node", entries), "bucket", "bucket_size", "node")
             .groupBy("node")
-            .agg(F.sort_array(F.collect_list(F.struct("bucket_size", "bucket"))).alias("buckets"))
-            .where(n_needed > 0)
-            .withColumn("buckets", F.slice("buckets", 1, n_needed))
+            .agg(
+                F.sort_array(F.collect_list(F.struct("bucket_size", "bucket"))).alias("buckets"),
+                (n_parts / PARTS).alias("span"),
+            )
+            .where((n_needed > 0) & (chance >= _LEAST_CHANCE))
+            .select("node", F.slice("buckets", 1, n_needed).alias("buckets"))
         )
 
     return classify(docs, method.sketch(F.col("text")), rarest_buckets, method, block_size)
+
+
+def _chance_of_span(share: Column, n: Column) -> Column:
+    """How likely ``n`` random points are to lie within some ``share`` of their range.
+
+    What a near copy shares is spread over most of it. A text that shares only a passage has all its
+    shared samples in one place, and is no candidate.
+    """
+    within = F.least(share, F.lit(1.0))
+    return n * F.pow(within, n - 1) - (n - 1) * F.pow(within, n)

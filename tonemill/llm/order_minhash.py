@@ -1,7 +1,8 @@
 """Order MinHash (Marçais et al., 2019): sketches that agree when texts align well.
 
-A text is a sequence of word shingles. The similarity of two is the number of shingles that an
-alignment matches, over the number that either has: Jaccard's measure, made to respect order.
+Two texts are as similar as the share of the longer one's words that an alignment matches. Only
+words inside a shingle that both have may match, so common words never line up by chance. A changed
+word thus costs about one word, and not every shingle that it is part of.
 """
 
 import math
@@ -12,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonemill.functions.arrays import from_matrix
 from tonemill.llm import hashed_words, parity
 from tonemill.llm.alignment import share_subsequence
+from tonemill.llm.expressions import total
+
+PARTS = 128
 
 _MAX_CELLS = 1 << 20
 
@@ -25,74 +28,101 @@ class OrderMinHash:
 
     Words are split at white space and compared without case. A text of fewer than
     ``shingle_words`` words is one shingle. Each of the ``n_sketches`` holds ``sample_size``
-    shingles in text order, and agrees between texts of similarity s with a probability of about
-    s to the power of that size. Candidates agree in ``min_agreeing`` sketches. With the defaults,
-    one pair in 90,000 is missed at a similarity of 0.8, and one in 300 million at 0.86.
+    shingles in text order, and agrees between texts whose shingles have a Jaccard similarity of s
+    with a probability of about s to the power of that size. Candidates agree in ``min_agreeing``
+    sketches. With the defaults, about one pair in 100 is missed if a tenth of the words changed
+    at random, and next to none if a twentieth were.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    sample_size: int = 3
-    n_sketches: int = 40
-    min_agreeing: int = 8
+    sample_size: int = 2
+    n_sketches: int = 48
+    min_agreeing: int = 3
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not 0.5 <= self.threshold <= 1:
-            raise ValueError("threshold must be from 0.5 to 1")
+        if not 0.7 <= self.threshold <= 1:
+            raise ValueError("threshold must be from 0.7 to 1")
         if not 1 <= self.min_agreeing <= self.n_sketches:
             raise ValueError("min_agreeing must be from 1 to n_sketches")
 
+    @property
+    def least_jaccard(self) -> float:
+        """What the bags of words of similar texts reach."""
+        return self.threshold / (2 - self.threshold)
+
     def sketch(self, text: Column) -> Column:
-        """A struct: the number of shingles as ``size``, their ``parity``, and the ``sketches``."""
+        """A struct: the number of words as ``size``, their ``parity``, and the ``sketches``.
+
+        ``extents`` has the first and last of the text's ``PARTS`` that each sketch touches, as two
+        digits to that base. The ``outline`` tags every ordering's least shingle, in text order.
+        """
+        width = self.shingle_words
 
-        def kernel(texts: list[str]) -> pa.Array:
-            labelled = [_label_occurrences(shingles) for shingles in self._shingles(texts)]
+        def describe(words: np.ndarray, orders: np.ndarray) -> tuple:
+            elements = _label_occurrences(hashed_words.grams(words, width))
+            places = self._sample(elements, orders)
+            outline = elements[np.unique(places[0])].astype(np.uint16).tobytes()
+            places.sort(axis=0)
+            first, last = (at * PARTS // len(words) for at in (places[0], places[-1] + width - 1))
+            sketches = hashed_words.combine(*elements[places], orders).view(np.int64)
+            bits = parity.bitmap(_label_occurrences(words))
+            return len(words), bits, outline, sketches, (first * PARTS + last).astype(np.int16)
+
+        def kernel(texts: list[str]) -> list[tuple]:
             numbers = np.arange(self.n_sketches, dtype=np.uint64)
             orders = hashed_words.combine(np.full_like(numbers, self.seed), numbers + 1) | 1
-            samples = np.stack([self._sample(elements, orders) for elements in labelled], axis=1)
-            fields = {
-                "size": pa.array(map(len, labelled), pa.int32()),
-                "parity": pa.array(map(parity.bitmap, labelled), pa.binary()),
-                "sketches": from_matrix(hashed_words.combine(*samples, orders).view(np.int64)),
-            }
-            return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            return [describe(words, orders) for words in self._words(texts)]
 
-        result = "struct<size: int, parity: binary, sketches: array<bigint>>"
-        return hashed_words.map_texts(text, kernel, result)
+        summary = "size int, parity binary, outline binary"
+        fields = f"{summary}, sketches array<bigint>, extents array<smallint>"
+        return hashed_words.map_texts(text, kernel, fields)
 
     def elements(self, text: Column) -> Column:
-        """A text's shingles, each labelled with the number of its occurrence."""
+        """A text's shingles, in order."""
 
         def kernel(texts: list[str]) -> list[np.ndarray]:
-            return [_label_occurrences(found).view(np.int64) for found in self._shingles(texts)]
+            width = self.shingle_words
+            return [hashed_words.grams(words, width).view(np.int64) for words in self._words(texts)]
 
         return hashed_words.map_texts(text, kernel, "array<bigint>")
 
+    def covered(self, places: Column) -> Column:
+        """How many words the shingles at some ascending places hold."""
+        gaps = F.transform(places, lambda place, i: place - F.get(places, i - 1))
+        return total(F.transform(gaps, lambda gap: F.least(gap, F.lit(self.shingle_words))))
+
+    def needed(self, size: Column, least_size: Column) -> Column:
+        """How many of its words a text must match, with a partner of ``least_size`` or more."""
+        return self.threshold * F.greatest(size, least_size)
+
     def similar(self, first: Column, second: Column) -> Column:
         """Whether a banded alignment of two whole texts reaches the threshold."""
-        share = self.threshold / (1 + self.threshold)
 
         def align(left: pa.Array, right: pa.Array) -> pa.Array:
             reached = []
             for rows in hashed_words.text_slices(left):
-                sides = (self._shingles(hashed_words.as_strings(x[rows])) for x in (left, right))
-                for a, b in zip(*sides):
-                    needed = math.ceil(share * (len(a) + len(b)) - 1e-9)
-                    reached.append(share_subsequence(a, b, needed))
+                sides = (self._words(hashed_words.as_strings(x[rows])) for x in (left, right))
+                reached += map(self._aligns, *sides)
             return pa.array(reached, pa.bool_())
 
         return F.arrow_udf(align, "boolean")(first, second)
 
-    def _shingles(self, texts: list[str]) -> list[np.ndarray]:
+    def _aligns(self, a: np.ndarray, b: np.ndarray) -> bool:
+        of_a, of_b = (hashed_words.grams(words, self.shingle_words) for words in (a, b))
+        window = np.ones(self.shingle_words, bool)
+        in_a, in_b = (np.convolve(np.isin(*both), window) for both in ((of_a, of_b), (of_b, of_a)))
+        needed = math.ceil(self.threshold * max(len(a), len(b)) - 1e-9)
+        return share_subsequence(a[in_a], b[in_b], needed)
+
+    def _words(self, texts: list[str]) -> list[np.ndarray]:
         width = self.shingle_words
-        return [
-            hashed_words.grams(words if len(words) >= width else _padded(words, width), width)
-            for words in hashed_words.hash_words(texts, hashed_words.not_space).per_text()
-        ]
+        found = hashed_words.hash_words(texts, hashed_words.not_space).per_text()
+        return [words if len(words) >= width else _padded(words, width) for words in found]
 
     def _sample(self, elements: np.ndarray, orders: np.ndarray) -> np.ndarray:
-        """For each ordering a column with its least elements, as they follow in the text."""
+        """For each ordering a column with the places of its least elements, the least first."""
         size = min(self.sample_size, len(elements))
         places = np.zeros((self.sample_size, len(orders)), np.intp)
         at_once = max(_MAX_CELLS // len(elements), 1)
@@ -103,23 +133,22 @@ class OrderMinHash:
             for taken in range(size):
                 places[taken, first : first + at_once] = least = ranks.argmin(axis=1)
                 ranks[rows, least] = np.iinfo(np.uint64).max
-        places.sort(axis=0)
-        return elements[places]
+        return places
 
 
 def _padded(words: np.ndarray, width: int) -> np.ndarray:
     return np.pad(words, (0, width - len(words)))
 
 
-def _label_occurrences(shingles: np.ndarray) -> np.ndarray:
-    """Make the second occurrence of a shingle another element than the first, and so on."""
-    ordered = np.sort(shingles)
+def _label_occurrences(hashes: np.ndarray) -> np.ndarray:
+    """Make the second occurrence of a hash another element than the first, and so on."""
+    ordered = np.sort(hashes)
     repeats = np.concatenate([[False], ordered[1:] == ordered[:-1]])
     if not repeats.any():
-        return shingles
+        return hashes
     ranks = np.arange(len(ordered), dtype=np.uint64)
     earlier = ranks - np.maximum.accumulate(np.where(repeats, 0, ranks))
-    labelled = np.empty_like(shingles)
-    places = np.argsort(shingles, kind="stable")
+    labelled = np.empty_like(hashes)
+    places = np.argsort(hashes, kind="stable")
     labelled[places] = np.where(repeats, hashed_words.combine(ordered, earlier), ordered)
     return labelled

@@ -4,6 +4,7 @@ Each element flips one bit. Elements that two sets share cancel out, so the bits
 bitmaps differ never outnumber the elements in which the sets differ (Sandes et al., 2020).
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from itertools import combinations, product
 from typing import NamedTuple
@@ -12,6 +13,7 @@ import numpy as np
 
 _MIN_BITS = 64
 _MAX_BITS = 1 << 17
+_LEAST_IN_ORDER = 0.65
 
 
 class Member(NamedTuple):
@@ -23,6 +25,7 @@ class Member(NamedTuple):
     width: int
     bits: int
     folded: int
+    outline: bytes
 
 
 def bitmap(elements: np.ndarray) -> bytes:
@@ -32,10 +35,22 @@ def bitmap(elements: np.ndarray) -> bytes:
     return np.packbits(flips & 1, bitorder="little").tobytes()
 
 
-def member(node: int, group: int, size: int, parity: bytes) -> Member:
+def member(node: int, group: int, size: int, parity: bytes, outline: bytes = b"") -> Member:
     """Unpack a bitmap. Folded in half, it is what the same set gives at half the width."""
     bits, half = int.from_bytes(parity, "little"), 4 * len(parity)
-    return Member(node, group, size, 2 * half, bits, (bits >> half) ^ (bits & ((1 << half) - 1)))
+    folded = (bits >> half) ^ (bits & ((1 << half) - 1))
+    return Member(node, group, size, 2 * half, bits, folded, outline)
+
+
+def may_align(a: Member, b: Member) -> bool:
+    """False if the samples that two outlines share are mostly out of order, as in a reshuffle."""
+    places = {tag: place for place, tag in enumerate(memoryview(b.outline).cast("H"))}
+    shared = [places[tag] for tag in memoryview(a.outline).cast("H") if tag in places]
+    ascending: list[int] = []
+    for place in shared:
+        at = bisect_left(ascending, place)
+        ascending[at : at + 1] = [place]
+    return len(ascending) + 1 >= _LEAST_IN_ORDER * len(shared)
 
 
 def plausible_pairs(
@@ -63,7 +78,7 @@ def plausible_pairs(
 def spanning(
     pairs: Iterable[tuple[float, Member, Member]],
 ) -> Iterator[tuple[float, Member, Member]]:
-    """The closest pairs that suffice to connect whatever all the pairs connect."""
+    """The closest pairs that suffice to connect whatever those that may align connect."""
     leaders: dict[int, int] = {}
 
     def leader(group: int) -> int:
@@ -73,6 +88,6 @@ def spanning(
 
     for pair in sorted(pairs):
         first, second = leader(pair[1].group), leader(pair[2].group)
-        if first != second:
+        if first != second and may_align(*pair[1:]):
             leaders[first] = second
             yield pair

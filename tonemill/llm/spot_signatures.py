@@ -44,6 +44,20 @@ class SpotSigs:
         """The fingerprint of a whole text, as sorted hashes. It is empty if there is no word."""
         return hashed_words.map_texts(text, self._fingerprints, "array<bigint>")
 
+    @property
+    def least_jaccard(self) -> float:
+        """What matching fingerprints reach."""
+        return self.threshold
+
+    def covered(self, places: Column) -> Column:
+        """Every signature counts once."""
+        return F.size(places)
+
+    def needed(self, size: Column, least_size: Column) -> Column:
+        """How many signatures a match shares with a fingerprint of ``least_size`` or more."""
+        t = self.threshold
+        return t / (1 + t) * (size + F.greatest(least_size, t * size))
+
     def similar(self, first: Column, second: Column) -> Column:
         """Whether the fingerprints of two texts match."""
         return jaccard(self.elements(first), self.elements(second), self.threshold) > 0
@@ -56,11 +70,12 @@ class SpotSigs:
             fields = {
                 "size": pa.array(map(len, found), pa.int32()),
                 "parity": pa.array([parity.bitmap(x.view(np.uint64)) for x in found]),
+                "outline": pa.array([b""] * len(found)),
                 "signatures": pa.array(found, pa.list_(pa.int64())),
             }
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-        result = "struct<size: int, parity: binary, signatures: array<bigint>>"
+        result = "struct<size: int, parity: binary, outline: binary, signatures: array<bigint>>"
         return hashed_words.map_texts(text, kernel, result)
 
     def _fingerprints(self, texts: list[str]) -> list[np.ndarray]:
