@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns what it keeps. Its result is stored as
 Parquet before the next stage reads it, so a lost executor costs no more than its own tasks.
+Every stage reads whole texts of any length, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,28 +16,45 @@ from tonemill.sources.tables import read_table, spread
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, among them null, empty and short texts.
+
+    Each row is judged alone by its whole text, so repeated rows share one verdict.
+    """
     return quality_rules.keep_prose(docs)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the lines that ten documents or more share, and bring ``n_chars`` up to date."""
-    cleaned = line_dedup.without_common_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    """Remove the lines that ten different texts or more share, and bring ``n_chars`` up to date.
+
+    Repeated rows and the copies of a popular text count once, so that text reaches the next stage
+    whole. A document that is left without a word goes, and so does one with a null text.
+    """
+    cleaned = line_dedup.without_common_lines(docs, fold_copies=True)
+    worded = cleaned.where(F.col("text").rlike(r"\S"))
+    return worded.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class of exact and near copies."""
+    """Keep one row of each class of exact and near copies: the least id, with null last.
+
+    Null and empty texts form one class, and of repeated rows one stays.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source meets its target. Copies keep their id."""
+    """Repeat or leave out documents so that each source meets its target. Copies keep their id.
+
+    A null source is a source of its own, a null text has no size, and repeated rows all count.
+    """
     return mixing.mix(docs, mixing.weights_in_turn(docs, SOURCE_WEIGHTS), RECIPE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every row of the mix as SentencePiece ids, and check that they decode to its text."""
+    """Give every row of the mix its SentencePiece ids, and check that they decode to its text.
+
+    A document's repeats lie together, and share one encoding. Null and empty texts have no ids.
+    """
     return pieces.encode(docs, pieces.read_model(spark), verify=True)
 
 

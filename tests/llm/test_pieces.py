@@ -1,6 +1,7 @@
 import random
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -43,6 +44,11 @@ def test_ids_are_those_of_the_sentencepiece_package(model, monkeypatch):
         assert codec.encode(batch).to_pylist() == package.encode(batch)
 
 
+def test_a_run_of_unknown_characters_is_one_token_within_its_own_text():
+    ids = pa.array([[0, 0, 5, 0, 0], [], [0, 7, 7, 0]], pa.list_(pa.int32()))
+    assert pieces._one_per_run(ids, 0).to_pylist() == [[0, 5, 0], [], [0, 7, 7, 0]]
+
+
 def test_decoding_gives_back_every_text(spark, model):
     texts = [*garbled(PARTS, 1000, longest=14), prose(0, 150_000)]
     encoded = pieces.encode(docs_of(spark, texts), model)

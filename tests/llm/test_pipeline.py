@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import corpus_pipeline
@@ -8,6 +9,7 @@ from tonemill.llm import pieces
 from tonemill.sources.scratch import materialize
 
 BANNER = "Subscribe to the newsletter."
+FOOTER = prose(77, 45)
 CLEAN = {i: prose(i, 200) for i in range(24)}
 
 
@@ -41,3 +43,21 @@ def test_an_empty_table_runs_through_all_stages(spark, tmp_path):
     deliver(tmp_path / "documents.parquet", "documents", [])
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "ids", "n_tokens", "round_trips"] and result.isEmpty()
+
+
+def test_one_whole_text_survives_of_any_number_of_exact_or_near_copies(spark, tmp_path):
+    texts, originals = [], {}
+    for family, (n_copies, n_edited) in enumerate([(10, 0), (1000, 0), (10, 2), (1000, 7)], 1):
+        lines = [prose(1000 * family + line, 27) for line in range(10)]
+        originals[len(texts)] = "\n".join(lines)
+        for copy in range(n_copies):
+            changed = random.Random(copy).sample(range(10), n_edited if copy else 0)
+            own = (edited(line, int(i in changed), 10 * copy + i) for i, line in enumerate(lines))
+            texts.append("\n".join([BANNER, *own]))
+    for text in [*CLEAN.values(), prose(99, 100_000)]:
+        originals[len(texts)] = text
+        texts.append(f"{BANNER}\n{text}\n{FOOTER}")
+    deliver(tmp_path / "documents.parquet", "documents", enumerate([*texts, FOOTER]))
+
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert dict(rows_of(pieces.decode(encoded, pieces.read_model(spark)))) == originals

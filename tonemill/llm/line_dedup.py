@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.binding import computed_once
-from tonemill.llm.expressions import digest, fields_of, or_empty, record
+from tonemill.llm.expressions import digest, fields_of, in_steps, or_empty, record, words
 from tonemill.llm.tables import attach, keep_only_result
 from tonemill.sources.scratch import materialize
 
 # Without such a character, Unicode lower-casing changes A to Z only, and is much the faster way.
 _MAY_HAVE_OTHER_CASE = r"[^\x00-\x7F\p{Ll}\p{Lo}\p{P}]"
+# A text is sampled by its least word pairs. The holders of a line are copies if most have ten of
+# the same, and a holder belongs to those copies if it has four of them.
+_SAMPLED_PAIRS, _PAIRS_IN_COMMON, _PAIRS_OF_A_COPY = 16, 10, 4
 
 
 def dedup_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
@@ -23,7 +26,8 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -
     Returns one row per input row: ``doc_id``, the shortened ``text``, ``n_lines`` before dropping,
     and ``n_dropped``. A null text stays null and counts as one empty line; a text that loses all
     lines becomes empty. A document is a distinct pair of id and text, so repeated rows count once
-    and are all treated alike. A null id is an id like any other. Other columns are ignored.
+    and are all treated alike. A null id is an id like any other. Other columns are ignored, and an
+    empty table gives no rows.
 
     Lines are counted as digests. The texts are moved at most once, to meet their positions.
     """
@@ -33,16 +37,22 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -
 
 
 def without_common_lines(
-    docs: DataFrame, min_documents: int = 10, min_length: int = 1
+    docs: DataFrame, min_documents: int = 10, min_length: int = 1, fold_copies: bool = False
 ) -> DataFrame:
-    """All rows with all their columns, and with ``text`` shortened as by :func:`dedup_lines`."""
+    """All rows with all their columns, and with ``text`` shortened as by :func:`dedup_lines`.
+
+    Every line of a popular text is common, which would empty all its copies. With ``fold_copies``,
+    if most holders of a line are exact or near copies of one text, they count as one document.
+    """
     changed = F.col("row").withField("text", F.col("text")).alias("row")
-    return _rebuilt(docs, min_documents, min_length).select(changed).select("row.*")
+    return _rebuilt(docs, min_documents, min_length, fold_copies).select(changed).select("row.*")
 
 
-def _rebuilt(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
+def _rebuilt(
+    docs: DataFrame, min_documents: int, min_length: int, fold_copies: bool = False
+) -> DataFrame:
     positions = keep_only_result(
-        docs.sparkSession, lambda: _common_positions(docs, min_documents, min_length)
+        docs.sparkSession, lambda: _common_positions(docs, min_documents, min_length, fold_copies)
     )
     rows = docs.select(F.struct("*").alias("row"), _document().alias("document"))
     return rows.join(positions, "document", "left").select(
@@ -54,7 +64,9 @@ def _document() -> Column:
     return record(doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
 
 
-def _common_positions(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
+def _common_positions(
+    docs: DataFrame, min_documents: int, min_length: int, fold_copies: bool
+) -> DataFrame:
     """For each document that has common lines, where they stand."""
     lines = materialize(_keyed_lines(docs, min_length))
     common = materialize(
@@ -62,12 +74,36 @@ def _common_positions(docs: DataFrame, min_documents: int, min_length: int) -> D
         .agg(F.count_distinct("document").alias("n_documents"))
         .where(F.col("n_documents") >= min_documents)
     )
-    return (
-        attach(lines, common, "key", spread_by="document")
-        .where(F.col("n_documents").isNotNull())
-        .groupBy("document")
-        .agg(F.collect_set("position").alias("positions"))
+    held = attach(lines, common, "key", spread_by="document").dropna(subset=["n_documents"])
+    if fold_copies:
+        held = materialize(held)
+        recounted = _with_copies_folded(held, docs).where(F.col("n_texts") >= min_documents)
+        held = attach(held, materialize(recounted), "key", "document").dropna(subset=["n_texts"])
+    return held.groupBy("document").agg(F.collect_set("position").alias("positions"))
+
+
+def _with_copies_folded(held: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each common key's ``n_texts``: its documents, with a majority of copies counted once."""
+    sample = in_steps(
+        words(or_empty("text")),
+        lambda own: F.transform(own, lambda word, i: F.hash(word, F.get(own, i + 1))),
+        lambda pairs: F.slice(F.sort_array(F.array_distinct(pairs)), 1, _SAMPLED_PAIRS),
+    )
+    samples = docs.select(_document().alias("document"), sample.alias("sample")).distinct()
+    holders = materialize(held.drop("position").join(samples, "document").distinct())
+    majorities = materialize(
+        holders.select("key", "n_documents", F.explode("sample").alias("pair"))
+        .groupBy("key", "n_documents", "pair")
+        .count()
+        .where("2 * count > n_documents")
+        .groupBy("key")
+        .agg(F.collect_list("pair").alias("in_common"))
+        .where(F.size("in_common") >= _PAIRS_IN_COMMON)
     )
+    n_copies = F.count_if(F.size(F.array_intersect("sample", "in_common")) >= _PAIRS_OF_A_COPY)
+    n_texts = F.count("*") - F.greatest(n_copies - 1, F.lit(0))
+    compared = attach(holders, majorities, "key", spread_by="document")
+    return compared.groupBy("key").agg(n_texts.alias("n_texts"))
 
 
 def _keyed_lines(docs: DataFrame, min_length: int) -> DataFrame:

@@ -8,9 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from tonemill.functions.arrays import flat_map, from_lengths, to_lengths
+from tonemill.functions.arrays import flat_map, from_lengths, keep_values, positions, to_lengths
 from tonemill.llm.hashed_words import as_strings, slices, text_slices
 from tonemill.llm.piece_lattice import Lattice
 from tonemill.sources import files
@@ -43,8 +42,9 @@ def encode(docs: DataFrame, model: bytes, verify: bool = False) -> DataFrame:
     tells whether that gave back the text. It doesn't where the model normalises, and never for
     U+2581, which SentencePiece takes for a space.
 
-    Null and empty texts have no ids. Repeated rows and null ids are encoded like any others, and
-    other columns are ignored.
+    Null and empty texts have no ids. Repeated rows and null ids are encoded like any others,
+    though equal texts that lie together are cut only once. Other columns are ignored, and an empty
+    table gives no rows.
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,13 +52,14 @@ def encode(docs: DataFrame, model: bytes, verify: bool = False) -> DataFrame:
         for batch in batches:
             codec = codec or Codec(model)
             for rows in text_slices(batch["text"], _SLICE_BYTES):
-                texts = as_strings(batch["text"][rows])
+                distinct = batch["text"][rows].fill_null("").dictionary_encode()
+                texts = as_strings(distinct.dictionary)
                 ids = codec.encode(texts)
-                columns = {"doc_id": batch["doc_id"][rows], "ids": ids}
-                columns["n_tokens"] = ids.value_lengths()
+                columns = {"ids": ids, "n_tokens": ids.value_lengths()}
                 if verify:
                     columns["round_trips"] = pc.equal(codec.decode(ids), pa.array(texts))
-                yield pa.record_batch(columns)
+                per_row = pa.record_batch(columns).take(distinct.indices)
+                yield per_row.add_column(0, "doc_id", batch["doc_id"][rows])
 
     schema = "doc_id bigint, ids array<int>, n_tokens int" + ", round_trips boolean" * verify
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode_batches, schema)
@@ -90,6 +91,9 @@ class Codec:
     """
 
     def __init__(self, model: bytes) -> None:
+        # Only this operator needs the package, so the others work without it.
+        from sentencepiece import SentencePieceProcessor
+
         self._file = file = SentencePieceProcessor(model_proto=model)
         numbers = list(range(file.get_piece_size()))
         self._ids: dict[str, int] = {}
@@ -121,7 +125,8 @@ class Codec:
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text. Every distinct word is cut once."""
         normal = [self._file.normalize(text).replace(_WORD_MARK, " ").encode() for text in texts]
-        return flat_map(_marked_words(normal), self._encode_words)
+        ids = flat_map(_marked_words(normal), self._encode_words)
+        return ids if self._byte_ids else _one_per_run(ids, self._file.unk_id())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -163,6 +168,13 @@ class Codec:
         return pa.array(map(ids_of, pieces.to_pylist()), pa.list_(pa.int32()))
 
 
+def _one_per_run(ids: pa.ListArray, unknown: int) -> pa.ListArray:
+    """A run of unknown characters is a single unknown token."""
+    numbers, lengths = to_lengths(ids)
+    repeats = (numbers == unknown) & (np.roll(numbers, 1) == unknown) & (positions(lengths) > 0)
+    return keep_values(ids, ~repeats)
+
+
 def _marked_words(texts: list[bytes]) -> pa.ListArray:
     """Cut each text before every run of spaces, so that a word keeps the marks in front of it."""
     data = b"".join(texts)
