@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpora import docs_of, odd_docs, prose
-from tonemill.llm import queries
+from tests.llm.corpora import docs_of, edited, odd_docs, prose
+from tonemill.llm import licenses, queries
 from tonemill.llm.alignment import align_locally
+from tonemill.llm.hashed_words import hash_words
 from tonemill.llm.license_templates import TEMPLATES, Template
 from tonemill.llm.licenses import scan_licenses, winnow
 
@@ -63,6 +64,37 @@ def test_all_notices_of_a_long_text_are_found_and_none_across_texts(spark):
     assert [m.license[-3:] for m in found[2]] == ["ved"] * 500 + ["MIT"] * 2
 
 
+def test_a_word_more_in_the_name_is_another_licence(spark):
+    cases = {
+        "Attribution-NoDerivs 3.0 Unported": ["CC-BY-ND-3.0"],
+        "Attribution-NonCommercial-NoDerivs 3.0 Unported": ["CC-BY-NC-ND-3.0"],
+        "Attribution Non-Commercial 4.0 International": ["CC-BY-NC-4.0"],
+        "Attribution-Madeup 4.0 International": [],
+    }
+    texts = {f"Licensed under a Creative Commons {name} License": cases[name] for name in cases}
+    texts |= {
+        "either the GNU General Public License, Version 2.0, or the GNU Affero General Public "
+        "License, Version 3.0": [],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        MIT.replace("sublicense,", f"sublicense, {prose(0, 40)}"): ["MIT"],
+    }
+    found = [[match.license for match in matches] for matches in found_in(spark, texts)]
+    assert found == list(texts.values())
+
+
+def test_the_scan_equals_aligning_every_template_with_every_whole_text(spark):
+    long = [edited(template.text, 4, seed) for seed, template in enumerate(TEMPLATES[:12])]
+    texts = [f"{prose(i, 20)} {text} {TEMPLATES[-9 * i].text}" for i, text in enumerate(long)]
+    index, expected = licenses._Index(TEMPLATES), []
+    for words in hash_words(texts).per_text():
+        every = (index._matches_in(words, n, -200, len(words), 0.8) for n in range(len(TEMPLATES)))
+        best = licenses._best_apart((match for own in every for match in own), len(words))
+        expected.append([(TEMPLATES[match.template].license, match.n_words) for match in best])
+    found = [[(m.license, m.matched_words) for m in own] for own in found_in(spark, texts)]
+    assert found == expected
+    assert sum(map(len, expected)) > 20
+
+
 def test_templates_of_ones_own(spark):
     own = [Template("Tea", "Whoever uses this owes the author a pot of tea", "tea")]
     texts = [f"Whoever uses this owes the author a pot of {drink}" for drink in ("tea", "soup")]

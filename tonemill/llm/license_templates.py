@@ -1,18 +1,23 @@
 """The wording of common licence notices."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 
 @dataclass(frozen=True)
 class Template:
     """A notice of a licence. A match must include every word of ``required`` at least once.
 
-    Notices of different licences often differ in just those words, such as a name or a version.
+    Notices of different licences often differ in just those words, such as a name or a version. One
+    more word, such as "Lesser" or "NoDerivs", also makes another licence, so a match may have no
+    words of its own inside ``name``, which is a part of the text.
     """
 
     license: str
     text: str
     required: str = ""
+    name: str = ""
 
 
 # Licences by SPDX identifier, with the names that one-line notices give them.
@@ -25,21 +30,24 @@ _NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "GFDL-1.2": ["the GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
     "CC0-1.0": ["CC0 1.0"],
 }
-# The conditions of the Creative Commons licences, by abbreviation.
-_COMMONS = {
-    "BY": "Attribution",
-    "BY-SA": "Attribution-ShareAlike",
-    "BY-ND": "Attribution-NoDerivatives",
-    "BY-NC": "Attribution-NonCommercial",
-    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+# The Creative Commons licences, the spellings of their conditions, and their editions.
+_COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CONDITIONS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivative Works"],
+    "SA": ["ShareAlike", "Share Alike"],
 }
-_FILLERS = {"the", "a", "license", "version", "international"}
+_EDITIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+_FILLERS = {"the", "a", "license", "version", *map(str.lower, _EDITIONS.values())}
 
 # The standard texts and file headers, as their authors publish them.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -75,28 +83,51 @@ version {version} of the License, or (at your option) any later version."""
 _GNU_VARIANTS = {
     "GPL-2.0": ("", "2"),
     "GPL-3.0": ("", "3"),
+    "LGPL-2.0": ("Library", "2"),
     "LGPL-2.1": ("Lesser", "2.1"),
     "LGPL-3.0": ("Lesser", "3"),
     "AGPL-3.0": ("Affero", "3"),
 }
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
+# The titles that full licence texts begin with.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}
 
 
-def _one_line_notices() -> list[Template]:
+def _one_line_notices() -> Iterator[Template]:
     names = dict(_NAMES)
-    for short, spelled in _COMMONS.items():
-        for version in ("3.0", "4.0"):
-            names[f"CC-{short}-{version}"] = [
-                f"CC {short} {version}",
-                f"a Creative Commons {spelled} {version} International License",
-            ]
-    notices = []
+    for short, (version, edition) in product(_COMMONS, _EDITIONS.items()):
+        spellings = map("-".join, product(*map(_CONDITIONS.get, short.split("-"))))
+        names[f"CC-{short}-{version}"] = [
+            f"CC {short} {version}",
+            *(f"a Creative Commons {spelled} {version} {edition} License" for spelled in spellings),
+        ]
     for identifier, spellings in names.items():
-        for name in spellings:
-            required = " ".join(w for w in name.split() if w.lower().strip(",") not in _FILLERS)
-            for verb in ("Licensed", "Released"):
-                notices.append(Template(identifier, f"{verb} under {name}", required))
-    return notices
+        tag = f"SPDX-License-Identifier: {identifier}"
+        yield Template(identifier, tag, tag, tag)
+        for spelled, verb in product(spellings, ("Licensed", "Released")):
+            words = spelled.split()
+            vital = [i for i, word in enumerate(words) if word.lower().strip(",") not in _FILLERS]
+            required = " ".join(["under", *(words[i] for i in vital)])
+            name = " ".join(words[vital[0] : vital[-1] + 1])
+            yield Template(identifier, f"{verb} under {spelled}", required, name)
+
+
+def _gnu_headers() -> Iterator[Template]:
+    for identifier, (variant, version) in _GNU_VARIANTS.items():
+        text, name = _GNU.format(variant=variant, version=version), f"GNU {variant} General"
+        yield Template(identifier, text, f"{name} {version}", name)
 
 
 TEMPLATES = (
@@ -106,10 +137,8 @@ TEMPLATES = (
     Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse"),
     Template("Apache-2.0", _APACHE, "Apache"),
     Template("MPL-2.0", _MOZILLA, "Mozilla"),
-    *(
-        Template(name, _GNU.format(variant=variant, version=version), f"GNU {variant} {version}")
-        for name, (variant, version) in _GNU_VARIANTS.items()
-    ),
+    *_gnu_headers(),
+    *(Template(identifier, title, title, title) for identifier, title in _TITLES.items()),
     Template("Unlicense", _UNLICENSE, "unencumbered"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     *_one_line_notices(),

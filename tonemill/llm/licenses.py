@@ -2,12 +2,14 @@
 
 The templates' word trigrams are thinned out by winnowing (Schleimer et al., 2003) and indexed. A
 document's hits in that index name a template and a diagonal, and an alignment in a band around
-the diagonal finds what matches despite rewrapping, comment marks and changed words.
+the diagonal finds what matches despite rewrapping, comment marks and changed words. The band is
+as wide as any alignment that still scores can stray, so it loses nothing.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,6 @@ _GRAM = 3
 # no such run to spare, so the window narrows to one per _GRAMS_PER_WINDOW trigrams.
 _WINDOW = 4
 _GRAMS_PER_WINDOW = 8
-_MAX_BAND = 32
 _FILTER_BITS = 1 << 20
 _MAX_TEMPLATE_CHARACTERS = 16 << 20
 
@@ -34,7 +35,8 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``matches`` of :func:`license_matches`.
 
-    Repeated rows and null ids are scanned like any others, and other columns are ignored.
+    Repeated rows and null ids are scanned like any others. Other columns are ignored, and an empty
+    table gives no rows.
     """
     found = license_matches(F.col("text"), templates, min_coverage)
     return docs.select("doc_id", found.alias("matches"))
@@ -101,6 +103,8 @@ class _Index:
         self._words = hash_words([template.text for template in templates]).per_text()
         required = hash_words([template.required for template in templates]).per_text()
         self._required = [set(words.tolist()) for words in required]
+        names = hash_words([template.name for template in templates]).per_text()
+        self._names = list(map(_place_of, names, self._words))
         self._postings: dict[int, list[tuple[int, int]]] = {}
         for number, words in enumerate(self._words):
             if len(words) < _GRAM:
@@ -127,16 +131,35 @@ class _Index:
             for template, offset in self._postings.get(trigram, ()):
                 diagonals[template].add(place - offset)
         for template, hit in diagonals.items():
-            pattern, required = self._words[template], self._required[template]
-            for lowest, highest in _bands(sorted(hit), min(len(pattern) // 3, _MAX_BAND)):
-                if not required.issubset(text[max(lowest, 0) : highest + len(pattern)].tolist()):
-                    continue
-                score, matched = align_locally(pattern, text, lowest, highest)
-                coverage = len(matched) / len(pattern)
-                seen = {int(pattern[i]) for i, _ in matched}
-                if matched and coverage >= min_coverage and required <= seen:
-                    span = matched[0][1], matched[-1][1]
-                    yield _Match(template, score, coverage, len(matched), *span)
+            for band in _bands(sorted(hit), margin=2 * len(self._words[template])):
+                yield from self._matches_in(text, template, *band, min_coverage)
+
+    def _matches_in(
+        self, text: np.ndarray, template: int, lowest: int, highest: int, min_coverage: float
+    ) -> Iterator[_Match]:
+        """Take a band's best alignment, blank out its words, and go on while enough are left."""
+        pattern, required = self._words[template], self._required[template]
+        name, start = self._names[template], max(lowest, 0)
+        left = text[start : highest + len(pattern)].copy()
+        while required.issubset(left.tolist()) and np.isin(pattern, left).mean() >= min_coverage:
+            score, matched = align_locally(pattern, left, lowest - start, highest - start)
+            if not matched:
+                return
+            coverage, first, last = len(matched) / len(pattern), matched[0][1], matched[-1][1]
+            seen = {int(pattern[i]) for i, _ in matched}
+            in_name = [place for i, place in matched if i in name]
+            is_unbroken = all(after == before + 1 for before, after in pairwise(in_name))
+            if coverage >= min_coverage and required <= seen and is_unbroken:
+                yield _Match(template, score, coverage, len(matched), start + first, start + last)
+            left[first : last + 1] = 0
+
+
+def _place_of(name: np.ndarray, words: np.ndarray) -> range:
+    """Which of a template's words are its name."""
+    for start in range(len(words)):
+        if np.array_equal(words[start : start + len(name)], name):
+            return range(start, start + len(name))
+    raise ValueError("a template's name must be a part of its text")
 
 
 def _bands(diagonals: list[int], margin: int) -> Iterator[tuple[int, int]]:
