@@ -87,6 +87,20 @@ def test_votes_add_personal_spans_and_leave_lookalikes(spark):
     assert found == [[case] if case[0] else [] for case in cases.values()]
 
 
+def test_names_that_no_list_has_are_found_by_their_context(spark):
+    people = ["Priya Raghavan", "Olga Ivanova", "Kevin Murphy", "Tomoko Ann Sato", "Kofi B. Mensah"]
+    things = ["Golden Gate", "Silver Lining", "Black Friday", "Cloud Storage", "Lake Tahoe"]
+    telling = ["My name is {}.", "Ask Dr. {} first", "Sincerely,\n{}", "It was signed by {} today"]
+    neutral = ["They talked about {} for hours"]
+    cases = [(s, name) for s in telling + neutral for name in people]
+    cases += [(s, name) for s in [*neutral, "The customer liked {} a lot"] for name in things]
+    texts = [sentence.format(name) for sentence, name in cases]
+    rows = find_personal_data(docs_of(spark, texts)).collect()
+    found = {(r.doc_id, texts[r.doc_id][s.start : s.end]) for r in rows for s in r.spans}
+    true = {(i, name) for i, (_, name) in enumerate(cases) if name in people}
+    assert found <= true and len(found) / len(true) >= 0.8
+
+
 def test_a_labeler_that_the_others_contradict_loses_weight(spark):
     texts = ["We met at Mark Street by George Park. Mail ana@example.com"] * 300
     found = docs_of(spark, texts).select(candidates("text").alias("candidates"))

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonemill.functions.binding import computed_once
 from tonemill.llm.expressions import number_array, record, total
 from tonemill.llm.hashed_words import map_texts
 from tonemill.llm.label_model import estimate_reliabilities, log_odds
@@ -19,7 +20,7 @@ from tonemill.llm.personal_patterns import CERTAIN_KINDS, KINDS, candidate_spans
 from tonemill.sources.scratch import materialize
 
 # How likely a span of each shape is to be personal before any labeler has voted.
-_PRIORS = dict.fromkeys(KINDS, 0.25) | dict.fromkeys(CERTAIN_KINDS, 0.9) | {"name": 0.04}
+_PRIORS = dict.fromkeys(KINDS, 0.25) | dict.fromkeys(CERTAIN_KINDS, 0.9) | {"name": 0.08}
 # The pull towards the label model grows with the corpus, so that a flood of one pattern cannot
 # overturn what holds for the rare ones.
 _RIDGE_PER_SPAN = 0.05
@@ -41,10 +42,11 @@ class SpanClassifier:
             evidence = total(F.zip_with(span.evidence, weights, lambda x, weight: x * weight))
             return (span.kind < len(CERTAIN_KINDS)) | (biases[span.kind] + evidence > 0)
 
-        def named(span: Column) -> Column:
-            return record(kind=F.lit(list(KINDS))[span.kind], start=span.start, end=span.end)
+        def named(first: Column, last: Column) -> Column:
+            return record(kind=F.lit(list(KINDS))[first.kind], start=first.start, end=last.end)
 
-        return F.transform(F.sort_array(F.filter(candidates, accepted)), named)
+        ordered = F.sort_array(F.filter(candidates, accepted))
+        return computed_once(ordered, lambda spans: F.zip_with(*_run_ends(spans), named))
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
@@ -56,7 +58,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     texts are read once either way.
 
     Null and empty texts have no spans. Repeated rows and null ids are scanned like any others, and
-    other columns are ignored. A candidate at exactly even odds is left out.
+    other columns are ignored. A candidate at exactly even odds is left out, and overlapping spans
+    of one kind become one. An empty table gives no rows.
     """
     found = docs.select("doc_id", candidates("text").alias("candidates"))
     if classifier is None:
@@ -105,3 +108,13 @@ def fit_span_classifier(found: DataFrame) -> SpanClassifier:
         tuple(fitted[len(KINDS) :].tolist()),
         dict(zip(LABELERS, reliabilities.tolist())),
     )
+
+
+def _run_ends(spans: Column) -> tuple[Column, Column]:
+    """The first and the last of each run of ordered spans that overlap and are of one kind."""
+
+    def are_apart(before: Column, after: Column) -> Column:
+        return ~F.coalesce((before.kind == after.kind) & (after.start < before.end), F.lit(False))
+
+    firsts = F.filter(spans, lambda span, i: are_apart(F.get(spans, i - 1), span))
+    return firsts, F.filter(spans, lambda span, i: are_apart(span, F.get(spans, i + 1)))

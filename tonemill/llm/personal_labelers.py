@@ -57,12 +57,20 @@ _CUES = {
     "national_id": "ssn social passport taxpayer identity reisepass passeport pasaporte dni",
     "birth_date": "born birth birthday dob geboren geburtsdatum né née naissance nacido nacida",
     "address": "address lives live resides home ship wohnt adresse habite dirección vive",
-    "name": "name named signed sincerely regards patient customer contact nom nombre",
+    "name": "name named signed sincerely regards patient customer contact author nom nombre",
 }
 _IMPERSONAL_CUES = frozenset(
     "version order invoice isbn serial sku ticket build pages total price model part".split()
 )
 
+# What is followed by a person's name and by hardly anything else: introductions and sign-offs.
+_INTRODUCTION = re.compile(
+    r"(?i)\b(?:name is|name:|mein name ist|je m'appelle|me llamo|(?:signed|written) by|author:"
+    r"|sincerely|regards|mr|mrs|ms|dr|prof|herr|frau|monsieur|madame|señor|señora)[.,]?\s+\Z"
+)
+# Endings that mark surnames.
+_SURNAME_ENDINGS = tuple("sson nson rson ova ski ska vich enko escu poulos berg mann".split())
+
 _STRICT_FORMS = {
     "national_id": re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"),
     "local_phone": re.compile(
@@ -144,6 +152,14 @@ def _after_title(found: Mention) -> int:
     return int(found.kind == "name" and not _TITLES.isdisjoint(found.words_before[-1:]))
 
 
+def _introduced(found: Mention) -> int:
+    return int(found.kind == "name" and bool(_INTRODUCTION.search(found.text_before)))
+
+
+def _like_a_surname(found: Mention) -> int:
+    return int(found.kind == "name" and found.words[-1].endswith(_SURNAME_ENDINGS))
+
+
 def _announced_as_impersonal(found: Mention) -> int:
     return -int(not _IMPERSONAL_CUES.isdisjoint(found.words_before[-2:]))
 
@@ -152,6 +168,8 @@ LABELERS: dict[str, Callable[[Mention], int]] = {
     "regex: strict form": _strict_form,
     "regex: valid value": _valid_value,
     "regex: placeholder": _placeholder,
+    "regex: introduction": _introduced,
+    "regex: surname ending": _like_a_surname,
     "gazetteer: beginning": _listed_beginning,
     "gazetteer: ending": _listed_ending,
     "gazetteer: no name": _listed_as_no_name,

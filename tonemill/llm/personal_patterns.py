@@ -37,7 +37,8 @@ _SPELLED_EMAIL = re.compile(
     r"(?<![\w.+-])[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}"
     r"(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]{1,63}){1,8}"
 )
-_NAME = re.compile(rf"{_NAME_WORD}(?= ((?:[A-Z]\. )?{_NAME_WORD}(?:-{_NAME_WORD})?)(?!\w))")
+_NEXT_NAME = rf" ((?:[A-Z]\. )?{_NAME_WORD}(?:-{_NAME_WORD})?)(?!\w)"
+_NAME = re.compile(rf"{_NAME_WORD}(?={_NEXT_NAME}(?:{_NEXT_NAME})?)")
 
 KINDS = (*CERTAIN_KINDS, *_NUMERIC, "spelled_email", "name")
 
@@ -53,7 +54,8 @@ class Span(NamedTuple):
 def candidate_spans(text: str) -> list[Span]:
     """The certain spans, and the doubtful ones that overlap none of them."""
     certain = list(_emails(text))
-    doubtful = [Span("name", match.start(), match.end(1)) for match in _NAME.finditer(text)]
+    names = ((match, last) for match in _NAME.finditer(text) for last in (1, 2) if match[last])
+    doubtful = [Span("name", match.start(), match.end(last)) for match, last in names]
     if "at]" in text or "at)" in text:
         doubtful += _in_lines(text, _SPELLED_AT, {"spelled_email": _SPELLED_EMAIL})
     for span in _in_lines(text, _DIGIT, {"ip": _IP, "card": _CARD, "phone": _PHONE, **_NUMERIC}):
