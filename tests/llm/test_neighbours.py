@@ -17,7 +17,7 @@ SCHEMA = "vec_id bigint, embedding array<double>"
 def exhaustive(rows, asked, k=5):
     def usable(some):
         whole = [(i, v) for i, v in some if i is not None and v and None not in v]
-        return [(i, np.divide(v, math.hypot(*v))) for i, v in whole if 0 < math.hypot(*v) < math.inf]
+        return [(i, np.divide(v, norm)) for i, v in whole if 0 < (norm := math.hypot(*v)) < np.inf]
 
     candidates, best = usable(rows), {}
     for query_id, query in usable(asked):
@@ -48,7 +48,8 @@ def test_a_search_visits_a_small_part_of_the_graph(monkeypatch):
     vectors = np.random.default_rng(0).normal(size=(6100, 8)).astype(np.float32)
     units, asked = np.split(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), [6000])
     built = SmallWorld.build(units, degree=8, beam=32)
-    assert [layer.shape for layer in built.layers] == [(6000, 16), (750, 8), (93, 8), (11, 8), (1, 8)]
+    shapes = [(6000, 16), (750, 8), (93, 8), (11, 8), (1, 8)]
+    assert [layer.shape for layer in built.layers] == shapes
     graph, measured = SmallWorld.from_flat(units, [6000, 750, 93, 11, 1], built.neighbours), []
     cosines = SmallWorld._cosines
 
@@ -86,7 +87,8 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [None, None]]
     rows = [(100 + i, vector) for i, vector in enumerate(unusable)]
     rows += [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-1e200, 1e199]), (3, [3e-200, 1e-200])]
-    rows += [(2, [0.0, -1.0]), (None, [1.0, 0.0]), (4, [1.0, 2.0, 3.0]), (-5, [1.0] * 3), (6, [1.0])]
+    rows += [(2, [0.0, -1.0]), (None, [1.0, 0.0])]
+    rows += [(4, [1.0, 2.0, 3.0]), (-5, [1.0, 1.0, 1.0]), (6, [1.0])]
     assert_same_rows(search(spark, rows, rows), exhaustive(rows, rows))
 
 

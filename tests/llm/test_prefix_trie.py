@@ -37,7 +37,7 @@ def plain_trie(conversations):
 
 
 def as_turns(spark, conversations):
-    rows = [(i, 10 * n, *turn) for i, turns in conversations.items() for n, turn in enumerate(turns)]
+    rows = [(i, 10 * n, *turn) for i, own in conversations.items() for n, turn in enumerate(own)]
     random.Random(0).shuffle(rows)
     return frame(spark, TURNS, rows)
 
@@ -61,7 +61,8 @@ def test_a_spilling_queue_delivers_in_time_order_and_holds_little(tmp_path):
 
 def test_tiny_shards_and_queues_give_the_same_trie(spark, like_a_cluster, monkeypatch):
     draw, turns = random.Random(1), [("user", "hi"), ("user", "é😀"), ("assistant", "hi")]
-    conversations = {i - 50: draw.choices(turns, [6, 1, 1], k=draw.randint(1, 11)) for i in range(300)}
+    ids = range(-50, 250)
+    conversations = {i: draw.choices(turns, [6, 1, 1], k=draw.randint(1, 11)) for i in ids}
     conversations[999] = draw.choices(turns, k=700)
     conversations[1000] = conversations[999][:350] + turns
     monkeypatch.setattr("tonemill.llm.tables.MAX_BROADCAST_ROWS", 0)

@@ -10,16 +10,17 @@ import socket
 import ssl
 import string
 import unittest
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import docs_of, odd_docs, plan_of
+from tests.llm.corpora import docs_of, odd_docs, plan_of, prose
 from tests.made_up import frame, garbled
 from tonemill.llm import queries, spans
-from tonemill.llm.markov import fit_randomness, stock_samples
+from tonemill.llm.markov import ALPHABET, fit_randomness, stock_samples
 from tonemill.llm.secret_scan import MIN_BITS, PATTERNS, scan_secrets
 
 SAMPLES = "token string, is_random boolean, style string"
@@ -82,6 +83,19 @@ def test_random_tokens_are_added_once_and_long_words_are_not(spark):
     assert_same_rows(found, [(0, "random:9:33"), (1, "assign:0:34"), (2, "")])
 
 
+def test_keys_of_one_case_are_found_however_many_the_corpus_holds(spark, model):
+    def bits(token):
+        states = [ALPHABET.index(character) + 1 for character in token]
+        return sum(model.log_ratios[a * (len(ALPHABET) + 1) + b] for a, b in pairwise(states))
+
+    draw, cases = random.Random(0), (string.ascii_lowercase, string.ascii_uppercase)
+    keys = ["".join(draw.choices(cases[i % 2], k=24)) for i in range(400)]
+    found = scan_secrets(docs_of(spark, [f"use {key} {prose(i)}" for i, key in enumerate(keys)]))
+    expected = ["random:4:28" * (bits(key) >= MIN_BITS) for key in keys]
+    assert_same_rows(found.select("doc_id", spans.listed(F.col("spans"))), enumerate(expected))
+    assert expected.count("") <= 20
+
+
 def test_overlapping_spans_are_masked(spark):
     rows = [("é😀cdefg", [("b", 5, 6), ("a", 1, 3), ("c", 2, 4)]), ("plain", []), (None, None)]
     marked = frame(spark, "text string, spans array<struct<kind string, start int, end int>>", rows)

@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.llm import (
+    importance,
     licenses,
     line_dedup,
     mixing,
     near_dedup,
+    neighbours,
     personal_data,
     pieces,
+    prefix_trie,
     quality_ranker,
     quality_rules,
     secret_scan,
     spans,
     spot_signatures,
 )
+from tonemill.llm.importance import Draw, HashedNgrams
 from tonemill.llm.mixing import Recipe
+from tonemill.llm.neighbours import GraphShape
 from tonemill.llm.order_minhash import OrderMinHash
 from tonemill.llm.quality_ranker import Training
 from tonemill.sources.tables import local_rows, replace_table, spread
@@ -53,10 +58,15 @@ def score_quality(
 
 
 def drop_common_lines(
-    spark: SparkSession, documents: str, output: str, min_documents: int = 10
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    min_documents: int = 10,
+    fold_copies: bool = True,
 ) -> None:
-    """Remove the lines that many documents share."""
-    replace_table(line_dedup.without_common_lines(_read(spark, documents), min_documents), output)
+    """Remove the lines that many documents share, unless those are just copies of one text."""
+    docs = _read(spark, documents)
+    replace_table(line_dedup.without_common_lines(docs, min_documents, 1, fold_copies), output)
 
 
 def drop_near_duplicates(
@@ -83,11 +93,11 @@ def scan_licenses(
 
 
 def redact(spark: SparkSession, documents: str, output: str, mask: str = "*") -> None:
-    """Mask personal data and secrets, with models that are first fitted on this corpus."""
+    """Mask secrets and personal data. The classifier for the latter is fitted on this corpus."""
     docs, text = _read(spark, documents), F.col("text")
     candidates = personal_data.candidates(text)
     classifier = personal_data.fit_span_classifier(docs.select(candidates.alias("candidates")))
-    secrets = secret_scan.secret_spans(text, secret_scan.fit_on_corpus(docs))
+    secrets = secret_scan.secret_spans(text, secret_scan.stock_model(spark))
     found = F.concat(classifier.spans(candidates), secrets)
     replace_table(docs.withColumn("text", spans.redact(text, found, mask)), output)
 
@@ -115,6 +125,40 @@ def decode(spark: SparkSession, encoded: str, output: str, model: str | None = N
     replace_table(pieces.decode(_read(spark, encoded), pieces.read_model(spark, model)), output)
 
 
+def resample(
+    spark: SparkSession,
+    documents: str,
+    target: str,
+    output: str,
+    features: HashedNgrams = HashedNgrams(),
+    draw: Draw = Draw(),
+) -> None:
+    """Draw a share of the documents, favouring those whose wording is like the texts of TARGET."""
+    docs = _read(spark, documents)
+    replace_table(importance.resample(docs, spark.read.parquet(target), features, draw), output)
+
+
+def index_vectors(
+    spark: SparkSession, vectors: str, output: str, shape: GraphShape = GraphShape()
+) -> None:
+    """Build a nearest-neighbour index of rows vec_id, embedding."""
+    replace_table(neighbours.build_index(spark.read.parquet(vectors), shape), output)
+
+
+def search_vectors(
+    spark: SparkSession, index: str, queries: str, output: str, k: int = 5, beam: int = 160
+) -> None:
+    """Find the nearest indexed vectors by cosine, for each row vec_id, embedding of QUERIES."""
+    stored, asked = spark.read.parquet(index), spark.read.parquet(queries)
+    replace_table(neighbours.nearest(stored, asked, k, beam), output)
+
+
+def build_prefix_trie(spark: SparkSession, conversations: str, output: str) -> None:
+    """Store the openings that conversations share as OUTPUT/nodes, beside OUTPUT/endings."""
+    for name, table in vars(prefix_trie.build_trie(spark.read.parquet(conversations))).items():
+        replace_table(table, f"{output}/{name}")
+
+
 JOBS = (
     keep_prose,
     score_quality,
@@ -126,6 +170,10 @@ JOBS = (
     mix_sources,
     encode,
     decode,
+    resample,
+    index_vectors,
+    search_vectors,
+    build_prefix_trie,
 )
 
 

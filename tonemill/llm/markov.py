@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill.llm.common_words import ANY_LANGUAGE
 from tonemill.llm.expressions import in_steps, number_array, record, total
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
@@ -83,7 +84,7 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
 
 
 def stock_samples(spark: SparkSession, per_style: int = 2_000) -> DataFrame:
-    """Labelled samples for users who have none: hashes in common encodings, and compound names."""
+    """Labelled samples for users who have none: hashes in common encodings, names and words."""
     number = F.col("id")
     hexadecimal = F.sha2(number.cast("string"), 256)
     base64 = F.base64(F.unhex(F.substring(hexadecimal, 1, 60)))
@@ -98,12 +99,18 @@ def stock_samples(spark: SparkSession, per_style: int = 2_000) -> DataFrame:
     vocabulary = F.split(F.lit(" ".join(_NAME_WORDS)), " ")
     parts = [vocabulary[F.pmod(F.hash(number, F.lit(i)), F.size(vocabulary))] for i in range(3)]
     suffix = F.when(number % 8 == 0, F.pmod(F.hash(number), F.lit(2_100)).cast("string"))
+    # Long words of prose are imitated by joining frequent words and the stems of others.
+    frequent = F.split(F.lit(" ".join(word for word in ANY_LANGUAGE if word.isascii())), " ")
+    short = [frequent[F.pmod(F.hash(number, F.lit(-i)), F.size(frequent))] for i in (1, 2, 3)]
+    coined = F.concat(*(F.concat(a, F.substring(b, 2, 4)) for a, b in zip(short, parts)))
     ordinary = {
         "camel": F.concat_ws("", parts[0], *map(F.initcap, parts[1:]), suffix),
         "pascal": F.concat_ws("", *map(F.initcap, parts)),
         "snake": F.concat_ws("_", parts[0], suffix, *parts[1:]),
         "constant": F.upper(F.concat_ws("_", *parts, suffix)),
         "path": F.concat_ws("/", parts[0], suffix, F.concat_ws("-", parts[1], suffix, parts[2])),
+        "word": F.when(number % 2 == 0, F.initcap(coined)).otherwise(coined),
+        "shouted": F.upper(coined),
     }
     samples = [
         record(token=token, is_random=F.lit(style in random), style=F.lit(style))

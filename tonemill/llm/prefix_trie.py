@@ -55,7 +55,7 @@ def build_trie(
     """The trie of rows ``conv_id, turn, role, text``, below a root of depth 0 without text.
 
     Turns are ordered by ``turn`` with null first. Ties go by a digest of role and text, and a
-    repeated row is a repeated turn. A null role or text is empty. Rows without ``conv_id`` and other
+    repeated row is a repeated turn. A null role or text is empty. Rows without an id and other
     columns are ignored. A ``conv_id`` of ``members`` that has no turn ends at the root. Without any
     conversation there is no node.
 

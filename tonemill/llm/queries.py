@@ -44,9 +44,9 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. The labels of a fifth, ``held_out``, are not learnt from."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out())
-    scored = quality_ranker.classify_quality(
-        documents(spark, data_dir), labels.withColumnRenamed("quality", "label"), min_score=0.3
-    )
+    known = labels.withColumnRenamed("quality", "label").where("label IN (0, 1)")
+    bad_share = known.agg(F.avg(1 - F.col("label"))).first()[0] or 0.0
+    scored = quality_ranker.classify_quality(documents(spark, data_dir), known, bad_share, 0.3)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "merit")
 
 

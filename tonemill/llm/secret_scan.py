@@ -1,13 +1,12 @@
 """Secret scans: credentials of known shapes, and any other token that looks machine-made."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.binding import computed_once
-from tonemill.llm.expressions import or_empty, record, running
+from tonemill.llm.expressions import fields_of, or_empty, record, running
 from tonemill.llm.markov import RandomnessModel, fit_randomness, stock_samples
 from tonemill.llm.spans import matches
-from tonemill.sources.scratch import materialize
 
 # Secrets that are known by their shape, in the order in which spans with one start are listed.
 PATTERNS = {
@@ -23,7 +22,6 @@ MIN_BITS = 13.0
 
 _MIN_ASSIGNED_LENGTH = 6
 _TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
-_PLAIN_WORD = r"^(?:[A-Z]?[a-z]+|[A-Z]+)$"
 
 
 def scan_secrets(
@@ -35,17 +33,15 @@ def scan_secrets(
     only with a value of six characters or more. A token of sixteen characters or more that none
     of them contains is reported as ``random`` if its log-likelihood ratio reaches ``min_bits``.
 
-    Without a ``model``, one is fitted on the stock samples together with this corpus's own long
-    plain words as ordinary ones. The texts are read once either way.
+    Without a ``model``, one is fitted on the stock samples. The corpus is never learnt from, since
+    its secrets would then pass for ordinary words.
 
-    Null and empty texts have no spans. Repeated rows and null ids are scanned like any others,
-    and other columns are ignored.
+    Null and empty texts have no spans. Repeated rows and null ids are scanned like any others.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    stored = docs.select("doc_id", _findings(F.col("text")).alias("found"))
-    if model is None:
-        stored = materialize(stored)
-        model = _fit(stored)
-    return stored.select("doc_id", _judged(F.col("found"), model, min_bits).alias("spans"))
+    model = model or stock_model(docs.sparkSession)
+    found = record(spans=secret_spans(F.col("text"), model, min_bits))
+    return docs.select("doc_id", fields_of(found))
 
 
 def secret_spans(text: Column, model: RandomnessModel, min_bits: float = MIN_BITS) -> Column:
@@ -53,9 +49,9 @@ def secret_spans(text: Column, model: RandomnessModel, min_bits: float = MIN_BIT
     return computed_once(_findings(text), lambda found: _judged(found, model, min_bits))
 
 
-def fit_on_corpus(docs: DataFrame) -> RandomnessModel:
-    """The model that :func:`scan_secrets` would fit for these documents."""
-    return _fit(materialize(docs.select(_findings(F.col("text")).alias("found"))))
+def stock_model(spark: SparkSession) -> RandomnessModel:
+    """The model of the labelled samples that come with the library."""
+    return fit_randomness(stock_samples(spark))
 
 
 def _findings(text: Column) -> Column:
@@ -107,12 +103,3 @@ def _as_kind(found: Column, kind: str) -> Column:
     return F.transform(
         found, lambda match: record(start=match.start, rank=rank, end=match.end, kind=F.lit(kind))
     )
-
-
-def _fit(stored: DataFrame) -> RandomnessModel:
-    words = (
-        stored.select(F.explode("found.tokens.value").alias("token"))
-        .where(F.col("token").rlike(_PLAIN_WORD))
-        .withColumns({"is_random": F.lit(False), "style": F.lit("corpus")})
-    )
-    return fit_randomness(stock_samples(stored.sparkSession).unionByName(words))
