@@ -8,10 +8,18 @@ _STRIP = 2_048
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
 
+def occur_in(symbols: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which symbols are among the others. On short arrays this is much faster than ``np.isin``."""
+    if not len(others):
+        return np.zeros(len(symbols), bool)
+    ordered = np.sort(others)
+    return ordered.take(ordered.searchsorted(symbols), mode="clip") == symbols
+
+
 def share_subsequence(a: np.ndarray, b: np.ndarray, needed: int) -> bool:
     """Whether the sequences can be aligned so that ``needed`` of their symbols match."""
     # Symbols that the other side lacks never match, and equal beginnings and ends always do.
-    a, b = a[np.isin(a, b)], b[np.isin(b, a)]
+    a, b = a[occur_in(a, b)], b[occur_in(b, a)]
     for _ in ("front", "back"):
         shorter = min(len(a), len(b))
         equal = int(np.argmax(np.append(a[:shorter] != b[:shorter], True)))

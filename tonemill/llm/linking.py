@@ -1,20 +1,19 @@
 """From buckets of candidate texts to classes of similar ones, without listing all their pairs.
 
 The first pass checks only a spanning forest of each block of a bucket, which joins a million near
-copies with a few million checks. Buckets that are still crowded then lose their loners, and the
-rest of their texts try the most central one. The last pass compares whatever is still apart, so no
+copies with a few million checks. If any bucket is still crowded, all lose their loners, and the
+rest of a crowd tries its most central text. The last pass compares whatever is still apart, so no
 link is lost. Tasks see parity bitmaps only; a text travels just for the pairs that get checked.
 """
 
-import math
 from collections.abc import Iterator
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.binding import computed_once
 from tonemill.llm import parity
 from tonemill.llm.components import connected_components
 from tonemill.llm.expressions import record
@@ -44,8 +43,8 @@ class Similarity(Protocol):
     def elements(self, text: Column) -> Column:
         """The text as an array of hashes. Only those that two texts share can make them similar."""
 
-    def covered(self, places: Column) -> Column:
-        """How much of a text's size the elements at some ascending places account for."""
+    def covered(self, is_shared: np.ndarray) -> int:
+        """How much of a text's size its flagged elements account for."""
 
     def needed(self, size: Column, least_size: Column) -> Column:
         """How much must be covered for a link with a text of ``least_size`` or more."""
@@ -73,17 +72,20 @@ def link_similar(
         links = _check(new, texts, similarity).where("similar").select("a", "b")
         return roots if links.isEmpty() else connected_components(roots.union(links))
 
-    members = candidates.select("node", *SUMMARY, F.inline("buckets"))
-    unsettled = _laid_out(members, roots, block_size)
-    n_crowded = math.inf
-    for _ in range(_MAX_SIFTINGS):
-        before, n_crowded = n_crowded, unsettled.where("crowded AND group != largest").count()
-        if not 0 < n_crowded < 0.9 * before:
+    unsettled = _laid_out(candidates, roots, block_size)
+    for siftings in range(_MAX_SIFTINGS):
+        n_apart = unsettled.where("exists(buckets, b -> b.crowded AND b.largest != group)").count()
+        if n_apart <= siftings * block_size:
             break
         hopeful = _without_loners(unsettled, texts, similarity)
-        roots = joined_by(_pairs_with_hubs(hopeful.where("crowded")))
+        roots = joined_by(_pairs_with_hubs(_members(hopeful).where("crowded")))
         unsettled = _laid_out(hopeful, roots, block_size)
-    return joined_by(_pairs_in(_tiles(unsettled), threshold, spanning_only=False))
+    return joined_by(_pairs_in(_tiles(_members(unsettled)), threshold, spanning_only=False))
+
+
+def _members(nodes: DataFrame) -> DataFrame:
+    """One row for each bucket of each text."""
+    return nodes.select("*", F.inline("buckets")).drop("buckets")
 
 
 def _blocks(candidates: DataFrame, block_size: int) -> DataFrame:
@@ -98,15 +100,16 @@ def _blocks(candidates: DataFrame, block_size: int) -> DataFrame:
     return members.withColumns({"group": F.col("node"), "block": block, "other": block})
 
 
-def _laid_out(members: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
-    """The members of buckets with several groups, and how many blocks each bucket needs.
+def _laid_out(nodes: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
+    """Store each text's ``group``, with those of its ``buckets`` that still have several groups.
 
-    Its ``largest`` group fills ``n_settled`` of them, and all others fill ``n_open``. It is
+    A bucket's ``largest`` group fills ``n_settled`` blocks, and all others fill ``n_open``. It is
     ``crowded`` if more pairs are open than two blocks have.
     """
-    grouped = members.join(broadcast_if_small(roots), "node", "left").select(
-        "bucket", "node", F.coalesce("root", "node").alias("group"), *SUMMARY
+    rooted = nodes.join(broadcast_if_small(roots), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("group"), *SUMMARY, "buckets"
     )
+    grouped = rooted.select("node", "group", "size", F.explode("buckets.bucket").alias("bucket"))
     n_others = F.sum("count") - F.max("count")
     layouts = materialize(
         grouped.groupBy("bucket", "group")
@@ -121,35 +124,52 @@ def _laid_out(members: DataFrame, roots: DataFrame, block_size: int) -> DataFram
         )
         .where("n_open > 0")
     )
-    return attach(grouped, layouts, "bucket", spread_by="node").where(F.col("n_open").isNotNull())
+    open_buckets = (
+        attach(grouped, layouts, "bucket", spread_by="node")
+        .where(F.col("n_open").isNotNull())
+        .groupBy("node")
+        .agg(F.collect_list(F.struct(*layouts.columns)).alias("buckets"))
+    )
+    return materialize(rooted.drop("buckets").join(open_buckets, "node"))
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take from crowded buckets the texts that share too little with all other groups together.
+def _without_loners(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take from their buckets the texts that share too little with all other groups together.
 
     Those are what crowds consist of: pages of one template, or heavily edited copies. Counting
     their elements is linear, and only texts that cannot reach the threshold are taken out.
     """
-    crowd = materialize(members.where("crowded").select("node", "group").distinct())
+
+    @F.arrow_udf("bigint")
+    def most_overlap(elements: pa.Array, shared: pa.Array) -> pa.Array:
+        flags = (np.isin(own.values, common.values) for own, common in zip(elements, shared))
+        return pa.array(map(similarity.covered, flags), pa.int64())
+
+    with_text = texts.join(broadcast_if_small(nodes.select("node", "group")), "node")
     elements = similarity.elements(F.col("text")).alias("elements")
-    held = texts.join(broadcast_if_small(crowd), "node").select("node", "group", elements)
-    placed = F.posexplode("elements").alias("place", "element")
-    postings = materialize(held).select("node", "group", placed)
+    held = materialize(with_text.select("node", "group", elements))
+    element = F.explode(F.array_distinct("elements")).alias("element")
+    postings = held.select("node", "group", element)
     spanning = materialize(
         postings.groupBy("element")
         .agg((F.min("group") < F.max("group")).alias("spans_groups"))
         .where("spans_groups")
     )
-    overlaps = materialize(
+    shared = (
         attach(postings, spanning, "element", spread_by="node")
         .where("spans_groups")
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list("place")).alias("places"))
-        .select("node", computed_once(F.col("places"), similarity.covered).alias("most_overlap"))
+        .agg(F.collect_list("element").alias("shared"))
     )
-    needed = similarity.needed(F.col("size"), F.col("least_size")) * (1 - 1e-9)
-    judged = members.join(broadcast_if_small(overlaps), "node", "left")
-    return materialize(judged.where(~F.col("crowded") | (F.col("most_overlap") >= needed)))
+    overlap = most_overlap("elements", "shared").alias("most_overlap")
+    overlaps = held.hint("merge").join(shared, "node").select("node", overlap)
+
+    def has_hope(bucket: Column) -> Column:
+        needed = similarity.needed(F.col("size"), bucket.least_size)
+        return F.col("most_overlap") >= needed * (1 - 1e-9)
+
+    judged = nodes.join(overlaps, "node")
+    return materialize(judged.withColumn("buckets", F.filter("buckets", has_hope)))
 
 
 def _pairs_with_hubs(crowd: DataFrame) -> DataFrame:

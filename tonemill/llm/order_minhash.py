@@ -14,8 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tonemill.llm import hashed_words, parity
-from tonemill.llm.alignment import share_subsequence
-from tonemill.llm.expressions import total
+from tonemill.llm.alignment import occur_in, share_subsequence
 
 PARTS = 128
 
@@ -88,10 +87,9 @@ class OrderMinHash:
 
         return hashed_words.map_texts(text, kernel, "array<bigint>")
 
-    def covered(self, places: Column) -> Column:
-        """How many words the shingles at some ascending places hold."""
-        gaps = F.transform(places, lambda place, i: place - F.get(places, i - 1))
-        return total(F.transform(gaps, lambda gap: F.least(gap, F.lit(self.shingle_words))))
+    def covered(self, is_shared: np.ndarray) -> int:
+        """How many words the flagged shingles hold."""
+        return int(self._in_shingles(is_shared).sum())
 
     def needed(self, size: Column, least_size: Column) -> Column:
         """How many of its words a text must match, with a partner of ``least_size`` or more."""
@@ -111,10 +109,16 @@ class OrderMinHash:
 
     def _aligns(self, a: np.ndarray, b: np.ndarray) -> bool:
         of_a, of_b = (hashed_words.grams(words, self.shingle_words) for words in (a, b))
-        window = np.ones(self.shingle_words, bool)
-        in_a, in_b = (np.convolve(np.isin(*both), window) for both in ((of_a, of_b), (of_b, of_a)))
         needed = math.ceil(self.threshold * max(len(a), len(b)) - 1e-9)
-        return share_subsequence(a[in_a], b[in_b], needed)
+        kept = []
+        for words, own, other in ((a, of_a, of_b), (b, of_b, of_a)):
+            kept.append(words[self._in_shingles(occur_in(own, other))])
+            if len(kept[-1]) < needed:
+                return False
+        return share_subsequence(*kept, needed)
+
+    def _in_shingles(self, is_flagged: np.ndarray) -> np.ndarray:
+        return np.convolve(is_flagged, np.ones(self.shingle_words, bool))
 
     def _words(self, texts: list[str]) -> list[np.ndarray]:
         width = self.shingle_words

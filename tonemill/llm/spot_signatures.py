@@ -49,9 +49,9 @@ class SpotSigs:
         """What matching fingerprints reach."""
         return self.threshold
 
-    def covered(self, places: Column) -> Column:
+    def covered(self, is_shared: np.ndarray) -> int:
         """Every signature counts once."""
-        return F.size(places)
+        return int(is_shared.sum())
 
     def needed(self, size: Column, least_size: Column) -> Column:
         """How many signatures a match shares with a fingerprint of ``least_size`` or more."""
