@@ -41,9 +41,9 @@ def deliver(folder, table, rows):
     return str(folder)
 
 
-def wordpieces():
+def wordpieces(width=3):
     """Embeddings in which only the first number says whether a word is good or bad."""
-    noise = np.random.default_rng(0).normal(size=(len(TOKENS), 2))
+    noise = np.random.default_rng(0).normal(size=(len(TOKENS), width - 1))
     tone = {"good": 4.0, "bad": -4.0}
     return [(i, token, [tone.get(token, 0.0), *noise[i]]) for i, token in enumerate(TOKENS)]
 
@@ -54,13 +54,13 @@ def encoder(max_length=512):
     return MeanEncoder(vocabulary, {"embeddings": np.array(embeddings)}, max_length)
 
 
-def modules(max_length=512):
+def modules(max_length=512, width=3):
     """Rows of ``transformer_weights`` for two layers over the made-up embeddings."""
     draw = np.random.default_rng(0)
     return [
         {"name": name, "bias": draw.normal(0, 0.1, n_biases).tolist()}
-        | {"weights": draw.normal(name.endswith("norm"), 0.4, shape).tolist()}
-        for name, (*shape, n_biases) in module_shapes(3, 2, max_length).items()
+        | {"weights": draw.normal(name.endswith("norm"), 0.7 / width**0.5, shape).tolist()}
+        for name, (*shape, n_biases) in module_shapes(width, 2, max_length).items()
     ]
 
 

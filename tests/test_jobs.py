@@ -135,11 +135,15 @@ class TestTraining:
         assert outcome == {"test": read_results_file(spark, f"{tmp_path}/eval_results.txt")}
 
     def test_fine_tuning_learns_what_the_frozen_encoder_cannot_see(self, spark, given, tmp_path):
-        *others, good, bad = made_up.wordpieces()
+        # Normalising a state of only three numbers would leave it a single degree of freedom.
+        *others, good, bad = made_up.wordpieces(width=16)
         blind = deliver(tmp_path / "blind", "wordpieces", [*others, good, (*bad[:2], good[2])])
-        modules = deliver(tmp_path / "modules", "transformer_weights", made_up.modules())
-        paths = given.train, given.test, blind, modules, f"{tmp_path}/m", str(tmp_path)
-        schedule = Schedule(3, 8, 0.01, 0, workers=2, rounds=1)
+        modules = deliver(tmp_path / "modules", "transformer_weights", made_up.modules(width=16))
+        examples = frame(spark, "id long, label long, text string", made_up.examples(2000))
+        write_labeled_csv(examples, f"{tmp_path}/train")
+        paths = f"{tmp_path}/train", given.test, blind, modules, f"{tmp_path}/m", str(tmp_path)
+        # Without a warm-up, normalised layers collapse to a constant before they learn anything.
+        schedule = Schedule(3, 16, 0.005, warmup_steps=100, stable_rate=0.005)
         history = training.finetune_transformer(spark, *paths, schedule)
         before = training.pretrained_encoder(spark, blind, modules).parameters
         after = load_model(spark, f"{tmp_path}/m").encoder.parameters

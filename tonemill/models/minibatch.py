@@ -46,8 +46,9 @@ class Schedule:
     At any size of corpus, ``workers`` tasks train side by side, and are averaged ``rounds`` times
     in an epoch. Set ``workers`` to the cores that a run should use. Warm-up and decay count the
     batches of all of them. So that their average moves as far as one worker with all the batches
-    would, their rate is multiplied by their number (Goyal et al., 2017), though its peak is never
-    raised beyond ``stable_rate``.
+    would, their rate is multiplied by their number (Goyal et al., 2017). It rises above
+    ``learning_rate`` only gradually, since Adam's first steps overshoot, and is never raised beyond
+    ``stable_rate``.
     """
 
     epochs: int = 3
@@ -66,10 +67,10 @@ class Schedule:
         if min(self.epochs, self.batch_size, self.workers, self.rounds, self.learning_rate) <= 0:
             raise ValueError(f"counts and the learning rate must be positive: {self}")
 
-    @property
-    def boost(self) -> float:
-        """What each worker multiplies the learning rate by."""
-        return min(max(self.stable_rate / self.learning_rate, 1), self.workers)
+    def boosted(self, rate: float, steps: float) -> float:
+        """What a worker makes of the schedule's rate, after some steps of its own."""
+        factor = min(max(self.stable_rate / self.learning_rate, 1), self.workers)
+        return min(factor * rate, self.learning_rate * math.sqrt(1 + steps))
 
     def rate(self, step: float, total_steps: int) -> float:
         """The learning rate at a step, counted from 0."""
@@ -100,7 +101,8 @@ class Turn:
             shuffled = block.take(np.random.default_rng(seed).permutation(len(block)))
             for start in range(0, len(block), schedule.batch_size):
                 steps, rate = self.pace(rows_done + start)
-                yield shuffled.slice(start, schedule.batch_size), steps, rate * schedule.boost
+                batch = shuffled.slice(start, schedule.batch_size)
+                yield batch, steps, schedule.boosted(rate, steps)
             rows_done += len(block)
 
     def pace(self, rows_done: float) -> tuple[float, float]:
