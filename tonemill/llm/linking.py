@@ -80,7 +80,8 @@ def link_similar(
         hopeful = _without_loners(unsettled, texts, similarity)
         roots = joined_by(_pairs_with_hubs(_members(hopeful).where("crowded")))
         unsettled = _laid_out(hopeful, roots, block_size)
-    return joined_by(_pairs_in(_tiles(_members(unsettled)), threshold, spanning_only=False))
+    members = _members(unsettled.withColumn("also_in", F.col("buckets.bucket")))
+    return joined_by(_pairs_in(_tiles(members), threshold, spanning_only=False))
 
 
 def _members(nodes: DataFrame) -> DataFrame:
@@ -198,15 +199,22 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 
 def _pairs_in(tiled: DataFrame, threshold: float, spanning_only: bool) -> DataFrame:
-    """The distinct plausible pairs between each member's ``block`` and the ``other`` one."""
+    """The distinct plausible pairs between each member's ``block`` and the ``other`` one.
+
+    Unless ``spanning_only``, members list the buckets that they are ``also_in``, and a pair comes
+    only from the first that it shares.
+    """
 
     def pairs_of(tile: pa.StructScalar) -> Iterator[dict[str, int]]:
         blocks: dict[int, list[parity.Member]] = {n: [] for n in tile["blocks"].as_py()}
-        for block, *fields in zip(*(x.to_pylist() for x in tile["members"].values.flatten())):
-            blocks[block].append(parity.member(*fields))
+        columns, earlier = (x.to_pylist() for x in tile["members"].values.flatten()), {}
+        for block, node, *fields, buckets in zip(*columns):
+            blocks[block].append(parity.member(node, *fields))
+            earlier[node] = set(buckets)
         left, right = [*blocks.values(), None][:2]
         pairs = parity.plausible_pairs(left, right, threshold)
-        in_order = (pair for pair in pairs if parity.may_align(*pair[1:]))
+        new = (pair for pair in pairs if earlier[pair[1].node].isdisjoint(earlier[pair[2].node]))
+        in_order = (pair for pair in new if parity.may_align(*pair[1:]))
         for _, a, b in parity.spanning(pairs) if spanning_only else in_order:
             yield {"a": min(a.node, b.node), "b": max(a.node, b.node)}
 
@@ -220,7 +228,9 @@ def _pairs_in(tiled: DataFrame, threshold: float, spanning_only: bool) -> DataFr
                     found = []
             yield pa.RecordBatch.from_pylist(found, _PAIRS)
 
-    member = F.struct("block", "node", "group", *SUMMARY)
+    also_in = F.array().cast("array<bigint>") if spanning_only else F.col("also_in")
+    before = F.filter(also_in, lambda bucket: bucket < F.col("bucket"))
+    member = F.struct("block", "node", "group", *SUMMARY, before.alias("earlier"))
     return (
         tiled.select("bucket", F.sort_array(F.array("block", "other")).alias("blocks"), member)
         .toDF("bucket", "blocks", "member")
