@@ -1,5 +1,6 @@
 import math
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import docs_of, odd_docs, plan_of, prose
-from tests.made_up import frame, garbled
+from tests.made_up import deliver, frame, garbled
 from tonemill.llm import queries
 from tonemill.llm.quality_rules import PROFILES, assess, fit_profiles, keep_prose
 
@@ -110,3 +111,17 @@ def test_the_query_agrees_with_plain_python_and_with_the_labels(spark, data_dir,
     assert all(row.kept or row.base_failed for row, quality in judged if quality == 1)
     junk_kept = [row.kept for row, quality in judged if quality == 0]
     assert sum(junk_kept) < 0.1 * len(junk_kept)
+
+
+def test_the_query_measures_a_language_on_good_documents_that_are_not_held_out(spark, tmp_path):
+    alphabets = {"xx": "абцдефгхийклмнопярстувшжыз", "yy": "αβψδεφγηιξκλμνοπϙρστθωϝχυζ"}
+    held_out = [i for i in range(60) if zlib.crc32(str(i).encode()) % 5 == 0]
+    docs = []
+    for i in range(60):
+        lang = "yy" if i in held_out[3:] else "xx"
+        letters = str.maketrans("abcdefghijklmnopqrstuvwxyz", alphabets[lang])
+        docs.append((i, prose(i, 400).translate(letters), lang))
+    deliver(tmp_path / "documents.parquet", "documents", docs)
+    deliver(tmp_path / "labels.parquet", "labels", [(i, 1) for i in range(60)])
+    result = queries.assess_quality(spark, str(tmp_path)).select("doc_id", "kept")
+    assert_same_rows(result, [(i, lang == "xx") for i, _, lang in docs])

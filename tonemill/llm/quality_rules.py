@@ -25,7 +25,7 @@ from tonemill.llm.expressions import (
 )
 from tonemill.llm.repetition import duplicate_lines, repeated_words
 from tonemill.operators.ordering import head
-from tonemill.sources.tables import collect_bounded
+from tonemill.sources.scratch import materialize, temporary_scratch
 
 # The language code for text in several languages, whose profile is an even blend of the others.
 SEVERAL = "mul"
@@ -68,6 +68,7 @@ def _by_zipf(ranked: Sequence[str]) -> dict[str, float]:
     return {word: _COMMON_SHARE / (rank * harmonic) for rank, word in enumerate(ranked, 1)}
 
 
+# Rough profiles, for a language of which no trusted texts are at hand to measure one.
 PROFILES = {lang: Profile(_LATIN_PROSE, _by_zipf(ranked)) for lang, ranked in COMMON_WORDS.items()}
 
 
@@ -137,10 +138,14 @@ def assessment(
     )
 
 
-def fit_profiles(trusted: DataFrame, n_common_words: int = 20) -> dict[str, Profile]:
+def fit_profiles(
+    trusted: DataFrame, n_common_words: int = 20, min_words: int = 1_000
+) -> dict[str, Profile]:
     """Measure a profile for each ``lang`` on all texts of a corpus that is known to be good.
 
-    Rows without a language or without a word are left out. Tied words go by code point.
+    Rows without a language are left out, and so is a language with under ``min_words`` in all,
+    whose shares would be mostly chance. Repeated rows all count, and tied words go by code point.
+    An empty table gives no profile.
     """
     texts = trusted.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
     classes = (
@@ -149,8 +154,9 @@ def fit_profiles(trusted: DataFrame, n_common_words: int = 20) -> dict[str, Prof
         .agg(F.sum("value").alias("count"))
     )
     used = texts.select("lang", F.explode(words(F.lower("text"))).alias("key"))
-    characters = _top_shares(classes, len(_LATIN_PROSE))
-    common = _top_shares(used.groupBy("lang", "key").count(), n_common_words)
+    with temporary_scratch(trusted.sparkSession):
+        characters = _top_shares(classes, len(_LATIN_PROSE), min_words)
+        common = _top_shares(used.groupBy("lang", "key").count(), n_common_words, min_words)
     return {lang: Profile(characters[lang], common[lang]) for lang in sorted(common)}
 
 
@@ -273,11 +279,15 @@ def _tally(values: Column) -> Column:
     return in_steps(F.sort_array(values), run_ends, run_lengths)
 
 
-def _top_shares(counts: DataFrame, n: int) -> dict[str, dict[str, float]]:
+def _top_shares(counts: DataFrame, n: int, min_total: int) -> dict[str, dict[str, float]]:
     """For each language, its ``n`` most frequent keys with their shares of all its counts."""
+    counts = materialize(counts)
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     top = head(counts, ["lang"], [-F.col("count"), "key"], n).join(totals, "lang")
+    entries = top.where(F.col("total") >= min_total).take(n * _MAX_LANGUAGES + 1)
+    if len(entries) > n * _MAX_LANGUAGES:
+        raise ValueError(f"there are more than {_MAX_LANGUAGES} languages")
     shares: dict[str, dict[str, float]] = {}
-    for row in collect_bounded(top, n * _MAX_LANGUAGES, "profile entries").to_pylist():
+    for row in sorted(entries):
         shares.setdefault(row["lang"], {})[row["key"]] = row["count"] / row["total"]
     return shares

@@ -22,8 +22,8 @@ from tonemill.llm import (
 )
 from tonemill.llm.expressions import or_empty
 from tonemill.llm.personal_patterns import CERTAIN_KINDS
-from tonemill.llm.tables import keep_only_result
-from tonemill.sources.scratch import materialize
+from tonemill.llm.tables import broadcast_if_small, keep_only_result
+from tonemill.sources.scratch import materialize, temporary_scratch
 from tonemill.sources.tables import read_table, spread, table_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -66,10 +66,18 @@ def match_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assess_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts and distances from prose, and whether the rules keep it."""
+    """Each document's counts and distances from prose, and whether the rules keep it.
+
+    Each language's prose is measured on the documents labelled as good, less a held-out fifth.
+    """
+    good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~_held_out())
+    with temporary_scratch(spark):
+        ids = broadcast_if_small(materialize(good.select("doc_id")))
+        trusted = documents(spark, data_dir).join(ids, "doc_id", "left_semi")
+        profiles = quality_rules.PROFILES | quality_rules.fit_profiles(trusted)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     details = ["reason", "language", "character_distance", "word_distance"]
-    assessed = quality_rules.assess(documents(spark, data_dir))
+    assessed = quality_rules.assess(documents(spark, data_dir), profiles=profiles)
     return assessed.select("doc_id", *counts, "base_failed", "kept", *details)
 
 
