@@ -121,3 +121,10 @@ def test_the_query_reports_the_known_shapes_and_no_invented_words(spark, data_di
     result = queries.scan_secrets(spark, data_dir)
     assert "Python" not in plan_of(result)
     assert_same_rows(result, expected)
+
+
+def test_the_least_length_of_a_random_token_is_a_parameter(spark):
+    # The key is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, 'use q7Zk2Xw9Rv4Jp8 now' AS text")
+    found = [scan_secrets(docs, min_length=n).first().spans for n in (15, 14)]
+    assert found == [[], [("random", 4, 18)]]

@@ -15,8 +15,9 @@ from tonemill.llm.expressions import number_array, record, total
 from tonemill.llm.hashed_words import map_texts
 from tonemill.llm.label_model import estimate_reliabilities, log_odds
 from tonemill.llm.logistic import fit_logistic, sigmoid
-from tonemill.llm.personal_labelers import LABELERS, TRAITS, mention
+from tonemill.llm.personal_labelers import CONTEXT_CHARACTERS, LABELERS, TRAITS, mention
 from tonemill.llm.personal_patterns import CERTAIN_KINDS, KINDS, candidate_spans
+from tonemill.llm.tables import keep_only_result
 from tonemill.sources.scratch import materialize
 
 # How likely a span of each shape is to be personal before any labeler has voted.
@@ -49,31 +50,40 @@ class SpanClassifier:
         return computed_once(ordered, lambda spans: F.zip_with(*_run_ends(spans), named))
 
 
-def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, classifier: SpanClassifier | None = None, context: int = CONTEXT_CHARACTERS
+) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``spans`` of its whole text.
 
     Well-formed e-mail addresses, IPv4 addresses, card numbers and international phone numbers are
     always reported. Names, addresses, other numbers and dates of birth are if the classifier
     accepts them. Without a ``classifier``, one is fitted on all candidates of this corpus. The
-    texts are read once either way.
+    texts are read once either way. Labelers see the ``context`` characters before a span.
 
     Null and empty texts have no spans. Repeated rows and null ids are scanned like any others, and
     other columns are ignored. A candidate at exactly even odds is left out, and overlapping spans
     of one kind become one. An empty table gives no rows.
     """
-    found = docs.select("doc_id", candidates("text").alias("candidates"))
+    found = docs.select("doc_id", candidates("text", context).alias("candidates"))
+
+    def judged(rows: DataFrame, judge: SpanClassifier) -> DataFrame:
+        return rows.select("doc_id", judge.spans(F.col("candidates")).alias("spans"))
+
+    def fitted_and_judged() -> DataFrame:
+        stored = materialize(found)
+        return judged(stored, fit_span_classifier(stored))
+
     if classifier is None:
-        found = materialize(found)
-        classifier = fit_span_classifier(found)
-    return found.select("doc_id", classifier.spans(F.col("candidates")).alias("spans"))
+        return keep_only_result(docs.sparkSession, fitted_and_judged)
+    return judged(found, classifier)
 
 
-def candidates(text: Column | str) -> Column:
+def candidates(text: Column | str, context: int = CONTEXT_CHARACTERS) -> Column:
     """The spans that may be personal, each with the votes and traits that are its ``evidence``."""
     judges = [*LABELERS.values(), *TRAITS.values()]
 
     def judged(text: str) -> list[tuple]:
-        found = ((span, mention(text, span)) for span in candidate_spans(text))
+        found = ((span, mention(text, span, context)) for span in candidate_spans(text))
         return [
             (KINDS.index(span.kind), span.start, span.end, [int(judge(seen)) for judge in judges])
             for span, seen in found

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from tonemill.llm.common_words import ANY_LANGUAGE
 from tonemill.llm.personal_patterns import CERTAIN_KINDS, Span, digits_of
 
-_CONTEXT_CHARACTERS = 48
+CONTEXT_CHARACTERS = 48
+
 _CONTEXT_WORDS = 4
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -91,10 +92,10 @@ class Mention(NamedTuple):
     text_before: str
 
 
-def mention(text: str, span: Span) -> Mention:
-    """Cut a span and its context out of a text."""
+def mention(text: str, span: Span, context: int = CONTEXT_CHARACTERS) -> Mention:
+    """Cut a span out of a text, with the ``context`` characters before it."""
     value = text[span.start : span.end]
-    before = text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start]
+    before = text[max(span.start - context, 0) : span.start]
     nearest = _WORD.findall(before.lower())[-_CONTEXT_WORDS:]
     return Mention(span.kind, value, _WORD.findall(value.lower()), nearest, before)
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tonemill.functions.arrays import from_matrix, to_matrix
 from tonemill.llm.hashed_words import map_texts
 from tonemill.llm.logistic import fit_logistic
-from tonemill.llm.text_features import N_FEATURES, N_STYLE_FEATURES, text_features
+from tonemill.llm.tables import keep_only_result
+from tonemill.llm.text_features import MAX_WORD_LENGTH, N_FEATURES, N_STYLE_FEATURES, text_features
 from tonemill.sources.scratch import materialize
 
 # Merits are clipped and counted in steps, which bounds their histogram at any corpus size.
@@ -27,27 +28,34 @@ _MIN_SPREAD = 0.01
 
 @dataclass(frozen=True)
 class Training:
-    """``max_pairs`` bounds the seeded sample of preferences that the ranker is fitted on."""
+    """``max_pairs`` bounds the seeded sample of preferences that the ranker is fitted on.
+
+    A word counts as ``max_word_length`` characters at most, so that one blob cannot decide a text's
+    mean. Merits are held within ``max_merit`` of zero, far beyond where scores reach 0 or 1.
+    """
 
     max_pairs: int = 20_000
     ridge: float = 1e-3
     seed: int = 42
+    max_word_length: int = MAX_WORD_LENGTH
+    max_merit: float = _MAX_MERIT
 
 
 @dataclass(frozen=True)
 class Ranker:
-    """One weight per text feature."""
+    """One weight per text feature, with the settings under which they were fitted."""
 
     weights: tuple[float, ...]
+    training: Training = Training()
 
     def merit(self, text: Column | str) -> Column:
         """How good a whole text is. Null is read as empty, and equal texts get equal merits."""
-        weights = np.array(self.weights)
+        weights, training = np.array(self.weights), self.training
 
         def kernel(texts: list[str]) -> pa.Array:
             # A matrix product would round each row differently, depending on its neighbours.
-            merits = (text_features(texts) * weights).sum(axis=1)
-            return pa.array(merits.clip(-_MAX_MERIT, _MAX_MERIT))
+            merits = (text_features(texts, training.max_word_length) * weights).sum(axis=1)
+            return pa.array(merits.clip(-training.max_merit, training.max_merit))
 
         return map_texts(text, kernel, "double")
 
@@ -68,8 +76,16 @@ def classify_quality(
 
     Null texts are scored as empty. Repeated rows and null ids are scored like any others. Labels
     that are null, other than 0 and 1, or without a document are skipped; if one of the two labels
-    is missing, all texts tie. Other columns are ignored.
+    is missing, all texts tie. Other columns are ignored, and an empty table gives no rows.
     """
+    return keep_only_result(
+        docs.sparkSession, lambda: _classify(docs, labels, quantile, min_score, training)
+    )
+
+
+def _classify(
+    docs: DataFrame, labels: DataFrame, quantile: float | None, min_score: float, training: Training
+) -> DataFrame:
     usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label")
     known = materialize(usable.join(docs.select("doc_id"), "doc_id", "left_semi").distinct())
     ranker = fit_ranker(docs, preferences(known, training), training)
@@ -112,17 +128,17 @@ def fit_ranker(docs: DataFrame, pairs: DataFrame, training: Training = Training(
     order = F.xxhash64(F.lit(training.seed), "preferred", "other")
     drawn = pairs.select("preferred", "other").dropna().orderBy(order).limit(training.max_pairs)
     ends = np.column_stack([side.to_numpy() for side in drawn.toArrow().columns])
-    ids, features = _features_of(docs, np.unique(ends))
+    ids, features = _features_of(docs, np.unique(ends), training.max_word_length)
     rows = np.searchsorted(ids, ends[np.isin(ends, ids).all(axis=1)])
     if not len(rows):
-        return Ranker((0.0,) * N_FEATURES)
+        return Ranker((0.0,) * N_FEATURES, training)
     # Word shares stay unscaled, so the penalty lets them count only on strong evidence.
     spread = np.ones(N_FEATURES)
     spread[:N_STYLE_FEATURES] = np.maximum(features[:, :N_STYLE_FEATURES].std(axis=0), _MIN_SPREAD)
     differences = (features[rows[:, 0]] - features[rows[:, 1]]) / spread
     ones = np.ones(len(rows))
     weights = fit_logistic(differences, ones, ones / len(rows), training.ridge) / spread
-    return Ranker(tuple(weights.tolist()))
+    return Ranker(tuple(weights.tolist()), training)
 
 
 def merit_quantile(ranked: DataFrame, quantile: float) -> float:
@@ -153,11 +169,13 @@ def _counts_below(ranked: DataFrame, *tallies: Column) -> tuple[np.ndarray, list
     return lines, [np.concatenate([[0], np.cumsum(count)]) for count in counts]
 
 
-def _features_of(docs: DataFrame, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _features_of(
+    docs: DataFrame, ids: np.ndarray, max_word_length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Those of the sampled ids that have a document, in order, and a row of features for each."""
 
     def kernel(texts: list[str]) -> pa.Array:
-        return from_matrix(text_features(texts).astype(np.float32))
+        return from_matrix(text_features(texts, max_word_length).astype(np.float32))
 
     wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": ids}))
     found = (

@@ -19,18 +19,23 @@ PATTERNS = {
 RANDOM = "random"
 # Long ordinary tokens outnumber secrets by thousands to one, and the evidence must outweigh that.
 MIN_BITS = 13.0
+# A shorter token has too few characters for a sound verdict.
+MIN_LENGTH = 16
 
 _MIN_ASSIGNED_LENGTH = 6
-_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
+_IN_TOKEN = "[A-Za-z0-9+/_-]"
 
 
 def scan_secrets(
-    docs: DataFrame, model: RandomnessModel | None = None, min_bits: float = MIN_BITS
+    docs: DataFrame,
+    model: RandomnessModel | None = None,
+    min_bits: float = MIN_BITS,
+    min_length: int = MIN_LENGTH,
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, ordered by start and then by kind.
 
     Matches of :data:`PATTERNS` are always reported; an assignment counts from its name on, and
-    only with a value of six characters or more. A token of sixteen characters or more that none
+    only with a value of six characters or more. A token of ``min_length`` or more that none
     of them contains is reported as ``random`` if its log-likelihood ratio reaches ``min_bits``.
 
     Without a ``model``, one is fitted on the stock samples. The corpus is never learnt from, since
@@ -40,13 +45,15 @@ def scan_secrets(
     Other columns are ignored, and an empty table gives no rows.
     """
     model = model or stock_model(docs.sparkSession)
-    found = record(spans=secret_spans(F.col("text"), model, min_bits))
+    found = record(spans=secret_spans(F.col("text"), model, min_bits, min_length))
     return docs.select("doc_id", fields_of(found))
 
 
-def secret_spans(text: Column, model: RandomnessModel, min_bits: float = MIN_BITS) -> Column:
+def secret_spans(
+    text: Column, model: RandomnessModel, min_bits: float = MIN_BITS, min_length: int = MIN_LENGTH
+) -> Column:
     """The spans that :func:`scan_secrets` reports for a text, as a column."""
-    return computed_once(_findings(text), lambda found: _judged(found, model, min_bits))
+    return computed_once(_findings(text, min_length), lambda found: _judged(found, model, min_bits))
 
 
 def stock_model(spark: SparkSession) -> RandomnessModel:
@@ -54,10 +61,11 @@ def stock_model(spark: SparkSession) -> RandomnessModel:
     return fit_randomness(stock_samples(spark))
 
 
-def _findings(text: Column) -> Column:
+def _findings(text: Column, min_length: int) -> Column:
     whole = or_empty(text)
     return computed_once(
-        _known_shapes(whole), lambda known: record(known=known, tokens=_other_tokens(whole, known))
+        _known_shapes(whole),
+        lambda known: record(known=known, tokens=_other_tokens(whole, known, min_length)),
     )
 
 
@@ -78,7 +86,7 @@ def _known_shapes(text: Column) -> Column:
     return F.concat(*(_as_kind(spans, kind) for kind, spans in found.items()))
 
 
-def _other_tokens(text: Column, known: Column) -> Column:
+def _other_tokens(text: Column, known: Column, min_length: int) -> Column:
     """The tokens that end beyond every known span that starts no later than they do."""
 
     def beyond_reach(ordered: Column) -> Column:
@@ -90,7 +98,8 @@ def _other_tokens(text: Column, known: Column) -> Column:
 
     # Among spans with one start the known ones come first, because null sorts first.
     tokens = F.transform(
-        matches(text, _TOKEN), lambda span: record(start=span.start, value=span.value, end=span.end)
+        matches(text, f"(?<!{_IN_TOKEN}){_IN_TOKEN}{{{min_length},}}"),
+        lambda span: record(start=span.start, value=span.value, end=span.end),
     )
     covers = F.transform(
         known, lambda span: record(start=span.start, value=F.lit(None).cast("string"), end=span.end)

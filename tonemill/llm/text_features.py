@@ -8,14 +8,14 @@ from tonemill.llm.common_words import ANY_LANGUAGE
 from tonemill.llm.hashed_words import Words, code_points, grams, hash_words, map_characters
 
 _CLASSES = ("small", "capital", "digit", "space", "newline", "pause", "shout", "other")
-_MAX_WORD_LENGTH = 20
 _WORD_BUCKETS = 128
 
+MAX_WORD_LENGTH = 20
 N_STYLE_FEATURES = len(_CLASSES) + 8
 N_FEATURES = N_STYLE_FEATURES + _WORD_BUCKETS
 
 
-def text_features(texts: list[str]) -> np.ndarray:
+def text_features(texts: list[str], max_word_length: int = MAX_WORD_LENGTH) -> np.ndarray:
     """One row per text: measures of style and repetition, then shares of hashed words."""
     n, words = len(texts), hash_words(texts)
     owners, n_words = words.owners, np.maximum(words.counts, 1)
@@ -23,11 +23,11 @@ def text_features(texts: list[str]) -> np.ndarray:
     def mean(per_word: np.ndarray) -> np.ndarray:
         return np.bincount(owners, per_word, n) / n_words
 
-    lengths = np.minimum(words.ends - words.starts, _MAX_WORD_LENGTH)
+    lengths = np.minimum(words.ends - words.starts, max_word_length)
     style = [
         np.minimum(np.log1p(words.counts) / 10, 1),
         1 / n_words,
-        mean(lengths) / _MAX_WORD_LENGTH,
+        mean(lengths) / max_word_length,
         mean(lengths <= 3),
         mean(np.isin(words.hashes, hash_words(ANY_LANGUAGE).hashes)),
         mean(_equals_previous(words)),
