@@ -21,6 +21,8 @@ _RECORD_OR_REST = rf"\G(?:\r?\n)*+({FIELD},{FIELD}(?=\r?\n|\z)|(?s:.++))"
 _RECORD = rf"\A{FIELD},{FIELD}\z"
 _ANY_FIELDS = rf"\A(?:{FIELD}(?:,|\r?\n))*+{FIELD}\z"
 _FIRST_FIELD = rf"\A({FIELD}),"
+_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({FIELD}(?:,{FIELD})*+)"
+_NEXT_FIELD = rf"\G({FIELD}),"
 
 
 def csv_records(text: Column) -> Column:
@@ -51,6 +53,21 @@ def second_field(record: Column) -> Column:
     return computed_once(F.regexp_replace(record, _FIRST_FIELD, ""), _unquoted)
 
 
+def any_records(text: Column) -> Column:
+    """The records, as written, of CSV that is known to be well-formed but may be of any width."""
+    return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
+
+
+def fields_as_written(record: Column) -> Column:
+    """All fields of a record, with their quotes."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+
+
+def field_value(field: Column) -> Column:
+    """The value of a field as written. It is null if the field is empty and has no quotes."""
+    return F.when(field != "", _unquoted(field))
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     quoted = F.replace(inside, F.lit('""'), F.lit('"'))

@@ -78,7 +78,7 @@ class TwoColumnCsv(RecordFormat):
             while record := _RECORD.match(data, at):
                 at, n_records = record.end(), n_records + 1
             while record := _ANY_RECORD.match(data, at):
-                at, ragged = record.end(), True
+                at, n_records, ragged = record.end(), n_records + 1, True
             ends = min(start + first_end, end), min(start + at, end)
             return Crossing(_state_after(data[at:]), n_records, *ends, ragged)
 
@@ -99,6 +99,23 @@ class TwoColumnCsv(RecordFormat):
         return codecs.BOM_UTF8 + (line if _RECORD.fullmatch(line) else b",\n")
 
 
+class AnyCsv(RecordFormat):
+    """The same dialect with any number of columns. Field counts are left to the block's parser."""
+
+    def crossings(self, file: pa.NativeFile, start: int, end: int) -> list[Crossing]:
+        return [each._replace(ragged=False) for each in TwoColumnCsv().crossings(file, start, end)]
+
+    def content(self, file: pa.NativeFile, start: int, end: int, first_end: int) -> bytes:
+        """The records of a block, without the file's byte order mark.
+
+        If the file's first record ends in CRLF, every CRLF becomes LF, as Spark's reader has it.
+        """
+        data = file.read_at(end - start, start)
+        if end and file.read_at(2, max(first_end - 2, 0)) == b"\r\n":
+            data = data.replace(b"\r\n", b"\n")
+        return data if start else data.removeprefix(codecs.BOM_UTF8)
+
+
 def _state_after(unfinished: bytes) -> int:
     if not (parts := _UNFINISHED.fullmatch(unfinished)):
         return len(_STATES) - 1

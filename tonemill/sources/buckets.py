@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from tonemill.functions.keys import OUTPUT_PREFIX, RESULT_SUFFIX
+from tonemill.sources.files import resolve_in_task
 
 _OBJECT_STORES = ("s3:", "s3a:", "gs:", "gcs:", "abfs:", "abfss:")
 _MAX_NAME_BYTES = 255
@@ -114,6 +115,16 @@ class HashedBuckets(Buckets):
         return "copies", f"{name[:2]}/{name}"
 
 
+class WholePaths(Buckets):
+    """Plain files, whose key is their full path."""
+
+    def __init__(self) -> None:
+        super().__init__("")
+
+    def _locate(self, bucket: str, key: str) -> tuple[fs.FileSystem, str]:
+        return resolve_in_task(key)
+
+
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 

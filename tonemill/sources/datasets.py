@@ -1,21 +1,19 @@
 """The stored forms of a corpus: by split, as labelled CSV, and as encoded examples."""
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.sources import files
+from tonemill.sources.split_csv import DIALECT, Splitting, read_csv
 from tonemill.sources.tables import replace_table
 
 ENCODED_SCHEMA = (
     "id bigint, label bigint, n_tokens int, input_ids array<bigint>, attention_mask array<int>"
 )
 
-# Quotes are doubled, backslashes are ordinary, and line breaks inside a field stay as they are.
-_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-# A file with line breaks inside fields cannot be split among readers, so each is kept small.
+# Splitting a file with line breaks inside fields takes an extra pass, so each is kept small.
 _RECORDS_PER_FILE = 200_000
 
 
@@ -32,7 +30,7 @@ def load_splits(spark: SparkSession, folder: str, splits: Sequence[str], schema:
 def write_labeled_csv(examples: DataFrame, folder: str) -> None:
     """Write ``id, label, text`` as UTF-8 CSV with a header, replacing an earlier dataset."""
     examples.select("id", "label", "text").write.options(
-        **_CSV_DIALECT,
+        **DIALECT,
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -40,27 +38,29 @@ def write_labeled_csv(examples: DataFrame, folder: str) -> None:
     ).csv(files.replaceable(examples.sparkSession, folder), mode="overwrite")
 
 
-def read_labeled_csv(spark: SparkSession, folder: str) -> DataFrame:
+def read_labeled_csv(
+    spark: SparkSession, folder: str, splitting: Splitting = Splitting()
+) -> DataFrame:
     """Read a CSV dataset character for character, as ``id, label, text``.
 
     Only an empty, unquoted text is null; ``""``, ``NA`` and ``null`` are text. An id or a label
     that is no integer is null. Another header, or a record without three fields, is an error.
+    A large file is read by many tasks.
     """
-    fields = _csv_reader(spark).schema("id string, label string, text string").csv(folder)
+    fields = read_csv(spark, folder, ["id", "label", "text"], splitting).select("fields.*")
     return fields.selectExpr("try_cast(id AS bigint)", "try_cast(label AS bigint)", "text")
 
 
-def read_unkeyed_csv(spark: SparkSession, path: str, text: str, label: str) -> DataFrame:
+def read_unkeyed_csv(
+    spark: SparkSession, path: str, text: str, label: str, splitting: Splitting = Splitting()
+) -> DataFrame:
     """Read two named columns of any CSV with a header as ``label, text``.
 
-    Each row also has its ``file``, which one task reads, and an ``order`` that rises within it.
+    Each row also has its ``file``, and an ``order`` that rises within it.
     """
-    fields = _csv_reader(spark).csv(path)
-    return fields.select(
-        F.input_file_name().alias("file"),
-        F.monotonically_increasing_id().alias("order"),
-        fields[label].try_cast("bigint").alias("label"),
-        fields[text].alias("text"),
+    fields = F.col("fields")
+    return read_csv(spark, path, splitting=splitting).select(
+        "file", "order", fields[label].try_cast("bigint").alias("label"), fields[text].alias("text")
     )
 
 
@@ -83,9 +83,3 @@ def read_encoded(spark: SparkSession, folder: str) -> DataFrame:
         "input_ids": checked("input_ids", fits, "has a mask that does not fit its ids"),
     }
     return spark.read.schema(ENCODED_SCHEMA).parquet(folder).withColumns(columns)
-
-
-def _csv_reader(spark: SparkSession) -> DataFrameReader:
-    """Spark turns any field that equals ``nullValue`` into null, so it gets one that none does."""
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.options(**_CSV_DIALECT, **strict, nullValue=uuid.uuid4().hex)

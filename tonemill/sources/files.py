@@ -58,6 +58,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if name and not name.startswith("."))
 
 
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each data file that a pattern names, or that lies directly in such a folder."""
+    system, location = resolve(spark, pattern)
+    if not (matches := system.globStatus(location)):
+        return {}
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    statuses = _java(spark, "scala.Predef").genericWrapArray(system.listStatus(paths))
+    return {
+        path: int(length)
+        for path, is_folder, length, _ in _STATUS.findall(statuses.mkString("\0"))
+        if is_folder == "false" and not path.rpartition("/")[2].startswith((".", "_"))
+    }
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of all files at or below a path."""
     system, location = resolve(spark, path)
