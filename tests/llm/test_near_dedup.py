@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import classes_by_all_pairs, docs_of, edited, odd_docs, prose
 from tests.made_up import frame
-from tonemill.llm import alignment, components, linking, parity, queries
+from tonemill.llm import alignment, components, linking, parity, queries, traces
 from tonemill.llm.components import connected_components
 from tonemill.llm.near_dedup import drop_near_duplicates, duplicate_classes
 from tonemill.llm.order_minhash import OrderMinHash
@@ -191,6 +191,30 @@ def test_pages_of_one_template_and_rival_groups_are_sifted_out_of_crowds(spark,
     assert sum(sent) < 1000
 
 
+def test_traces_never_rule_out_an_overlap_that_is_there():
+    draw, covered, n_tight = np.random.default_rng(0), OrderMinHash().covered, 0
+    for n in [*range(1, 300), 200_000]:
+        a, others = draw.integers(-(2**63), 2**63, (2, n))
+        b = np.where(draw.random(n) < draw.random(), a, others)
+        tags = [traces.tags_of(x, (a == b) | (draw.random(n) < 0.5)) for x in (a, b)]
+        exact, more = ([traces.Trace(x, covered(a == b) + k) for x in tags] for k in (0, 1))
+        assert traces.may_overlap(*exact, covered)
+        assert traces.may_overlap(more[0], traces.Trace(None, n), covered)
+        n_tight += not traces.may_overlap(*more, covered)
+    assert n_tight > 270
+
+
+def test_patchworks_of_a_large_group_are_not_aligned_with_all_its_members(spark, checked):
+    base, tails = prose(0, 150).split(), [prose(seed, 12) for seed in range(1, 401)]
+    texts = [" ".join([*base, tail]) for tail in tails]
+    for i, n_kept in enumerate([116] * 14 + [120]):
+        texts.append(" ".join(base[:n_kept] + tails[10 + 3 * i : 13 + 3 * i]))
+    expected = plain_classes(texts)
+    assert [size for *_, size in expected[400:]] == [1] * 14 + [401]
+    assert_same_rows(duplicate_classes(docs_of(spark, texts), block_size=16), expected)
+    assert checked[-1] < 100
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     long = prose(3, 120_000)
     docs = odd_docs(spark, long)

@@ -3,7 +3,8 @@
 The first pass checks only a spanning forest of each block of a bucket, which joins a million near
 copies with a few million checks. If any bucket is still crowded, all lose their loners, and the
 rest of a crowd tries its most central text. The last pass compares whatever is still apart, so no
-link is lost. Tasks see parity bitmaps only; a text travels just for the pairs that get checked.
+link is lost. Tasks see only parity bitmaps and, after a sifting, traces; a text travels just for
+the pairs that these cannot rule out.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm import parity
+from tonemill.llm import parity, traces
+from tonemill.llm.alignment import occur_in
 from tonemill.llm.components import connected_components
 from tonemill.llm.expressions import record
 from tonemill.llm.tables import attach, broadcast_if_small
@@ -30,7 +32,10 @@ _DEALS = 3
 _MAX_SIFTINGS = 3
 # Beyond this many pairs, the copies of one text are made by several tasks.
 _MAX_UNSALTED_PAIRS = 4_000
+# In a smaller bucket, checking the few pairs costs less than sending traces.
+_MIN_TRACED_MEMBERS = 16
 _PAIRS = pa.schema({"a": pa.int64(), "b": pa.int64()})
+_SIFTED = pa.struct({"most_overlap": pa.int64(), "tags": pa.binary()})
 
 
 class Similarity(Protocol):
@@ -62,8 +67,7 @@ def link_similar(
     ``bucket_size`` and ``bucket``. ``texts`` has their ``node`` and ``text``.
     No task holds more than about two blocks of a bucket, and any ``block_size`` gives one result.
     """
-    threshold = similarity.least_jaccard
-    forest = _pairs_in(_blocks(candidates, block_size), threshold, spanning_only=True)
+    forest = _pairs_in(_blocks(candidates, block_size), similarity, spanning_only=True)
     checked = _check(forest, texts, similarity)
     roots = connected_components(checked.where("similar").select("a", "b"))
 
@@ -72,7 +76,8 @@ def link_similar(
         links = _check(new, texts, similarity).where("similar").select("a", "b")
         return roots if links.isEmpty() else connected_components(roots.union(links))
 
-    unsettled = _laid_out(candidates, roots, block_size)
+    untraced = candidates.withColumn("tags", F.lit(None).cast("binary"))
+    unsettled = _laid_out(untraced, roots, block_size)
     for siftings in range(_MAX_SIFTINGS):
         n_apart = unsettled.where("exists(buckets, b -> b.crowded AND b.largest != group)").count()
         if n_apart <= siftings * block_size:
@@ -81,7 +86,7 @@ def link_similar(
         roots = joined_by(_pairs_with_hubs(_members(hopeful).where("crowded")))
         unsettled = _laid_out(hopeful, roots, block_size)
     members = _members(unsettled.withColumn("also_in", F.col("buckets.bucket")))
-    return joined_by(_pairs_in(_tiles(members), threshold, spanning_only=False))
+    return joined_by(_pairs_in(_tiles(members), similarity, spanning_only=False))
 
 
 def _members(nodes: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def _laid_out(nodes: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
     ``crowded`` if more pairs are open than two blocks have.
     """
     rooted = nodes.join(broadcast_if_small(roots), "node", "left").select(
-        "node", F.coalesce("root", "node").alias("group"), *SUMMARY, "buckets"
+        "node", F.coalesce("root", "node").alias("group"), *SUMMARY, "tags", "buckets"
     )
     grouped = rooted.select("node", "group", "size", F.explode("buckets.bucket").alias("bucket"))
     n_others = F.sum("count") - F.max("count")
@@ -119,6 +124,7 @@ def _laid_out(nodes: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
         .agg(
             F.max_by("group", "count").alias("largest"),
             F.min("size").alias("least_size"),
+            (F.sum("count") >= _MIN_TRACED_MEMBERS).alias("traced"),
             F.ceil(F.max("count") / block_size).alias("n_settled"),
             F.ceil(n_others / block_size).alias("n_open"),
             (n_others / block_size * F.sum("count") > block_size).alias("crowded"),
@@ -139,12 +145,17 @@ def _without_loners(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
 
     Those are what crowds consist of: pages of one template, or heavily edited copies. Counting
     their elements is linear, and only texts that cannot reach the threshold are taken out.
+    The others get the ``tags`` of their trace.
     """
 
-    @F.arrow_udf("bigint")
-    def most_overlap(elements: pa.Array, shared: pa.Array) -> pa.Array:
-        flags = (np.isin(own.values, common.values) for own, common in zip(elements, shared))
-        return pa.array(map(similarity.covered, flags), pa.int64())
+    def sift(own: pa.ListScalar, common: pa.ListScalar) -> tuple[int, bytes]:
+        hashes = own.values.to_numpy()
+        is_shared = occur_in(hashes, common.values.to_numpy())
+        return similarity.covered(is_shared), traces.tags_of(hashes, is_shared)
+
+    @F.arrow_udf("most_overlap bigint, tags binary")
+    def sifted(elements: pa.Array, shared: pa.Array) -> pa.Array:
+        return pa.array(list(map(sift, elements, shared)), _SIFTED)
 
     with_text = texts.join(broadcast_if_small(nodes.select("node", "group")), "node")
     elements = similarity.elements(F.col("text")).alias("elements")
@@ -162,14 +173,14 @@ def _without_loners(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
         .groupBy("node")
         .agg(F.collect_list("element").alias("shared"))
     )
-    overlap = most_overlap("elements", "shared").alias("most_overlap")
+    overlap = sifted("elements", "shared").alias("overlap")
     overlaps = held.hint("merge").join(shared, "node").select("node", overlap)
 
     def has_hope(bucket: Column) -> Column:
         needed = similarity.needed(F.col("size"), bucket.least_size)
         return F.col("most_overlap") >= needed * (1 - 1e-9)
 
-    judged = nodes.join(overlaps, "node")
+    judged = nodes.drop("tags").join(overlaps.select("node", "overlap.*"), "node")
     return materialize(judged.withColumn("buckets", F.filter("buckets", has_hope)))
 
 
@@ -198,24 +209,31 @@ def _tiles(members: DataFrame) -> DataFrame:
     return members.withColumn("block", block).withColumn("other", F.explode(others))
 
 
-def _pairs_in(tiled: DataFrame, threshold: float, spanning_only: bool) -> DataFrame:
+def _pairs_in(tiled: DataFrame, similarity: Similarity, spanning_only: bool) -> DataFrame:
     """The distinct plausible pairs between each member's ``block`` and the ``other`` one.
 
     Unless ``spanning_only``, members list the buckets that they are ``also_in``, and a pair comes
-    only from the first that it shares.
+    only from the first that it shares, provided that its traces allow a link.
     """
 
     def pairs_of(tile: pa.StructScalar) -> Iterator[dict[str, int]]:
         blocks: dict[int, list[parity.Member]] = {n: [] for n in tile["blocks"].as_py()}
-        columns, earlier = (x.to_pylist() for x in tile["members"].values.flatten()), {}
-        for block, node, *fields, buckets in zip(*columns):
+        columns, earlier, trace = (x.to_pylist() for x in tile["members"].values.flatten()), {}, {}
+        for block, node, *fields, buckets, tags, needed in zip(*columns):
             blocks[block].append(parity.member(node, *fields))
-            earlier[node] = set(buckets)
+            earlier[node], trace[node] = set(buckets), traces.Trace(tags, needed)
+
+        def is_open(a: parity.Member, b: parity.Member) -> bool:
+            return (
+                earlier[a.node].isdisjoint(earlier[b.node])
+                and traces.may_overlap(trace[a.node], trace[b.node], similarity.covered)
+                and parity.may_align(a, b)
+            )
+
         left, right = [*blocks.values(), None][:2]
-        pairs = parity.plausible_pairs(left, right, threshold)
-        new = (pair for pair in pairs if earlier[pair[1].node].isdisjoint(earlier[pair[2].node]))
-        in_order = (pair for pair in new if parity.may_align(*pair[1:]))
-        for _, a, b in parity.spanning(pairs) if spanning_only else in_order:
+        pairs = parity.plausible_pairs(left, right, similarity.least_jaccard)
+        still_open = (pair for pair in pairs if is_open(*pair[1:]))
+        for _, a, b in parity.spanning(pairs) if spanning_only else still_open:
             yield {"a": min(a.node, b.node), "b": max(a.node, b.node)}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,9 +246,13 @@ def _pairs_in(tiled: DataFrame, threshold: float, spanning_only: bool) -> DataFr
                     found = []
             yield pa.RecordBatch.from_pylist(found, _PAIRS)
 
-    also_in = F.array().cast("array<bigint>") if spanning_only else F.col("also_in")
-    before = F.filter(also_in, lambda bucket: bucket < F.col("bucket"))
-    member = F.struct("block", "node", "group", *SUMMARY, before.alias("earlier"))
+    if spanning_only:
+        bounds = F.array().cast("array<bigint>"), F.lit(None).cast("binary"), F.lit(0.0)
+    else:
+        before = F.filter("also_in", lambda bucket: bucket < F.col("bucket"))
+        least_overlap = similarity.needed(F.col("size"), F.col("least_size"))
+        bounds = before, F.when(F.col("traced"), F.col("tags")), least_overlap
+    member = F.struct("block", "node", "group", *SUMMARY, *bounds)
     return (
         tiled.select("bucket", F.sort_array(F.array("block", "other")).alias("blocks"), member)
         .toDF("bucket", "blocks", "member")
