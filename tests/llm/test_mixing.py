@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import SCHEMA, odd_docs
 from tests.made_up import frame
-from tonemill.llm import queries, tables
+from tonemill.llm import queries
 from tonemill.llm.mixing import Recipe, mix, plan_mix, water_fill, weights_in_turn
 
 WEIGHTS = "source string, weight double"
@@ -53,7 +54,7 @@ def test_a_hot_source_is_mixed_alike_in_any_layout(spark, like_a_cluster, monkey
     table = frame(spark, WEIGHTS, weights.items())
     plan = plan_mix(docs, table, recipe).collect()
     assert_near_targets(plan, weights, recipe)
-    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("tonemill.llm.tables.MAX_BROADCAST_ROWS", 0)
     mixed = Counter(row.doc_id for row in mix(docs.repartition(5), table, recipe).collect())
     assert mixed == Counter({row.doc_id: row.copies for row in plan})
 
@@ -69,8 +70,12 @@ def test_odd_rows_a_long_text_and_an_empty_table(spark):
     assert plan_mix(docs.limit(0), weights).isEmpty()
 
 
-def test_the_query_meets_every_target(spark, data_dir):
+def test_the_query_meets_every_target(spark, data_dir, tables):
     rows = queries.mix_sources(spark, data_dir).collect()
+    assert Counter((row.doc_id, row.source, row.size) for row in rows) == Counter(
+        (doc["doc_id"], doc["source"], len(re.findall(r"[^ \t-\r]+", doc["text"] or "")))
+        for doc in tables["documents"]
+    )
     sources = sorted({row.source for row in rows})
     weights = {source: (3, 1, 2)[rank % 3] for rank, source in enumerate(sources)}
     assert_near_targets(rows, weights, Recipe(1.5, max_epochs=2))

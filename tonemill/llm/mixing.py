@@ -38,7 +38,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     A null source is a source of its own, and a null text has size 0. A source without words or
     without a positive weight gives nothing; repeated weights add up. Repeated rows all count and
-    share one draw, and rows without an id are drawn by their text. Other columns are ignored.
+    share one draw, and rows without an id are drawn by their text. Other columns are ignored,
+    and an empty table gives no rows.
     """
     return _with_copies(docs, weights, recipe).select(
         "row.doc_id",

@@ -104,7 +104,8 @@ def assess(
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and the fields of :func:`assessment`.
 
-    Repeated rows and null ids are judged like any others. Other columns are ignored.
+    Repeated rows and null ids are judged like any others. Other columns are ignored, and an empty
+    table gives no rows.
     """
     return docs.select("doc_id", fields_of(assessment(F.col("text"), rules, profiles)))
 

@@ -119,7 +119,8 @@ def matching_classes(
 
     A class holds the texts that a chain of matching fingerprints connects. Its id is its least
     ``doc_id``, and its size counts rows, repeated ones too. A text without words matches only its
-    exact copies; null is read as empty. Null ids are kept, and other columns are ignored.
+    exact copies; null is read as empty. Null ids are kept, and other columns are ignored. An empty
+    table gives no rows.
     """
 
     def classes() -> DataFrame:
