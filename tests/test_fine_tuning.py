@@ -102,6 +102,26 @@ def test_a_restart_on_other_settings_changes_no_bit(spark, tmp_path, settings):
     assert parameter_table._as_rows(finished).tolist() == parameter_table._as_rows(seen[1]).tolist()
 
 
+def test_a_long_epoch_keeps_few_layers_and_leaves_none(spark, tmp_path, monkeypatch):
+    schedule = Schedule(1, 8, 0.05, 0, workers=2, rounds=5)
+    trained, scanned = ParameterTable.trained, []
+
+    def counted(table, *arguments):
+        scanned.append(len(table.layers))
+        return trained(table, *arguments)
+
+    monkeypatch.setattr(ParameterTable, "trained", counted)
+    monkeypatch.setattr("tonemill.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    with dealt(spark) as shards:
+        before = set(tmp_path.rglob("*"))
+        unfolded, _ = train_with_table(shards, START, schedule)
+        monkeypatch.setattr(parameter_table, "_ROUNDS_PER_FOLD", 2)
+        folded, _ = train_with_table(shards, START, schedule)
+        assert set(tmp_path.rglob("*")) == before
+    assert scanned == [1, 2, 3, 4, 5] + [1, 2, 1, 2, 1]
+    assert parameter_table._as_rows(folded).tolist() == parameter_table._as_rows(unfolded).tolist()
+
+
 def test_traffic_follows_the_tokens_touched_and_not_the_vocabulary(spark, tmp_path):
     schedule, costs = Schedule(1, 8, 0.05, 0, workers=3, rounds=1), []
     touched = {token for tokens in TOKENS for token in tokens}
