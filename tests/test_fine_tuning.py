@@ -136,3 +136,33 @@ def test_traffic_follows_the_tokens_touched_and_not_the_vocabulary(spark, tmp_pa
             assert table.layers[-1].count() == len(touched) + 3
     assert costs[1].bytes_shuffled < 1.2 * costs[0].bytes_shuffled < embeddings.nbytes / 50
     assert costs[1].bytes_returned < embeddings.nbytes / 5
+
+
+def test_a_larger_corpus_gets_more_workers_and_trains_as_if_they_were_asked_for(spark):
+    growing = Schedule(1, 8, 0.05, 0, workers=2, rounds=1, rows_per_worker=20)
+    assert [growing.for_rows(n).workers for n in (0, 40, 41, 90, 10**9)] == [2, 2, 3, 5, 48]
+    assert replace(growing, workers=100).for_rows(10**9).workers == 100
+    with dealt(spark) as shards:
+        grown, _ = train_with_table(shards, START, growing)
+        asked, _ = train_with_table(shards, START, replace(growing, workers=5, rows_per_worker=0))
+    assert parameter_table._as_rows(grown).tolist() == parameter_table._as_rows(asked).tolist()
+
+
+def test_packed_texts_in_single_precision_agree_with_double_precision():
+    exact = made_up.transformer().with_hidden_layer(np.eye(3), np.full(3, 9.0))
+    fast = replace(exact, precision=np.float32)
+    tokens = exact.encode(pa.array(["this movie is good", "", "bad ok " * 300, "sucks"] * 4))
+    assert fast.embed(tokens) == pytest.approx(exact.embed(tokens), abs=1e-4)
+    batch = pa.record_batch({"tokens": tokens, "label": [0, 1] * 8})
+    found, expected = (Network(made_up.head(0.1), x).gradient(batch) for x in (fast, exact))
+    for part, exact_part in zip(found, expected, strict=True):
+        assert part == pytest.approx(exact_part, abs=2e-3 * np.abs(exact_part).max())
+
+
+@pytest.mark.parametrize("shift", [-5000, 5000])
+def test_attention_survives_affinities_beyond_the_range_of_the_exponential(shift):
+    """A shift of all keys adds one amount to a query's affinities, and so changes no share."""
+    encoder = made_up.transformer()
+    tokens = encoder.encode(pa.array(["this movie is good ok!", "bad"]))
+    shifted = encoder.with_parameters({"layer1.key.bias": np.array([shift, 0.0, 0.0])})
+    assert shifted.embed(tokens) == pytest.approx(encoder.embed(tokens), abs=1e-9)
