@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up, plain
 from tests.compare import assert_same_rows, rows_of
+from tests.event_log import measured
 from tests.made_up import frame
 from tonemill.models import linear
 from tonemill.models import shards as sharding
@@ -250,3 +251,12 @@ def test_one_saved_model_predicts_among_several_classes(spark, tmp_path):
     for row in predicted.collect():
         assert sum(row.probabilities) == pytest.approx(1)
         assert row.probabilities[head.classes.index(row.prediction)] > 0.8
+
+
+def test_the_driver_gets_one_large_sum_however_many_tasks_there_are(spark, tmp_path, noisy):
+    width = 300_000
+    with Shards.deal(vector_rows(spark, *noisy), rows_per_shard=50) as shards:
+        with measured(spark, tmp_path) as cost:
+            total = shards.total(lambda shard: len(shard) * np.arange(width), (width,))
+    assert np.array_equal(total, 600 * np.arange(width))
+    assert cost.bytes_returned < 1.5 * total.nbytes
