@@ -1,5 +1,6 @@
 """The pretrained transformer, and training with the parameters in a table."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -11,9 +12,12 @@ from tests.event_log import measured
 from tests.made_up import frame
 from tonemill.models import parameter_table
 from tonemill.models.minibatch import Checkpoints, Network, Schedule, turns_of
+from tonemill.models.model import Model, save_model
 from tonemill.models.parameter_table import ParameterTable, rows_needed, train_with_table
 from tonemill.models.shards import Shards
 from tonemill.models.transformer import TransformerEncoder
+from tonemill.plans import serving, training
+from tonemill.sources.datasets import write_labeled_csv
 
 EXAMPLES = made_up.examples(90)
 TOKENS = made_up.encoder().encode(pa.array(text for *_, text in EXAMPLES)).to_pylist()
@@ -166,3 +170,34 @@ def test_attention_survives_affinities_beyond_the_range_of_the_exponential(shift
     tokens = encoder.encode(pa.array(["this movie is good ok!", "bad"]))
     shifted = encoder.with_parameters({"layer1.key.bias": np.array([shift, 0.0, 0.0])})
     assert shifted.embed(tokens) == pytest.approx(encoder.embed(tokens), abs=1e-9)
+
+
+def test_all_cores_run_the_transformer_over_a_single_csv_file(spark, tmp_path, monkeypatch):
+    parse_once, n_files = training.parse_once, []
+
+    def counted(*arguments):
+        examples, unusable = parse_once(*arguments)
+        n_files.append(len(examples.inputFiles()))
+        return examples, unusable
+
+    monkeypatch.setattr(training, "parse_once", counted)
+    rows, train = frame(spark, "id long, label long, text string", EXAMPLES), f"{tmp_path}/train"
+    write_labeled_csv(rows.coalesce(1), train)
+    for encoder in (made_up.transformer(), made_up.encoder()):
+        with training.frozen_shards(spark, {"train": train}, encoder, str(tmp_path)) as (shards,):
+            assert shards.n_rows == len(EXAMPLES)
+    assert n_files == [spark.sparkContext.defaultParallelism, 1]
+
+
+def test_all_cores_run_the_transformer_over_a_single_long_request(spark, tmp_path):
+    folders = [f"{tmp_path}/{name}" for name in ("requests", "model", "responses", "quarantine")]
+    texts, model = [text for *_, text in EXAMPLES], Model(made_up.transformer(), made_up.head())
+    request = (1, "application/json", json.dumps(texts))
+    frame(spark, "request_id long, content_type string, body string", [request]).write.parquet(
+        folders[0]
+    )
+    save_model(spark, model, folders[1])
+    serving.score_requests(spark, *folders)
+    responses = spark.read.parquet(folders[2])
+    assert len(responses.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert [row.scores for row in responses.sort("pos").collect()] == model.outputs(texts).tolist()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.arrays import from_matrix
 from tonemill.models.model import Model, load_model
 from tonemill.operators import scoring
+from tonemill.operators.encoding import balanced_for
 from tonemill.operators.requests import (
     ACCEPTED,
     Decoder,
@@ -77,7 +78,8 @@ def score_requests(
         saved = load_model(spark, model)
         scored = texts.withColumn("scores", _user_scores(lambda: saved, predict))
     else:
-        predictions = scoring.predict(texts, load_model(spark, model))
+        saved = load_model(spark, model)
+        predictions = scoring.predict(balanced_for(texts, saved.encoder), saved)
         scored = predictions.withColumn("scores", F.array("score_0", "score_1"))
     answers = scored.select("request_id", "pos", "scores")
     concurrently(
