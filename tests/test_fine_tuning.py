@@ -1,6 +1,7 @@
 """The pretrained transformer, and training with the parameters in a table."""
 
 import json
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -201,3 +202,22 @@ def test_all_cores_run_the_transformer_over_a_single_long_request(spark, tmp_pat
     responses = spark.read.parquet(folders[2])
     assert len(responses.inputFiles()) == spark.sparkContext.defaultParallelism
     assert [row.scores for row in responses.sort("pos").collect()] == model.outputs(texts).tolist()
+
+
+def test_embeddings_are_tuned_by_more_workers_on_a_larger_corpus():
+    assert [training.TUNE_EMBEDDINGS.for_rows(n).workers for n in (10**4, 10**6)] == [4, 20]
+
+
+def test_the_gradient_of_mean_embeddings_never_has_a_row_for_every_occurrence():
+    draw, width = np.random.default_rng(0), 64
+    encoder = START.encoder.with_parameters({"embeddings": draw.normal(size=(50, width))})
+    network = Network(replace(START.head, weights=draw.normal(size=(2, width))), encoder)
+    tokens = draw.integers(50, size=(64, 500))
+    batch = pa.record_batch({"tokens": tokens.tolist(), "label": [0, 1] * 32})
+    tracemalloc.start()
+    try:
+        network.gradient(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * tokens.size * width / 4
