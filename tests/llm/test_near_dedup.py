@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tests.event_log import measured
 from tests.llm.corpora import classes_by_all_pairs, docs_of, edited, odd_docs, prose
 from tests.made_up import frame
 from tonemill.llm import alignment, components, linking, parity, queries, traces
 from tonemill.llm.components import connected_components
 from tonemill.llm.near_dedup import drop_near_duplicates, duplicate_classes
 from tonemill.llm.order_minhash import OrderMinHash
+from tonemill.llm.tables import with_shared_key
 
 
 def longest_common(a, b):
@@ -236,3 +238,33 @@ def test_the_query_finds_what_comparing_all_pairs_finds(spark, data_dir, tables)
     classes = plain_classes([doc["text"] for doc in docs])
     expected = [(docs[i]["doc_id"], docs[first]["doc_id"]) for i, first, _ in classes]
     assert_same_rows(queries.find_near_duplicates(spark, data_dir), expected)
+
+
+def test_shared_keys_are_found_in_one_shuffle(spark, tmp_path, like_a_cluster, monkeypatch):
+    monkeypatch.setattr("tonemill.llm.tables.MAX_BROADCAST_ROWS", 0)
+    rows = spark.range(60_000).select("id", F.xxhash64(F.col("id") % 50_000).alias("key"))
+    with measured(spark, tmp_path) as once:
+        rows.repartition("key").write.format("noop").mode("append").save()
+    with measured(spark, tmp_path) as cost:
+        found = with_shared_key(rows, "key", "n", "id").toArrow()
+    assert found["n"].to_pylist() == [2] * 20_000
+    assert cost.bytes_shuffled < 1.2 * once.bytes_shuffled
+
+
+def test_a_frequent_shared_key_is_counted_exactly_and_stays_spread(spark, like_a_cluster):
+    key = "CASE WHEN id < 20000 THEN -1 WHEN id < 20003 THEN -2 WHEN id > 20010 THEN id END AS key"
+    found = with_shared_key(spark.range(21_000).selectExpr("id", key), "key", "n", "id")
+    assert_same_rows(found.groupBy("key", "n").count(), [(-1, 20_000, 20_000), (-2, 3, 3)])
+    assert max(n for _, n in found.groupBy(F.spark_partition_id()).count().collect()) < 5_000
+
+
+def test_texts_that_meet_in_many_buckets_send_their_summaries_once(spark):
+    shared = [(2, bucket) for bucket in range(40)]
+    buckets = {1: [*shared, (2, 77)], 2: shared, 3: [(2, 77), (2, 99)]}
+    candidates = spark.createDataFrame(
+        [(node, 9, b"", b"", own) for node, own in buckets.items()],
+        "node long, size int, parity binary, outline binary, "
+        "buckets array<struct<bucket_size: long, bucket: long>>",
+    )
+    blocks = linking._blocks(candidates, linking.BLOCK_SIZE).select("bucket", "node")
+    assert_same_rows(blocks, [(0, 1), (0, 2), (77, 1), (77, 3)])

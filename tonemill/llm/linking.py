@@ -98,12 +98,25 @@ def _blocks(candidates: DataFrame, block_size: int) -> DataFrame:
     """Deal each bucket into blocks. Buckets deal differently, which ties their blocks together.
 
     A few deals are enough for that, so a text enters only the smallest of its large buckets.
+    Near copies meet in dozens of buckets, so blocks are formed from node numbers alone, and of
+    those with the same members only one is given their summaries.
     """
     n_small = F.size(F.filter("buckets", lambda bucket: bucket.bucket_size <= block_size))
     entered = F.slice(F.sort_array("buckets"), 1, n_small + _DEALS)
-    members = candidates.select("node", *SUMMARY, F.inline(entered))
+    members = candidates.select("node", F.inline(entered))
     block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("bucket_size") / block_size))
-    return members.withColumns({"group": F.col("node"), "block": block, "other": block})
+    return (
+        members.select("node", "bucket", block.alias("block"))
+        .repartition("bucket", "block")
+        .groupBy("bucket", "block")
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        .where(F.size("nodes") > 1)
+        .groupBy("nodes")
+        .agg(F.min(F.struct("bucket", "block")).alias("first"))
+        .select("first.*", F.explode("nodes").alias("node"))
+        .join(candidates.select("node", *SUMMARY), "node")
+        .withColumns({"group": F.col("node"), "other": F.col("block")})
+    )
 
 
 def _laid_out(nodes: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tonemill.operators import joins
 from tonemill.session import concurrently
-from tonemill.sources.scratch import materialize, scratch_folder, temporary_scratch
+from tonemill.sources.scratch import scratch_folder, temporary_scratch
 
 # Side tables have a few short columns, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
@@ -29,8 +29,7 @@ def attach(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> Data
 
 def with_shared_key(rows: DataFrame, key: str, count: str, spread_by: str) -> DataFrame:
     """The rows whose ``key`` occurs more than once, with that number in the column ``count``."""
-    counts = materialize(rows.groupBy(key).agg(F.count("*").alias(count)).where(F.col(count) > 1))
-    return attach(rows, counts, key, spread_by).where(F.col(count).isNotNull())
+    return joins.with_key_count(rows, key, count, spread_by).where(F.col(count) > 1)
 
 
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -1,9 +1,10 @@
 """A lookup join that stays balanced when a few keys hold most of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.session import parallelism
+from tonemill.sources.scratch import materialize
 
 _PROBE_SHARE = 0.02
 # Beyond this many of the commonest keys, none can hold a sixteenth of an average task's rows.
@@ -42,6 +43,23 @@ def lookup(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def with_key_count(rows: DataFrame, key: str, count: str, spread_by: str) -> DataFrame:
+    """The rows that have a ``key``, with the number of rows that have the same as ``count``.
+
+    The rows are shuffled once, where counting and joining back would send every key twice.
+    Frequent keys are counted beforehand, so their rows can be dealt by ``spread_by``.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    if (hot := _salts_by_key_hash(keyed, key)) is None:
+        return keyed.withColumn(count, F.count("*").over(Window.partitionBy(key)))
+    probed = keyed.join(F.broadcast(hot), _hash_of(key) == F.col("_key_hash"), "left")
+    hot_key = F.when(F.col("_salts").isNotNull(), F.col(key)).alias(key)
+    known = materialize(probed.groupBy(hot_key).agg(F.count("*").alias(count)))
+    together = Window.partitionBy(key, F.when(F.col(count).isNotNull(), F.hash(spread_by)))
+    marked = keyed.join(F.broadcast(known), key, "left")
+    return marked.withColumn(count, F.coalesce(count, F.count("*").over(together)))
+
+
 def _salts_by_key_hash(rows: DataFrame, key: str) -> DataFrame | None:
     """Estimate into how many parts to split each frequent key. This never affects the result."""
     n_tasks = parallelism(rows.sparkSession)
