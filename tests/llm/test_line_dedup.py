@@ -5,7 +5,8 @@ import duckdb
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import docs_of, odd_docs, plan_of
+from tests.event_log import measured
+from tests.llm.corpora import docs_of, odd_docs, plan_of, prose
 from tests.made_up import garbled
 from tonemill.llm import queries, queries_sql, tables
 from tonemill.llm.line_dedup import dedup_lines, without_common_lines
@@ -52,3 +53,15 @@ def test_the_query_returns_what_its_sql_states(spark, data_dir):
     result = queries.dedup_lines(spark, data_dir)
     assert "Python" not in plan_of(result)
     assert_same_rows(result, database.sql(queries_sql.DEDUP_LINES).fetchall())
+
+
+def test_texts_are_not_shuffled_to_lose_a_few_lines(spark, tmp_path, like_a_cluster):
+    texts = [f"menu\n{prose(seed, 1_000)}" for seed in range(40)]
+    with measured(spark, tmp_path) as cost:
+        assert_same_rows(dedup_lines(docs_of(spark, texts)), plain_dedup(texts, 10))
+    assert cost.bytes_shuffled < sum(map(len, texts)) / 5
+
+
+def test_long_lists_of_positions_count_against_a_broadcast(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 20)
+    assert "Broadcast" not in plan_of(dedup_lines(docs_of(spark, ["menu\n" * 100] * 10)))

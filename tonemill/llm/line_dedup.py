@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.binding import computed_once
 from tonemill.llm.expressions import digest, fields_of, in_steps, or_empty, record, words
-from tonemill.llm.tables import attach, keep_only_result
+from tonemill.llm.tables import attach, broadcast_if_short, keep_only_result
 from tonemill.sources.scratch import materialize
 
 # Without such a character, Unicode lower-casing changes A to Z only, and is much the faster way.
@@ -29,7 +29,8 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -
     and are all treated alike. A null id is an id like any other. Other columns are ignored, and an
     empty table gives no rows.
 
-    Lines are counted as digests. The texts are moved at most once, to meet their positions.
+    Lines are counted as digests. The texts stay in place if the positions of the lines to drop
+    fit in a broadcast, and are otherwise moved once, to meet them.
     """
     return _rebuilt(docs, min_documents, min_length).select(
         "row.doc_id", "text", "n_lines", "n_dropped"
@@ -55,7 +56,7 @@ def _rebuilt(
         docs.sparkSession, lambda: _common_positions(docs, min_documents, min_length, fold_copies)
     )
     rows = docs.select(F.struct("*").alias("row"), _document().alias("document"))
-    return rows.join(positions, "document", "left").select(
+    return rows.join(broadcast_if_short(positions, "positions"), "document", "left").select(
         "row", fields_of(_without(F.col("row.text"), F.col("positions")))
     )
 

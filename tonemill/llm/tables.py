@@ -12,6 +12,8 @@ from tonemill.sources.scratch import scratch_folder, temporary_scratch
 
 # Side tables have a few short columns, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
+# So many numbers in a list take about the room of one such row.
+_NUMBERS_PER_ROW = 16
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -19,6 +21,13 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def broadcast_if_short(stored: DataFrame, numbers: str) -> DataFrame:
+    """Like :func:`broadcast_if_small`, for rows that each have a list of ``numbers``, however long."""
+    room = F.sum(1 + F.floor(F.size(numbers) / _NUMBERS_PER_ROW))
+    fits = (stored.select(room).first()[0] or 0) <= MAX_BROADCAST_ROWS
+    return F.broadcast(stored) if fits else stored
+
+
 def attach(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join a stored table of narrow rows, one per ``key``, to rows whose keys may be hot.
 
