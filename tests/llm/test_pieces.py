@@ -1,5 +1,9 @@
+import gc
 import random
+import tracemalloc
+import weakref
 from functools import cache
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -44,6 +48,48 @@ def test_ids_are_those_of_the_sentencepiece_package(model, monkeypatch):
         assert codec.encode(batch).to_pylist() == package.encode(batch)
 
 
+def test_a_lattice_is_freed_without_waiting_for_the_garbage_collector():
+    lattice = Lattice({"a": -1.0, "b": -2.0, "ab": 0.0}, by_merges=True)
+    assert list(lattice.cut(["abb"])) == [["ab", "b"]]
+    left = weakref.ref(lattice)
+    gc.disable()
+    try:
+        del lattice
+        assert left() is None
+    finally:
+        gc.enable()
+
+
+@pytest.fixture
+def task(spark, model, monkeypatch):
+    """What a task of the encoder runs on its batches, to be called in this process."""
+    docs = docs_of(spark, [])
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, function, schema: function)
+    return pieces.encode(docs, model, verify=True)
+
+
+def test_a_large_batch_is_encoded_in_little_memory(task):
+    text = prose(0, 300)
+    batch = pa.record_batch({"doc_id": range(4000), "text": [f"{i} {text}" for i in range(4000)]})
+    tracemalloc.start()
+    try:
+        n_restored = sum(rows["round_trips"].true_count for rows in task(iter([batch])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_restored == 4000
+    assert peak < 30 << 20
+
+
+def test_a_task_gives_memory_back_once_its_buffers_are_freed(task, monkeypatch):
+    batch = pa.record_batch({"doc_id": [1], "text": [prose(0, 20_000)]})
+    before, held = pa.total_allocated_bytes(), []
+    pool = SimpleNamespace(release_unused=lambda: held.append(pa.total_allocated_bytes() - before))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    (encoded,) = task(iter([batch]))
+    assert held and held[-1] < 1.5 * encoded.nbytes < held[0]
+
+
 def test_a_run_of_unknown_characters_is_one_token_within_its_own_text():
     ids = pa.array([[0, 0, 5, 0, 0], [], [0, 7, 7, 0]], pa.list_(pa.int32()))
     assert pieces._one_per_run(ids, 0).to_pylist() == [[0, 5, 0], [], [0, 7, 7, 0]]

@@ -13,6 +13,7 @@ BPE encoding (Berglund and van der Merwe, 2023).
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
+from weakref import WeakMethod
 
 _MAX_REMEMBERED = 500_000
 # A character without a piece scores this much less than the worst piece of a unigram model.
@@ -20,16 +21,17 @@ _UNKNOWN_PENALTY = 10.0
 
 
 class _Memo(dict):
-    """A function's results, looked up like a dictionary and forgotten when there are too many."""
+    """A method's results, looked up like a dictionary and forgotten when there are too many."""
 
     def __init__(self, compute) -> None:
         super().__init__()
-        self._compute = compute
+        # A cycle with the owner would keep both in a reused worker long after their task.
+        self._compute = WeakMethod(compute)
 
     def __missing__(self, key):
         if len(self) >= _MAX_REMEMBERED:
             self.clear()
-        self[key] = value = self._compute(key)
+        self[key] = value = self._compute()(key)
         return value
 
 

@@ -18,8 +18,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _WORD_MARK = "▁"
 _MAX_MODEL_BYTES = 64 << 20
-# The more text is encoded at once, the smaller the share of its words that are distinct.
-_SLICE_BYTES = 6 << 20
+# Encoding needs some tens of bytes per character, so batches are worked off in slices.
+_SLICE_BYTES = 1 << 20
 _SLICE_IDS = 2 << 20
 _MAX_REMEMBERED_BYTES = 24 << 20
 
@@ -62,7 +62,8 @@ def encode(docs: DataFrame, model: bytes, verify: bool = False) -> DataFrame:
                 yield per_row.add_column(0, "doc_id", batch["doc_id"][rows])
 
     schema = "doc_id bigint, ids array<int>, n_tokens int" + ", round_trips boolean" * verify
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode_batches, schema)
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(lambda batches: _releasing(encode_batches(batches)), schema)
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -139,7 +140,10 @@ class Codec:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Look up distinct words among those that the task met first, and cut the others."""
-        places = pc.index_in(words, self._seen_words).fill_null(-1).to_numpy().copy()
+        # The hash table is built of the second array, which is the one that doesn't grow.
+        found = pc.index_in(self._seen_words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         is_new = places < 0
         places[is_new] = len(self._seen_words) + np.arange(is_new.sum())
         new = words.filter(is_new)
@@ -168,6 +172,14 @@ class Codec:
         return pa.array(map(ids_of, pieces.to_pylist()), pa.list_(pa.int32()))
 
 
+def _releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give freed memory back after each batch and at the end, since workers outlive their tasks."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
+
+
 def _one_per_run(ids: pa.ListArray, unknown: int) -> pa.ListArray:
     """A run of unknown characters is a single unknown token."""
     numbers, lengths = to_lengths(ids)
