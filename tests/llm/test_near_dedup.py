@@ -173,6 +173,35 @@ def test_copies_that_are_near_only_their_original_are_linked_through_it(spark, s
     assert sum(sent) < 1000
 
 
+def test_outsiders_meet_a_large_group_once_and_not_in_each_of_its_buckets(spark, sent):
+    base = prose(0, 150)
+    copies = [f"{base} copy {i}" for i in range(600)]
+    outsiders = [f"{base} {prose(seed, 50)}" for seed in range(1, 6)]
+    found = duplicate_classes(docs_of(spark, copies + outsiders))
+    assert_same_rows(found, [(i, 0, 600) if i < 600 else (i, i, 1) for i in range(605)])
+    assert sum(sent) < 2 * len(copies)
+
+
+@pytest.mark.parametrize("block_size", [4, 16])
+def test_a_pool_links_exactly_the_texts_that_shared_a_bucket(spark, monkeypatch, block_size):
+    # Texts 0 to 39 fill buckets 1 to 3. Of the equal outsiders, only 46 and 47 share no bucket.
+    visits = {40: [1], 41: [1], 42: [2, -(2**63)], 43: [3, -(2**63)]}
+    visits |= {44: [2, 2**63 - 1], 45: [3, 2**63 - 1], 46: [1], 47: [2]}
+    buckets = dict.fromkeys(range(40), [1, 2, 3]) | visits
+    words = {node: prose(node // 2, 20) if node in visits else prose(0, 30) for node in buckets}
+    words[46] = words[47] = prose(1, 10)
+    candidates = spark.createDataFrame(
+        [(n, len(words[n].split()), bytes(8), b"", [(4, b) for b in buckets[n]]) for n in buckets],
+        "node long, size int, parity binary, outline binary, "
+        "buckets array<struct<bucket_size: long, bucket: long>>",
+    )
+    blocks = linking._blocks
+    monkeypatch.setattr(linking, "_blocks", lambda rows, n: blocks(rows.where("node < 40"), n))
+    texts = frame(spark, "node long, text string", words.items())
+    roots = linking.link_similar(candidates, texts, OrderMinHash(), block_size)
+    assert_same_rows(roots, [*((node, 0) for node in range(1, 40)), (41, 40), (43, 42), (45, 44)])
+
+
 def test_the_pairs_of_a_hub_get_its_text_in_several_tasks(spark, like_a_cluster):
     texts = spark.range(30_001).selectExpr("id AS node", "if(id % 3 = 0, 'a b', 'c d') AS text")
     pairs = spark.range(1, 30_001).selectExpr("0L AS a", "id AS b")

@@ -1,10 +1,11 @@
 """From buckets of candidate texts to classes of similar ones, without listing all their pairs.
 
 The first pass checks only a spanning forest of each block of a bucket, which joins a million near
-copies with a few million checks. If any bucket is still crowded, all lose their loners, and the
-rest of a crowd tries its most central text. The last pass compares whatever is still apart, so no
-link is lost. Tasks see only parity bitmaps and, after a sifting, traces; a text travels just for
-the pairs that these cannot rule out.
+copies with a few million checks. The buckets that such a group fills are then pooled into one.
+If any bucket is still crowded, all lose their loners, and the rest of a crowd tries its most
+central text. The last pass compares whatever is still apart, so no link is lost. Tasks see only
+parity bitmaps and, after a sifting, traces; a text travels just for the pairs that these cannot
+rule out.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from tonemill.llm import parity, traces
 from tonemill.llm.alignment import occur_in
 from tonemill.llm.components import connected_components
 from tonemill.llm.expressions import record
-from tonemill.llm.tables import attach, broadcast_if_small
+from tonemill.llm.tables import attach, broadcast_if_short, broadcast_if_small
 from tonemill.operators.joins import lookup
 from tonemill.session import parallelism
 from tonemill.sources.scratch import materialize
@@ -28,6 +29,8 @@ BLOCK_SIZE = 128
 SUMMARY = ("size", "parity", "outline")
 
 _DEALS = 3
+# In a pool an outsider meets the whole group, so buckets with less of it than this stay apart.
+_MIN_POOLED_SHARE = 0.25
 # Once some loners are gone, what others shared only with them stops counting.
 _MAX_SIFTINGS = 3
 # Beyond this many pairs, the copies of one text are made by several tasks.
@@ -76,7 +79,7 @@ def link_similar(
         links = _check(new, texts, similarity).where("similar").select("a", "b")
         return roots if links.isEmpty() else connected_components(roots.union(links))
 
-    untraced = candidates.withColumn("tags", F.lit(None).cast("binary"))
+    untraced = _pooled(candidates, roots, block_size).withColumn("tags", F.lit(None).cast("binary"))
     unsettled = _laid_out(untraced, roots, block_size)
     for siftings in range(_MAX_SIFTINGS):
         n_apart = unsettled.where("exists(buckets, b -> b.crowded AND b.largest != group)").count()
@@ -90,8 +93,16 @@ def link_similar(
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """One row for each bucket of each text."""
-    return nodes.select("*", F.inline("buckets")).drop("buckets")
+    """One row for each bucket of each text. Only in a pool does it keep its ``own_buckets``."""
+    members = nodes.select("*", F.inline("buckets")).drop("buckets")
+    in_pool = ~F.array_contains("own_buckets", F.col("bucket"))
+    return members.withColumn("own_buckets", F.when(in_pool, F.col("own_buckets")))
+
+
+def _with_groups(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Set each text's ``group`` to the least node that it is linked with so far."""
+    rooted = nodes.join(broadcast_if_small(roots), "node", "left")
+    return rooted.withColumn("group", F.coalesce("root", "node")).drop("root")
 
 
 def _blocks(candidates: DataFrame, block_size: int) -> DataFrame:
@@ -119,15 +130,70 @@ def _blocks(candidates: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _pooled(candidates: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
+    """Replace all ``buckets`` that one large group fills by a single one, its pool.
+
+    Near copies share dozens of buckets, and a few outsiders keep them all open. In a pool, a copy
+    is laid out once and meets each outsider once. Its texts list the ``own_buckets`` that they came
+    with, and only those that have one in common are paired, so no link is added or lost.
+    """
+    sizes = roots.groupBy(F.col("root").alias("group")).agg((F.count("*") + 1).alias("n_texts"))
+    large = materialize(sizes.where(F.col("n_texts") > block_size))
+    if large.isEmpty():
+        return candidates.withColumn("own_buckets", F.lit(None).cast("array<bigint>"))
+
+    nodes = _with_groups(candidates, roots).withColumn("own", F.col("buckets.bucket"))
+    pools = materialize(_filled_buckets(nodes, large))
+    by_group = materialize(pools.groupBy("group").agg(F.collect_list("bucket").alias("filled")))
+
+    def listed(name: str) -> Column:
+        return F.coalesce(name, F.array())
+
+    pool = F.xxhash64("group")
+    homed = nodes.join(broadcast_if_short(by_group, "filled"), "group", "left")
+    homed = homed.withColumn("rest", F.array_except("own", listed("filled")))
+    visits = (
+        attach(homed.select("node", F.explode("rest").alias("bucket")), pools, "bucket", "node")
+        .where(F.col("group").isNotNull())
+        .groupBy("node")
+        .agg(F.collect_list("bucket").alias("visited"), F.collect_set(pool).alias("pools"))
+    )
+    home = F.array_compact(F.array(F.when(F.arrays_overlap("own", "filled"), pool)))
+    entered = F.concat(home, listed("pools"))
+    buckets = F.concat(F.array_except("rest", listed("visited")), entered)
+    return materialize(
+        homed.join(visits, "node", "left").select(
+            "node",
+            *SUMMARY,
+            F.transform(buckets, lambda bucket: record(bucket=bucket)).alias("buckets"),
+            F.when(F.size(entered) > 0, F.col("own")).alias("own_buckets"),
+        )
+    )
+
+
+def _filled_buckets(nodes: DataFrame, large: DataFrame) -> DataFrame:
+    """Each ``bucket`` that consists mostly of one large ``group``, and holds much of that group."""
+    sized = attach(nodes.select("node", "group", "own"), large, "group", spread_by="node")
+    if_large = F.when(F.col("n_texts").isNotNull(), F.col("group")).alias("group")
+    return (
+        sized.select(if_large, "n_texts", F.explode("own").alias("bucket"))
+        .groupBy("bucket", "group", "n_texts")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "group", "n_texts")).alias("most"), F.sum("count").alias("n"))
+        .where(2 * F.col("most.count") > F.col("n"))
+        .where(F.col("most.count") >= _MIN_POOLED_SHARE * F.col("most.n_texts"))
+        .select("bucket", "most.group")
+    )
+
+
 def _laid_out(nodes: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
     """Store each text's ``group``, with those of its ``buckets`` that still have several groups.
 
     A bucket's ``largest`` group fills ``n_settled`` blocks, and all others fill ``n_open``. It is
     ``crowded`` if more pairs are open than two blocks have.
     """
-    rooted = nodes.join(broadcast_if_small(roots), "node", "left").select(
-        "node", F.coalesce("root", "node").alias("group"), *SUMMARY, "tags", "buckets"
-    )
+    rooted = _with_groups(nodes.select("node", *SUMMARY, "tags", "own_buckets", "buckets"), roots)
     grouped = rooted.select("node", "group", "size", F.explode("buckets.bucket").alias("bucket"))
     n_others = F.sum("count") - F.max("count")
     layouts = materialize(
@@ -203,10 +269,11 @@ def _pairs_with_hubs(crowd: DataFrame) -> DataFrame:
     Edited copies may all be near their original, and yet too far from each other for a link.
     """
     own_share = 1 - F.col("most_overlap") / F.col("size")
-    rank = F.struct(own_share, "size", "node", "group")
+    rank = F.struct(own_share, "size", "node", "group", "own_buckets")
     hubs = materialize(crowd.groupBy("bucket").agg(F.min(rank).alias("hub")))
     return (
         attach(crowd, hubs, "bucket", spread_by="node")
+        .where(F.isnull("own_buckets") | F.arrays_overlap("own_buckets", "hub.own_buckets"))
         .groupBy("node", "group")
         .agg(F.min("hub").alias("hub"))
         .where(F.col("group") != F.col("hub.group"))
@@ -226,19 +293,23 @@ def _pairs_in(tiled: DataFrame, similarity: Similarity, spanning_only: bool) ->
     """The distinct plausible pairs between each member's ``block`` and the ``other`` one.
 
     Unless ``spanning_only``, members list the buckets that they are ``also_in``, and a pair comes
-    only from the first that it shares, provided that its traces allow a link.
+    only from the first that it shares, provided that its traces allow a link. In a pool, it must
+    also share one of its ``own_buckets``.
     """
 
     def pairs_of(tile: pa.StructScalar) -> Iterator[dict[str, int]]:
         blocks: dict[int, list[parity.Member]] = {n: [] for n in tile["blocks"].as_py()}
-        columns, earlier, trace = (x.to_pylist() for x in tile["members"].values.flatten()), {}, {}
-        for block, node, *fields, buckets, tags, needed in zip(*columns):
+        columns = (x.to_pylist() for x in tile["members"].values.flatten())
+        earlier, own, trace = {}, {}, {}
+        for block, node, *fields, buckets, own_buckets, tags, needed in zip(*columns):
             blocks[block].append(parity.member(node, *fields))
-            earlier[node], trace[node] = set(buckets), traces.Trace(tags, needed)
+            earlier[node], own[node] = set(buckets), set(own_buckets or ())
+            trace[node] = traces.Trace(tags, needed)
 
         def is_open(a: parity.Member, b: parity.Member) -> bool:
             return (
                 earlier[a.node].isdisjoint(earlier[b.node])
+                and not (own[a.node] and own[a.node].isdisjoint(own[b.node]))
                 and traces.may_overlap(trace[a.node], trace[b.node], similarity.covered)
                 and parity.may_align(a, b)
             )
@@ -260,11 +331,12 @@ def _pairs_in(tiled: DataFrame, similarity: Similarity, spanning_only: bool) ->
             yield pa.RecordBatch.from_pylist(found, _PAIRS)
 
     if spanning_only:
-        bounds = F.array().cast("array<bigint>"), F.lit(None).cast("binary"), F.lit(0.0)
+        no_buckets = F.array().cast("array<bigint>")
+        bounds = no_buckets, no_buckets, F.lit(None).cast("binary"), F.lit(0.0)
     else:
         before = F.filter("also_in", lambda bucket: bucket < F.col("bucket"))
         least_overlap = similarity.needed(F.col("size"), F.col("least_size"))
-        bounds = before, F.when(F.col("traced"), F.col("tags")), least_overlap
+        bounds = before, "own_buckets", F.when(F.col("traced"), F.col("tags")), least_overlap
     member = F.struct("block", "node", "group", *SUMMARY, *bounds)
     return (
         tiled.select("bucket", F.sort_array(F.array("block", "other")).alias("blocks"), member)
